@@ -51,3 +51,8 @@ def numbered_month_start(number: Column) -> Column:
 def in_business_period(date: Column, policy: Policy) -> Column:
     """Whether the books cover the date."""
     return date.between(policy.first_date, policy.last_date)
+
+
+def hour_start(time: Column) -> Column:
+    """The start of a wall-clock time's hour. ``date_trunc`` would take it through the session's time zone."""
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.second(time))

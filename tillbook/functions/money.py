@@ -1,6 +1,6 @@
 """Exact decimal arithmetic on wallet movements."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from tillbook.policy import Policy
@@ -58,3 +58,8 @@ def total(money: Column | str, where: Column | None = None) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, or null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def share_within(part: str, *group: str) -> Column:
+    """A row's share of its group's total of ``part``. This is a window, so use it on aggregated rows only."""
+    return ratio(F.col(part), F.sum(part).over(Window.partitionBy(*group)))

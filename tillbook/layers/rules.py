@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, PHONE, TRANSACTION_TYPES
+from tillbook.table_names import DIM_BRANCH, DIM_CUSTOMER, DIM_DATE, DIM_TRANSACTION_TYPE, DIM_WALLET
 
 
 def standardized_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
@@ -43,20 +44,20 @@ def ledger_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
 def dimension_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, dict[str, str]]:
     """What a numbered member must meet to be published, by dimension."""
     return {
-        "dim_branch": _present("branch_key", "branch_name"),
-        "dim_transaction_type": {
+        DIM_BRANCH: _present("branch_key", "branch_name"),
+        DIM_TRANSACTION_TYPE: {
             **_present("transaction_type_key"),
             "valid_transaction_type_domain": _one_of("transaction_type", TRANSACTION_TYPES),
         },
-        "dim_date": {
+        DIM_DATE: {
             **_present("date_key", "full_date"),
             "valid_year_range": f"full_date BETWEEN DATE '{policy.first_date}' AND DATE '{policy.last_date}'",
         },
-        "dim_wallet": {
+        DIM_WALLET: {
             **_present("wallet_key", "wallet_number", "branch_key"),
             "valid_wallet_prefix": _one_of("wallet_prefix", policy.wallet_prefixes),
         },
-        "dim_customer": {
+        DIM_CUSTOMER: {
             **_present("customer_key", PHONE, "branch_key"),
             "valid_customer_segment": _one_of("customer_segment", ("VIP", "Normal")),
         },

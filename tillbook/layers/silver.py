@@ -11,6 +11,8 @@ from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY, PHONE, WALLET
 
+SEQUENCE_CONTEXT = ["recorded", "previous", "second_previous"]
+
 
 def standardize(raw: DataFrame) -> DataFrame:
     """Make fees and balances positive, put phones in national form, and turn ``timestamp_text`` into ``date``.
@@ -31,36 +33,66 @@ def transaction_order(rows: DataFrame) -> list[str]:
     return [column for column in ("transaction_id", "entry_id") if column in rows.columns]
 
 
-def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Rebuild missing balances and amounts, recompute every fee, and add ``ranked`` and ``total_before``.
+def distinct_transactions(rows: DataFrame) -> DataFrame:
+    """One row per ``transaction_id``, for input in which rows that share an id are copies."""
+    return rows.dropDuplicates(["transaction_id"])
 
-    A missing balance is filled from the *recorded* balance before it, so only the first of several in a row is
-    rebuilt. That makes a row depend on just the two rows before it, and the whole repair is one sorted pass.
-    Pass whole wallet histories: whichever row comes first is given the wallet's first opening balance.
+
+def sequence_wallets(standardized: DataFrame) -> DataFrame:
+    """Put each wallet's rows in order, with one shuffle.
+
+    Adds ``ranked``, the row's place from 1, and the ``kind``, ``amount`` and ``balance`` on record for the row itself
+    (``recorded``) and for the two rows before it (``previous`` and ``second_previous``, null where there is none).
     """
-    money_columns = {"kind": "transaction_type", "amount": "amount", "balance": BALANCE}
-    this = F.struct(*(F.col(column).alias(field) for field, column in money_columns.items()))
     # The money columns settle ties between different rows with one id, so a retried task gives the same ledger.
-    order = [*transaction_order(standardized), *money_columns.values()]
-    sequenced = (
+    order = [*transaction_order(standardized), "transaction_type", "amount", BALANCE]
+    recorded = F.struct(F.col("transaction_type").alias("kind"), "amount", F.col(BALANCE).alias("balance"))
+    return (
         Sequences.of(standardized, [WALLET], order)
-        .with_previous(this, "_previous", "_second_previous")
+        .with_previous(recorded, "previous", "second_previous")
         .with_row_number("ranked")
-        .rows
-    )
-    previous, second_previous = F.col("_previous"), F.col("_second_previous")
-    previous_repaired = previous.withField("balance", _filled_balance(previous, second_previous, policy))
-    balanced = sequenced.withColumns(
-        {BALANCE: _filled_balance(this, previous, policy), "total_before": _opening(this, previous_repaired, policy)}
+        .rows.withColumn("recorded", recorded)
     )
+
+
+def opening_balance(row: Column, previous: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """What the wallet held before ``row``. Both arguments are structs as made by :func:`sequence_wallets`."""
+    carried = carried_balance(previous["kind"], previous["balance"], policy)
+    return F.when(previous.isNull(), first_opening(row["kind"], policy)).otherwise(carried)
+
+
+def filled_balance(row: Column, previous: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """The balance on record for ``row`` or, if there is none, its opening balance moved by its amount."""
+    rebuilt = opening_balance(row, previous, policy) + wallet_move(row["kind"], row["amount"])
+    return F.coalesce(row["balance"], rebuilt.try_cast(MONEY))
+
+
+def repair_sequenced(sequenced: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The row-by-row half of the repair: balances first, then amounts from balances, then fees from amounts."""
+    recorded, previous, second_previous = map(F.col, SEQUENCE_CONTEXT)
+    previous_repaired = previous.withField("balance", filled_balance(previous, second_previous, policy))
+    balances = {
+        BALANCE: filled_balance(recorded, previous, policy),
+        "total_before": opening_balance(recorded, previous_repaired, policy),
+    }
     kind = F.col("transaction_type")
     return (
-        balanced.drop("_previous", "_second_previous")
+        sequenced.withColumns(balances)
         .withColumn("amount", F.coalesce("amount", amount_between(kind, F.col("total_before"), F.col(BALANCE))))
         .withColumn("commission", tariff_fee(kind, F.col("amount"), policy))
     )
 
 
+def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Rebuild missing balances and amounts, recompute every fee, and add ``ranked`` and ``total_before``.
+
+    A missing balance is filled from the *recorded* balance before it, so only the first of several in a row is
+    rebuilt. That makes a row depend on just the two rows before it, and the whole repair is one sorted pass.
+    Pass whole wallet histories: whichever row comes first is given the wallet's first opening balance.
+    """
+    return repair_sequenced(sequence_wallets(standardized), policy).drop(*SEQUENCE_CONTEXT)
+
+
 def review_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The repaired ledger with ``broken_rules``, the sorted array of the silver rules that each row breaks.
 
@@ -69,13 +101,3 @@ def review_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     ledger = repair_ledger(standardized.withColumn("_broken_before", broken_rules(standardized_rules(policy))), policy)
     broken = F.sort_array(F.concat("_broken_before", broken_rules(ledger_rules(policy))))
     return ledger.withColumn("broken_rules", broken).drop("_broken_before")
-
-
-def _opening(row: Column, previous: Column, policy: Policy) -> Column:
-    carried = carried_balance(previous["kind"], previous["balance"], policy)
-    return F.when(previous.isNull(), first_opening(row["kind"], policy)).otherwise(carried)
-
-
-def _filled_balance(row: Column, previous: Column, policy: Policy) -> Column:
-    rebuilt = _opening(row, previous, policy) + wallet_move(row["kind"], row["amount"])
-    return F.coalesce(row["balance"], rebuilt.try_cast(MONEY))

@@ -52,7 +52,9 @@ class Sequences:
             rows, order = materialize(rows.withColumn(_COPY, F.rand())), [*order, _COPY]
             cuts = _sample_cuts(rows, [*keys, *order], count, rows_per_slice)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), None)
+            # Everything fits in one slice, so a single sequence needs no shuffle at all.
+            unsliced = rows if keys else rows.coalesce(1)
+            return cls(unsliced.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), None)
         position = rows.select(*keys, *order).schema
         cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(cuts, position)))
         return cls(_with_slice(rows, position, cuts), tuple(keys), tuple(order), cut_rows)

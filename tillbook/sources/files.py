@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write. No table data passes here."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._hadoop_path(name))
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:
@@ -49,14 +48,19 @@ class Folder:
             failure = FileExistsError if self._fs.exists(destination) else OSError
             raise failure(f"cannot move {self.path(source)} to {self.path(target)}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new subfolder that goes away when the application ends, and return its location."""
-        path = self._hadoop_path(name)
-        if self._fs.exists(path):
-            raise FileExistsError(self.path(name))
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return self.path(name)
-
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``. It goes away when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillbook-{uuid4().hex}")
+        self._own_path = self._new_path(self.location)
+        self._fs.mkdirs(self._own_path)
+        self._fs.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._own_path, True)
+        self._fs.cancelDeleteOnExit(self._own_path)

@@ -1,18 +1,37 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.files import Folder
+from tillbook.sources.files import TemporaryFolder
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location in shared storage that lasts until the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused location in shared storage. It lasts as long as the current scope, or else the application."""
+    folder = _scope.get() or _application_folder(spark)
+    return folder.path(f"{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a long-running job leaves none behind."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,11 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize all of ``rows`` and, in the same pass, count those that meet ``where``."""
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate aggregates of bounded size over them in the same pass."""
     written = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    return materialize(rows.observe(written, count.alias("rows"))), written.get["rows"]
+    stored = materialize(rows.observe(written, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, written.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, observed = materialize_observed(rows, count=F.count("*"))
+    return stored, observed["count"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,6 +65,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).create_temporary(f"tillbook-{uuid4().hex}")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared_folder = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared_folder)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared_folder)
+    return _application_folders[key]

@@ -1,6 +1,11 @@
 """The four Parquet input tables of a data folder, read under their declared schemas."""
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tillbook.schema import BACKLOG_SCHEMA, CORRECTIONS_SCHEMA, EXPORT_LINES_SCHEMA, HISTORY_SCHEMA
 
@@ -23,3 +28,9 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of CSV exports, one row per line."""
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{data_dir}/export_lines.parquet")
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A handful of rows, such as a model's parameters, as one partition that needs no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), ArrayType(DataType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

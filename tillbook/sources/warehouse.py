@@ -8,17 +8,17 @@ changes nothing. Nothing is overwritten or removed.
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_location
 
-PARTITION = "part"
+PARTITION = "table_partition"
 RELEASES = "_releases"
 
 _publishing = threading.Lock()
@@ -42,13 +42,17 @@ class TableVersion:
 
 @dataclass
 class Release:
-    """What readers see (``tables``), finished work they do not see yet (``drafts``), and how far each stream is."""
+    """What readers see (``tables``), finished work they do not see yet (``drafts``), and how far each job is."""
 
     number: int = 0
     tables: dict[str, TableVersion] = field(default_factory=dict)
     drafts: dict[str, TableVersion] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def has_reached(self, job: str, batch_no: int) -> bool:
+        """Whether the job has already published this batch or a later one."""
+        return job in self.progress and self.progress[job] >= batch_no
+
 
 class Warehouse:
     """The tables below one location, named ``layer.table``."""
@@ -96,17 +100,21 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, partitioning: str | None = None) -> TableVersion:
         """Write a new version of a table without showing it to readers."""
-        version = uuid4().hex
-        folder = f"{name.replace('.', '/')}/{version}"
         if partitioning is None:
-            rows.write.parquet(self.folder.path(folder))
-            folders = [folder]
-        else:
-            # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
-            placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
-            placed.write.partitionBy(PARTITION).parquet(self.folder.path(folder))
-            folders = [f"{folder}/{part}" for part in self.folder.names(folder) if part.startswith(f"{PARTITION}=")]
-        return TableVersion(name, version, rows.schema.toNullable().jsonValue(), folders, partitioning)
+            return self._write(name, rows)
+        # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
+        placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
+        return replace(self._write(name, placed), partitioning=partitioning)
+
+    def stage_split(self, rows: DataFrame, condition: Column, name: str, other_name: str) -> list[TableVersion]:
+        """In one pass, stage the rows that meet ``condition`` as ``name`` and all others as ``other_name``."""
+        both = self._write(name, rows.withColumn(PARTITION, F.when(condition, 0).otherwise(1)))
+        return [replace(both, name=each, folders=both.folders_of([side])) for side, each in enumerate((name, other_name))]
+
+    def appended(self, staged: TableVersion) -> TableVersion:
+        """A version that holds the staged rows as well as those already published."""
+        published = self.release().tables.get(staged.name)
+        return replace(staged, folders=[*(published.folders if published else ()), *staged.folders])
 
     def publish(self, *tables: TableVersion, progress: Mapping[str, int] | None = None) -> None:
         """Show readers all of ``tables`` at once, in place of their earlier versions."""
@@ -123,12 +131,23 @@ class Warehouse:
         """Record a finished version so that a restarted job finds it, still hidden from readers."""
         self._amend(lambda release: release.drafts.update({table.name: table}))
 
-    def replace(self, name: str, rows: DataFrame, partitioning: str | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partitioning: str | None = None) -> DataFrame:
         """Publish ``rows`` as the whole contents of a table and return the stored rows."""
         table = self.stage(name, rows, partitioning)
         self.publish(table)
         return self.open(table)
 
+    def _write(self, name: str, rows: DataFrame) -> TableVersion:
+        version = uuid4().hex
+        folder = f"{name.replace('.', '/')}/{version}"
+        if PARTITION in rows.columns:
+            rows.write.partitionBy(PARTITION).parquet(self.folder.path(folder))
+            folders = [f"{folder}/{part}" for part in self.folder.names(folder) if part.startswith(f"{PARTITION}=")]
+        else:
+            rows.write.parquet(self.folder.path(folder))
+            folders = [folder]
+        return TableVersion(name, version, rows.drop(PARTITION).schema.toNullable().jsonValue(), folders)
+
     def _amend(self, change: Callable[[Release], None]) -> None:
         with _publishing:
             release = self.release()
