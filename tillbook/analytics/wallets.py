@@ -153,7 +153,7 @@ def month_end_float(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
             "wallet_float": F.sum("float_gained").over(by_month).cast(MONEY_TOTAL),
             "months": F.sequence("month", holds_through),
         }
-    )
+    ).where(F.col("wallets") > 0)
 
     def idle(level: str, used: str) -> Column:
         return F.col(level) - F.when(F.col("reported") == F.col("month"), F.col(used)).otherwise(0)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.policy import Policy
 
-# A daily export carries its date directly before the extension.
-FILE_DATE = r"(\d{4}-\d{2}-\d{2})\.csv"
+# A daily export carries its date directly before the extension. The calendar has no year 0000.
+FILE_DATE = r"(?!0000)(\d{4}-\d{2}-\d{2})\.csv"
 
 
 def file_date(path: Column) -> Column:
     """The date in a file's path, or null if it has none or an impossible one."""
-    text = F.regexp_extract(path, FILE_DATE, 1)
-    return F.when(~text.startswith("0000"), text.try_cast("date"))
+    return F.regexp_extract(path, FILE_DATE, 1).try_cast("date")
 
 
 def date_parts(date: Column) -> dict[str, Column]:

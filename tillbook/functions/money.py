@@ -19,8 +19,7 @@ def wallet_move(kind: Column, amount: Column) -> Column:
 
 def amount_between(kind: Column, opening: Column, balance: Column) -> Column:
     """The amount that takes a wallet from ``opening`` to ``balance``. Anything but a receive counts as outgoing."""
-    rise = balance - opening
-    return F.when(kind == RECEIVE, rise).otherwise(-rise).try_cast(MONEY)
+    return ((balance - opening) * F.when(kind == RECEIVE, 1).otherwise(-1)).try_cast(MONEY)
 
 
 def reaches_cashout(kind: Column, balance: Column, policy: Policy) -> Column:

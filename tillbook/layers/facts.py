@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.layers.dimensions import Dimensions, with_branch_key
 from tillbook.layers.rules import transaction_fact_rules
 from tillbook.layers.shifts import BALANCE_FIGURES
-from tillbook.operators.expectations import expect_or_drop
+from tillbook.operators.expectations import passes
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, PHONE, SHIFT, WALLET
 
@@ -59,7 +59,8 @@ def transaction_fact(
     """The repaired transactions that match all four dimensions and have plausible money."""
     columns = [*TRANSACTION_FACT_COLUMNS, "branch_key"] if own_branch else TRANSACTION_FACT_COLUMNS
     keyed = with_dimension_keys(ledger, dimensions, own_branch).select(*columns)
-    return expect_or_drop(keyed, transaction_fact_rules(policy))
+    # As one predicate the rules stay above the joins. Pushed down one by one, each would repeat the repair.
+    return keyed.where(passes(transaction_fact_rules(policy)))
 
 
 def daily_fact(shifts: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:

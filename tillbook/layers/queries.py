@@ -88,13 +88,13 @@ def wallet_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the wallet held before each transaction, going by the balances on record alone."""
-    opening = silver.opening_balance(F.col("recorded"), F.col("previous"))
+    opening = silver.recorded_opening(silver.as_recorded(), F.col("previous"))
     return _sequenced(spark, data_dir).select(*LEDGER_ROW, opening.alias("total_before"))
 
 
 def fill_missing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each balance as recorded and after filling."""
-    return _repaired(spark, data_dir).select(*LEDGER_ROW, F.col("recorded.balance").alias("recorded_balance"), BALANCE)
+    return _repaired(spark, data_dir).select(*LEDGER_ROW, "recorded_balance", BALANCE)
 
 
 def repair_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def repair_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missing_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amount as recorded and after inferring missing ones from the balances."""
-    return _repaired(spark, data_dir).select(*LEDGER_ROW, F.col("recorded.amount").alias("recorded_amount"), "amount")
+    return _repaired(spark, data_dir).select(*LEDGER_ROW, "recorded_amount", "amount")
 
 
 def recompute_commission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +317,7 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.sequence_wallets(Books.of_history(spark, data_dir).standardized)
+    return silver.sequence_wallets(silver.with_recorded_money(Books.of_history(spark, data_dir).standardized))
 
 
 def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The silver layer: rows cleaned one by one, then repaired from their wallet's order of transactions."""
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tillbook.layers.rules import ledger_rules, standardized_rules
 from tillbook.operators.expectations import broken_rules
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.schema import BALANCE, MONEY, PHONE, WALLET
+from tillbook.schema import BALANCE, MONEY, PHONE, RECEIVE, WALLET
 
-SEQUENCE_CONTEXT = ["recorded", "previous", "second_previous"]
+ROWS_BEFORE = ["previous", "second_previous"]
+RECORDED_COPIES = {"amount": "recorded_amount", BALANCE: "recorded_balance"}
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -19,13 +22,7 @@ def standardize(raw: DataFrame) -> DataFrame:
 
     No row is dropped and other columns pass through, so lineage survives.
     """
-    cleaned = {
-        "commission": F.abs("commission"),
-        BALANCE: F.abs(BALANCE),
-        PHONE: standard_phone(F.col(PHONE)),
-        "timestamp_text": business_date(F.col("timestamp_text")),
-    }
-    return raw.withColumns(cleaned).withColumnRenamed("timestamp_text", "date")
+    return raw.withColumns(_cleaned_columns()).withColumnRenamed("timestamp_text", "date")
 
 
 def transaction_order(rows: DataFrame) -> list[str]:
@@ -38,49 +35,48 @@ def distinct_transactions(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["transaction_id"])
 
 
-def sequence_wallets(standardized: DataFrame) -> DataFrame:
+def with_recorded_money(standardized: DataFrame) -> DataFrame:
+    """Add ``recorded_amount`` and ``recorded_balance``, copies that the repair leaves alone."""
+    return standardized.withColumns({copy: F.col(column) for column, copy in RECORDED_COPIES.items()})
+
+
+@cache
+def as_recorded(policy: Policy = DEFAULT_POLICY) -> Column:
+    """All that a standardized row contributes to the repair of itself and of the rows after it, as one struct."""
+    kind = F.col("transaction_type")
+    return F.struct(
+        first_opening(kind, policy).alias("opening_if_first"),
+        wallet_move(kind, F.col("amount")).alias("move"),
+        carried_balance(kind, F.col(BALANCE), policy).alias("carried"),
+        (kind == RECEIVE).alias("is_receive"),
+    )
+
+
+def sequence_wallets(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Put each wallet's rows in order, with one shuffle.
 
-    Adds ``ranked``, the row's place from 1, and the ``kind``, ``amount`` and ``balance`` on record for the row itself
-    (``recorded``) and for the two rows before it (``previous`` and ``second_previous``, null where there is none).
+    Adds ``ranked``, the row's place from 1, and the two rows before it :func:`as_recorded`: ``previous`` and
+    ``second_previous``, null where there is none.
     """
     # The money columns settle ties between different rows with one id, so a retried task gives the same ledger.
     order = [*transaction_order(standardized), "transaction_type", "amount", BALANCE]
-    recorded = F.struct(F.col("transaction_type").alias("kind"), "amount", F.col(BALANCE).alias("balance"))
-    return (
-        Sequences.of(standardized, [WALLET], order)
-        .with_previous(recorded, "previous", "second_previous")
-        .with_row_number("ranked")
-        .rows.withColumn("recorded", recorded)
-    )
+    sequences = Sequences.of(standardized, [WALLET], order)
+    return sequences.with_previous(as_recorded(policy), *ROWS_BEFORE).with_row_number("ranked").rows
 
 
-def opening_balance(row: Column, previous: Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """What the wallet held before ``row``. Both arguments are structs as made by :func:`sequence_wallets`."""
-    carried = carried_balance(previous["kind"], previous["balance"], policy)
-    return F.when(previous.isNull(), first_opening(row["kind"], policy)).otherwise(carried)
+def recorded_opening(row: Column, previous: Column) -> Column:
+    """What the wallet held before ``row``, going by balances on record. Both arguments are :func:`as_recorded`."""
+    return F.when(previous.isNull(), row["opening_if_first"]).otherwise(previous["carried"])
 
 
-def filled_balance(row: Column, previous: Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """The balance on record for ``row`` or, if there is none, its opening balance moved by its amount."""
-    rebuilt = opening_balance(row, previous, policy) + wallet_move(row["kind"], row["amount"])
-    return F.coalesce(row["balance"], rebuilt.try_cast(MONEY))
+def rebuilt_balance(row: Column, previous: Column) -> Column:
+    """The balance that ``row`` gets if it has none on record."""
+    return (recorded_opening(row, previous) + row["move"]).try_cast(MONEY)
 
 
 def repair_sequenced(sequenced: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The row-by-row half of the repair: balances first, then amounts from balances, then fees from amounts."""
-    recorded, previous, second_previous = map(F.col, SEQUENCE_CONTEXT)
-    previous_repaired = previous.withField("balance", filled_balance(previous, second_previous, policy))
-    balances = {
-        BALANCE: filled_balance(recorded, previous, policy),
-        "total_before": opening_balance(recorded, previous_repaired, policy),
-    }
-    kind = F.col("transaction_type")
-    return (
-        sequenced.withColumns(balances)
-        .withColumn("amount", F.coalesce("amount", amount_between(kind, F.col("total_before"), F.col(BALANCE))))
-        .withColumn("commission", tariff_fee(kind, F.col("amount"), policy))
-    )
+    return reduce(DataFrame.withColumns, _repair_steps(policy), sequenced)
 
 
 def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -90,7 +86,7 @@ def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     rebuilt. That makes a row depend on just the two rows before it, and the whole repair is one sorted pass.
     Pass whole wallet histories: whichever row comes first is given the wallet's first opening balance.
     """
-    return repair_sequenced(sequence_wallets(standardized), policy).drop(*SEQUENCE_CONTEXT)
+    return repair_sequenced(sequence_wallets(standardized, policy), policy).drop(*ROWS_BEFORE)
 
 
 def review_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -101,3 +97,32 @@ def review_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     ledger = repair_ledger(standardized.withColumn("_broken_before", broken_rules(standardized_rules(policy))), policy)
     broken = F.sort_array(F.concat("_broken_before", broken_rules(ledger_rules(policy))))
     return ledger.withColumn("broken_rules", broken).drop("_broken_before")
+
+
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    return {
+        "commission": F.abs("commission"),
+        BALANCE: F.abs(BALANCE),
+        PHONE: standard_phone(F.col(PHONE)),
+        "timestamp_text": business_date(F.col("timestamp_text")),
+    }
+
+
+@cache
+def _repair_steps(policy: Policy) -> tuple[dict[str, Column], ...]:
+    """Built once, as that takes hundreds of calls into the JVM and a stream needs them for every batch."""
+    kind = F.col("transaction_type")
+    previous, second_previous = map(F.col, ROWS_BEFORE)
+    previous_rebuilt = rebuilt_balance(previous, second_previous)
+    total_before = (
+        F.when(previous.isNull(), first_opening(kind, policy))
+        .when(previous["carried"].isNotNull(), previous["carried"])
+        .when(previous["is_receive"] & (previous_rebuilt >= policy.cashout_threshold), 0)
+        .otherwise(previous_rebuilt)
+    )
+    return (
+        {BALANCE: F.coalesce(BALANCE, rebuilt_balance(as_recorded(policy), previous)), "total_before": total_before},
+        {"amount": F.coalesce("amount", amount_between(kind, F.col("total_before"), F.col(BALANCE)))},
+        {"commission": tariff_fee(kind, F.col("amount"), policy)},
+    )

@@ -25,7 +25,7 @@ DEFAULT_ROWS_PER_SLICE = 500_000
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 32
 
-_SLICE, _POSITION, _COPY, _SUMMARY, _CARRY = "_slice", "_position", "_copy", "_summary", "_carry"
+_SLICE, _PLACE, _POSITION, _COPY, _SUMMARY, _CARRY = "_slice", "_place", "_position", "_copy", "_summary", "_carry"
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,16 @@ class Sequences:
             # More tied rows than fit in a slice. A stored random number tells them apart the same way on every scan.
             rows, order = materialize(rows.withColumn(_COPY, F.rand())), [*order, _COPY]
             cuts = _sample_cuts(rows, [*keys, *order], count, rows_per_slice)
-        if not cuts:
-            # Everything fits in one slice, so a single sequence needs no shuffle at all.
-            unsliced = rows if keys else rows.coalesce(1)
-            return cls(unsliced.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), None)
-        position = rows.select(*keys, *order).schema
-        cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(cuts, position)))
-        return cls(_with_slice(rows, position, cuts), tuple(keys), tuple(order), cut_rows)
+
+        if cuts:
+            position = rows.select(*keys, *order).schema
+            sliced = _with_slice(rows, position, cuts)
+            cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(cuts, position)))
+        else:
+            # Everything fits in one slice, in which case a single sequence needs no shuffle at all.
+            sliced, cut_rows = (rows if keys else rows.coalesce(1)).withColumn(_SLICE, F.lit(0)), None
+        place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
+        return cls(sliced.withColumn(_PLACE, place), tuple(keys), tuple(order), cut_rows)
 
     @classmethod
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -68,11 +71,11 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._sliced.drop(_SLICE, _COPY)
+        return self._sliced.drop(_SLICE, _PLACE, _COPY)
 
     def with_row_number(self, name: str) -> "Sequences":
         """Number each sequence from 1, as bigint."""
-        return self._accumulate(name, F.row_number().over(self._window).cast("bigint"), F.count("*"), F.sum, _add)
+        return self._accumulate(name, F.col(_PLACE).cast("bigint"), F.count("*"), F.sum, _add)
 
     def with_running_sum(self, name: str, value: Column) -> "Sequences":
         """Add up ``value`` through each row, skipping nulls."""
@@ -84,9 +87,13 @@ class Sequences:
 
     def with_previous(self, value: Column, *names: str) -> "Sequences":
         """Add ``value`` of the row before under the first name, that of two rows before under the second, and so on."""
-        lags = {name: F.lag(value, back).over(self._window) for back, name in enumerate(names, 1)}
+        steps_back = {name: back for back, name in enumerate(names, 1)}
+        window = self._window
+        lags = {name: F.lag(value, back).over(window) for name, back in steps_back.items()}
+        # Asking for the place again here lets one window operator produce both.
+        lagged = self._sliced.withColumns({**lags, _PLACE: F.row_number().over(window)})
         if self._cuts is None:
-            return replace(self, _sliced=self._sliced.withColumns(lags))
+            return replace(self, _sliced=lagged)
 
         depth = len(names)
         from_end = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, self._order))
@@ -99,12 +106,12 @@ class Sequences:
         )
         # Every slice in the summary has a row, so the last ``depth`` slices hold the last ``depth`` rows.
         carry = F.flatten(F.collect_list(_SUMMARY).over(self._across_slices.rowsBetween(-depth, -1)))
-        place = F.row_number().over(self._window)
-        columns = {
-            name: F.when(place > back, lags[name]).otherwise(F.try_element_at(_CARRY, place - back - 1))
-            for back, name in enumerate(names, 1)
+        place = F.col(_PLACE)
+        completed = {
+            name: F.when(place > back, F.col(name)).otherwise(F.try_element_at(_CARRY, place - back - 1))
+            for name, back in steps_back.items()
         }
-        return self._with_carry(tails, carry, columns)
+        return self._with_carry(lagged, tails.withColumn(_CARRY, carry), completed)
 
     @property
     def _window(self) -> WindowSpec:
@@ -131,17 +138,17 @@ class Sequences:
             return replace(self, _sliced=uncarried)
         summaries = self._rows_of_cut_keys().groupBy(*self._keys, _SLICE).agg(summary.alias(_SUMMARY))
         carry = merge_summaries(_SUMMARY).over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1))
-        combined = combine(within_slice, F.col(_CARRY)).cast(uncarried.schema.toNullable()[name].dataType)
-        return self._with_carry(summaries, carry, {name: combined})
+        combined = combine(F.col(name), F.col(_CARRY)).cast(uncarried.schema.toNullable()[name].dataType)
+        return self._with_carry(uncarried, summaries.withColumn(_CARRY, carry), {name: combined})
 
     def _rows_of_cut_keys(self) -> DataFrame:
         if not self._keys:
             return self._sliced
         return join_null_safe(self._sliced, F.broadcast(self._cuts.select(*self._keys)), self._keys, "left_semi")
 
-    def _with_carry(self, summaries: DataFrame, carry: Column, columns: dict[str, Column]) -> "Sequences":
-        carries = materialize(summaries.select(*self._keys, _SLICE, carry.alias(_CARRY)))
-        carried = join_null_safe(self._sliced, F.broadcast(carries), [*self._keys, _SLICE], "left")
+    def _with_carry(self, uncarried: DataFrame, summaries: DataFrame, columns: dict[str, Column]) -> "Sequences":
+        carries = F.broadcast(materialize(summaries.drop(_SUMMARY)))
+        carried = join_null_safe(uncarried, carries, [*self._keys, _SLICE], "left")
         return replace(self, _sliced=carried.withColumns(columns).drop(_CARRY))
 
 

@@ -11,10 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.layers.silver import SEQUENCE_CONTEXT, repair_sequenced, sequence_wallets, transaction_order
+from tillbook.layers.silver import (
+    RECORDED_COPIES,
+    ROWS_BEFORE,
+    as_recorded,
+    repair_sequenced,
+    sequence_wallets,
+    transaction_order,
+    with_recorded_money,
+)
 from tillbook.operators.joins import join_null_safe
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.schema import BALANCE, WALLET
+from tillbook.schema import WALLET
 from tillbook.session import concurrently
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.scratch import materialize, materialize_observed
@@ -40,7 +48,7 @@ class LedgerRevision:
 
 def read_live_ledger(warehouse: Warehouse) -> DataFrame:
     """The stored ledger without the columns that only serve its revision."""
-    return warehouse.read(LIVE_LEDGER).drop(*SEQUENCE_CONTEXT)
+    return warehouse.read(LIVE_LEDGER).drop(*ROWS_BEFORE, *RECORDED_COPIES.values())
 
 
 class LiveLedger:
@@ -67,7 +75,7 @@ class LiveLedger:
         touched, outdated = self._from_first_change(changes, wallet_ends)
 
         stored_rows = self._ledger.read(()) if outdated is None else outdated
-        own_resume_point = F.struct("ranked", "previous", "second_previous").alias("resume")
+        own_resume_point = F.struct("ranked", *ROWS_BEFORE).alias("resume")
         resume_points = (
             touched.select(WALLET, F.col("first_change").alias("position"), "resume")
             .union(stored_rows.select(WALLET, _position(stored_rows), own_resume_point))
@@ -75,8 +83,7 @@ class LiveLedger:
             .agg(F.min("position").alias("position"), F.min("resume").alias("resume"))
         )
         staying = stored_rows if withdrawn_ids is None else stored_rows.join(withdrawn_ids, "transaction_id", "anti")
-        as_recorded = staying.withColumns({"amount": F.col("recorded.amount"), BALANCE: F.col("recorded.balance")})
-        sequenced = sequence_wallets(arrivals.union(as_recorded.select(arrivals.columns)))
+        sequenced = self._sequenced(arrivals.union(_unrepaired(staying).select(arrivals.columns)))
         revised = materialize(repair_sequenced(_resumed(sequenced, resume_points), self._policy))
 
         def stage_ledger() -> TableVersion:
@@ -86,18 +93,21 @@ class LiveLedger:
 
         def stage_wallet_ends() -> TableVersion:
             untouched = join_null_safe(wallet_ends, touched.select(WALLET), [WALLET], "left_anti")
-            moved = _latest(_resume_points_after(revised).union(resume_points))
+            moved = _latest(_resume_points_after(revised, self._policy).union(resume_points))
             return self._wallet_ends.stage_partitions(buckets, untouched.unionByName(moved))
 
         tables = concurrently(self._warehouse.spark, stage_ledger, stage_wallet_ends)
         return LedgerRevision(stored_rows, revised, *tables)
 
     def _create(self, standardized: DataFrame) -> LedgerRevision:
-        ledger = self._ledger.stage_whole(repair_sequenced(sequence_wallets(standardized), self._policy))
+        ledger = self._ledger.stage_whole(repair_sequenced(self._sequenced(standardized), self._policy))
         rows = self._warehouse.open(ledger)
-        wallet_ends = self._wallet_ends.stage_whole(_latest(_resume_points_after(rows)))
+        wallet_ends = self._wallet_ends.stage_whole(_latest(_resume_points_after(rows, self._policy)))
         return LedgerRevision(rows.limit(0), rows, ledger, wallet_ends)
 
+    def _sequenced(self, standardized: DataFrame) -> DataFrame:
+        return sequence_wallets(with_recorded_money(standardized), self._policy)
+
     def _from_first_change(self, changes: DataFrame, wallet_ends: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The touched wallets with their ``first_change``, and the stored rows from there on if there are any."""
         first_changes = changes.groupBy(WALLET).agg(F.min("position").alias("first_change"))
@@ -122,13 +132,17 @@ def _position(rows: DataFrame) -> Column:
     return F.struct(*transaction_order(rows)).alias("position")
 
 
-def _resume_points_after(ledger: DataFrame) -> DataFrame:
+def _unrepaired(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumns({column: F.col(copy) for column, copy in RECORDED_COPIES.items()})
+
+
+def _resume_points_after(ledger: DataFrame, policy: Policy) -> DataFrame:
     resume = F.struct(
         (F.col("ranked") + 1).alias("ranked"),
-        F.col("recorded").alias("previous"),
+        as_recorded(policy).alias("previous"),
         F.col("previous").alias("second_previous"),
     )
-    return ledger.select(WALLET, _position(ledger), resume.alias("resume"))
+    return _unrepaired(ledger).select(WALLET, _position(ledger), resume.alias("resume"))
 
 
 def _latest(resume_points: DataFrame) -> DataFrame:

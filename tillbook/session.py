@@ -1,7 +1,9 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,20 +19,36 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One refresh compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than Spark's fallback to smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows planning down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine files are cheap to list and open, and there is one shuffle partition per core.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillbook").config(map=SESSION_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all of Spark runs in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run jobs at the same time so that small ones do not leave the cluster idle, and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -6,14 +6,23 @@ a statement with another source of raw rows.
 """
 
 import re
+from collections.abc import Collection
+from functools import cache
 from pathlib import Path
 
 INCLUDE = re.compile(r"\{([a-z_]+)(?::([a-z_]+))?\}")
 
 
+def statement_names() -> Collection[str]:
+    return _files().keys()
+
+
 def statement(name: str, source: str = "history") -> str:
     """The complete SQL of the statement with this name."""
-    file = next(Path(__file__).parent.glob(f"*/sql/{source if name == 'raw' else name}.sql"), None)
-    if file is None:
-        raise LookupError(f"there is no statement named {name}")
-    return INCLUDE.sub(lambda found: f"(\n{statement(found[1], found[2] or source)})", file.read_text("utf-8"))
+    text = _files()[source if name == "raw" else name].read_text("utf-8")
+    return INCLUDE.sub(lambda found: f"(\n{statement(found[1], found[2] or source)})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}

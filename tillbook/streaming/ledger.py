@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import carried_balance
 from tillbook.layers.shifts import imbalance_reason
-from tillbook.layers.silver import filled_balance, standardize
+from tillbook.layers.silver import as_recorded, rebuilt_balance, standardize
 from tillbook.plans.live_ledger import LiveLedger, read_live_ledger
 from tillbook.plans.live_shifts import ShiftRevision, revise_shifts
 from tillbook.schema import BALANCE, MONEY, SHIFT, WALLET
@@ -53,8 +53,8 @@ class WalletBalances(StreamJob):
 
     def stage(self, batch: DataFrame) -> list[TableVersion]:
         balances = PartitionedTable(self.warehouse, LIVE_WALLET_BALANCES, self.layout.by_hash(WALLET))
-        recorded = (F.col("transaction_type").alias("kind"), "amount", F.col(BALANCE).alias("balance"))
-        row = F.struct("transaction_id", "branch_name", "date", *recorded)
+        recorded = as_recorded(self.policy).alias("recorded")
+        row = F.struct("transaction_id", "branch_name", "date", "transaction_type", BALANCE, recorded)
         candidates = standardize(batch).where(F.col(WALLET).isNotNull()).select(WALLET, row.alias("row"))
         buckets = set()
         if balances.published:
@@ -70,8 +70,9 @@ class WalletBalances(StreamJob):
             .agg(F.sort_array(F.collect_list("row"), asc=False).alias("recent"))
         )
         last, previous = F.get("recent", 0), F.get("recent", 1)
-        available = carried_balance(last["kind"], F.col("last_balance"), self.policy)
-        current = wallets.withColumn("last_balance", filled_balance(last, previous, self.policy)).select(
+        last_balance = F.coalesce(last[BALANCE], rebuilt_balance(last["recorded"], previous["recorded"]))
+        available = carried_balance(last["transaction_type"], F.col("last_balance"), self.policy)
+        current = wallets.withColumn("last_balance", last_balance).select(
             WALLET,
             last["transaction_id"].alias("last_id"),
             last["branch_name"].alias("branch_name"),
