@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rows import write_awkward_tables
-from tillbook.operators.sequences import ROWS_PER_SLICE_SETTING
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
+from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
@@ -69,5 +70,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def sliced(configure: Callable[[str, object], None]) -> None:
-    """Makes small inputs take the path of very large ones, on which long sequences are cut."""
+    """Makes small inputs take the path of very large ones, where sequences are cut and joins are salted."""
     configure(ROWS_PER_SLICE_SETTING, 20)
+    configure(BROADCAST_BYTES_SETTING, 0)

@@ -6,7 +6,7 @@ from tests import brute_force
 from tests.comparison import assert_same_frames, assert_same_rows
 from tests.rows import awkward_backlog, backlog, history, money, slip
 from tillbook.layers.books import Books
-from tillbook.operators.sequences import ROWS_PER_SLICE_SETTING
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE
 

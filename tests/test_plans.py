@@ -4,13 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import best_customers
 from tillbook.layers.books import Books
-from tillbook.layers.facts import with_customer_key
-from tillbook.schema import PHONE
-from tillbook.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -35,16 +31,3 @@ def test_shift_figures_scan_the_history_once_and_skip_customer_columns(spark, sm
 
 def test_the_best_customers_are_cut_before_the_shuffle(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(best_customers(Books.of_history(spark, small_data).ledger)))
-
-
-def test_a_dominant_customer_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, plan_of):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.shuffle.partitions", 40)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    phone = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
-    rows = spark.range(90_000, numPartitions=6).select("id", phone.alias(PHONE), phone.alias("customer_name"))
-    customers = materialize(rows.groupBy(PHONE, "customer_name").agg(F.min("id").alias("customer_key")))
-    total = with_customer_key(rows, customers).agg(F.sum(F.col("id") - F.col("customer_key")))
-    assert total.collect() == [(sum(range(0, 90_000, 3)),)]
-    assert "skew=true" in plan_of(total)

@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.rows import awkward_backlog, backlog, money, numbered, slip
 from tillbook.layers.books import Books
-from tillbook.operators.sequences import ROWS_PER_SLICE_SETTING
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
 from tillbook.recovery import queries
 from tillbook.recovery.balance_runs import fill_balance_runs
 from tillbook.recovery.customer_matching import match_customers

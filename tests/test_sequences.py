@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_frames
 from tests.rows import arrow_table
-from tillbook.operators.sequences import ROWS_PER_SLICE_SETTING, Sequences
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
+from tillbook.operators.sequences import Sequences
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 7, 10_000])

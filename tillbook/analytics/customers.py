@@ -7,8 +7,8 @@ from tillbook.functions.cleaning import folded_name
 from tillbook.functions.dates import in_business_period, month_number, numbered_month_start
 from tillbook.functions.money import ratio, share_within, total
 from tillbook.layers.dimensions import CUSTOMER_MEMBER, Dimensions, is_identified, numbered_customers, segment
-from tillbook.operators.graphs import connected_components, star_edges
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.graphs import connected_components, relabel, star_edges
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import MONEY_TOTAL, PHONE
@@ -20,7 +20,7 @@ GRADES = 5
 def segment_summary(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per year and segment: how many customers there are, what they move and what they earn the company."""
     per_customer = (
-        transaction_fact.join(dimensions.date, "date_key")
+        lookup(transaction_fact, dimensions.date, ["date_key"])
         .groupBy("customer_key", "year")
         .agg(F.count("*").alias("transactions"), total("amount").alias("amount"), total("commission").alias("fees"))
     )
@@ -47,7 +47,7 @@ def progress_to_vip(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         members.where(F.col("transactions") >= threshold).select("customer_key", *CUSTOMER_MEMBER, "transactions"),
         rows=F.zeroifnull(F.sum("transactions")),
     )
-    vip_rows = join_null_safe(standardized, vips, CUSTOMER_MEMBER).select(
+    vip_rows = lookup(standardized, vips, CUSTOMER_MEMBER, "inner", null_safe=True).select(
         "customer_key", F.col("transaction_id").alias("promoted_at_id"), F.col("date").alias("promoted_on")
     )
     numbered = Sequences.of(vip_rows, ["customer_key"], ["promoted_at_id"], found["rows"]).with_row_number("nth").rows
@@ -145,9 +145,7 @@ def identities(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     # Members of one phone always belong together, so the graph only has to connect phones.
     names = members.select(PHONE, "branch_name", folded_name(F.col("customer_name")).alias("name")).dropna()
     components = connected_components(star_edges(names, PHONE, ["branch_name", "name"]))
-    grouped = members.join(components.withColumnRenamed("node", PHONE), PHONE, "left").withColumn(
-        "component", F.coalesce("component", PHONE)
-    )
+    grouped = materialize(relabel(members.withColumn("component", F.col(PHONE)), "component", components))
     people = grouped.groupBy("component").agg(
         F.min("customer_key").alias("identity_key"),
         F.count("*").alias("members"),
@@ -155,7 +153,7 @@ def identities(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         F.sum("transactions").alias("transactions"),
         segment(F.sum("transactions"), policy).alias("identity_segment"),
     )
-    return grouped.select("customer_key", "component").join(materialize(people), "component").drop("component")
+    return lookup(grouped.select("customer_key", "component"), people, ["component"]).drop("component")
 
 
 def _dated_customer_rows(ledger: DataFrame, policy: Policy) -> DataFrame:

@@ -7,6 +7,7 @@ from tillbook.functions.cleaning import wallet_prefix
 from tillbook.functions.dates import in_business_period, month_number, month_start, numbered_month_start
 from tillbook.functions.money import held_balance, ratio, reaches_cashout, share_within, total
 from tillbook.layers.dimensions import Dimensions
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY_TOTAL, RECEIVE, WALLET
@@ -15,9 +16,9 @@ from tillbook.sources.scratch import materialize, materialize_observed
 
 def type_mix(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each month's transactions by type, with the type's share of the month."""
+    dated = lookup(transaction_fact, dimensions.date, ["date_key"])
     return (
-        transaction_fact.join(dimensions.date, "date_key")
-        .join(dimensions.transaction_type, "transaction_type_key")
+        lookup(dated, dimensions.transaction_type, ["transaction_type_key"])
         .groupBy(month_start("full_date").alias("month_start"), "transaction_type")
         .agg(*_volume())
         .withColumns(
@@ -56,7 +57,7 @@ def usage(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         "commission": total("commission"),
     }
     used = (
-        transaction_fact.join(dimensions.transaction_type, "transaction_type_key")
+        lookup(transaction_fact, dimensions.transaction_type, ["transaction_type_key"])
         .groupBy("wallet_key")
         .agg(*(measure.alias(name) for name, measure in measures.items()), F.max(BALANCE).alias("peak_balance"))
     )

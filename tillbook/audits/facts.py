@@ -10,6 +10,7 @@ from tillbook.layers.dimensions import Dimensions
 from tillbook.layers.facts import with_date_key, with_type_key
 from tillbook.layers.rules import transaction_fact_rules
 from tillbook.operators.expectations import passes
+from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import PHONE, WALLET
 
@@ -57,10 +58,7 @@ def _with_fact_rows(ledger: DataFrame, dimensions: Dimensions, policy: Policy) -
     wallets = dimensions.wallet.groupBy(F.col("wallet_number").alias(WALLET)).agg(
         F.min("wallet_key").alias("wallet_key"), F.count("*").alias("wallets")
     )
+    dated = with_type_key(with_date_key(ledger, dimensions.date), dimensions.transaction_type)
+    keyed = lookup(lookup(dated, customers, [PHONE, "customer_name"]), wallets, [WALLET], keys_from=ledger)
     is_kept = passes(transaction_fact_rules(policy))
-    return (
-        with_type_key(with_date_key(ledger, dimensions.date), dimensions.transaction_type)
-        .join(customers, [PHONE, "customer_name"], "left")
-        .join(wallets, WALLET, "left")
-        .withColumn("fact_rows", F.when(is_kept, F.col("customers") * F.col("wallets")).otherwise(0))
-    )
+    return keyed.withColumn("fact_rows", F.when(is_kept, F.col("customers") * F.col("wallets")).otherwise(0))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import file_date, month_start
 from tillbook.functions.money import total
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES
 from tillbook.sources.archive import is_blank
 from tillbook.sources.exports import CSV_DIALECT, is_export
+from tillbook.sources.scratch import materialize
 
 EXPECTED_HEADER = ",".join(RAW_COLUMNS).replace("timestamp_text", "timestamp")
 
@@ -77,7 +79,7 @@ def repeated_ids(standardized: DataFrame) -> DataFrame:
     compared = sorted({*RAW_COLUMNS, "date"} - {"transaction_id", "timestamp_text"})
     repeated = standardized.groupBy("transaction_id").count().where(F.col("count") > 1)
     versions = (
-        standardized.join(repeated, "transaction_id", "left_semi")
+        lookup(standardized, materialize(repeated), ["transaction_id"], "left_semi")
         .groupBy("transaction_id", *compared)
         .agg(F.count("*").alias("entries"), F.min("entry_id").alias("first"), F.max("entry_id").alias("last"))
     )

@@ -14,6 +14,7 @@ from tillbook.functions.cleaning import wallet_prefix
 from tillbook.functions.dates import calendar_attributes
 from tillbook.layers.rules import dimension_rules
 from tillbook.operators.expectations import expect_or_drop
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import PHONE, WALLET
@@ -53,7 +54,7 @@ def with_surrogate_key(members: DataFrame, key: str, order: Sequence[str]) -> Da
 
 def with_branch_key(rows: DataFrame, branches: DataFrame) -> DataFrame:
     """Add ``branch_key``, which is null for rows without a branch."""
-    return rows.join(branches.select("branch_name", "branch_key"), "branch_name", "left")
+    return lookup(rows, branches.select("branch_name", "branch_key"), ["branch_name"])
 
 
 def segment(transactions: Column, policy: Policy = DEFAULT_POLICY) -> Column:

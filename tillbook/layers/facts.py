@@ -1,8 +1,4 @@
-"""The two facts.
-
-No join is hinted. Spark broadcasts a dimension only if its stored size is under the session's threshold; a larger one
-is shuffled, and adaptive execution then splits the partitions of a dominant customer or wallet.
-"""
+"""The two facts. Keys are looked up by exact text, null matches nothing, and a row without a match gets a null key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +7,7 @@ from tillbook.layers.dimensions import Dimensions, with_branch_key
 from tillbook.layers.rules import transaction_fact_rules
 from tillbook.layers.shifts import BALANCE_FIGURES
 from tillbook.operators.expectations import passes
+from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, PHONE, SHIFT, WALLET
 
@@ -21,23 +18,23 @@ TRANSACTION_FACT_COLUMNS = ["transaction_id", *TRANSACTION_KEYS, "amount", BALAN
 def with_customer_key(rows: DataFrame, customers: DataFrame, *also_on: str) -> DataFrame:
     """Add ``customer_key`` by phone and name, repeating a row for each member that matches."""
     on = [PHONE, "customer_name", *also_on]
-    return rows.join(customers.select("customer_key", *on), on, "left")
+    return lookup(rows, customers.select("customer_key", *on), on)
 
 
-def with_wallet_key(rows: DataFrame, wallets: DataFrame, *also_on: str) -> DataFrame:
+def with_wallet_key(rows: DataFrame, wallets: DataFrame, *also_on: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``wallet_key`` by wallet number, repeating a row for each member that matches."""
     members = wallets.select("wallet_key", F.col("wallet_number").alias(WALLET), *also_on)
-    return rows.join(members, [WALLET, *also_on], "left")
+    return lookup(rows, members, [WALLET, *also_on], keys_from=keys_from)
 
 
 def with_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Add ``date_key``."""
-    return rows.join(dates.select("date_key", F.col("full_date").alias("date")), "date", "left")
+    return lookup(rows, dates.select("date_key", F.col("full_date").alias("date")), ["date"])
 
 
 def with_type_key(rows: DataFrame, types: DataFrame) -> DataFrame:
     """Add ``transaction_type_key``."""
-    return rows.join(types.select("transaction_type_key", "transaction_type"), "transaction_type", "left")
+    return lookup(rows, types.select("transaction_type_key", "transaction_type"), ["transaction_type"])
 
 
 def with_dimension_keys(ledger: DataFrame, dimensions: Dimensions, own_branch: bool = False) -> DataFrame:
@@ -50,7 +47,8 @@ def with_dimension_keys(ledger: DataFrame, dimensions: Dimensions, own_branch: b
     rows = with_branch_key(ledger, dimensions.branch) if own_branch else ledger
     rows = with_type_key(with_date_key(rows, dimensions.date), dimensions.transaction_type)
     # The customer goes first so that a second shuffle, if there is one, no longer carries names.
-    return with_wallet_key(with_customer_key(rows, dimensions.customer, *branch), dimensions.wallet, *branch)
+    with_customer = with_customer_key(rows, dimensions.customer, *branch)
+    return with_wallet_key(with_customer, dimensions.wallet, *branch, keys_from=rows)
 
 
 def transaction_fact(

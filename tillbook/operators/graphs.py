@@ -1,14 +1,11 @@
-"""Graph algorithms as loops of joins. Each needs a logarithmic number of steps and stores its state after every one.
-
-Aggregates are stored before they are joined back to their input. That leaves both sides of the join as plain
-shuffles, which is the shape in which adaptive execution can split a node that has a large share of all edges.
-"""
+"""Graph algorithms as loops of joins. Each takes a logarithmic number of steps and stores its state after every one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_counted, materialize_observed
 
 
@@ -16,7 +13,7 @@ def star_edges(rows: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect each group through its lowest node: one per row, where all pairs would be n²."""
     hubs = rows.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("highest"))
     hubs = materialize(hubs.where(F.col("a") < F.col("highest")).drop("highest"))
-    return rows.join(hubs, list(group)).select("a", F.col(node).alias("b"))
+    return lookup(rows, hubs, group, "inner").select("a", F.col(node).alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,15 +30,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(itself, neighbour))["node"]
         merge = materialize(both_ways.groupBy(F.col("a").alias("node")).agg(lowest.alias("component")))
         merges.append(merge)
-        edges, remaining = materialize_counted(_simple(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        contracted = relabel(relabel(edges, "a", merge), "b", merge, keys_from=edges)
+        edges, remaining = materialize_counted(_simple(contracted))
 
     if not merges:
         return edges.toDF("node", "component")
     # Going from the last, smallest step back to the first joins each table only once.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
-    return materialize(labels)
+        labels = materialize(relabel(merge, "component", labels))
+    return labels
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``component`` in ``labels``; those without one stay as they are."""
+    labelled = lookup(rows, labels.toDF(column, "_label"), [column], keys_from=keys_from)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -59,8 +63,8 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
         onward = state.select(F.col("node").alias("next"), F.col("next").alias("after_next"))
         is_reached = F.col("is_reached") | F.col("is_target").isNotNull()
         state = (
-            state.join(targets, "node", "left")
-            .join(onward, "next", "left")
+            lookup(state, onward, ["next"])
+            .join(targets, "node", "left")
             .select("node", F.col("after_next").alias("next"), is_reached.alias("is_reached"))
         )
 
@@ -68,8 +72,3 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

@@ -1,16 +1,60 @@
-"""Join helpers."""
+"""Joins that stay parallel when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.cuts import Cuts
+from tillbook.sources.files import files_fit
+
+BROADCAST_BYTES_SETTING = "spark.tillbook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. Each key appears once in the result, as in a join by name."""
+    """An equi-join in which null matches null. The result has the keys of ``left`` only."""
+    return _join(left, right, keys, how, null_safe=True)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, any share of which may have one key, to a ``table`` that is stored or is a reduction of stored ones.
+
+    The table is broadcast if its files are small enough. Otherwise both sides are shuffled, and a key with more rows
+    than suit one task is salted: its rows are spread over as many tasks as they need, and each of those gets a copy of
+    its table rows. Adaptive execution cannot be relied on for this, as it splits a join only in some shapes of plan.
+
+    The keys are then sampled from ``rows``, or from ``keys_from`` if that has the same ones and is cheaper to scan.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    files = table.inputFiles()
+    if files and files_fit(spark, files, limit):
+        return _join(rows, F.broadcast(table), keys, how, null_safe)
+
+    sampled = rows if keys_from is None else keys_from
+    cuts = Cuts.sample(sampled, keys, sampled.count())
+    if not cuts.has_ties:
+        return _join(rows, table, keys, how, null_safe)
+
+    # A key gets one task for each cut that falls on it, so this has no more rows than there are cuts.
+    hot_keys = F.broadcast(cuts.as_rows().groupBy(*keys).agg(F.count("*").alias("_tasks")).where("_tasks > 1"))
+    tasks = F.coalesce("_tasks", F.lit(1))
+    # The partition a row comes from tells even copies apart, and unlike a random number it survives a retry.
+    salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % tasks)
+    copied = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return _join(salted.drop("_tasks"), copied.drop("_tasks"), [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), matches, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
-    return joined.drop(*aliases.values())
+    matches = " AND ".join(f"`{key}` {'<=>' if null_safe else '='} `{alias}`" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())

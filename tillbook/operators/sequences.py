@@ -9,23 +9,17 @@ The rows are shuffled once. Only keys that contain a cut need a summary, so ther
 summary rows however large the input is. The sample affects the balance of the slices, never the result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from tillbook.operators.cuts import Cuts
 from tillbook.operators.joins import join_null_safe
 from tillbook.sources.scratch import materialize, materialize_counted
 
-ROWS_PER_SLICE_SETTING = "spark.tillbook.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 500_000
-MAX_SLICES = 2**16
-SAMPLES_PER_SLICE = 32
-
-_SLICE, _PLACE, _POSITION, _COPY, _SUMMARY, _CARRY = "_slice", "_place", "_position", "_copy", "_summary", "_carry"
+_SLICE, _PLACE, _COPY, _SUMMARY, _CARRY = "_slice", "_place", "_copy", "_summary", "_carry"
 
 
 @dataclass(frozen=True)
@@ -39,28 +33,22 @@ class Sequences:
     _sliced: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _cuts: DataFrame | None
+    _cuts: Cuts
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> "Sequences":
         """Slice rows that are cheap to scan again, such as a stored table. Pass their ``count`` if it is known."""
         count = rows.count() if count is None else count
-        rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        cuts = _sample_cuts(rows, [*keys, *order], count, rows_per_slice)
-        if len(set(cuts)) < len(cuts):
-            # More tied rows than fit in a slice. A stored random number tells them apart the same way on every scan.
+        cuts = Cuts.sample(rows, [*keys, *order], count)
+        if cuts.has_ties:
+            # A stored random number tells tied rows apart, and does so the same way on every scan.
             rows, order = materialize(rows.withColumn(_COPY, F.rand())), [*order, _COPY]
-            cuts = _sample_cuts(rows, [*keys, *order], count, rows_per_slice)
-
-        if cuts:
-            position = rows.select(*keys, *order).schema
-            sliced = _with_slice(rows, position, cuts)
-            cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(cuts, position)))
-        else:
-            # Everything fits in one slice, in which case a single sequence needs no shuffle at all.
-            sliced, cut_rows = (rows if keys else rows.coalesce(1)).withColumn(_SLICE, F.lit(0)), None
+            cuts = Cuts.sample(rows, [*keys, *order], count)
+        if not cuts.positions and not keys:
+            # A single sequence that fits in one slice needs no shuffle at all.
+            rows = rows.coalesce(1)
         place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-        return cls(sliced.withColumn(_PLACE, place), tuple(keys), tuple(order), cut_rows)
+        return cls(cuts.with_slice(rows, _SLICE).withColumn(_PLACE, place), tuple(keys), tuple(order), cuts)
 
     @classmethod
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -92,7 +80,7 @@ class Sequences:
         lags = {name: F.lag(value, back).over(window) for name, back in steps_back.items()}
         # Asking for the place again here lets one window operator produce both.
         lagged = self._sliced.withColumns({**lags, _PLACE: F.row_number().over(window)})
-        if self._cuts is None:
+        if not self._cuts.positions:
             return replace(self, _sliced=lagged)
 
         depth = len(names)
@@ -134,7 +122,7 @@ class Sequences:
         combine: Callable[[Column, Column], Column],
     ) -> "Sequences":
         uncarried = self._sliced.withColumn(name, within_slice)
-        if self._cuts is None:
+        if not self._cuts.positions:
             return replace(self, _sliced=uncarried)
         summaries = self._rows_of_cut_keys().groupBy(*self._keys, _SLICE).agg(summary.alias(_SUMMARY))
         carry = merge_summaries(_SUMMARY).over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1))
@@ -144,7 +132,8 @@ class Sequences:
     def _rows_of_cut_keys(self) -> DataFrame:
         if not self._keys:
             return self._sliced
-        return join_null_safe(self._sliced, F.broadcast(self._cuts.select(*self._keys)), self._keys, "left_semi")
+        cut_keys = F.broadcast(self._cuts.as_rows().select(*self._keys))
+        return join_null_safe(self._sliced, cut_keys, self._keys, "left_semi")
 
     def _with_carry(self, uncarried: DataFrame, summaries: DataFrame, columns: dict[str, Column]) -> "Sequences":
         carries = F.broadcast(materialize(summaries.drop(_SUMMARY)))
@@ -154,32 +143,3 @@ class Sequences:
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
-
-
-def _sample_cuts(rows: DataFrame, columns: Sequence[str], count: int, rows_per_slice: int) -> list[str]:
-    """The ascending positions, as JSON, at which a new slice starts: fewer than ``MAX_SLICES``."""
-    slices = min(math.ceil(count / rows_per_slice), MAX_SLICES)
-    if slices <= 1:
-        return []
-    starts = (
-        rows.select(F.struct(*columns).alias(_POSITION))
-        .sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-        .withColumn(_SLICE, F.ntile(slices).over(Window.orderBy(_POSITION)))
-        .groupBy(_SLICE)
-        .agg(F.to_json(F.min(_POSITION)))
-    )
-    return [start for _, start in sorted(starts.collect())[1:]]
-
-
-def _literal(cuts: Sequence[str], position: StructType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position.toNullable()))
-
-
-def _with_slice(rows: DataFrame, position: StructType, cuts: Sequence[str]) -> DataFrame:
-    """Count the cuts at or before each row by binary search, unrolled so that it runs as generated code."""
-    sliced = rows.withColumns({_POSITION: F.struct(*position.names), _SLICE: F.lit(0)})
-    for level in reversed(range(len(cuts).bit_length())):
-        midpoints = _literal(cuts[2**level - 1 :: 2 ** (level + 1)], position)
-        in_upper_half = F.col(_POSITION) >= F.get(midpoints, _SLICE)
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(in_upper_half, 1).otherwise(0))
-    return sliced.drop(_POSITION)

@@ -20,7 +20,7 @@ from tillbook.layers.silver import (
     transaction_order,
     with_recorded_money,
 )
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import WALLET
 from tillbook.session import concurrently
@@ -76,7 +76,7 @@ class LiveLedger:
 
         stored_rows = self._ledger.read(()) if outdated is None else outdated
         own_resume_point = F.struct("ranked", *ROWS_BEFORE).alias("resume")
-        resume_points = (
+        resume_points = materialize(
             touched.select(WALLET, F.col("first_change").alias("position"), "resume")
             .union(stored_rows.select(WALLET, _position(stored_rows), own_resume_point))
             .groupBy(WALLET)
@@ -123,7 +123,8 @@ class LiveLedger:
         stored = self._ledger.read()
         if not late["null_ids"]:
             stored = stored.where(F.col("transaction_id") >= late["lowest_id"])
-        of_late_wallets = join_null_safe(stored, touched.where(is_late).select(WALLET, "first_change"), [WALLET])
+        late_wallets = touched.where(is_late).select(WALLET, "first_change")
+        of_late_wallets = lookup(stored, late_wallets, [WALLET], "inner", null_safe=True)
         outdated = of_late_wallets.where(_position(stored) >= F.col("first_change")).drop("first_change")
         return touched, materialize(outdated)
 
@@ -157,5 +158,5 @@ def _resumed(sequenced: DataFrame, resume_points: DataFrame) -> DataFrame:
         "second_previous": F.coalesce("second_previous", before_second),
         "ranked": F.col("ranked") + F.coalesce(F.col("resume.ranked") - 1, F.lit(0)),
     }
-    resuming = join_null_safe(sequenced, resume_points.select(WALLET, "resume"), [WALLET], "left")
+    resuming = lookup(sequenced, resume_points.select(WALLET, "resume"), [WALLET], null_safe=True)
     return resuming.withColumns(continued).drop("resume")

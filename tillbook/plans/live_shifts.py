@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.layers.shifts import in_a_shift, shift_figures
+from tillbook.operators.joins import lookup
 from tillbook.plans.live_ledger import LedgerRevision
 from tillbook.schema import SHIFT
 from tillbook.sources.partitions import Layout, PartitionedTable
@@ -44,7 +45,7 @@ def revise_shifts(warehouse: Warehouse, revision: LedgerRevision, layout: Layout
     )
     partitions = shifts.partitions_of(affected)
     stored = shifts.read(partitions)
-    rows = ledger.where(F.col("date").between(dates["first"], dates["last"])).join(affected, SHIFT, "left_semi")
+    rows = lookup(ledger.where(F.col("date").between(dates["first"], dates["last"])), affected, SHIFT, "left_semi")
     table = shifts.stage_partitions(partitions, stored.join(affected, SHIFT, "left_anti").union(shift_figures(rows)))
     before, after = (side.join(affected, SHIFT, "left_semi") for side in (stored, warehouse.open(table, partitions)))
     return ShiftRevision(before, after, table)

@@ -16,7 +16,7 @@ from tillbook.layers.books import Books
 from tillbook.layers.facts import transaction_fact
 from tillbook.layers.silver import distinct_transactions
 from tillbook.operators.expectations import expect_or_drop, passes
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import lookup
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.customer_keys import merge_customer_load
 from tillbook.plans.gates import publish_behind_gate, stage_with_quarantine
@@ -142,7 +142,7 @@ def refresh_stops_at_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         read_exports(spark, restore_exports(read_export_lines(spark, data_dir))),
         backlog.raw,
         backlog.raw.join(valid_entries, "entry_id", "left_semi"),
-        join_null_safe(backlog.raw, damaged_wallets, [WALLET], "left_anti"),
+        lookup(backlog.raw, materialize(damaged_wallets), [WALLET], "left_anti", null_safe=True),
     )
     warehouse = Warehouse.temporary(spark)
     reports = []

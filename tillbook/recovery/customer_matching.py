@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.spelling import national_number, plain_label, plain_name
-from tillbook.operators.graphs import connected_components, star_edges
+from tillbook.operators.graphs import connected_components, relabel, star_edges
+from tillbook.operators.joins import lookup
 from tillbook.schema import PHONE
 from tillbook.sources.scratch import materialize
 
@@ -72,7 +73,7 @@ def match_customers(standardized: DataFrame, required_precision: float = REQUIRE
         commonest("customer_name", F.col("customer_name").isNotNull()).alias("person_name"),
         F.count("*").alias("person_records"),
     )
-    matched = records.select(PHONE, "customer_name", "entries", "person").join(materialize(people), "person")
+    matched = lookup(records.select(PHONE, "customer_name", "entries", "person"), people, ["person"])
     return CustomerMatches(matched.drop("person"), learned)
 
 
@@ -93,7 +94,7 @@ def _records(standardized: DataFrame) -> DataFrame:
     # A record without a name goes with its phone's main user, and so cannot tie two users of one phone together.
     main_user = F.max(F.struct("entries", "name"))["name"].alias("main_user")
     phones = records.dropna(subset="name").groupBy("phone").agg(main_user)
-    return records.join(phones, "phone", "left").withColumns(
+    return lookup(records, phones, ["phone"]).withColumns(
         {"words": F.split(F.coalesce("name", "main_user"), " "), "person": F.col("first_entry")}
     )
 
@@ -172,6 +173,4 @@ def _linked(records: DataFrame, keys: DataFrame, reliabilities: list[ClueReliabi
     in_branch = [each.clue for each in reliabilities if each.precision_in_branch >= required]
     scope = F.when(F.col("clue").isin(everywhere), "").when(F.col("clue").isin(in_branch), F.col("home"))
     trusted = keys.withColumn("scope", scope).dropna(subset="scope")
-    components = connected_components(star_edges(trusted, "person", ["clue", "key", "scope"]))
-    merged = records.join(components.withColumnRenamed("node", "person"), "person", "left")
-    return merged.withColumn("person", F.coalesce("component", "person")).drop("component")
+    return relabel(records, "person", connected_components(star_edges(trusted, "person", ["clue", "key", "scope"])))

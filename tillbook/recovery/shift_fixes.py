@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import file_date, in_business_period
 from tillbook.functions.money import reaches_cashout
 from tillbook.layers.shifts import shift_figures
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, EXTERNAL, MONEY_TOTAL, PHONE, SHIFT, WALLET
 from tillbook.sources.scratch import materialize
@@ -41,15 +41,15 @@ def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     shifts = materialize(_with_adjoining_counts(_shifts_with_ends(redated)).where(~F.col("is_true_shift")))
     suspects = materialize(_suspects(redated, shifts.where(~_has_free_count()), policy))
     supported = materialize(_smallest_balancing_choice(suspects))
-    unsupported = _settle_by_count(shifts.join(supported, SHIFT, "left_anti"))
+    unsupported = _settle_by_count(shifts.join(supported.select(SHIFT).distinct(), SHIFT, "left_anti"))
 
     redating = _change("date", F.col("entry_id"), F.col("recorded_date"), F.col("filed_on"), "file_date")
     both_shifts = F.explode(F.array("recorded_date", "filed_on")).alias("date")
     moved = moves.select("branch_name", both_shifts, *redating)
     changes = materialize(reduce(DataFrame.unionByName, (moved, supported, unsupported, _lone_counts(shifts))))
     counts = changes.groupBy(*SHIFT).agg(F.count("field").alias("changes"))
-    unbalanced = as_recorded.where(~F.col("is_true_shift")).select(*SHIFT, "difference")
-    return unbalanced.join(counts, SHIFT).join(changes, SHIFT)
+    unbalanced = as_recorded.where(~F.col("is_true_shift")).select(*SHIFT, "difference").join(counts, SHIFT)
+    return lookup(changes, unbalanced, SHIFT, "inner").select(*unbalanced.columns, *changes.drop(*SHIFT).columns)
 
 
 def _change(field: str | None, entry: Column, recorded: Column, proposed: Column, evidence: str | Column) -> list[Column]:
@@ -82,24 +82,23 @@ def _date_changes(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFra
     within_ends = position.between(F.col("first"), F.col("last")).eqNullSafe(True)
     # A date before the file's may just be a late delivery, unless the id belongs among that day's.
     is_misdated = recorded.isNull() | (recorded > F.col("date")) | ~in_business_period(recorded, policy) | within_ends
-    misdated = (
-        rows.withColumn("filed_on", file_date(F.col("source_file")))
-        .where(~F.col("date").eqNullSafe(F.col("filed_on")))
-        .join(shifts.where("is_true_shift"), SHIFT, "left_anti")
-        .withColumns({"recorded_date": F.col("date"), "date": F.col("filed_on")})
-        .join(shifts.select(*SHIFT, "first", "last", F.col("difference").alias("difference_before")), SHIFT)
-        .where(is_misdated)
-        .drop("first", "last")
+    filed = rows.withColumn("filed_on", file_date(F.col("source_file")))
+    filed_elsewhere = filed.where(~F.col("date").eqNullSafe(F.col("filed_on")))
+    movable = lookup(filed_elsewhere, shifts.where("is_true_shift"), SHIFT, "left_anti").withColumns(
+        {"recorded_date": F.col("date"), "date": F.col("filed_on")}
     )
+    targets = shifts.select(*SHIFT, "first", "last", F.col("difference").alias("difference_before"))
+    misdated = lookup(movable, targets, SHIFT, "inner").where(is_misdated).drop("first", "last")
     alters_figures = (F.col("transaction_type") == EXTERNAL) | ~within_ends
     candidates = materialize(
-        join_null_safe(misdated, _ends(rows, *SHIFT, WALLET), [*SHIFT, WALLET], "left")
+        lookup(misdated, _ends(rows, *SHIFT, WALLET), [*SHIFT, WALLET], null_safe=True)
         .where(recorded.isNotNull() | (alters_figures & ~F.col("difference_before").eqNullSafe(0)))
         .select(*SHIFT, "entry_id", "recorded_date", "filed_on", "difference_before")
     )
-    trial = shift_figures(_redate(rows, candidates).join(candidates, SHIFT, "left_semi"))
+    trial = shift_figures(lookup(_redate(rows, candidates), candidates.select(SHIFT).distinct(), SHIFT, "left_semi"))
     is_better = F.col("is_true_shift") | (F.col("difference_before").isNull() & F.col("difference").isNotNull())
-    return candidates.join(trial, SHIFT).where(is_better).select("branch_name", "entry_id", "recorded_date", "filed_on")
+    helpful = lookup(candidates, trial, SHIFT).where(is_better)
+    return helpful.select("branch_name", "entry_id", "recorded_date", "filed_on")
 
 
 def _with_adjoining_counts(shifts: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def _has_free_count() -> Column:
 
 def _suspects(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFrame:
     """The changes that other records support, each with its ``effect`` on its shift's ``gap``."""
-    rows = rows.join(shifts.select(*SHIFT, "gap"), SHIFT)
+    rows = lookup(rows, shifts.select(*SHIFT, "gap"), SHIFT, "inner")
     entry, balance, flag = F.col("entry_id"), F.col(BALANCE), F.col("is_cashout_row")
 
     def listed(source: DataFrame, effect: Column, change: list[Column]) -> DataFrame:
@@ -165,9 +164,9 @@ def _smallest_balancing_choice(suspects: DataFrame) -> DataFrame:
         .when(gap + F.col("all_effects") - effect == 0, choice(F.col("suspects") - 1, without=suspect))
         .when(gap + F.col("all_effects") == 0, choice(F.col("suspects")))
     )
-    best = suspects.join(totals, SHIFT).where(gap != 0).groupBy(*SHIFT).agg(F.min(balancing).alias("best")).dropna()
+    best = lookup(suspects.where(gap != 0), totals, SHIFT).groupBy(*SHIFT).agg(F.min(balancing).alias("best")).dropna()
     is_chosen = F.coalesce(suspect == F.col("best.only"), suspect != F.col("best.without"), F.lit(True))
-    return suspects.join(best, SHIFT).where(is_chosen).drop("gap", "effect", "best")
+    return lookup(suspects, best, SHIFT, "inner").where(is_chosen).drop("gap", "effect", "best")
 
 
 def _settle_by_count(shifts: DataFrame) -> DataFrame:

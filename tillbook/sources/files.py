@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write. No table data passes here."""
 
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,3 +66,13 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._own_path, True)
         self._fs.cancelDeleteOnExit(self._own_path)
+
+
+def files_fit(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether the files together have at most ``limit`` bytes. Measuring stops as soon as they have more."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, map(unquote, uris)):
+        limit -= path.getFileSystem(configuration).getFileStatus(path).getLen()
+        if limit < 0:
+            return False
+    return True
