@@ -15,7 +15,7 @@ REPAIR_COLUMNS = ["entry_id", "myphone", "ranked", "total_before", "amount", BAL
 def repaired(entries: Iterable[dict], fill_whole_runs: bool) -> list[tuple]:
     """The ``REPAIR_COLUMNS`` of raw entries, found by walking along each wallet."""
     wallets = defaultdict(list)
-    for row in sorted(entries, key=lambda row: (row["transaction_id"] is not None, row["transaction_id"], row["entry_id"])):
+    for row in sorted(entries, key=_null_ids_first):
         wallets[row["myphone"]].append(row)
 
     result = []
@@ -32,7 +32,8 @@ def repaired(entries: Iterable[dict], fill_whole_runs: bool) -> list[tuple]:
                 amount = balance - before if kind == "receive" else before - balance
             fee = 5 * math.ceil(amount / FEE_STEP[kind]) if kind in FEE_STEP and amount is not None else 0
             depth = 0 if recorded is not None else depth + 1
-            result.append((row["entry_id"], wallet, rank, before, amount, balance, fee, None if balance is None else depth))
+            fill_depth = None if balance is None else depth
+            result.append((row["entry_id"], wallet, rank, before, amount, balance, fee, fill_depth))
             before, recorded_before = _left_in_wallet(kind, balance), _left_in_wallet(kind, recorded)
     return result
 
@@ -53,5 +54,9 @@ def components(edges: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
     return found
 
 
+def _null_ids_first(row: dict) -> tuple:
+    return row["transaction_id"] is not None, row["transaction_id"], row["entry_id"]
+
+
 def _left_in_wallet(kind: str | None, balance: Decimal | None) -> Decimal | None:
     return Decimal(0) if kind == "receive" and balance is not None and balance >= 190_000 else balance

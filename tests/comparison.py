@@ -25,12 +25,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True)), (result.dtypes, expected.columns, types)
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_same_rows(result.collect(), expected.fetchall())
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
-    assert actual.dtypes == expected.dtypes, (actual.dtypes, expected.dtypes)
+    assert actual.dtypes == expected.dtypes
     assert_same_rows(actual.collect(), expected.collect())
 
 

@@ -11,10 +11,19 @@ from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
+TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+# These make small inputs take the path of very large ones, where sequences are cut and joins are salted.
+SLICED_SETTINGS = {ROWS_PER_SLICE_SETTING: 20, BROADCAST_BYTES_SETTING: 0}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -70,6 +79,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def sliced(configure: Callable[[str, object], None]) -> None:
-    """Makes small inputs take the path of very large ones, where sequences are cut and joins are salted."""
-    configure(ROWS_PER_SLICE_SETTING, 20)
-    configure(BROADCAST_BYTES_SETTING, 0)
+    for key, value in SLICED_SETTINGS.items():
+        configure(key, value)
+
+
+@pytest.fixture(scope="session")
+def sliced_spark(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in SLICED_SETTINGS.items():
+        session.conf.set(key, value)
+    return session

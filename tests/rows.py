@@ -41,7 +41,7 @@ def money(value: object) -> Decimal | None:
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))
 
 
-def slip(transaction_id: int | None, kind: str | None = "receive", amount=100, balance=100, cash=None, **others) -> dict:
+def slip(transaction_id: int | None, kind="receive", amount=100, balance=100, cash=None, **others) -> dict:
     """A raw row that is valid in every column not given."""
     return {
         "transaction_id": transaction_id,
@@ -96,7 +96,14 @@ def awkward_slip(chance: random.Random, transaction_id: int | None) -> dict:
         chance.choice([0, 0, 23]),
         chance.choice([0, 30, 31, 59]),
     )
-    odd_times = ["", "smudged", "31/02/2024 09:00:00", "5/1/2024 09:00:00", "2024-01-05T09:00:00", "2024-01-05 24:00:00"]
+    odd_times = [
+        "",
+        "smudged",
+        "31/02/2024 09:00:00",
+        "5/1/2024 09:00:00",
+        "2024-01-05T09:00:00",
+        "2024-01-05 24:00:00",
+    ]
     far_times = ["1500-06-01 09:00:00", "2014-12-31 23:59:59", "2027-01-01 00:00:00", "9999-12-31 23:59:59"]
     return slip(
         transaction_id,

@@ -15,6 +15,7 @@ from tillbook.sources.partitions import Layout
 from tillbook.table_names import LIVE_CUSTOMERS, LIVE_HISTORY, LIVE_SHIFTS
 
 LAYOUT = Layout(partitions=4, ids_per_partition=30, days_per_partition=200)
+LONG_AGO = datetime.min.replace(tzinfo=timezone.utc)
 
 
 def correction(number: int, row: dict, day: int | None = 1, is_deletion: bool = False) -> dict:
@@ -44,7 +45,8 @@ def test_batches_in_any_order_leave_books_equal_to_a_rebuild(spark, warehouse):
         restate(warehouse, corrections(spark, batch))
 
     expected = {row["transaction_id"]: row for row in original}
-    for change in sorted(changes, key=lambda row: (bool(row["corrected_at"]), row["corrected_at"], row["correction_id"])):
+    oldest_first = sorted(changes, key=lambda row: (row["corrected_at"] or LONG_AGO, row["correction_id"]))
+    for change in oldest_first:
         expected[change["transaction_id"]] = change
     kept = (row for number, row in expected.items() if number is not None and not row.get("is_deletion"))
     columns = [*HISTORY_COLUMNS, "correction_id"]
@@ -54,9 +56,11 @@ def test_batches_in_any_order_leave_books_equal_to_a_rebuild(spark, warehouse):
 
 def test_a_wallet_goes_on_correctly_after_its_last_rows_were_voided(spark, warehouse):
     other = {"myphone": "01200000002", "timestamp_text": "2024-03-02 09:00:00"}
-    open_books(warehouse, history(spark, [slip(1), slip(2, balance=None), slip(3, balance=900), slip(4, **other)]), LAYOUT)
+    original = [slip(1), slip(2, balance=None), slip(3, balance=900), slip(4, **other)]
+    open_books(warehouse, history(spark, original), LAYOUT)
     voided = restate(warehouse, corrections(spark, [correction(n, slip(n), is_deletion=True) for n in (3, 4)]))
-    assert sorted(voided.shift_changes().select("change_type", "profit_change").collect()) == [("changed", -5), ("removed", -5)]
+    shift_changes = voided.shift_changes().select("change_type", "profit_change")
+    assert sorted(shift_changes.collect()) == [("changed", -5), ("removed", -5)]
 
     added = [correction(5, slip(5, amount=None, balance=260)), correction(6, slip(6, "send", balance=None, **other))]
     changes = restate(warehouse, corrections(spark, added)).transaction_changes()

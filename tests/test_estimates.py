@@ -117,7 +117,8 @@ def test_clusters_are_compact_and_the_stored_model_assigns_them(spark, medium_da
     assert ((points - means[cluster.astype(int)]) ** 2).sum() <= (points**2).sum() / 2
 
     newcomers = clustered.where("transactions = 1")
-    assert_same_frames(segments.assign_segments(newcomers.drop("cluster_id"), warehouse.read("models.segments")), newcomers)
+    assigned = segments.assign_segments(newcomers.drop("cluster_id"), warehouse.read("models.segments"))
+    assert_same_frames(assigned, newcomers)
 
 
 def test_lost_amounts_are_estimated_better_than_by_the_median(spark, medium_data, warehouse):
@@ -126,7 +127,8 @@ def test_lost_amounts_are_estimated_better_than_by_the_median(spark, medium_data
     known = {entry: amount for entry, amount in amounts.items() if amount is not None and amount > 0}
     held_out = {entry: amount for entry, amount in known.items() if entry % lost_amounts.HELD_OUT_ONE_IN == 0}
     lost = [(entry, "lost", None) for entry, amount in amounts.items() if amount is None]
-    assert_same_rows((row[:3] for row in estimates), lost + [(entry, "test", amount) for entry, amount in held_out.items()])
+    tested = [(entry, "test", amount) for entry, amount in held_out.items()]
+    assert_same_rows((row[:3] for row in estimates), lost + tested)
     assert all(row.estimated_amount > 0 for row in estimates)
 
     truth, guess = np.log([(float(row.amount), row.estimated_amount) for row in estimates if row.amount]).T

@@ -27,6 +27,7 @@ SOUND_ROW = {
     PHONE: "01511111111",
     "date": date(2015, 1, 1),
     "full_date": date(2026, 12, 31),
+    "branch_name": "Harbor",
     "transaction_type": "receive",
     "wallet_number": "01200000002",
     "wallet_prefix": "012",
@@ -92,7 +93,7 @@ def values(spark):
 @pytest.mark.parametrize("table", RULE_SETS)
 def test_every_rule_passes_a_sound_row_and_catches_its_breach(spark, table):
     checks = RULE_SETS[table]
-    rows = [{"breach": name, "branch_name": "Harbor", **SOUND_ROW, **BREACHES.get(name, {})} for name in ("none", *checks)]
+    rows = [{"breach": name, **SOUND_ROW, **BREACHES.get(name, {})} for name in ("none", *checks)]
     found = dict(spark.createDataFrame(pa.Table.from_pylist(rows)).select("breach", broken_rules(checks)).collect())
     assert found.pop("none") == []
     assert [name for name, broken in found.items() if name not in broken] == []

@@ -21,7 +21,8 @@ def test_phones_take_the_first_matching_form(spark):
     national = "01012345678"
     rewritten = dict.fromkeys(["+201012345678", "201012345678", "1012345678", "+20101234567899"], national)
     unchanged = {phone: phone for phone in (national, "00201012345678", " 01012345678", "20101234567", "", None)}
-    assert_maps(spark, standard_phone, {**rewritten, **unchanged, "+201234567": "01234567", "2012345678": "02012345678"})
+    ten_characters = {"+201234567": "01234567", "2012345678": "02012345678"}
+    assert_maps(spark, standard_phone, rewritten | unchanged | ten_characters)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])

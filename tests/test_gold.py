@@ -36,9 +36,11 @@ def test_a_wallet_closes_by_its_flag_and_opens_by_the_threshold(spark):
 
 def test_a_customer_becomes_vip_exactly_at_the_threshold(spark, configure):
     configure("spark.tillbook.rowsPerSlice", 400)
-    rows = [slip(number * 2) for number in range(2879)] + [slip(number * 2 + 1, customer_name=None) for number in range(2880)]
+    rows = [slip(number * 2) for number in range(2879)]
+    rows += [slip(number * 2 + 1, customer_name=None) for number in range(2880)]
     books = Books(history(spark, rows))
-    assert sorted(books.dimensions.customer.select("customer_key", "customer_segment").collect()) == [(1, "VIP"), (2, "Normal")]
+    segments = books.dimensions.customer.select("customer_key", "customer_segment")
+    assert sorted(segments.collect()) == [(1, "VIP"), (2, "Normal")]
     progress = progress_to_vip(books.standardized).select("customer_key", "rows_to_vip", "promoted_at_id")
     assert sorted(progress.collect()) == [(1, 0, 5759), (2, 1, None)]
 

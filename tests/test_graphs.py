@@ -25,5 +25,6 @@ def test_a_group_needs_one_edge_per_member(spark):
 
 
 def test_pointers_are_followed_from_the_starts_only(spark):
-    nodes = spark.range(200).selectExpr("id AS node", "if(id < 197, id + 3, NULL) AS next", "id IN (1, 150) AS is_start")
+    pointer = "if(id < 197, id + 3, NULL) AS next"
+    nodes = spark.range(200).selectExpr("id AS node", pointer, "id IN (1, 150) AS is_start")
     assert {node for (node,) in follow_pointers(nodes).collect()} == {*range(1, 200, 3), *range(150, 200, 3)}

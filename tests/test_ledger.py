@@ -10,11 +10,14 @@ from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE
 
+MOVES = st.integers(-60_000, 90_000)
+DAMAGES = st.sampled_from(["none", "amount", "balance", "sign"])
+
 
 def repaired(spark, rows, policy=DEFAULT_POLICY) -> list[tuple]:
     """The opening, amount and balance of each row in id order."""
     ledger = Books(history(spark, rows), policy).ledger
-    return [tuple(row[1:]) for row in sorted(ledger.select("transaction_id", "total_before", "amount", BALANCE).collect())]
+    return ledger.orderBy("transaction_id").select("total_before", "amount", BALANCE).collect()
 
 
 def test_a_first_row_opens_by_its_direction(spark):
@@ -59,7 +62,7 @@ def test_different_rows_with_one_id_are_repaired_alike_in_any_input_order(spark)
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-60_000, 90_000), st.sampled_from(["none", "amount", "balance", "sign"])), max_size=40))
+@given(st.lists(st.tuples(MOVES, DAMAGES), max_size=40))
 def test_isolated_damage_is_undone(spark, steps):
     truth, rows, held, previous_damage = [], [], 0, None
     for number, (move, damage) in enumerate(steps):

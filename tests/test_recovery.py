@@ -60,9 +60,10 @@ def unbalanced(spark, entries: list[dict]) -> set[tuple]:
 def test_runs_with_many_cashouts_are_filled_as_by_walking_along_them(spark, configure, rows_per_slice):
     configure(ROWS_PER_SLICE_SETTING, rows_per_slice)
     chance = random.Random(rows_per_slice)
+    kinds = ["receive", "receive", "receive", "send"]
     amounts = [0, 10_000, 95_000, 95_000, 190_000, 400_000, -20_000]
     long_run = [
-        slip(number, chance.choice(["receive"] * 3 + ["send"]), chance.choice(amounts), None, myphone="run", entry_id=-number)
+        slip(number, chance.choice(kinds), chance.choice(amounts), None, myphone="run", entry_id=-number)
         for number in range(400)
     ]
     entries = awkward_backlog(seed=rows_per_slice, size=400) + long_run

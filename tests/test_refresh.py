@@ -19,6 +19,7 @@ from tillbook.sources.exports import read_exports
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_checks import statement
 
+BELOW_GOLD = [tables.BRONZE, tables.STANDARDIZED, tables.LEDGER]
 FIRST_DAY = """\
 1,receive,500.00,+201011111111,Amal,500.00,2024-03-01 09:00:00,-5.00,01000000001,Harbor,1000000.00,false
 2,send,1000.01,201222222222,Badr,,01/03/2024 10:00:00,5.00,01200000002,Harbor,,false
@@ -110,12 +111,13 @@ def test_each_gate_stops_the_refresh_and_leaves_later_tables_alone(spark, wareho
     damages = (
         ("01222222222", "01322222222", tables.STANDARDIZED, "valid_phone", [tables.BRONZE]),
         ("2950.01", "3000.01", tables.LEDGER, "send_balance", [tables.BRONZE, tables.STANDARDIZED]),
-        ("998050.00", "998050.01", tables.DAILY_FACT, "shift_always_balanced", [tables.BRONZE, tables.STANDARDIZED, tables.LEDGER]),
+        ("998050.00", "998050.01", tables.DAILY_FACT, "shift_always_balanced", BELOW_GOLD),
     )
     for sound, damaged, table, rule, replaced in damages:
         before = warehouse.release().tables
+        landing = land(tmp_path / rule, SECOND_DAY.replace(sound, damaged))
         with pytest.raises(GateError) as stopped:
-            refresh_from_landing(spark, land(tmp_path / rule, SECOND_DAY.replace(sound, damaged)), warehouse.folder.location)
+            refresh_from_landing(spark, landing, warehouse.folder.location)
         assert (stopped.value.table, stopped.value.failures) == (table, {rule: 1})
         assert [name for name, version in warehouse.release().tables.items() if version != before[name]] == replaced
 
@@ -131,7 +133,7 @@ def test_a_restart_reuses_everything_that_was_finished(spark, warehouse, tmp_pat
 
     with pytest.raises(InterruptedError):
         Refresh(warehouse, on_built=interrupt).load(read_exports(spark, land(tmp_path / "landing")))
-    assert list(warehouse.release().tables) == [tables.BRONZE, tables.STANDARDIZED, tables.LEDGER]
+    assert list(warehouse.release().tables) == BELOW_GOLD
 
     built = []
     for _ in range(2):
@@ -153,7 +155,8 @@ def test_loading_the_backlog_never_replaces_a_table_whose_gate_breaks(spark, sma
     assert len(report) == 40
     assert all(report[1, table][2:] == (status, rows, "") for table, status, rows, _ in first_run)
     assert [report[run, "bronze_transactions"].stored_rows for run in (2, 3, 4)] == loads
-    assert report[2, "silver_standardized"].broken_rules == ",".join(sorted(name for name, _, failed in row_rules if failed))
+    broken_row_rules = sorted(name for name, _, failed in row_rules if failed)
+    assert report[2, "silver_standardized"].broken_rules == ",".join(broken_row_rules)
     assert [report[run, "silver_ledger"].status for run in (2, 3, 4)] == ["skipped", "failed", "published"]
     for (run, table), row in report.items():
         assert bool(row.broken_rules) == (row.status == "failed")

@@ -16,7 +16,11 @@ def test_sliced_windows_equal_plain_ones(spark, configure, keys, rows_per_slice)
     configure(ROWS_PER_SLICE_SETTING, rows_per_slice)
     chance = random.Random(rows_per_slice)
     values = [
-        {"key": chance.choice(["hot", "hot", None, "", '"\\😀', str(step)]), "step": step, "value": chance.choice([None, -3, 8])}
+        {
+            "key": chance.choice(["hot", "hot", None, "", '"\\😀', str(step)]),
+            "step": step,
+            "value": chance.choice([None, -3, 8]),
+        }
         for step in [None, -(2**63), 2**63 - 1, *range(120)]
     ]
     rows = spark.createDataFrame(arrow_table(values, "key string, step bigint, value bigint"))
@@ -43,7 +47,8 @@ def test_no_task_gets_the_dominant_group(spark, configure, hot_step):
     configure(ROWS_PER_SLICE_SETTING, 500)
     configure("spark.sql.shuffle.partitions", 40)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(30_000).selectExpr("if(id < 15000, -1, id % 500) AS key", f"if(id < 15000, {hot_step}, id) AS step")
+    key, step = "if(id < 15000, -1, id % 500) AS key", f"if(id < 15000, {hot_step}, id) AS step"
+    rows = spark.range(30_000).selectExpr(key, step)
     numbered = Sequences.of(rows, ["key"], ["step"]).with_row_number("place").rows
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place")).collect()
     assert max(task["rows"] for task in tasks) < 4_000

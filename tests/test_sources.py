@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_same_rows
 from tests.rows import arrow_table, export_lines, money
@@ -10,6 +11,7 @@ from tillbook.session import concurrently
 from tillbook.sources.archive import RestoredExports, restore_exports
 from tillbook.sources.catalog import register_tables
 from tillbook.sources.exports import read_exports
+from tillbook.sources.maintenance import compact_table, unused_folders
 from tillbook.sources.partitions import MAX_PARTITIONS, Layout, PartitionedTable
 from tillbook.sources.scratch import materialize, scratch_location, scratch_scope
 from tillbook.sources.warehouse import Warehouse
@@ -24,8 +26,12 @@ def test_exports_are_read_by_position_and_only_two_folders_deep(spark, tmp_path)
     for name in ("2024/03/a.csv", "2024/a.csv", "2024/03/a.csv.tmp", "2024/03/folder.csv/a.csv"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    rows = read_exports(spark, f"{tmp_path}/").select("transaction_id", "amount", "customer_name", "is_cashout_row", "source_file")
-    expected = [(3_000_000_000, money("1.01"), 'Al, "B"', True, "2024/03/a.csv"), (None, None, " Bo ", None, "2024/03/a.csv")]
+    columns = ("transaction_id", "amount", "customer_name", "is_cashout_row", "source_file")
+    rows = read_exports(spark, f"{tmp_path}/").select(*columns)
+    expected = [
+        (3_000_000_000, money("1.01"), 'Al, "B"', True, "2024/03/a.csv"),
+        (None, None, " Bo ", None, "2024/03/a.csv"),
+    ]
     assert_same_rows(rows.collect(), expected)
 
 
@@ -73,6 +79,26 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert set(merged.folders) & set(table.published.folders) == set(table.published.folders_of([1]))
 
 
+def test_compaction_keeps_the_rows_and_leaves_the_old_folders_to_be_listed(spark, warehouse):
+    for _ in range(3):
+        warehouse.publish(warehouse.appended(warehouse.stage("live.rows", spark.range(4), "id % 2")))
+    warehouse.keep_draft(warehouse.stage("gold.draft", spark.range(1)))
+    appended = warehouse.table("live.rows")
+    assert list(unused_folders(warehouse)) == []
+
+    compact_table(warehouse, "live.rows")
+    assert len(warehouse.table("live.rows").folders) == 2
+    assert_same_rows(warehouse.read("live.rows").collect(), warehouse.open(appended).collect())
+    old_versions = {warehouse.folder.path(folder.rpartition("/")[0]) for folder in appended.folders}
+    assert set(unused_folders(warehouse)) == old_versions
+
+
+def test_a_landing_folder_may_be_empty_but_must_exist(spark, tmp_path):
+    assert read_exports(spark, str(tmp_path)).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_exports(spark, str(tmp_path / "mistyped"))
+
+
 def test_layouts_grow_with_the_data_up_to_a_bound():
     assert [Layout.for_rows(rows).partitions for rows in (0, 10**9, 10**13)] == [1, 100, MAX_PARTITIONS]
 

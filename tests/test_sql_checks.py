@@ -1,5 +1,8 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -9,16 +12,27 @@ from tillbook.sql_checks import statement, statement_names
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
 JOBS_AND_REPORTS = [name for name in STATED if QUERIES[name].__module__ != "tillbook.layers.queries"]
+CASES = [*(("sample", name) for name in STATED), *(("awkward", name) for name in JOBS_AND_REPORTS)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sliced_spark, small_data, awkward_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons side by side, as each is too small to keep more than one core busy."""
+    setups = {"sample": (spark, small_data), "awkward": (sliced_spark, awkward_data)}
 
+    def compare(rows: str, name: str) -> None:
+        session, data_dir = setups[rows]
+        assert_matches_sql(QUERIES[name](session, data_dir), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), statement(name), small_data)
+    selected = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
+    pool = ThreadPoolExecutor(5)
+    yield {(case["rows"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS_AND_REPORTS)
-def test_query_on_awkward_rows_cut_into_slices(spark, awkward_data, sliced, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), statement(name), awkward_data)
+@pytest.mark.parametrize(("rows", "name"), CASES)
+def test_query_matches_its_statement(comparisons, rows, name):
+    comparisons[rows, name].result()
 
 
 @pytest.mark.parametrize("name", ["bronze_transactions", "stream_bronze_ingest"])

@@ -63,6 +63,11 @@ def test_an_export_that_is_years_old_is_still_ingested(spark, warehouse, tmp_pat
     assert sorted(job.result().select("transaction_id", "year").collect()) == [(0, 2026), (1, 2016)]
 
 
+@pytest.mark.parametrize("job_type", [LedgerRepair, ShiftAlerts, WalletBalances, HourlyTakings, CustomerVisits])
+def test_empty_batches_change_nothing(warehouse, job_type):
+    assert feed(job_type(warehouse, LAYOUT), [], [slip(1)], []).count() == 1
+
+
 def test_copies_are_removed_within_and_across_batches(spark, warehouse):
     rows = awkward_history(seed=2, size=40)
     result = feed(Deduplication(warehouse, LAYOUT), rows[:30], rows[20:], [], rows[:30])
@@ -71,7 +76,8 @@ def test_copies_are_removed_within_and_across_batches(spark, warehouse):
 
 def test_rows_in_order_rewrite_nothing_and_a_late_row_only_what_follows_it(spark, warehouse):
     job = LedgerRepair(warehouse, LAYOUT)
-    batches = [[slip(1), slip(12, balance=None)], [slip(25, amount=None, balance=500)], [slip(21, amount=7, balance=None)]]
+    in_order, late = slip(25, amount=None, balance=500), slip(21, amount=7, balance=None)
+    batches = [[slip(1), slip(12, balance=None)], [in_order], [late]]
     folders = []
     for batch_no, rows in enumerate(batches):
         job.apply(history(spark, rows), batch_no)
@@ -83,7 +89,10 @@ def test_rows_in_order_rewrite_nothing_and_a_late_row_only_what_follows_it(spark
 
 def test_a_late_slip_clears_the_alert_of_the_next_shift(warehouse):
     next_day = {"timestamp_text": "2024-03-02 09:00:00"}
-    on_time = [slip(3, balance=300, cash=800, entry_id=1, **next_day), slip(4, balance=400, cash=600, entry_id=2, **next_day)]
+    on_time = [
+        slip(3, balance=300, cash=800, entry_id=1, **next_day),
+        slip(4, balance=400, cash=600, entry_id=2, **next_day),
+    ]
     late = [slip(1, balance=100, cash=1000, entry_id=3), slip(2, balance=200, cash=800, entry_id=4)]
     shifts = feed(ShiftAlerts(warehouse, LAYOUT), on_time, late, frame=backlog)
     assert shifts.select("entries", "difference", "alert").collect() == [(2, 0, None)] * 2

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.cleaning import local_time
-from tillbook.functions.dates import month_number, numbered_month_start
+from tillbook.functions.dates import month_number, month_start, numbered_month_start
 from tillbook.functions.money import ratio, total
 from tillbook.layers.silver import distinct_transactions
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.sequences import Sequences
 from tillbook.schema import MONEY_TOTAL, PHONE, SHIFT
 from tillbook.sources.scratch import materialize, materialize_counted
@@ -124,21 +125,26 @@ def ramp_up(months: DataFrame) -> DataFrame:
 
 def period_subtotals(shifts: DataFrame) -> DataFrame:
     """Shift totals by month, quarter, year and all time, for each branch and, under a null name, for all together."""
-    starts = {level: F.trunc("date", level) for level in ("month", "quarter", "year")} | {"all": F.lit(None)}
-    periods = (F.struct(F.lit(level).alias("period_level"), day.alias("period_start")) for level, day in starts.items())
-    period = ["period_level", "period_start"]
-    return (
-        shifts.select("*", F.inline(F.array(*periods)))
-        .groupingSets([[*period, "branch_name"], period], *period, "branch_name")
-        .agg(
+    months = materialize(
+        shifts.groupBy("branch_name", month_start("date").alias("month")).agg(
             F.count("*").alias("shifts"),
             F.count_if(~F.col("is_true_shift")).alias("unbalanced_shifts"),
-            F.count_distinct("branch_name").alias("branches"),
-            F.count_distinct("date").alias("trading_days"),
+            # One bit per day of the month, so that distinct days can be counted from these few rows.
+            F.expr("bit_or(shiftleft(1L, day(date)))").alias("days"),
             total("profit").alias("profit"),
             total("external_sum").alias("external_sum"),
         )
     )
+    period = ["period_level", "period_start"]
+    counts = [F.sum(column).alias(column) for column in ("shifts", "unbalanced_shifts")]
+    money = [total(column).alias(column) for column in ("profit", "external_sum")]
+    each_branch = _in_periods(months).groupBy(*period, "branch_name")
+    per_branch = each_branch.agg(*counts, F.lit(1).alias("branches"), F.sum("shifts").alias("trading_days"), *money)
+
+    company_months = months.groupBy("month").agg(F.bit_count(F.bit_or("days")).alias("days"))
+    company_days = _in_periods(company_months).groupBy(*period).agg(F.sum("days").alias("trading_days"))
+    company = per_branch.groupBy(*period).agg(*counts, F.count("*").alias("branches"), *money)
+    return per_branch.unionByName(join_null_safe(company, company_days, period), allowMissingColumns=True)
 
 
 def hourly_load(history: DataFrame) -> DataFrame:
@@ -190,3 +196,10 @@ def shared_customers(standardized: DataFrame, branches_per_block: int = BRANCHES
         .select(*pairs.columns, "customers_a", "customers_b")
         .withColumn("overlap", ratio(shared, F.col("customers_a") + F.col("customers_b") - shared))
     )
+
+
+def _in_periods(months: DataFrame) -> DataFrame:
+    """Each row once for every period that its ``month`` belongs to."""
+    starts = {level: F.trunc("month", level) for level in ("month", "quarter", "year")} | {"all": F.lit(None)}
+    periods = (F.struct(F.lit(level).alias("period_level"), day.alias("period_start")) for level, day in starts.items())
+    return months.select("*", F.inline(F.array(*periods)))

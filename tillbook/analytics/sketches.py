@@ -66,12 +66,10 @@ def frequent_customers(standardized: DataFrame, share: float = 0.0005, tolerance
         .groupBy(F.pmod(F.spark_partition_id(), SKETCH_MERGE_GROUPS))
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", PHONE, tracked).alias("sketch"))
     )
-    merged = partial.agg(
+    # Without a grouping key Spark would also merge for tasks that have no sketch, and fail there.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", most_that_can_qualify)
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(leaders).alias(PHONE, "transactions"), "total_rows")
-        .where(F.col("transactions") / F.col("total_rows") >= share)
-    )
+    estimates = merged.select(F.inline(leaders).alias(PHONE, "transactions"), "total_rows")
+    return estimates.where(F.col("transactions") / F.col("total_rows") >= share)

@@ -3,7 +3,8 @@ WITH earned AS (
     FROM {dated_shifts}
     GROUP BY ALL
 ), months AS (
-    SELECT branch_name, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT branch_name,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM earned
     GROUP BY branch_name
 )

@@ -16,7 +16,8 @@ WITH RECURSIVE people AS (
     SELECT customer_key, b FROM reach JOIN links ON other = a
 )
 SELECT customer_key, identity_key, count(*) OVER person AS members,
-    count(DISTINCT customer_phone_number) OVER person AS phones, (sum(transactions) OVER person)::BIGINT AS transactions,
+    count(DISTINCT customer_phone_number) OVER person AS phones,
+    (sum(transactions) OVER person)::BIGINT AS transactions,
     if(sum(transactions) OVER person >= 2880, 'VIP', 'Normal') AS identity_segment
 FROM people JOIN (SELECT customer_key, min(other) AS identity_key FROM reach GROUP BY ALL) USING (customer_key)
 WINDOW person AS (PARTITION BY identity_key)

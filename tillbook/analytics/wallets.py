@@ -86,7 +86,7 @@ def fill_cycles(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 
 def branch_history(standardized: DataFrame) -> DataFrame:
-    """Which branch held each wallet, as versions that are valid from ``from_id`` up to but not including ``until_id``."""
+    """Which branch held each wallet, as versions that are valid from ``from_id`` to just before ``until_id``."""
     rows = standardized.select(WALLET, "transaction_id", "branch_name", "date").dropna(subset=[WALLET, "branch_name"])
     changes_branch = ~F.col("branch_name").eqNullSafe(F.col("previous.branch_name"))
     is_copy = F.col("transaction_id").eqNullSafe(F.col("previous.transaction_id"))

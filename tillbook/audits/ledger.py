@@ -53,11 +53,11 @@ def fee_variance(traced: DataFrame) -> DataFrame:
     )
 
 
-def rule_failures_by_month(reviewed: DataFrame) -> DataFrame:
+def rule_failures_by_month(checked: DataFrame) -> DataFrame:
     """Per branch, month and broken rule: how often it failed, and the first entry to look at."""
     group = ["branch_name", "month_start"]
     # Every row also counts once under a null rule name, which gives the size of its group without a second scan.
-    outcomes = reviewed.withColumns(
+    outcomes = checked.withColumns(
         {"month_start": month_start("date"), "rule_name": F.explode(F.array_append("broken_rules", F.lit(None)))}
     )
     counted = outcomes.groupBy(*group, "rule_name").agg(

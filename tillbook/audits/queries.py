@@ -51,7 +51,7 @@ def rules_branch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of each silver rule in the backlog by branch and month."""
-    return ledger.rule_failures_by_month(Books.of_backlog(spark, data_dir).reviewed_ledger)
+    return ledger.rule_failures_by_month(Books.of_backlog(spark, data_dir).checked_ledger)
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillbook.schema import BACKLOG_SCHEMA, HISTORY_SCHEMA
 from tillbook.session import build_session
 from tillbook.sources.catalog import register_tables
 from tillbook.sources.exports import stream_exports
+from tillbook.sources.maintenance import compact_table, unused_folders
 from tillbook.sources.partitions import Layout
 from tillbook.sources.tables import read_corrections, read_history
 from tillbook.sources.warehouse import Warehouse
@@ -36,9 +37,11 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "folder with the Parquet input tables"},
     "--feed": {"required": True, "help": "folder to watch: CSV exports for bronze_ingest, otherwise Parquet files"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
+    "--rows": {"type": int, "default": 10**9, "help": "about how many transactions new tables are laid out for"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "job": {"choices": STREAM_JOBS},
     "name": {"help": "a name that the list command shows"},
+    "table": {"help": "a name such as bronze.bronze_transactions"},
     "statement": {"help": "Spark SQL over tables such as gold.dim_branch"},
 }
 
@@ -87,15 +90,26 @@ def correct(data: str, warehouse: str, output: str | None) -> None:
     _deliver(restate(target, read_corrections(target.spark, data)).shift_changes(), output)
 
 
-def stream(job: str, feed: str, warehouse: str, every: str | None) -> None:
+def stream(job: str, feed: str, warehouse: str, every: str | None, rows: int) -> None:
     """Run a stream job on a watched folder."""
     target, job_type = _open(warehouse), STREAM_JOBS[job]
     if job_type is BronzeIngest:
-        rows = stream_exports(target.spark, feed, FILE_SOURCE_OPTIONS)
+        source = stream_exports(target.spark, feed, FILE_SOURCE_OPTIONS)
     else:
         schema = BACKLOG_SCHEMA if job_type in SLIP_JOBS else HISTORY_SCHEMA
-        rows = target.spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS).parquet(feed)
-    job_type(target).start(rows, every).awaitTermination()
+        source = target.spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS).parquet(feed)
+    job_type(target, Layout.for_rows(rows)).start(source, every).awaitTermination()
+
+
+def compact(table: str, warehouse: str) -> None:
+    """Rewrite a table that has grown by many small appends. Stop the job that writes it first."""
+    compact_table(_open(warehouse), table)
+
+
+def unused(warehouse: str) -> None:
+    """List the folders that no published table or draft uses, for a retention job to remove."""
+    for folder in unused_folders(_open(warehouse)):
+        print(folder)
 
 
 def sql(statement: str, warehouse: str, output: str | None) -> None:
@@ -126,7 +140,9 @@ COMMANDS = {
     "status": (status, "--warehouse"),
     "open-books": (start_books, "--data", "--warehouse"),
     "correct": (correct, "--data", "--warehouse", "--output"),
-    "stream": (stream, "job", "--feed", "--warehouse", "--every"),
+    "stream": (stream, "job", "--feed", "--warehouse", "--every", "--rows"),
+    "compact": (compact, "table", "--warehouse"),
+    "unused": (unused, "--warehouse"),
     "sql": (sql, "statement", "--warehouse", "--output"),
     "run": (run, "name", "--data", "--output"),
     "list": (list_queries,),

@@ -10,7 +10,7 @@ from tillbook.functions.dates import in_business_period
 from tillbook.layers.dimensions import Dimensions, all_members, branch_members, date_members, valid_members
 from tillbook.layers.facts import daily_fact, transaction_fact
 from tillbook.layers.shifts import shift_figures
-from tillbook.layers.silver import repair_ledger, review_ledger, standardize
+from tillbook.layers.silver import repair_ledger, check_ledger, standardize
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.session import concurrently
 from tillbook.sources.tables import read_backlog, read_history
@@ -53,9 +53,9 @@ class Books:
         return repair_ledger(self.standardized, self.policy)
 
     @cached_property
-    def reviewed_ledger(self) -> DataFrame:
+    def checked_ledger(self) -> DataFrame:
         """The ledger with the rules that each row breaks."""
-        return review_ledger(self.standardized, self.policy)
+        return check_ledger(self.standardized, self.policy)
 
     @cached_property
     def shifts(self) -> DataFrame:

@@ -21,7 +21,9 @@ def with_customer_key(rows: DataFrame, customers: DataFrame, *also_on: str) -> D
     return lookup(rows, customers.select("customer_key", *on), on)
 
 
-def with_wallet_key(rows: DataFrame, wallets: DataFrame, *also_on: str, keys_from: DataFrame | None = None) -> DataFrame:
+def with_wallet_key(
+    rows: DataFrame, wallets: DataFrame, *also_on: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add ``wallet_key`` by wallet number, repeating a row for each member that matches."""
     members = wallets.select("wallet_key", F.col("wallet_number").alias(WALLET), *also_on)
     return lookup(rows, members, [WALLET, *also_on], keys_from=keys_from)

@@ -89,7 +89,7 @@ def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     return repair_sequenced(sequence_wallets(standardized, policy), policy).drop(*ROWS_BEFORE)
 
 
-def review_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def check_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The repaired ledger with ``broken_rules``, the sorted array of the silver rules that each row breaks.
 
     Row rules are judged before the repair, which overwrites the fee, and ledger rules after it.

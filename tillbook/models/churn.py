@@ -40,7 +40,7 @@ def customer_years(standardized: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(years: DataFrame, year: int) -> DataFrame:
-    """The ``weight`` of each ``feature``, learned from the latest :func:`customer_years` decided by the end of ``year``."""
+    """The ``weight`` of each ``feature``, learned from the :func:`customer_years` decided by the end of ``year``."""
     features = _features()
     examples, seen = materialize_observed(
         years.where(F.col("year").between(year - TRAINING_YEARS, year - 1)).select(

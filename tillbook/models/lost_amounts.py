@@ -42,7 +42,7 @@ def estimate_amounts(training: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def estimate_errors(training: DataFrame) -> dict[str, Column]:
-    """Aggregates over estimated rows: the mean log errors, where the amount is known, of the model and of the median."""
+    """Aggregates over estimated rows with a known amount: the mean log errors of the model and of the median."""
     median = F.lit(training.agg(F.percentile_approx("amount", 0.5)).first()[0])
 
     def mean_error(guess: Column) -> Column:

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge ``(a, b)`` to another with ``component``, one of its component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into whichever of itself and
-    its neighbours has the lowest hash. The hash changes at each step, so even a long chain shrinks by a constant factor.
+    its neighbours has the lowest hash. The hash changes at each step, so even a chain shrinks by a constant factor.
     """
     merges = []
     edges, remaining = materialize_counted(_simple(edges))
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going from the last, smallest step back to the first joins each table only once.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = materialize(relabel(merge, "component", labels))
+        labels = relabel(merge, "component", labels)
     return labels
 
 

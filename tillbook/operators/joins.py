@@ -26,7 +26,7 @@ def lookup(
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, any share of which may have one key, to a ``table`` that is stored or is a reduction of stored ones.
+    """Join ``rows``, any share of which may have one key, to a ``table`` that is stored or reduced from stored ones.
 
     The table is broadcast if its files are small enough. Otherwise both sides are shuffled, and a key with more rows
     than suit one task is salted: its rows are spread over as many tasks as they need, and each of those gets a copy of
@@ -50,7 +50,8 @@ def lookup(
     tasks = F.coalesce("_tasks", F.lit(1))
     # The partition a row comes from tells even copies apart, and unlike a random number it survives a retry.
     salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % tasks)
-    copied = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    each_task = F.explode(F.sequence(F.lit(0), tasks - 1))
+    copied = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", each_task)
     return _join(salted.drop("_tasks"), copied.drop("_tasks"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 

@@ -40,6 +40,6 @@ def publish_behind_gate(warehouse: Warehouse, name: str, rows: DataFrame, rules:
 
 
 def stage_with_quarantine(warehouse: Warehouse, rows: DataFrame, name: str, quarantine: str) -> list[TableVersion]:
-    """Stage the rows with no ``broken_rules`` as ``name`` and the rest as ``quarantine``, the array joined by commas."""
+    """Stage the rows with no ``broken_rules`` as ``name`` and the rest as ``quarantine``, with the array as text."""
     listed = rows.withColumn("broken_rules", F.array_join("broken_rules", ","))
     return warehouse.stage_split(listed, F.col("broken_rules") == "", name, quarantine)

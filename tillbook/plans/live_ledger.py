@@ -23,14 +23,11 @@ from tillbook.layers.silver import (
 from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import WALLET
-from tillbook.session import concurrently
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.scratch import materialize, materialize_observed
 from tillbook.sources.warehouse import TableVersion, Warehouse
 from tillbook.table_names import LIVE_LEDGER, LIVE_WALLET_ENDS
 
-LEDGER_KEY = [WALLET, "ranked"]
-
 
 @dataclass(frozen=True)
 class LedgerRevision:
@@ -58,7 +55,7 @@ class LiveLedger:
         self._warehouse = warehouse
         self._policy = policy
         self._ledger = PartitionedTable(warehouse, LIVE_LEDGER, layout.by_id())
-        self._wallet_ends = PartitionedTable(warehouse, LIVE_WALLET_ENDS, layout.by_hash(WALLET))
+        self._wallet_ends = PartitionedTable(warehouse, LIVE_WALLET_ENDS, layout.by_wallet())
 
     def revise(self, arrivals: DataFrame, withdrawn_ids: DataFrame | None = None) -> LedgerRevision:
         """Stage the ledger without the stored rows that have ``withdrawn_ids`` and with the standardized arrivals."""
@@ -68,36 +65,23 @@ class LiveLedger:
         changes = arrivals.select(WALLET, _position(arrivals))
         if withdrawn_ids is not None:
             stored = self._ledger.read(self._ledger.partitions_of(withdrawn_ids))
-            withdrawn = stored.join(withdrawn_ids, "transaction_id", "left_semi")
+            withdrawn = lookup(stored, withdrawn_ids, ["transaction_id"], "left_semi")
             changes = changes.union(withdrawn.select(WALLET, _position(withdrawn)))
         buckets = self._wallet_ends.partitions_of(changes)
         wallet_ends = self._wallet_ends.read(buckets)
-        touched, outdated = self._from_first_change(changes, wallet_ends)
-
-        stored_rows = self._ledger.read(()) if outdated is None else outdated
-        own_resume_point = F.struct("ranked", *ROWS_BEFORE).alias("resume")
-        resume_points = materialize(
-            touched.select(WALLET, F.col("first_change").alias("position"), "resume")
-            .union(stored_rows.select(WALLET, _position(stored_rows), own_resume_point))
-            .groupBy(WALLET)
-            .agg(F.min("position").alias("position"), F.min("resume").alias("resume"))
-        )
-        staying = stored_rows if withdrawn_ids is None else stored_rows.join(withdrawn_ids, "transaction_id", "anti")
-        sequenced = self._sequenced(arrivals.union(_unrepaired(staying).select(arrivals.columns)))
-        revised = materialize(repair_sequenced(_resumed(sequenced, resume_points), self._policy))
+        touched, outdated, remaining = self._cut_at_first_change(changes, wallet_ends)
 
-        def stage_ledger() -> TableVersion:
-            if outdated is None:
-                return self._ledger.stage_append(revised)
-            return self._ledger.stage_merge(LEDGER_KEY, revised, outdated.select(*LEDGER_KEY, "transaction_id"))
-
-        def stage_wallet_ends() -> TableVersion:
-            untouched = join_null_safe(wallet_ends, touched.select(WALLET), [WALLET], "left_anti")
-            moved = _latest(_resume_points_after(revised, self._policy).union(resume_points))
-            return self._wallet_ends.stage_partitions(buckets, untouched.unionByName(moved))
+        resume_points = materialize(_earliest_resume_points(touched, outdated))
+        staying = outdated if withdrawn_ids is None else lookup(outdated, withdrawn_ids, ["transaction_id"], "anti")
+        sequenced = self._sequenced(arrivals.union(_unrepaired(staying).select(arrivals.columns)))
+        written = self._ledger.stage_whole(repair_sequenced(_resumed(sequenced, resume_points), self._policy))
+        revised = self._warehouse.open(written)
 
-        tables = concurrently(self._warehouse.spark, stage_ledger, stage_wallet_ends)
-        return LedgerRevision(stored_rows, revised, *tables)
+        # A wallet that only lost its last rows now ends at the point that it was resumed from.
+        moved_ends = _latest(_resume_points_after(revised, self._policy).union(resume_points))
+        other_ends = join_null_safe(wallet_ends, touched.select(WALLET), [WALLET], "left_anti")
+        ends = self._wallet_ends.stage_partitions(buckets, other_ends.union(moved_ends))
+        return LedgerRevision(outdated, revised, written.added_to(remaining), ends)
 
     def _create(self, standardized: DataFrame) -> LedgerRevision:
         ledger = self._ledger.stage_whole(repair_sequenced(self._sequenced(standardized), self._policy))
@@ -108,8 +92,10 @@ class LiveLedger:
     def _sequenced(self, standardized: DataFrame) -> DataFrame:
         return sequence_wallets(with_recorded_money(standardized), self._policy)
 
-    def _from_first_change(self, changes: DataFrame, wallet_ends: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The touched wallets with their ``first_change``, and the stored rows from there on if there are any."""
+    def _cut_at_first_change(
+        self, changes: DataFrame, wallet_ends: DataFrame
+    ) -> tuple[DataFrame, DataFrame, TableVersion]:
+        """The touched wallets with their ``first_change``, their stored rows from there on, and the ledger without."""
         first_changes = changes.groupBy(WALLET).agg(F.min("position").alias("first_change"))
         is_late = F.col("first_change") <= F.col("position")
         touched, late = materialize_observed(
@@ -119,14 +105,19 @@ class LiveLedger:
             null_ids=F.count_if(is_late & F.col("first_change.transaction_id").isNull()),
         )
         if not late["wallets"]:
-            return touched, None
-        stored = self._ledger.read()
-        if not late["null_ids"]:
-            stored = stored.where(F.col("transaction_id") >= late["lowest_id"])
-        late_wallets = touched.where(is_late).select(WALLET, "first_change")
-        of_late_wallets = lookup(stored, late_wallets, [WALLET], "inner", null_safe=True)
-        outdated = of_late_wallets.where(_position(stored) >= F.col("first_change")).drop("first_change")
-        return touched, materialize(outdated)
+            return touched, self._ledger.read(()), self._ledger.published
+
+        def stored_rows(stored: DataFrame, outdated: bool) -> DataFrame:
+            marked = lookup(stored, touched.where(is_late).select(WALLET, "first_change"), [WALLET], null_safe=True)
+            is_outdated = (_position(stored) >= F.col("first_change")).eqNullSafe(True)
+            return marked.where(is_outdated == outdated).drop("first_change")
+
+        within_reach = F.lit(True) if late["null_ids"] else F.col("transaction_id") >= late["lowest_id"]
+        outdated = materialize(stored_rows(self._ledger.read().where(within_reach), outdated=True))
+        partitions = self._ledger.partitions_of(outdated)
+        still_valid = stored_rows(self._ledger.read(partitions), outdated=False)
+        remaining = self._ledger.stage_partitions(partitions, still_valid)
+        return touched, outdated, remaining
 
 
 def _position(rows: DataFrame) -> Column:
@@ -146,6 +137,16 @@ def _resume_points_after(ledger: DataFrame, policy: Policy) -> DataFrame:
     return _unrepaired(ledger).select(WALLET, _position(ledger), resume.alias("resume"))
 
 
+def _earliest_resume_points(touched: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Per wallet, that of its first outdated row or else the one at its end; null for a new wallet."""
+    return (
+        touched.select(WALLET, F.col("first_change").alias("position"), "resume")
+        .union(outdated.select(WALLET, _position(outdated), F.struct("ranked", *ROWS_BEFORE)))
+        .groupBy(WALLET)
+        .agg(F.min("position").alias("position"), F.min("resume").alias("resume"))
+    )
+
+
 def _latest(resume_points: DataFrame) -> DataFrame:
     return resume_points.groupBy(WALLET).agg(F.max("position").alias("position"), F.max("resume").alias("resume"))
 

@@ -107,8 +107,8 @@ def fact_branch_daily_profit(spark: SparkSession, data_dir: str, warehouse: Ware
 def paper_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Repair the hand-keyed backlog without a gate, and store each row as accepted or in quarantine."""
     warehouse = _target(spark, warehouse)
-    reviewed = Books.of_backlog(spark, data_dir).reviewed_ledger
-    staged = stage_with_quarantine(warehouse, reviewed, tables.ACCEPTED_LEDGER, tables.QUARANTINED_LEDGER)
+    checked = Books.of_backlog(spark, data_dir).checked_ledger
+    staged = stage_with_quarantine(warehouse, checked, tables.ACCEPTED_LEDGER, tables.QUARANTINED_LEDGER)
     warehouse.publish(*staged)
     return warehouse.read(tables.ACCEPTED_LEDGER).union(warehouse.read(tables.QUARANTINED_LEDGER))
 
@@ -137,7 +137,7 @@ def refresh_stops_at_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     backlog = Books.of_backlog(spark, data_dir)
     valid_entries = expect_or_drop(backlog.standardized, rules.standardized_rules()).select("entry_id")
-    damaged_wallets = backlog.reviewed_ledger.where(F.size("broken_rules") > 0).select(WALLET).distinct()
+    damaged_wallets = backlog.checked_ledger.where(F.size("broken_rules") > 0).select(WALLET).distinct()
     loads = (
         read_exports(spark, restore_exports(read_export_lines(spark, data_dir))),
         backlog.raw,

@@ -63,8 +63,10 @@ class Refresh:
         self.resume()
 
     def resume(self) -> None:
-        """Build whatever is not yet current with the stored bronze table, leaving finished tables untouched."""
-        current = current_tables(self._warehouse.release())
+        """Build whatever is not yet current with bronze and the policy, leaving finished tables untouched."""
+        release = self._warehouse.release()
+        policy = repr(self._policy)
+        current = {name for name in current_tables(release) if release.tables[name].notes.get("policy") == policy}
         if STANDARDIZED not in current:
             self._publish_silver(STANDARDIZED, standardize, rules.standardized_rules(self._policy))
         if LEDGER not in current:
@@ -120,7 +122,8 @@ class Refresh:
 
     def _drafts(self, source: TableVersion) -> dict[str, TableVersion]:
         origin = self._origin(source).items()
-        return {name: draft for name, draft in self._warehouse.release().drafts.items() if origin <= draft.notes.items()}
+        drafts = self._warehouse.release().drafts
+        return {name: draft for name, draft in drafts.items() if origin <= draft.notes.items()}
 
     def _origin(self, source: TableVersion) -> dict[str, str]:
         return {"built_from": source.version, "policy": repr(self._policy)}

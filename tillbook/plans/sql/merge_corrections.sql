@@ -1,7 +1,8 @@
 WITH winners AS (
     SELECT * FROM transaction_corrections
     WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY corrected_at DESC NULLS LAST, correction_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY transaction_id ORDER BY corrected_at DESC NULLS LAST, correction_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT DISTINCT * FROM wallet_transactions ANTI JOIN winners USING (transaction_id)
 UNION ALL BY NAME

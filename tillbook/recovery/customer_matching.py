@@ -57,8 +57,8 @@ def match_customers(standardized: DataFrame, required_precision: float = REQUIRE
     same_branch_by_chance = per_branch.agg(F.sum(F.pow("size", 2)) / F.pow(F.sum("size"), 2)).first()[0] or 1.0
 
     learned = []
-    # Weak clues are judged after the strong ones have been used, on the links that they alone would add.
-    for clues, prior in ((_phone_and_name_clues(), 1.0), (_name_clues(), 0.0)):
+    # Weaker clues are judged after the stronger ones have been used, on the links that they alone would add.
+    for clues, prior in ((_same_phone_clues(), 1.0), (_similar_phone_clues(), 1.0), (_name_clues(), 0.0)):
         keys = materialize(_keys(records, clues))
         reliabilities = _reliabilities(keys, prior, same_branch_by_chance)
         records = materialize(_linked(records, keys, reliabilities, required_precision))
@@ -110,25 +110,25 @@ def _name_forms() -> dict[str, Column]:
     }
 
 
-def _phone_and_name_clues() -> dict[str, Column]:
-    phone, length = F.col("phone"), F.length("phone")
-    # Leaving one digit out of each makes two numbers equal that differ by a wrong, extra or swapped digit.
-    one_digit_out = (F.overlay(phone, F.lit(""), place, 1) for place in range(1, PHONE_DIGITS + 2))
-    phone_forms = {
-        "same_phone": F.array(phone),
-        "similar_phone": F.when(F.abs(length - PHONE_DIGITS) <= 1, F.array(*one_digit_out)),
-        "phone_stem": F.when(length >= PHONE_STEM_DIGITS, F.array(F.substring(phone, 1, PHONE_STEM_DIGITS))),
-    }
+def _with_name_forms(phone_form: str, phones: Column) -> dict[str, Column]:
+    def with_each(names: Column) -> Column:
+        return F.transform(phones, lambda phone: F.transform(names, lambda name: F.concat(phone, F.lit(" "), name)))
 
-    def combined(phones: Column, names: Column) -> Column:
-        return F.flatten(F.transform(phones, lambda one: F.transform(names, lambda name: F.concat(one, F.lit(" "), name))))
+    return {f"{phone_form}+{name_form}": F.flatten(with_each(names)) for name_form, names in _name_forms().items()}
 
-    clues = {
-        f"{phone_form}+{name_form}": combined(phones, names)
-        for phone_form, phones in phone_forms.items()
-        for name_form, names in _name_forms().items()
-    }
-    return clues | {"same_phone+no_name": F.when(F.col("words").isNull(), F.array(phone))}
+
+def _same_phone_clues() -> dict[str, Column]:
+    phone = F.array("phone")
+    return _with_name_forms("same_phone", phone) | {"same_phone+no_name": F.when(F.col("words").isNull(), phone)}
+
+
+def _similar_phone_clues() -> dict[str, Column]:
+    phone, length = F.col("phone"), F.length("phone")
+    # Leaving one digit out of each makes two numbers equal that differ by a wrong, missing, extra or swapped digit.
+    one_digit_out = (F.overlay(phone, F.lit(""), place, 1) for place in range(1, PHONE_DIGITS + 2))
+    similar = F.when(F.abs(length - PHONE_DIGITS) <= 1, F.array(*one_digit_out))
+    stem = F.when(length >= PHONE_STEM_DIGITS, F.array(F.substring(phone, 1, PHONE_STEM_DIGITS)))
+    return _with_name_forms("similar_phone", similar) | _with_name_forms("phone_stem", stem)
 
 
 def _name_clues() -> dict[str, Column]:

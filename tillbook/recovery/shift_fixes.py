@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import file_date, in_business_period
-from tillbook.functions.money import reaches_cashout
+from tillbook.functions.money import reaches_cashout, wallet_move
 from tillbook.layers.shifts import shift_figures
 from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -30,8 +30,9 @@ def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """One row per unbalanced shift of a hand-keyed ledger and change proposed for it.
 
     Each row has the shift's ``difference`` and number of ``changes``, the ``entry_id`` and ``field`` to change, the
-    recorded and proposed values as text, and the ``evidence``. A shift that no such change can balance, because it has
-    no wallet balances or a single row, gets a row without a field.
+    recorded and proposed values as text, and the ``evidence``. Where that is ``arithmetic_only``, look first at
+    ``other_damage``: faults in the shift's rows that none of these changes can mend. A shift that cannot be balanced,
+    because it has no wallet balances or a single row, gets a row without a field.
     """
     rows = materialize(ledger.drop(PHONE, "customer_name"))
     as_recorded = materialize(_shifts_with_ends(rows))
@@ -48,11 +49,14 @@ def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     moved = moves.select("branch_name", both_shifts, *redating)
     changes = materialize(reduce(DataFrame.unionByName, (moved, supported, unsupported, _lone_counts(shifts))))
     counts = changes.groupBy(*SHIFT).agg(F.count("field").alias("changes"))
-    unbalanced = as_recorded.where(~F.col("is_true_shift")).select(*SHIFT, "difference").join(counts, SHIFT)
+    unbalanced = as_recorded.where(~F.col("is_true_shift")).select(*SHIFT, "difference")
+    unbalanced = unbalanced.join(_other_damage(rows), SHIFT).join(counts, SHIFT)
     return lookup(changes, unbalanced, SHIFT, "inner").select(*unbalanced.columns, *changes.drop(*SHIFT).columns)
 
 
-def _change(field: str | None, entry: Column, recorded: Column, proposed: Column, evidence: str | Column) -> list[Column]:
+def _change(
+    field: str | None, entry: Column, recorded: Column, proposed: Column, evidence: str | Column
+) -> list[Column]:
     return [
         entry.cast("bigint").alias("entry_id"),
         F.lit(field).cast("string").alias("field"),
@@ -71,6 +75,17 @@ def _shifts_with_ends(rows: DataFrame) -> DataFrame:
     return shift_figures(rows).join(_ends(rows, *SHIFT), SHIFT)
 
 
+def _other_damage(rows: DataFrame) -> DataFrame:
+    change = F.col(BALANCE) - F.col("total_before")
+    faults = {
+        "broken_chain": change != wallet_move(F.col("transaction_type"), F.col("amount")),
+        "missing_balance": change.isNull(),
+        "stray_slip": F.col("transaction_id").isNull() | F.col(WALLET).isNull(),
+    }
+    found = (F.when(F.bool_or(fault), name) for name, fault in faults.items())
+    return rows.groupBy(*SHIFT).agg(F.concat_ws(",", *found).alias("other_damage"))
+
+
 def _redate(rows: DataFrame, moves: DataFrame) -> DataFrame:
     moved = rows.join(moves.select("entry_id", "filed_on"), "entry_id", "left")
     return moved.withColumn("date", F.coalesce("filed_on", "date")).drop("filed_on")
@@ -90,14 +105,16 @@ def _date_changes(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFra
     targets = shifts.select(*SHIFT, "first", "last", F.col("difference").alias("difference_before"))
     misdated = lookup(movable, targets, SHIFT, "inner").where(is_misdated).drop("first", "last")
     alters_figures = (F.col("transaction_type") == EXTERNAL) | ~within_ends
+    target_was_balanced = F.col("difference_before").eqNullSafe(0)
     candidates = materialize(
         lookup(misdated, _ends(rows, *SHIFT, WALLET), [*SHIFT, WALLET], null_safe=True)
-        .where(recorded.isNotNull() | (alters_figures & ~F.col("difference_before").eqNullSafe(0)))
+        .where(recorded.isNotNull() | (alters_figures & ~target_was_balanced))
         .select(*SHIFT, "entry_id", "recorded_date", "filed_on", "difference_before")
     )
     trial = shift_figures(lookup(_redate(rows, candidates), candidates.select(SHIFT).distinct(), SHIFT, "left_semi"))
-    is_better = F.col("is_true_shift") | (F.col("difference_before").isNull() & F.col("difference").isNotNull())
-    helpful = lookup(candidates, trial, SHIFT).where(is_better)
+    completes_target = F.col("difference_before").isNull() & F.col("difference").isNotNull()
+    relieves_source = recorded.isNotNull() & ~target_was_balanced
+    helpful = lookup(candidates, trial, SHIFT).where(F.col("is_true_shift") | completes_target | relieves_source)
     return helpful.select("branch_name", "entry_id", "recorded_date", "filed_on")
 
 
@@ -139,11 +156,12 @@ def _suspects(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFrame:
 
     tills = shifts.where(F.col("entries") > 1)
     opening, closing, before, after = map(F.col, ("cash_start", "cash_end", "previous_close", "next_open"))
+    first_entry, last_entry = F.col("first.entry_id"), F.col("last.entry_id")
     kinds = (
         listed(closing_rows, flag_effect, _change("is_cashout_row", entry, flag, is_due, "cashout_threshold")),
         listed(transfers, fall - F.col("amount"), _change("amount", entry, F.col("amount"), fall, "wallet_balances")),
-        listed(tills, opening - before, _change("cash_balance", F.col("first.entry_id"), opening, before, "shift_before")),
-        listed(tills, after - closing, _change("cash_balance", F.col("last.entry_id"), closing, after, "shift_after")),
+        listed(tills, opening - before, _change("cash_balance", first_entry, opening, before, "shift_before")),
+        listed(tills, after - closing, _change("cash_balance", last_entry, closing, after, "shift_after")),
     )
     return reduce(DataFrame.union, kinds)
 
@@ -175,6 +193,7 @@ def _settle_by_count(shifts: DataFrame) -> DataFrame:
     can_settle = (F.col("entries") > 1) & gain.isNotNull()
     new_opening = F.coalesce(opening, closing + gain, "previous_close", F.col("next_open") + gain, F.abs(gain))
     new_closing = new_opening - gain
+    closing_changes = ~closing.eqNullSafe(new_closing)
 
     def recount(end: str, recorded: Column, proposed: Column, adjoining: str, evidence: str) -> list[Column]:
         support = F.when(proposed == F.col(adjoining), evidence).otherwise("arithmetic_only")
@@ -183,7 +202,7 @@ def _settle_by_count(shifts: DataFrame) -> DataFrame:
     nothing = F.lit(None)
     kinds = (
         (can_settle & opening.isNull(), recount("first", opening, new_opening, "previous_close", "shift_before")),
-        (can_settle & ~closing.eqNullSafe(new_closing), recount("last", closing, new_closing, "next_open", "shift_after")),
+        (can_settle & closing_changes, recount("last", closing, new_closing, "next_open", "shift_after")),
         (~can_settle & ~F.col("gap").eqNullSafe(0), _change(None, nothing, nothing, nothing, "cannot_balance")),
     )
     return reduce(DataFrame.union, (shifts.where(applies).select(*SHIFT, *change) for applies, change in kinds))

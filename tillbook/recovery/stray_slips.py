@@ -7,12 +7,15 @@ those that start at its opening balance, end at its closing balance, span its am
 one sorted pass, however many gaps share a balance.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cleaning import local_time
 from tillbook.functions.money import carried_balance, wallet_move
 from tillbook.functions.spelling import national_number, plain_label
+from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY_TOTAL, WALLET
@@ -30,42 +33,39 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     is listed without a place. A slip that was keyed several times is listed under its first entry.
     """
     slips, count = materialize_counted(_distinct_slips(raw, policy))
-    slip = F.col("slip")
-    is_lost = slip["transaction_id"].isNull() | slip["wallet"].isNull()
-    chained = materialize(_between_neighbours(slips.where(~is_lost), count))
+    slip, lost = F.col("slip"), slips.where(_is_lost())
+    chained = materialize(_between_neighbours(slips.where(~_is_lost()), count))
 
     is_alone = F.col("left").isNull() & F.col("right").isNull()
-    is_misfit = (_balance_clues(True) == 0) & ((_balance_clues(False) > 0) | is_alone)
-    strays = slips.where(is_lost).union(chained.where(is_misfit).select("slip"))
-    is_convincing = F.when(is_lost, F.size(_evidence()) >= CLUES_TO_PLACE).otherwise(
-        (F.size(_evidence()) >= CLUES_TO_MOVE) & (_balance_clues(True) > 0)
-    )
-    beside_itself = slip.eqNullSafe(F.col("left")) | slip.eqNullSafe(F.col("right"))
-    found = _with_nearest_gaps(strays, _gaps(chained)).where(
-        is_convincing & (_balance_clues(False) == 0) & ~beside_itself
-    )
+    misfits = chained.where((_balance_clues(True) == 0) & ((_balance_clues(False) > 0) | is_alone))
+    found = _convincing(_with_nearest_gaps(lost.union(misfits.select("slip")), _gaps(chained)))
     # A wallet number that only lacks its zero or has a country code is already in the right chain.
-    rewritten = chained.where(slip["wallet"] != slip[WALLET])
+    rewritten = chained.where(slip["wallet"] != slip[WALLET]).withColumn("evidence", _evidence())
 
-    places = found.union(rewritten).unionByName(slips.where(is_lost), allowMissingColumns=True)
-    best = places.groupBy("slip").agg(F.max(F.struct(F.size(_evidence()), "left", "right")).alias("place"))
+    places = found.unionByName(rewritten).unionByName(lost, allowMissingColumns=True)
+    best = F.max(F.struct(F.array_size("evidence"), "left", "right", "evidence"))
     problem = (
         F.when(slip["transaction_id"].isNull(), "id_lost")
         .when(slip["wallet"].isNull(), "wallet_lost")
         .when(_gap_wallet().eqNullSafe(slip[WALLET]), "id_mistyped")
         .otherwise("wallet_mistyped")
     )
-    return best.select("slip", "place.left", "place.right").select(
-        "slip.entry_id",
-        "slip.transaction_id",
-        f"slip.{WALLET}",
-        problem.alias("problem"),
-        _gap_wallet().alias("placed_wallet"),
-        F.col("left.entry_id").alias("after_entry_id"),
-        F.col("left.transaction_id").alias("after_id"),
-        F.col("right.entry_id").alias("before_entry_id"),
-        F.col("right.transaction_id").alias("before_id"),
-        F.array_join(_evidence(), ",").alias("evidence"),
+    return (
+        places.groupBy("slip")
+        .agg(best.alias("place"))
+        .select("slip", "place.*")
+        .select(
+            "slip.entry_id",
+            "slip.transaction_id",
+            f"slip.{WALLET}",
+            problem.alias("problem"),
+            _gap_wallet().alias("placed_wallet"),
+            F.col("left.entry_id").alias("after_entry_id"),
+            F.col("left.transaction_id").alias("after_id"),
+            F.col("right.entry_id").alias("before_entry_id"),
+            F.col("right.transaction_id").alias("before_id"),
+            F.concat_ws(",", "evidence").alias("evidence"),
+        )
     )
 
 
@@ -120,16 +120,40 @@ def _with_nearest_gaps(strays: DataFrame, gaps: DataFrame) -> DataFrame:
     return nearest.rows.where("is_stray").select("slip", "nearest.left", "nearest.right")
 
 
-def _search_keys(wallet: Column, branch: Column, opening: Column, closing: Column, move: Column | None = None) -> Column:
+def _search_keys(
+    wallet: Column, branch: Column, opening: Column, closing: Column, move: Column | None = None
+) -> Column:
     figures = zip(BALANCE_CLUES, (opening, closing, closing - opening if move is None else move), strict=True)
     keys = (F.concat(F.lit(f"{clue} "), figure.cast("string"), F.lit(" at "), branch) for clue, figure in figures)
     return F.explode(F.array_compact(F.array(wallet, *keys))).alias("key")
 
 
+def _convincing(candidates: DataFrame) -> DataFrame:
+    """The candidate places that no balance contradicts and that have enough ``evidence``."""
+    slip, clues = F.col("slip"), F.size("evidence")
+    beside_itself = slip.eqNullSafe(F.col("left")) | slip.eqNullSafe(F.col("right"))
+    can_move = (clues >= CLUES_TO_MOVE) & (_balance_clues(True) > 0)
+    places = materialize(
+        candidates.where((_balance_clues(False) == 0) & ~beside_itself)
+        .withColumn("evidence", _evidence())
+        .where(F.when(_is_lost(), clues >= CLUES_TO_PLACE).otherwise(can_move))
+    )
+    # A stray makes the slip it has jumped over look out of place too. Moving the better supported one mends both.
+    movers = places.groupBy(slip["entry_id"].alias("neighbour")).agg(F.max(clues).alias("its_clues"))
+    neighbours = places.withColumn("neighbour", F.explode(F.array("left.entry_id", "right.entry_id")))
+    outdone = lookup(neighbours, movers, ["neighbour"], "inner").where(~_is_lost() & (F.col("its_clues") > clues))
+    return places.join(outdone, "slip", "left_anti")
+
+
+def _is_lost() -> Column:
+    return F.col("slip.transaction_id").isNull() | F.col("slip.wallet").isNull()
+
+
 def _gap_wallet() -> Column:
     return F.coalesce("left.wallet", "right.wallet")
 
 
+@cache
 def _clues() -> dict[str, Column]:
     """Whether each clue speaks for or against ``slip`` lying between ``left`` and ``right``; null if it is silent."""
     left, right, slip = F.col("left"), F.col("right"), F.col("slip")
@@ -139,7 +163,8 @@ def _clues() -> dict[str, Column]:
 
     return {
         "opening": left["closing"] == slip["opening"],
-        "closing": slip["closing"] == right["opening"],
+        # Any emptied wallet would fit in front of any new one, so that match says nothing.
+        "closing": F.when(left.isNotNull() | (slip["closing"] != 0), slip["closing"] == right["opening"]),
         "amount": F.when(slip["closing"].isNull(), left["closing"] + slip["move"] == right["opening"]),
         "wallet": slip["wallet"] == _gap_wallet(),
         "id": lies_between("transaction_id"),

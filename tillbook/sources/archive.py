@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_location
 
-LINES_PER_VOLUME = 2_000_000
+LINES_PER_VOLUME = 500_000
+PARALLEL_MOVES = 8
 
 # What Hadoop would hide or misread in a name. Escaping a leading dot also keeps ".." from leaving the landing folder.
 UNSAFE_IN_PATH = re.compile(r"(?:^|(?<=/))[._]|[%:]")
@@ -50,15 +52,19 @@ class RestoredExports:
             .option("maxRecordsPerFile", 0)
             .text(self._folder.path(self._waiting), compression="none")
         )
+        self._folder.create("landing/0")
         self.landing = self._folder.path("landing/*")
         self.files = [name for name in self._folder.names(self._waiting) if name.startswith("file=")]
 
     def land(self, files: Iterable[str]) -> None:
         """Move some of ``files`` into the landing folder, each appearing whole."""
-        for file in files:
-            (part,) = self._folder.names(f"{self._waiting}/{file}")
-            path = UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", unquote(file.removeprefix("file=")))
-            self._folder.move(f"{self._waiting}/{file}/{part}", f"landing/{path}")
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self._land, files))
+
+    def _land(self, file: str) -> None:
+        (part,) = self._folder.names(f"{self._waiting}/{file}")
+        path = UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", unquote(file.removeprefix("file=")))
+        self._folder.move(f"{self._waiting}/{file}/{part}", f"landing/{path}")
 
 
 def restore_exports(lines: DataFrame, location: str | None = None) -> str:

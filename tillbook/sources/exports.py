@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_parts, file_date
-from tillbook.schema import RAW_SCHEMA
+from tillbook.schema import HISTORY_SCHEMA, RAW_SCHEMA
 from tillbook.sources.files import Folder
+from tillbook.sources.tables import literal_table
 
 EXPORT_GLOB = "*/*/*.csv"
 CSV_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
@@ -24,7 +25,13 @@ def is_export(relative_path: Column) -> Column:
 
 
 def read_exports(spark: SparkSession, landing: str) -> DataFrame:
-    """The raw columns and ``source_file`` of all exports in ``landing``, which may be a glob of several folders."""
+    """The raw columns and ``source_file`` of all exports in ``landing``, which may be a glob of several folders.
+
+    A landing folder without exports gives no rows. One that does not exist is an error.
+    """
+    folder = Folder(spark, landing)
+    if folder.matches() and not folder.matches(EXPORT_GLOB):
+        return literal_table(spark, [], HISTORY_SCHEMA)
     files = spark.read.options(header=True, **CSV_DIALECT).csv(f"{landing}/{EXPORT_GLOB}", RAW_SCHEMA)
     return _with_source_file(files, landing)
 
@@ -43,12 +50,15 @@ def with_lineage(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame
 
 
 def _with_source_file(files: DataFrame, landing: str) -> DataFrame:
+    """These expressions run for every row, so each slow one stands behind a cheap test that nearly always fails."""
+    uri = F.col("_metadata.file_path")
     depth = sum(1 for part in Folder(files.sparkSession, landing).location.split("/") if part)
-    below_landing = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    # Spark reports a URI, and the name on disk may itself escape characters that Hadoop cannot list.
-    source_file = _unescape(_unescape(below_landing))
+    below_landing = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
     # The glob also matches the contents of a folder whose name ends like an export's.
-    return files.where(is_export(below_landing)).withColumn("source_file", source_file)
+    exports = files.where(~uri.contains(".csv/") | is_export(below_landing))
+    # The URI escapes the name on disk, which may itself escape characters that Hadoop cannot list.
+    path = F.substring_index(uri, "/", -3)
+    return exports.withColumn("source_file", F.when(uri.contains("%"), _unescape(_unescape(path))).otherwise(path))
 
 
 def _unescape(path: Column) -> Column:

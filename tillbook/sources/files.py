@@ -11,8 +11,7 @@ class Folder:
     """A folder on any Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(root).toString().rstrip("/")
@@ -27,6 +26,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(name))
+
+    def matches(self, pattern: str = "") -> bool:
+        """Whether anything matches a glob. The folder's own location counts as part of it."""
+        return bool(self._fs.globStatus(self._hadoop_path(pattern)))
+
+    def create(self, folder: str) -> None:
+        self._fs.mkdirs(self._hadoop_path(folder))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:

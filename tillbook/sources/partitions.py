@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_null_safe
 from tillbook.policy import DEFAULT_POLICY, Policy
+from tillbook.schema import WALLET
 from tillbook.sources.warehouse import TableVersion, Warehouse
 
 MAX_PARTITIONS = 4096
@@ -34,14 +35,15 @@ class Layout:
         days = (policy.last_date - policy.first_date).days + 1
         return cls(partitions, max(ROWS_PER_PARTITION, transactions // partitions), math.ceil(days / partitions))
 
-    def by_id(self) -> str:
-        return f"pmod(coalesce(transaction_id, 0) div {self.ids_per_partition}, {self.partitions})"
+    def by_id(self) -> str | None:
+        return _wrapped(f"coalesce(transaction_id, 0) div {self.ids_per_partition}", self.partitions)
 
-    def by_date(self, column: str) -> str:
-        return f"pmod(unix_date(date({column})) div {self.days_per_partition}, {self.partitions})"
+    def by_date(self, column: str) -> str | None:
+        return _wrapped(f"unix_date(date({column})) div {self.days_per_partition}", self.partitions)
 
-    def by_hash(self, column: str) -> str:
-        return f"pmod(xxhash64({column}), {self.partitions})"
+    def by_wallet(self) -> str | None:
+        """For tables with one row per wallet, which are far smaller than the others."""
+        return _wrapped(f"xxhash64({WALLET})", math.isqrt(self.partitions))
 
 
 class PartitionedTable:
@@ -50,7 +52,7 @@ class PartitionedTable:
     The staging methods scan their arguments more than once, so pass them stored rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, partitioning: str):
+    def __init__(self, warehouse: Warehouse, name: str, partitioning: str | None):
         self._warehouse = warehouse
         self._name = name
         self.published = warehouse.release().tables.get(name)
@@ -58,6 +60,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong to; no more than the layout has."""
+        if self._partitioning is None:
+            return {0}
         return set(rows.agg(F.collect_set(F.expr(self._partitioning))).first()[0])
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -67,10 +71,6 @@ class PartitionedTable:
         """A version that holds only ``rows``."""
         return self._warehouse.stage(self._name, rows, self._partitioning)
 
-    def stage_append(self, rows: DataFrame) -> TableVersion:
-        """A version with ``rows`` added. No published file is read."""
-        return self.stage_partitions((), rows)
-
     def stage_partitions(self, partitions: Collection[int], rows: DataFrame) -> TableVersion:
         """A version in which ``rows`` take the place of everything in ``partitions``."""
         staged = self.stage_whole(rows)
@@ -91,3 +91,7 @@ class PartitionedTable:
         partitions = self.partitions_of(changes)
         unchanged = join_null_safe(self.read(partitions), changes.select(*key), key, "left_anti")
         return self.stage_partitions(partitions, unchanged.unionByName(upserts))
+
+
+def _wrapped(number: str, partitions: int) -> str | None:
+    return f"pmod({number}, {partitions})" if partitions > 1 else None

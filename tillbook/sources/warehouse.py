@@ -36,8 +36,12 @@ class TableVersion:
     notes: dict = field(default_factory=dict)
 
     def folders_of(self, partitions: Collection[int]) -> list[str]:
-        wanted = {f"{PARTITION}={partition}" for partition in partitions}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
+        """The folders of some partitions. A table that is not partitioned is all in partition 0."""
+        return [folder for folder in self.folders if int(folder.partition(f"/{PARTITION}=")[2] or 0) in partitions]
+
+    def added_to(self, earlier: "TableVersion | None") -> "TableVersion":
+        """A version that holds the rows of ``earlier`` as well."""
+        return replace(self, folders=earlier.folders + self.folders) if earlier else self
 
 
 @dataclass
@@ -55,11 +59,12 @@ class Release:
 
 
 class Warehouse:
-    """The tables below one location, named ``layer.table``."""
+    """The tables below one location, named ``layer.table``. Only one job at a time may change a given table."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._latest_release = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -71,10 +76,10 @@ class Warehouse:
 
     def release(self) -> Release:
         """The latest release. Open tables from one release to get a set that belongs together."""
-        files = [name for name in self.folder.names(RELEASES) if name.endswith(".json")]
-        if not files:
+        number = self._latest_release = self._find_latest_release()
+        if not number:
             return Release()
-        stored = json.loads(self.folder.read_text(f"{RELEASES}/{files[-1]}"))
+        stored = json.loads(self.folder.read_text(_release_file(number)))
         for section in ("tables", "drafts"):
             stored[section] = {name: TableVersion(**table) for name, table in stored[section].items()}
         return Release(**stored)
@@ -109,12 +114,12 @@ class Warehouse:
     def stage_split(self, rows: DataFrame, condition: Column, name: str, other_name: str) -> list[TableVersion]:
         """In one pass, stage the rows that meet ``condition`` as ``name`` and all others as ``other_name``."""
         both = self._write(name, rows.withColumn(PARTITION, F.when(condition, 0).otherwise(1)))
-        return [replace(both, name=each, folders=both.folders_of([side])) for side, each in enumerate((name, other_name))]
+        meeting, others = both.folders_of([0]), both.folders_of([1])
+        return [replace(both, folders=meeting), replace(both, name=other_name, folders=others)]
 
     def appended(self, staged: TableVersion) -> TableVersion:
         """A version that holds the staged rows as well as those already published."""
-        published = self.release().tables.get(staged.name)
-        return replace(staged, folders=[*(published.folders if published else ()), *staged.folders])
+        return staged.added_to(self.release().tables.get(staged.name))
 
     def publish(self, *tables: TableVersion, progress: Mapping[str, int] | None = None) -> None:
         """Show readers all of ``tables`` at once, in place of their earlier versions."""
@@ -148,6 +153,16 @@ class Warehouse:
             folders = [folder]
         return TableVersion(name, version, rows.drop(PARTITION).schema.toNullable().jsonValue(), folders)
 
+    def _find_latest_release(self) -> int:
+        """Releases are numbered without gaps, so probing with growing steps spares listing a stream's many files."""
+        number, step = self._latest_release, 1
+        while step:
+            if self.folder.exists(_release_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _amend(self, change: Callable[[Release], None]) -> None:
         with _publishing:
             release = self.release()
@@ -155,4 +170,8 @@ class Warehouse:
             release.number += 1
             pending = f"{RELEASES}/{uuid4().hex}.pending"
             self.folder.write_text(pending, json.dumps(asdict(release)))
-            self.folder.move(pending, f"{RELEASES}/{release.number:012d}.json")
+            self.folder.move(pending, _release_file(release.number))
+
+
+def _release_file(number: int) -> str:
+    return f"{RELEASES}/{number:012d}.json"

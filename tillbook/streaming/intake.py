@@ -15,7 +15,7 @@ from tillbook.table_names import ACCEPTED_SLIPS, BRONZE, LIVE_TRANSACTIONS, QUAR
 
 
 class BronzeIngest(StreamJob):
-    """Appends each export file to bronze once, as it lands. Feed it :func:`~tillbook.sources.exports.stream_exports`."""
+    """Appends each export file to bronze once, as it lands. Feed it :func:`stream_exports`."""
 
     name = "bronze_ingest"
 

@@ -52,7 +52,7 @@ class WalletBalances(StreamJob):
     name = "wallet_balances"
 
     def stage(self, batch: DataFrame) -> list[TableVersion]:
-        balances = PartitionedTable(self.warehouse, LIVE_WALLET_BALANCES, self.layout.by_hash(WALLET))
+        balances = PartitionedTable(self.warehouse, LIVE_WALLET_BALANCES, self.layout.by_wallet())
         recorded = as_recorded(self.policy).alias("recorded")
         row = F.struct("transaction_id", "branch_name", "date", "transaction_type", BALANCE, recorded)
         candidates = standardize(batch).where(F.col(WALLET).isNotNull()).select(WALLET, row.alias("row"))

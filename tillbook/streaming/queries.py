@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.archive import RestoredExports
-from tillbook.sources.exports import stream_exports
+from tillbook.sources.exports import read_exports, stream_exports, with_lineage
 from tillbook.sources.scratch import scratch_location
 from tillbook.sources.tables import read_backlog, read_export_lines, read_history
 from tillbook.sources.warehouse import Warehouse
@@ -12,6 +12,7 @@ from tillbook.streaming.intake import BronzeIngest, SlipRouting
 from tillbook.streaming.ledger import LedgerRepair, ShiftAlerts, WalletBalances
 from tillbook.streaming.replay import WAVES, in_waves, replay
 from tillbook.streaming.runner import FILE_SOURCE_OPTIONS
+from tillbook.table_names import BRONZE
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in range(WAVES):
         exports.land(exports.files[wave::WAVES])
         job.catch_up(stream_exports(spark, exports.landing, FILE_SOURCE_OPTIONS))
-    return job.result()
+    return job.result() if BRONZE in job.warehouse else with_lineage(read_exports(spark, exports.landing))
 
 
 def stream_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,12 @@ from tillbook.sources.partitions import Layout
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.warehouse import TableVersion, Warehouse
 
-# A file source forgets files that are a week older than its newest one unless told otherwise.
-FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
+FILE_SOURCE_OPTIONS = {
+    # By default a file source skips files that are a week older than its newest one.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in batches of this size, so that a failure loses little.
+    "maxBytesPerTrigger": str(256 * 2**30),
+}
 
 
 class StreamJob(ABC):
