@@ -182,7 +182,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> None:
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     lines = [export_line(row) for row in awkward_history(seed, 40)]
     files = {
-        "2024/03/day_2024-03-01.csv": [EXPECTED_HEADER, *lines[:30], "", "900,send", lines[0] + ",extra"],
+        "2024/03/day_2024-03-01.csv": [EXPECTED_HEADER, *lines[:30], "", " \t", "900,send", lines[0] + ",extra"],
         "2024/03/a b+c%20_2024-02-30.csv": ["", "Other,Labels", *lines[30:], '?,send,n/a,,"Al, \\"B\\"",1.005,,,,,,no'],
         "2024/03/_hidden.csv": [EXPECTED_HEADER, "901,receive,-1.005,,,,,,,,,TRUE"],
         "2024/03/header_only.csv": [EXPECTED_HEADER],

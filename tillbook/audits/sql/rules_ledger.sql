@@ -1,3 +1,3 @@
 SELECT rule_name, count(*) FILTER (holds) AS passed, count(*) - passed AS failed
-FROM {silver_checks} ANTI JOIN {row_checks} USING (rule_name)
+FROM {silver_checks:backlog} ANTI JOIN {row_checks:backlog} USING (rule_name)
 GROUP BY rule_name

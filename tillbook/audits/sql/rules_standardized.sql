@@ -1 +1,3 @@
-SELECT rule_name, count(*) FILTER (holds) AS passed, count(*) - passed AS failed FROM {row_checks} GROUP BY rule_name
+SELECT rule_name, count(*) FILTER (holds) AS passed, count(*) - passed AS failed
+FROM {row_checks:backlog}
+GROUP BY rule_name

@@ -1,4 +1,4 @@
--- One row per backlog entry and silver rule.
+-- One row per hand-keyed entry and silver rule.
 UNPIVOT (
     SELECT entry_id, coalesce(COLUMNS(* EXCLUDE (entry_id)), false)
     FROM (
@@ -21,6 +21,6 @@ UNPIVOT (
             transaction_type NOT IN ('send', 'external') OR balance <= total_before AS send_balance,
             balance <= 200000 AS balance_max_cap,
             transaction_type IN ('receive', 'send', 'external') AS transaction_type_valid
-        FROM {ledger:backlog}
+        FROM {ledger}
     )
 ) ON COLUMNS(* EXCLUDE (entry_id)) INTO NAME rule_name VALUE holds

@@ -31,7 +31,9 @@ def forecast_year(shifts: DataFrame, year: int) -> DataFrame:
     months = materialize(
         shifts.groupBy("branch_name", month_start("date").alias("date")).agg(total("profit").alias("profit"))
     )
-    history, season = _with_season(monthly_profit(months.where(F.year("date") < year), F.lit(date(year - 1, 12, 1))))
+    still_open = months.where(F.year("date") == year - 1)
+    training = months.where(F.year("date") < year).join(still_open, "branch_name", "left_semi")
+    history, season = _with_season(monthly_profit(training, through=F.lit(date(year - 1, 12, 1))))
     forecasts = (
         _levels(history, season, year)
         .withColumn("month_start", F.explode(F.array(*(F.lit(date(year, month, 1)) for month in MONTHS))))
@@ -42,8 +44,7 @@ def forecast_year(shifts: DataFrame, year: int) -> DataFrame:
     key = ["branch_name", "month_start"]
     year_on = months.withColumn("date", F.add_months("date", 12))
     return (
-        forecasts.join(months.where(F.year("date") == year - 1), "branch_name", "left_semi")
-        .join(months.toDF(*key, "actual_profit"), key, "left")
+        forecasts.join(months.toDF(*key, "actual_profit"), key, "left")
         .join(year_on.toDF(*key, "baseline_profit"), key, "left")
         .fillna(0, ["actual_profit", "baseline_profit"])
     )

@@ -6,7 +6,7 @@ WITH split AS (
             FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)
         ] AS cells
     FROM export_lines
-    WHERE trim(line_text) != ''
+    WHERE regexp_matches(line_text, '[^\x00-\x20]')
 )
 SELECT *,
     if(regexp_full_match(cells[1], '[+-]?[0-9]+'), try_cast(cells[1] AS BIGINT), NULL) AS id,

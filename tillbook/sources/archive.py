@@ -20,8 +20,8 @@ UNSAFE_IN_PATH = re.compile(r"(?:^|(?<=/))[._]|[%:]")
 
 
 def is_blank(line: Column) -> Column:
-    """Whether the CSV reader skips the line."""
-    return F.trim(line) == ""
+    """Whether the CSV reader skips the line, which it does if there is nothing but spaces and control characters."""
+    return line.rlike(r"\A[\x00-\x20]*\z")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -17,10 +17,20 @@ def statement_names() -> Collection[str]:
     return _files().keys()
 
 
-def statement(name: str, source: str = "history") -> str:
-    """The complete SQL of the statement with this name."""
-    text = _files()[source if name == "raw" else name].read_text("utf-8")
-    return INCLUDE.sub(lambda found: f"(\n{statement(found[1], found[2] or source)})", text)
+def statement(name: str) -> str:
+    """The complete SQL of a statement, with each one that it includes defined once in a ``WITH`` clause."""
+    definitions: dict[str, str] = {}
+
+    def include(included: str, source: str) -> str:
+        included = source if included == "raw" else included
+        alias = f"{included}_of_{source}"
+        if alias not in definitions:
+            text = _files()[included].read_text("utf-8")
+            definitions[alias] = INCLUDE.sub(lambda found: f"({include(found[1], found[2] or source)})", text)
+        return f"SELECT * FROM {alias}"
+
+    select = include(name, "history")
+    return "WITH " + ", ".join(f"{alias} AS (\n{sql})" for alias, sql in definitions.items()) + f"\n{select}"
 
 
 @cache

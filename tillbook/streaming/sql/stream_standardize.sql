@@ -4,6 +4,6 @@ SELECT entry_id, transaction_id, transaction_type, amount, customer_phone_number
 FROM {standardized:backlog}
 JOIN (
     SELECT entry_id, coalesce(string_agg(rule_name, ',' ORDER BY rule_name) FILTER (NOT holds), '') AS broken_rules
-    FROM {row_checks}
+    FROM {row_checks:backlog}
     GROUP BY entry_id
 ) USING (entry_id)
