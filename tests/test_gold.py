@@ -1,6 +1,8 @@
+from tests.comparison import assert_same_rows
 from tests.rows import history, slip
 from tillbook.analytics.branches import shared_customers
 from tillbook.analytics.customers import identities, progress_to_vip
+from tillbook.audits.facts import reconcile_facts
 from tillbook.layers.books import Books
 from tillbook.layers.facts import transaction_fact
 from tillbook.policy import Policy
@@ -14,6 +16,16 @@ def test_a_customer_of_two_branches_doubles_fact_rows_unless_matched_by_branch(s
     assert sorted(own.collect()) == [(1, 1), (2, 2)]
 
 
+def test_the_reconciliation_reports_what_the_two_facts_really_hold(spark, awkward_data):
+    books = Books.of_history(spark, awkward_data)
+    profits = books.daily_fact.groupBy("date_key").sum("profit")
+    commissions = books.transaction_fact.groupBy("date_key").sum("commission")
+    days = books.dimensions.date.select("date_key", "full_date")
+    held = days.join(profits, "date_key", "left").join(commissions, "date_key", "left").drop("date_key").fillna(0)
+    report = reconcile_facts(books.ledger, books.dimensions)
+    assert_same_rows(report.select("full_date", "shift_profit", "transaction_commission").collect(), held.collect())
+
+
 def test_dropped_members_leave_gaps_and_dropped_rows_still_earn(spark):
     books = Books(history(spark, [slip(1, customer_name=None), slip(2, branch_name=None)]))
     assert books.dimensions.branch.collect() == [(2, "Harbor")]

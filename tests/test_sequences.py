@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_frames
 from tests.rows import arrow_table
-from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, Cuts
 from tillbook.operators.sequences import Sequences
 
 
@@ -55,5 +55,12 @@ def test_no_task_gets_the_dominant_group(spark, configure, hot_step):
     assert sorted(row["place"] for row in numbered.where("key = -1").collect()) == list(range(1, 15_001))
 
 
+def test_each_row_finds_its_slice_among_thousands_of_cuts(spark, configure):
+    configure(ROWS_PER_SLICE_SETTING, 1)
+    rows = spark.range(5_000)
+    sliced = Cuts.sample(rows, ["id"], 5_000).with_slice(rows, "slice")
+    assert sliced.where("slice = id").count() == 5_000
+
+
 def test_no_rows_give_no_rows(spark, sliced):
     assert Sequences.of_computed(spark.range(0), [], ["id"]).with_row_number("place").rows.collect() == []

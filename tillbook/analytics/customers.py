@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.cleaning import folded_name
 from tillbook.functions.dates import in_business_period, month_number, numbered_month_start
-from tillbook.functions.money import ratio, share_within, total
+from tillbook.functions.money import ratio, share_within, total, volume
 from tillbook.layers.dimensions import CUSTOMER_MEMBER, Dimensions, is_identified, numbered_customers, segment
+from tillbook.layers.facts import CUSTOMER_MATCH
 from tillbook.operators.graphs import connected_components, relabel, star_edges
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
@@ -17,21 +18,18 @@ from tillbook.sources.scratch import materialize, materialize_counted, materiali
 GRADES = 5
 
 
-def segment_summary(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per year and segment: how many customers there are, what they move and what they earn the company."""
-    per_customer = (
-        lookup(transaction_fact, dimensions.date, ["date_key"])
-        .groupBy("customer_key", "year")
-        .agg(F.count("*").alias("transactions"), total("amount").alias("amount"), total("commission").alias("fees"))
-    )
+def segment_summary(weighted_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per year and segment: how many members the transaction fact has, what they move and what they earn."""
+    # All members with one phone and name have the same rows, so those are added up before they are shared out.
+    per_customer = weighted_fact.groupBy(*CUSTOMER_MATCH, F.year("date").alias("year")).agg(*volume("wallets"))
     return (
-        per_customer.join(dimensions.customer, "customer_key")
+        per_customer.join(dimensions.customer, CUSTOMER_MATCH)
         .groupBy("year", "customer_segment")
         .agg(
             F.count("*").alias("customers"),
             F.sum("transactions").alias("transactions"),
             total("amount").alias("amount"),
-            total("fees").alias("commission"),
+            total("commission").alias("commission"),
         )
         .withColumn("mean_amount", ratio(F.col("amount"), F.col("transactions")))
         .withColumn("commission_share", share_within("commission", "year"))

@@ -68,14 +68,13 @@ def wallet_branch_history(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def transaction_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of transaction types changes month by month."""
-    books = Books.of_history(spark, data_dir)
-    return wallets.type_mix(books.transaction_fact, books.dimensions)
+    return wallets.type_mix(Books.of_history(spark, data_dir).weighted_fact)
 
 
 def wallet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How heavily each wallet is used compared with others of its network."""
     books = Books.of_history(spark, data_dir)
-    return wallets.usage(books.transaction_fact, books.dimensions)
+    return wallets.usage(books.weighted_fact, books.dimensions)
 
 
 def wallet_prefix_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def wallet_prefix_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """VIP and Normal customers compared year by year."""
     books = Books.of_history(spark, data_dir)
-    return customers.segment_summary(books.transaction_fact, books.dimensions)
+    return customers.segment_summary(books.weighted_fact, books.dimensions)
 
 
 def vip_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.cleaning import wallet_prefix
 from tillbook.functions.dates import in_business_period, month_number, month_start, numbered_month_start
-from tillbook.functions.money import held_balance, ratio, reaches_cashout, share_within, total
+from tillbook.functions.money import held_balance, ratio, reaches_cashout, share_within, total, volume
 from tillbook.layers.dimensions import Dimensions
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY_TOTAL, RECEIVE, WALLET
 from tillbook.sources.scratch import materialize, materialize_observed
 
 
-def type_mix(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each month's transactions by type, with the type's share of the month."""
-    dated = lookup(transaction_fact, dimensions.date, ["date_key"])
+def type_mix(weighted_fact: DataFrame) -> DataFrame:
+    """Each month's rows of the transaction fact by type, with the type's share of the month."""
     return (
-        lookup(dated, dimensions.transaction_type, ["transaction_type_key"])
-        .groupBy(month_start("full_date").alias("month_start"), "transaction_type")
-        .agg(*_volume())
+        weighted_fact.groupBy(month_start("date").alias("month_start"), "transaction_type")
+        .agg(*volume("weight"))
         .withColumns(
             {
                 "count_share": share_within("transactions", "month_start"),
@@ -39,29 +37,38 @@ def prefix_mix(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         .agg(
             F.col("wallet_prefix").isin(*policy.wallet_prefixes).alias("is_accepted"),
             F.count_distinct(WALLET).alias("wallets"),
-            *_volume(),
+            *volume(),
         )
         .withColumn("commission_share", share_within("commission", "year"))
     )
 
 
-def usage(transaction_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """How heavily each wallet member is used, also as a share of all transactions on its network prefix."""
-    is_inflow = F.col("transaction_type") == RECEIVE
+def usage(weighted_fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each wallet member's rows of the transaction fact, also as a share of all those on its network prefix."""
+    # All members of one wallet number have the same rows, so only a customer's matches weigh here.
+    weight, is_inflow = F.col("customers"), F.col("transaction_type") == RECEIVE
+    by_customer_or_day = weighted_fact.groupingSets(
+        [[WALLET, "customer_key"], [WALLET, "date_key"]], WALLET, "customer_key", "date_key"
+    ).agg(
+        F.sum(weight).alias("transactions"),
+        F.max(weight).alias("customers"),
+        total(F.col("amount") * weight, is_inflow).alias("inflow"),
+        total(F.col("amount") * weight, ~is_inflow).alias("outflow"),
+        total(F.col("commission") * weight).alias("commission"),
+        F.max(BALANCE).alias("peak_balance"),
+    )
+    is_day = F.col("date_key").isNotNull()
     measures = {
-        "transactions": F.count("*"),
-        "active_days": F.count_distinct("date_key"),
-        "customers": F.count_distinct("customer_key"),
-        "inflow": total("amount", is_inflow),
-        "outflow": total("amount", ~is_inflow),
-        "commission": total("commission"),
+        "transactions": F.sum(F.when(is_day, F.col("transactions"))),
+        "active_days": F.count_if(is_day),
+        "customers": F.sum(F.when(~is_day, F.col("customers"))),
+        **{money: total(money, is_day) for money in ("inflow", "outflow", "commission")},
     }
-    used = (
-        lookup(transaction_fact, dimensions.transaction_type, ["transaction_type_key"])
-        .groupBy("wallet_key")
-        .agg(*(measure.alias(name) for name, measure in measures.items()), F.max(BALANCE).alias("peak_balance"))
+    used = by_customer_or_day.groupBy(F.col(WALLET).alias("wallet_number")).agg(
+        *(measure.alias(name) for name, measure in measures.items()), F.max("peak_balance").alias("peak_balance")
     )
-    wallets = materialize(dimensions.wallet.drop("branch_key").join(used, "wallet_key", "left").fillna(0, [*measures]))
+    members = dimensions.wallet.drop("branch_key")
+    wallets = materialize(join_null_safe(members, used, ["wallet_number"], "left").fillna(0, [*measures]))
     # One row per accepted prefix.
     prefixes = F.broadcast(wallets.groupBy("wallet_prefix").agg(F.sum("transactions").alias("prefix_transactions")))
     prefix_share = ratio(F.col("transactions"), F.col("prefix_transactions")).alias("prefix_share")
@@ -167,7 +174,3 @@ def month_end_float(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         idle("wallets", "used_wallets").alias("idle_wallets"),
         idle("wallet_float", "used_float").cast(MONEY_TOTAL).alias("idle_float"),
     )
-
-
-def _volume() -> list[Column]:
-    return [F.count("*").alias("transactions"), *(total(money).alias(money) for money in ("amount", "commission"))]

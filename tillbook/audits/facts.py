@@ -1,64 +1,33 @@
 """Reconciling the two facts with each other."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.layers.dimensions import Dimensions
-from tillbook.layers.facts import with_date_key, with_type_key
+from tillbook.layers.facts import with_match_counts
 from tillbook.layers.rules import transaction_fact_rules
+from tillbook.layers.shifts import in_a_shift
 from tillbook.operators.expectations import passes
-from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.schema import PHONE, WALLET
-
-FIGURES = [
-    "shift_profit",
-    "transaction_commission",
-    "no_branch_commission",
-    "dropped_commission",
-    "multiplied_commission",
-]
 
 
-def reconcile_facts(
-    ledger: DataFrame,
-    dimensions: Dimensions,
-    transaction_fact: DataFrame,
-    daily_fact: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Per date, the commission in each fact and the three sums from the ledger that explain the difference.
+def reconcile_facts(ledger: DataFrame, dimensions: Dimensions, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per date, the commission in each fact and the three sums that explain the difference, from one pass.
 
     ``transaction_commission = shift_profit + no_branch_commission - dropped_commission + multiplied_commission``
     """
-    fee, copies = F.col("commission"), F.col("fact_rows")
-    parts = (
-        daily_fact.select("date_key", F.col("profit").alias("shift_profit")),
-        transaction_fact.select("date_key", fee.alias("transaction_commission")),
-        _with_fact_rows(ledger, dimensions, policy).select(
-            "date_key",
-            F.when(F.col("branch_name").isNull(), fee).alias("no_branch_commission"),
-            F.when(copies == 0, fee).alias("dropped_commission"),
-            F.when(copies > 1, fee * (copies - 1)).alias("multiplied_commission"),
-        ),
-    )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    sums = rows.groupBy("date_key").agg(*(total(figure).alias(figure) for figure in FIGURES))
-    return dimensions.date.join(sums, "date_key").select("full_date", *FIGURES)
-
-
-def _with_fact_rows(ledger: DataFrame, dimensions: Dimensions, policy: Policy) -> DataFrame:
-    """Add how many rows of the transaction fact each ledger row gives, without making them."""
-    customers = dimensions.customer.groupBy(PHONE, "customer_name").agg(
-        F.min("customer_key").alias("customer_key"), F.count("*").alias("customers")
-    )
-    wallets = dimensions.wallet.groupBy(F.col("wallet_number").alias(WALLET)).agg(
-        F.min("wallet_key").alias("wallet_key"), F.count("*").alias("wallets")
+    fee, fact_rows = F.col("commission"), F.col("fact_rows")
+    return (
+        with_match_counts(ledger, dimensions)
+        .where(F.col("date_key").isNotNull())
+        .withColumn("fact_rows", F.when(passes(transaction_fact_rules(policy)), F.col("weight")).otherwise(0))
+        .groupBy(F.col("date").alias("full_date"))
+        .agg(
+            total(fee, in_a_shift()).alias("shift_profit"),
+            total(fee * fact_rows).alias("transaction_commission"),
+            total(fee, ~in_a_shift()).alias("no_branch_commission"),
+            total(fee, fact_rows == 0).alias("dropped_commission"),
+            total(fee * (fact_rows - 1), fact_rows > 1).alias("multiplied_commission"),
+        )
     )
-    dated = with_type_key(with_date_key(ledger, dimensions.date), dimensions.transaction_type)
-    keyed = lookup(lookup(dated, customers, [PHONE, "customer_name"]), wallets, [WALLET], keys_from=ledger)
-    is_kept = passes(transaction_fact_rules(policy))
-    return keyed.withColumn("fact_rows", F.when(is_kept, F.col("customers") * F.col("wallets")).otherwise(0))

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.audits import facts, inputs, ledger, shifts
 from tillbook.layers import rules
 from tillbook.layers.books import Books
-from tillbook.layers.facts import daily_fact, transaction_fact, with_dimension_keys
-from tillbook.layers.shifts import shift_figures
+from tillbook.layers.facts import with_match_counts
 from tillbook.operators.expectations import expectation_report
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_backlog, read_export_lines, read_history
 from tillbook.sources.warehouse import Warehouse
 from tillbook.table_names import short_name
@@ -41,7 +38,8 @@ def rules_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each rule would drop from the transaction fact of the backlog."""
     books = Books.of_backlog(spark, data_dir)
-    return expectation_report(with_dimension_keys(books.ledger, books.dimensions), rules.transaction_fact_rules())
+    matched = with_match_counts(books.ledger, books.dimensions)
+    return expectation_report(matched, rules.transaction_fact_rules(), weight="weight")
 
 
 def rules_branch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +106,7 @@ def cashout_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why commission in the transaction fact differs from profit in the daily fact, day by day."""
     books = Books.of_history(spark, data_dir)
-    stored, dimensions = concurrently(spark, lambda: materialize(books.ledger), lambda: books.dimensions)
-    daily = daily_fact(shift_figures(stored), dimensions.branch, dimensions.date)
-    return facts.reconcile_facts(stored, dimensions, transaction_fact(stored, dimensions), daily)
+    return facts.reconcile_facts(books.ledger, books.dimensions)
 
 
 def shift_exceptions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

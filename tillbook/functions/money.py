@@ -54,6 +54,14 @@ def total(money: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def volume(weight: str | None = None) -> list[Column]:
+    """Aggregates: ``transactions``, ``amount`` and ``commission``, with each row counted ``weight`` times if given."""
+    if weight is None:
+        return [F.count("*").alias("transactions"), *(total(money).alias(money) for money in ("amount", "commission"))]
+    sums = (total(F.col(money) * F.col(weight)).alias(money) for money in ("amount", "commission"))
+    return [F.sum(weight).alias("transactions"), *sums]
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, or null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

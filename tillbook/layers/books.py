@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import table_names as tables
 from tillbook.functions.dates import in_business_period
 from tillbook.layers.dimensions import Dimensions, all_members, branch_members, date_members, valid_members
-from tillbook.layers.facts import daily_fact, transaction_fact
+from tillbook.layers.facts import daily_fact, transaction_fact, weighted_fact
 from tillbook.layers.shifts import shift_figures
 from tillbook.layers.silver import repair_ledger, check_ledger, standardize
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -79,6 +79,12 @@ class Books:
     def transaction_fact(self) -> DataFrame:
         return transaction_fact(self.ledger, self.dimensions, self.policy)
 
+    @cached_property
+    def weighted_fact(self) -> DataFrame:
+        """The transaction fact with weights in place of multiplied rows."""
+        ledger, dimensions = concurrently(self.raw.sparkSession, lambda: self.ledger, lambda: self.dimensions)
+        return weighted_fact(ledger, dimensions, self.policy)
+
     @cached_property
     def daily_fact(self) -> DataFrame:
         shifts, branches, dates = concurrently(

@@ -11,13 +11,14 @@ from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, PHONE, SHIFT, WALLET
 
+CUSTOMER_MATCH = [PHONE, "customer_name"]
 TRANSACTION_KEYS = ["customer_key", "wallet_key", "date_key", "transaction_type_key"]
 TRANSACTION_FACT_COLUMNS = ["transaction_id", *TRANSACTION_KEYS, "amount", BALANCE, "commission"]
 
 
 def with_customer_key(rows: DataFrame, customers: DataFrame, *also_on: str) -> DataFrame:
     """Add ``customer_key`` by phone and name, repeating a row for each member that matches."""
-    on = [PHONE, "customer_name", *also_on]
+    on = [*CUSTOMER_MATCH, *also_on]
     return lookup(rows, customers.select("customer_key", *on), on)
 
 
@@ -63,6 +64,28 @@ def transaction_fact(
     return keyed.where(passes(transaction_fact_rules(policy)))
 
 
+def with_match_counts(ledger: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Like :func:`with_dimension_keys`, but a row is weighted where that would repeat it.
+
+    ``customers`` and ``wallets`` count its matches, a missing one as 1, and ``weight`` is their product. The keys are
+    those of the first matches. Reports use this so that a busy wallet known at every branch costs them nothing extra.
+    """
+    customers = dimensions.customer.groupBy(*CUSTOMER_MATCH).agg(
+        F.min("customer_key").alias("customer_key"), F.count("*").alias("customers")
+    )
+    wallets = dimensions.wallet.groupBy(F.col("wallet_number").alias(WALLET)).agg(
+        F.min("wallet_key").alias("wallet_key"), F.count("*").alias("wallets")
+    )
+    rows = with_type_key(with_date_key(ledger, dimensions.date), dimensions.transaction_type)
+    matched = lookup(lookup(rows, customers, CUSTOMER_MATCH), wallets, [WALLET], keys_from=ledger)
+    return matched.fillna(1, ["customers", "wallets"]).withColumn("weight", F.col("customers") * F.col("wallets"))
+
+
+def weighted_fact(ledger: DataFrame, dimensions: Dimensions, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows of :func:`with_match_counts` that enter the transaction fact, each standing for ``weight`` rows."""
+    return with_match_counts(ledger, dimensions).where(passes(transaction_fact_rules(policy)))
+
+
 def daily_fact(shifts: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:
     """Shift figures with their keys. They come from the ledger, so rows that the transaction fact drops count."""
     keyed = with_date_key(with_branch_key(shifts, branches), dates)

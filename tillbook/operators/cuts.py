@@ -3,15 +3,22 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillbook.sources.scratch import materialize
+
 ROWS_PER_SLICE_SETTING = "spark.tillbook.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 500_000
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 32
+# Slices are hashed to tasks, which only evens out if each task gets several.
+SLICES_PER_TASK = 8
+# Literals are sent with every task, so longer lists of cuts are stored and broadcast instead.
+MAX_LITERAL_CUTS = 1024
 
 
 @dataclass(frozen=True)
@@ -27,9 +34,11 @@ class Cuts:
         """Cuts along ``columns`` for about ``count`` rows. Rows that fit in one slice get none and are not read."""
         spark, keyed = rows.sparkSession, rows.select(*columns)
         rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        slices = min(math.ceil(count / rows_per_slice), MAX_SLICES)
-        if slices <= 1:
+        if count <= rows_per_slice:
             return cls(spark, keyed.schema, [])
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(max(math.ceil(count / rows_per_slice), tasks * SLICES_PER_TASK), MAX_SLICES)
+        # One task sorts the sample, which has about MAX_SLICES * SAMPLES_PER_SLICE rows at most.
         starts = (
             keyed.select(F.struct("*").alias("position"))
             .sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
@@ -45,16 +54,29 @@ class Cuts:
         return len(set(self.positions)) < len(self.positions)
 
     def as_rows(self) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(F.inline(self._literal(self.positions)))
+        return self._numbered.select("_cut.*")
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Count the cuts at or before each row by binary search, unrolled so that it runs as generated code."""
         sliced = rows.withColumns({"_position": F.struct(*self.schema.names), name: F.lit(0)})
         for level in reversed(range(len(self.positions).bit_length())):
-            midpoints = self._literal(self.positions[2**level - 1 :: 2 ** (level + 1)])
-            in_upper_half = F.col("_position") >= F.get(midpoints, name)
-            sliced = sliced.withColumn(name, F.col(name) * 2 + F.when(in_upper_half, 1).otherwise(0))
+            first, stride = 2**level - 1, 2 ** (level + 1)
+            midpoints = self.positions[first::stride]
+            if len(midpoints) <= MAX_LITERAL_CUTS:
+                sliced = sliced.withColumn("_cut", F.get(self._literal(midpoints), name))
+            else:
+                stored = self._numbered.where(F.col("number") % stride == first)
+                by_slice = stored.select(F.shiftright("number", level + 1).alias(name), "_cut")
+                sliced = sliced.join(F.broadcast(by_slice), name, "left")
+            in_upper_half = F.when(F.col("_position") >= F.col("_cut"), 1).otherwise(0)
+            sliced = sliced.withColumn(name, F.col(name) * 2 + in_upper_half).drop("_cut")
         return sliced.drop("_position")
 
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        cuts = F.posexplode(self._literal(self.positions)).alias("number", "_cut")
+        numbered = self.spark.range(1, numPartitions=1).select(cuts)
+        return numbered if len(self.positions) <= MAX_LITERAL_CUTS else materialize(numbered)
+
     def _literal(self, positions: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.schema.toNullable()))

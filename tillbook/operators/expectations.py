@@ -73,13 +73,19 @@ def expect_or_fail(rows: DataFrame, rules: Rules, table: str) -> DataFrame:
     return rows
 
 
-def expectation_report(rows: DataFrame, rules: Rules) -> DataFrame:
-    """One row per ``rule_name`` with the numbers of rows that ``passed`` and ``failed``, from one pass over them."""
+def expectation_report(rows: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
+    """One row per ``rule_name`` with the numbers of rows that ``passed`` and ``failed``, from one pass over them.
+
+    If ``weight`` names a column, each row counts that many times.
+    """
+
+    def count(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(weight)))) if weight else F.count_if(condition)
+
     outcomes = (
-        F.struct(F.lit(name).alias("rule_name"), F.count_if(_holds(rule)).alias("passed"))
-        for name, rule in rules.items()
+        F.struct(F.lit(name).alias("rule_name"), count(_holds(rule)).alias("passed")) for name, rule in rules.items()
     )
-    counted = rows.agg(F.count("*").alias("checked"), F.array(*outcomes).alias("outcomes"))
+    counted = rows.agg(count(F.lit(True)).alias("checked"), F.array(*outcomes).alias("outcomes"))
     return counted.select("checked", F.inline("outcomes")).select(
         "rule_name", "passed", (F.col("checked") - F.col("passed")).alias("failed")
     )

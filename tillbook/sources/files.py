@@ -11,7 +11,8 @@ class Folder:
     """A folder on any Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(root).toString().rstrip("/")
@@ -39,7 +40,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
