@@ -121,6 +121,14 @@ def test_clusters_are_compact_and_the_stored_model_assigns_them(spark, medium_da
     assert_same_frames(assigned, newcomers)
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_kinds_of_customer_than_clusters(spark, kinds):
+    columns = (f"1 + id % {kinds} AS transactions", "9d AS mean_amount", "1d AS receive_share")
+    behaviour = spark.range(6).selectExpr(*columns)
+    clustered = segments.assign_segments(behaviour, segments.fit_segments(behaviour))
+    assert clustered.select("cluster_id").distinct().count() == kinds
+
+
 def test_lost_amounts_are_estimated_better_than_by_the_median(spark, medium_data, warehouse):
     estimates = models.estimate_lost_amounts(spark, medium_data, warehouse).collect()
     amounts = dict(exact(medium_data, f"SELECT entry_id, amount FROM ({statement('paper_ledger')})"))

@@ -5,18 +5,22 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.rows import awkward_backlog, backlog, money, numbered, slip
+from tillbook.functions.money import wallet_move
 from tillbook.layers.books import Books
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
 from tillbook.recovery import queries
 from tillbook.recovery.balance_runs import fill_balance_runs
 from tillbook.recovery.customer_matching import match_customers
 from tillbook.recovery.shift_fixes import propose_fixes
-from tillbook.recovery.stray_slips import place_stray_slips
+from tillbook.recovery.stray_slips import place_stray_slips, put_back
 from tillbook.schema import BALANCE, PHONE
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import read_backlog
 
 
 def sample_entries(data_dir: str) -> list[dict]:
@@ -104,6 +108,18 @@ def test_stray_slips_go_back_between_their_true_neighbours(spark):
     assert_same_rows(found, [*expected, (901, "id_lost", None, None, None)])
 
 
+def test_putting_strays_back_mends_links_of_the_sample_backlog_and_breaks_none(spark, medium_data):
+    raw = read_backlog(spark, medium_data)
+    mended = put_back(raw, materialize(queries.rebuild_broken_sequences(spark, medium_data)))
+
+    def broken_links(entries) -> set:
+        move = wallet_move(F.col("transaction_type"), F.col("amount"))
+        broken = Books(entries).ledger.where(F.col("total_before") + move != F.col(BALANCE))
+        return set(broken.select("entry_id").collect())
+
+    assert broken_links(mended) < broken_links(raw)
+
+
 def test_planted_mistakes_are_named_as_the_fixes(spark):
     entries = sound_books(days=14, rows_per_day=12)
     days = [entries[start : start + 12] for start in range(0, len(entries), 12)]

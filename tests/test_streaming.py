@@ -15,7 +15,7 @@ from tillbook.streaming.activity import CustomerVisits, HourlyTakings
 from tillbook.streaming.intake import BronzeIngest, Deduplication
 from tillbook.streaming.ledger import LedgerRepair, ShiftAlerts, WalletBalances
 from tillbook.streaming.runner import FILE_SOURCE_OPTIONS
-from tillbook.table_names import LIVE_ALERT_LOG, LIVE_LEDGER
+from tillbook.table_names import BRONZE, LIVE_ALERT_LOG, LIVE_LEDGER
 
 LAYOUT = Layout(partitions=16, ids_per_partition=10, days_per_partition=1)
 
@@ -68,6 +68,13 @@ def test_empty_batches_change_nothing(warehouse, job_type):
     assert feed(job_type(warehouse, LAYOUT), [], [slip(1)], []).count() == 1
 
 
+def test_a_stream_does_not_add_to_a_table_that_another_job_loaded(spark, warehouse):
+    warehouse.store(BRONZE, history(spark, [slip(1)]))
+    with pytest.raises(ValueError, match="written by another job"):
+        feed(BronzeIngest(warehouse), [slip(1)])
+    assert warehouse.read(BRONZE).count() == 1
+
+
 def test_copies_are_removed_within_and_across_batches(spark, warehouse):
     rows = awkward_history(seed=2, size=40)
     result = feed(Deduplication(warehouse, LAYOUT), rows[:30], rows[20:], [], rows[:30])

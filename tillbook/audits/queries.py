@@ -89,7 +89,7 @@ def out_of_order_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each branch's transactions reach the daily files, to judge when a month can be closed."""
+    """How late each branch's transactions reach the daily files, to tell when a month can be closed."""
     return inputs.arrival_delays(Books.of_history(spark, data_dir).ledger)
 
 

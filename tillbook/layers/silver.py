@@ -92,7 +92,7 @@ def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 def check_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The repaired ledger with ``broken_rules``, the sorted array of the silver rules that each row breaks.
 
-    Row rules are judged before the repair, which overwrites the fee, and ledger rules after it.
+    Row rules are checked before the repair, which overwrites the fee, and ledger rules after it.
     """
     ledger = repair_ledger(standardized.withColumn("_broken_before", broken_rules(standardized_rules(policy))), policy)
     broken = F.sort_array(F.concat("_broken_before", broken_rules(ledger_rules(policy))))

@@ -10,6 +10,7 @@ from tillbook.schema import PHONE, RECEIVE
 from tillbook.sources.tables import literal_table
 
 SEGMENTS = 4
+NO_DEVIATION = 1e-12
 MODEL_SCHEMA = "cluster_id int, centre array<double>, means array<double>, deviations array<double>"
 
 
@@ -28,11 +29,12 @@ def customer_behaviour(ledger: DataFrame) -> DataFrame:
 
 def fit_segments(behaviour: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """One row per cluster with its ``centre`` and the ``means`` and ``deviations`` that scale a customer to match."""
-    customers, means, deviations = behaviour.agg(
-        F.count("*"), F.array(*map(F.avg, _coordinates())), F.array(*map(F.stddev_pop, _coordinates()))
+    means, deviations = behaviour.agg(
+        *(F.array(*(F.zeroifnull(moment(value)) for value in _coordinates())) for moment in (F.avg, F.stddev_pop))
     ).first()
-    centres = []
-    if customers:
+    # Customers who are all alike, or none at all, make one cluster.
+    centres = [[0.0] * len(means)]
+    if max(deviations) > NO_DEVIATION:
         points = behaviour.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
         fitted = KMeans(k=segments, seed=0, maxIter=100, tol=0.01).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
@@ -44,8 +46,6 @@ def fit_segments(behaviour: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def assign_segments(behaviour: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre. The customers need not be those that the model was fitted on."""
     clusters = model.collect()
-    if not clusters:
-        return behaviour.withColumn("cluster_id", F.lit(0))
     point = _scaled(clusters[0]["means"], clusters[0]["deviations"])
     distances = (
         F.struct(
@@ -63,6 +63,6 @@ def _coordinates() -> list[Column]:
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation if deviation > NO_DEVIATION else F.lit(0.0)
         for value, mean, deviation in zip(_coordinates(), means, deviations, strict=True)
     ]

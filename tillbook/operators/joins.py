@@ -9,7 +9,7 @@ from tillbook.operators.cuts import Cuts
 from tillbook.sources.files import files_fit
 
 BROADCAST_BYTES_SETTING = "spark.tillbook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,7 +17,7 @@ WITH built (step, table_name, row_count, control_total, is_broken) AS (
     UNION ALL SELECT 4, 'dim_customer', count(*), NULL, false FROM {dim_customer}
     UNION ALL SELECT 4, 'fact_transactions', count(*), sum(amount), false FROM {fact_transactions}
     UNION ALL SELECT 4, 'fact_branch_daily_profit', count(*), sum(profit), EXISTS {broken_daily_rows} FROM {shifts}
-), judged AS (
+), gated AS (
     SELECT *, min(step) FILTER (is_broken) OVER () AS stopped_at,
         CASE WHEN step = stopped_at AND is_broken THEN 'failed' WHEN step >= stopped_at THEN 'skipped'
             ELSE 'published' END AS status
@@ -25,4 +25,4 @@ WITH built (step, table_name, row_count, control_total, is_broken) AS (
 )
 SELECT step, table_name, status, if(status = 'published', row_count, NULL) AS row_count,
     if(status = 'published', control_total, NULL)::DECIMAL(28, 2) AS control_total
-FROM judged
+FROM gated

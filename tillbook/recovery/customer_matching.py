@@ -57,7 +57,7 @@ def match_customers(standardized: DataFrame, required_precision: float = REQUIRE
     same_branch_by_chance = per_branch.agg(F.sum(F.pow("size", 2)) / F.pow(F.sum("size"), 2)).first()[0] or 1.0
 
     learned = []
-    # Weaker clues are judged after the stronger ones have been used, on the links that they alone would add.
+    # Weaker clues are weighed after the stronger ones have been used, on the links that they alone would add.
     for clues, prior in ((_same_phone_clues(), 1.0), (_similar_phone_clues(), 1.0), (_name_clues(), 0.0)):
         keys = materialize(_keys(records, clues))
         reliabilities = _reliabilities(keys, prior, same_branch_by_chance)

@@ -30,7 +30,8 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     """One row per slip that needs a place, with the wallet and the neighbours proposed for it and the ``evidence``.
 
     ``problem`` is ``id_lost``, ``wallet_lost``, ``id_mistyped`` or ``wallet_mistyped``. A lost slip that fits nowhere
-    is listed without a place. A slip that was keyed several times is listed under its first entry.
+    is listed without a place. A slip that was keyed several times is listed under its first entry. ``placed_id`` sorts
+    the slip between its neighbours; it need not be the id that was on the paper.
     """
     slips, count = materialize_counted(_distinct_slips(raw, policy))
     slip, lost = F.col("slip"), slips.where(_is_lost())
@@ -60,6 +61,7 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
             f"slip.{WALLET}",
             problem.alias("problem"),
             _gap_wallet().alias("placed_wallet"),
+            _id_in_gap().alias("placed_id"),
             F.col("left.entry_id").alias("after_entry_id"),
             F.col("left.transaction_id").alias("after_id"),
             F.col("right.entry_id").alias("before_entry_id"),
@@ -69,6 +71,13 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+def put_back(raw: DataFrame, places: DataFrame) -> DataFrame:
+    """The raw entries with the wallets and ids that :func:`place_stray_slips` proposed, ready to be repaired again."""
+    placed = raw.join(places.select("entry_id", "placed_wallet", "placed_id"), "entry_id", "left")
+    moved = {WALLET: F.coalesce("placed_wallet", WALLET), "transaction_id": F.coalesce("placed_id", "transaction_id")}
+    return placed.withColumns(moved).select(raw.columns)
+
+
 def _distinct_slips(raw: DataFrame, policy: Policy) -> DataFrame:
     kind, balance = plain_label(F.col("transaction_type")), F.abs(BALANCE)
     move = wallet_move(kind, F.abs("amount"))
@@ -149,6 +158,14 @@ def _is_lost() -> Column:
     return F.col("slip.transaction_id").isNull() | F.col("slip.wallet").isNull()
 
 
+def _id_in_gap() -> Column:
+    after, before = F.col("left.transaction_id"), F.col("right.transaction_id")
+    # Ids also order a shift, so stay away from a neighbour of an earlier day.
+    joins_right = F.to_date("left.time") < F.to_date("slip.time")
+    beside = F.coalesce(F.when(joins_right, before - 1), after + 1, before - 1)
+    return F.when(_clues()["id"], F.col("slip.transaction_id")).otherwise(beside)
+
+
 def _gap_wallet() -> Column:
     return F.coalesce("left.wallet", "right.wallet")
 

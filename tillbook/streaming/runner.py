@@ -1,6 +1,7 @@
 """Running a stream into the warehouse with exactly-once results."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -43,9 +44,16 @@ class StreamJob(ABC):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Publish the effect of one batch, unless that has been done already."""
-        if not self.warehouse.release().has_reached(self.name, batch_no):
-            with scratch_scope(self.warehouse.spark):
-                self.warehouse.publish(*self.stage(batch), progress={self.name: batch_no})
+        release = self.warehouse.release()
+        if release.has_reached(self.name, batch_no):
+            return
+        with scratch_scope(self.warehouse.spark):
+            staged = [replace(table, notes={**table.notes, "stream": self.name}) for table in self.stage(batch)]
+        for table in staged:
+            # The stream knows which of its input it has seen, not what others loaded, and would count that twice.
+            if release.tables.get(table.name, table).notes.get("stream") != self.name:
+                raise ValueError(f"{table.name} was written by another job; give {self.name} a warehouse without it")
+        self.warehouse.publish(*staged, progress={self.name: batch_no})
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Continue from the saved progress, at intervals such as ``"1 minute"`` or else until caught up."""
