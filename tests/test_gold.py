@@ -5,6 +5,7 @@ from tillbook.analytics.customers import identities, progress_to_vip
 from tillbook.audits.facts import reconcile_facts
 from tillbook.layers.books import Books
 from tillbook.layers.facts import transaction_fact
+from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
 from tillbook.policy import Policy
 
 
@@ -47,7 +48,7 @@ def test_a_wallet_closes_by_its_flag_and_opens_by_the_threshold(spark):
 
 
 def test_a_customer_becomes_vip_exactly_at_the_threshold(spark, configure):
-    configure("spark.tillbook.rowsPerSlice", 400)
+    configure(ROWS_PER_SLICE_SETTING, 400)
     rows = [slip(number * 2) for number in range(2879)]
     rows += [slip(number * 2 + 1, customer_name=None) for number in range(2880)]
     books = Books(history(spark, rows))

@@ -67,6 +67,15 @@ def test_staged_tables_appear_together_and_earlier_readers_are_undisturbed(spark
     assert [reader.read("gold.a").count(), reader.read("gold.b").count(), earlier.count()] == [5, 5, 1]
 
 
+def test_a_publication_that_is_overtaken_keeps_the_other_one(spark, warehouse, monkeypatch):
+    outdated = [warehouse.release()]
+    Warehouse(spark, warehouse.folder.location).store("gold.theirs", spark.range(1))
+    latest = warehouse.release
+    monkeypatch.setattr(warehouse, "release", lambda: outdated.pop() if outdated else latest())
+    warehouse.store("gold.ours", spark.range(1))
+    assert list(latest().tables) == ["gold.theirs", "gold.ours"]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     def rows(*ids, label):
         return spark.range(100).selectExpr("id AS transaction_id", f"'{label}' AS label").where(f"id IN {ids}")

@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same_frames
+from tests.comparison import assert_matches_sql, assert_same_frames
 from tests.rows import arrow_table, awkward_history, backlog, history, slip
 from tillbook.layers.books import Books
 from tillbook.schema import HISTORY_SCHEMA
 from tillbook.sources.exports import stream_exports
 from tillbook.sources.partitions import Layout
+from tillbook.sql_checks import statement
 from tillbook.streaming.activity import CustomerVisits, HourlyTakings
 from tillbook.streaming.intake import BronzeIngest, Deduplication
 from tillbook.streaming.ledger import LedgerRepair, ShiftAlerts, WalletBalances
@@ -68,6 +69,21 @@ def test_empty_batches_change_nothing(warehouse, job_type):
     assert feed(job_type(warehouse, LAYOUT), [], [slip(1)], []).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("job_type", "name"),
+    [
+        (LedgerRepair, "stream_ledger_repair"),
+        (WalletBalances, "stream_wallet_balances"),
+        (HourlyTakings, "stream_hourly_takings"),
+        (CustomerVisits, "stream_customer_visits"),
+    ],
+)
+def test_awkward_rows_spread_over_many_partitions(warehouse, awkward_data, job_type, name):
+    rows = pq.read_table(f"{awkward_data}/wallet_transactions.parquet").to_pylist()
+    result = feed(job_type(warehouse, LAYOUT), rows[:200], rows[200:205], rows[205:])
+    assert_matches_sql(result, statement(name), awkward_data)
+
+
 def test_a_stream_does_not_add_to_a_table_that_another_job_loaded(spark, warehouse):
     warehouse.store(BRONZE, history(spark, [slip(1)]))
     with pytest.raises(ValueError, match="written by another job"):

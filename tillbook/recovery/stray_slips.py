@@ -91,7 +91,9 @@ def _distinct_slips(raw: DataFrame, policy: Policy) -> DataFrame:
         local_time(F.col("timestamp_text")).alias("time"),
         *(value.cast(MONEY_TOTAL).alias(name) for name, value in money.items()),
     )
-    same_slip = readable.groupBy("transaction_id", "wallet", "time", "closing")
+    # Without an id or a time there is no telling that two entries are one slip.
+    on_its_own = F.when(F.col("transaction_id").isNull() & F.col("time").isNull(), F.col("entry_id"))
+    same_slip = readable.groupBy("transaction_id", "wallet", "time", "closing", on_its_own)
     return same_slip.agg(F.min(F.struct(*readable.columns)).alias("slip")).select("slip")
 
 

@@ -8,6 +8,7 @@ changes nothing. Nothing is overwritten or removed.
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -164,13 +165,16 @@ class Warehouse:
         return number
 
     def _amend(self, change: Callable[[Release], None]) -> None:
-        with _publishing:
-            release = self.release()
-            change(release)
-            release.number += 1
-            pending = f"{RELEASES}/{uuid4().hex}.pending"
-            self.folder.write_text(pending, json.dumps(asdict(release)))
-            self.folder.move(pending, _release_file(release.number))
+        while True:
+            # If another application takes the next number first, apply the change to its release instead.
+            with _publishing, suppress(FileExistsError):
+                release = self.release()
+                change(release)
+                release.number += 1
+                pending = f"{RELEASES}/{uuid4().hex}.pending"
+                self.folder.write_text(pending, json.dumps(asdict(release)))
+                self.folder.move(pending, _release_file(release.number))
+                return
 
 
 def _release_file(number: int) -> str:
