@@ -59,6 +59,10 @@ def test_frequent_customers_stand_out_from_more_phones_than_the_sketch_tracks(sp
     assert found == ("at the share", pytest.approx(500, abs=100), 1_000_000)
 
 
+def test_no_phones_give_no_frequent_customers(spark):
+    assert frequent_customers(spark.range(9).select(F.when(F.col("id") < 0, "").alias(PHONE))).collect() == []
+
+
 def test_the_forecast_beats_repeating_last_year(spark, large_data, warehouse):
     forecasts = models.forecast_branch_profit(spark, large_data, warehouse).collect()
     sql = f"SELECT branch_name, month_start, profit, profit_year_ago FROM ({statement('branch_growth')})"

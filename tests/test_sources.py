@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_same_rows
-from tests.rows import arrow_table, export_lines, money
+from tests.rows import arrow_table, export_lines, history, money, slip
+from tillbook.layers.queries import ingest_timestamp
 from tillbook.schema import EXPORT_LINES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.archive import RestoredExports, restore_exports
 from tillbook.sources.catalog import register_tables
-from tillbook.sources.exports import read_exports
+from tillbook.sources.exports import read_exports, with_lineage
 from tillbook.sources.maintenance import compact_table, unused_folders
 from tillbook.sources.partitions import MAX_PARTITIONS, Layout, PartitionedTable
 from tillbook.sources.scratch import materialize, scratch_location, scratch_scope
@@ -35,6 +37,13 @@ def test_exports_are_read_by_position_and_only_two_folders_deep(spark, tmp_path)
     assert_same_rows(rows.collect(), expected)
 
 
+def test_a_load_has_one_time_which_is_now_unless_given(spark, small_data):
+    started = datetime.now()
+    ((loaded_at,),) = ingest_timestamp(spark, small_data).select("ingestion_timestamp").distinct().collect()
+    assert started <= loaded_at <= datetime.now()
+    assert with_lineage(history(spark, [slip(1)]), loaded_at=started).first().ingestion_timestamp == started
+
+
 def test_a_restored_file_has_its_archived_text(spark, tmp_path):
     lines = ["header", "", '1,"é, ""x"""', " 2 "]
     restore_exports(archive(spark, {"2024/03/a.csv": lines}).repartition(3), str(tmp_path))

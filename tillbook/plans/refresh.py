@@ -22,6 +22,7 @@ from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import MONEY_TOTAL
 from tillbook.session import concurrently
 from tillbook.sources.exports import read_exports, with_lineage
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.warehouse import Release, TableVersion, Warehouse
 from tillbook.table_names import (
     BRONZE,
@@ -82,7 +83,8 @@ class Refresh:
         """
         source = self._warehouse.table(LEDGER)
         ledger = self._warehouse.open(source)
-        dimensions = self._draft_dimensions(source, ledger)
+        with scratch_scope(self._warehouse.spark):
+            dimensions = self._draft_dimensions(source, ledger)
 
         def draft_transaction_fact() -> None:
             keyed = with_dimension_keys(ledger, dimensions).select(*TRANSACTION_FACT_COLUMNS)
@@ -99,8 +101,9 @@ class Refresh:
 
     def _publish_silver(self, name: str, transform: Callable[[DataFrame], DataFrame], gate: Rules) -> None:
         source = self._warehouse.table(SOURCE_OF[name])
-        rows = transform(self._warehouse.open(source))
-        table = stage_checked(self._warehouse, name, rows, gate, **self._origin(source))
+        with scratch_scope(self._warehouse.spark):
+            rows = transform(self._warehouse.open(source))
+            table = stage_checked(self._warehouse, name, rows, gate, **self._origin(source))
         verdict_of(table).enforce(name)
         self._warehouse.publish(table)
         self._on_built(name)

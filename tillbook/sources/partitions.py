@@ -62,7 +62,7 @@ class PartitionedTable:
         """The partitions that ``rows`` belong to; no more than the layout has."""
         if self._partitioning is None:
             return {0}
-        return set(rows.agg(F.collect_set(F.expr(self._partitioning))).first()[0])
+        return {partition for (partition,) in rows.selectExpr(self._partitioning).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self._warehouse.open(self.published, partitions)
