@@ -5,7 +5,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_null_safe
 from tillbook.policy import DEFAULT_POLICY, Policy
