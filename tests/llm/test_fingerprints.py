@@ -27,7 +27,8 @@ def test_likeness_ignores_order_and_terms_outside_the_band_and_falls_with_other_
     both = table(spark, pairs, "changed int, text string, other string")
     both = imatch.with_fingerprint(imatch.with_fingerprint(both), "other", "other_fingerprint")
     near = both.groupBy("changed").agg(F.avg(likeness(F.col("fingerprint"), F.col("other_fingerprint"))))
-    assert not any(name in near._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Join"))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Join" not in plan and " AS buckets" not in plan
     same, few, some, half, unrelated = (mean for _, mean in sorted(near.collect()))
     assert 1 == same > few > some > half > 1.5 * unrelated and unrelated < 0.02
     # Two words replaced change four terms, and a hash survives if its subset leaves out all four.

@@ -39,7 +39,7 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 class IMatch:
     """Fingerprints texts by a lexicon and by ``chains`` of random subsets, each halved ``halvings`` times in turn.
 
-    A lexicon of up to ``max_inline_terms`` becomes a constant of the plan, and texts are then not shuffled at all. A
+    A lexicon of up to ``max_inline_terms`` goes to the tasks as one value, and texts are then not shuffled at all. A
     larger one is joined, with the same results.
     """
 
@@ -48,7 +48,8 @@ class IMatch:
     ):
         self._lexicon, self._chains, self._halvings = lexicon, chains, halvings
         size = lexicon.count()
-        self._table = _hash_table(lexicon, size // TERMS_PER_BUCKET + 1) if size <= max_inline_terms else None
+        self._buckets = size // TERMS_PER_BUCKET + 1
+        self._table = _hash_table(lexicon, self._buckets) if size <= max_inline_terms else None
 
     def with_fingerprint(self, docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
         """Add the hashes of each whole text, joined by dashes. A subset that holds none of its terms leaves a gap.
@@ -57,7 +58,8 @@ class IMatch:
         treated by itself, so an empty table stays empty and repeated rows stay. Other columns are kept, but one
         called ``name`` is replaced.
         """
-        rows = self._with_lexicon_terms(carry(docs, terms=_terms(F.col(text))))
+        rows = carry(docs, terms=_terms(F.col(text)))
+        rows = self._joined(rows) if self._table is None else self._filtered(rows)
         chosen = F.when(F.size("in_lexicon") >= MIN_TERMS, F.col("in_lexicon")).otherwise(F.col("terms"))
         rows = rows.withColumn("chosen", F.sort_array(chosen))
 
@@ -70,14 +72,19 @@ class IMatch:
             hashes += [F.when(F.size(subset) > 0, _hash(subset)).otherwise("") for subset in subsets]
         return restore(rows, docs, **{name: F.concat_ws("-", *hashes)})
 
-    def _with_lexicon_terms(self, rows: DataFrame) -> DataFrame:
-        if self._table is not None:
+    def _filtered(self, rows: DataFrame) -> DataFrame:
+        def is_listed(term: Column) -> Column:
+            return F.array_contains(F.get("buckets", F.pmod(term, self._buckets).cast("int")), term)
 
-            def is_listed(term: Column) -> Column:
-                return F.array_contains(F.get(self._table, F.pmod(term, F.size(self._table)).cast("int")), term)
+        def with_listed(terms: Column) -> Column:
+            return F.struct(terms.alias("terms"), F.filter(terms, is_listed).alias("in_lexicon"))
 
-            return rows.withColumn("in_lexicon", F.filter("terms", is_listed))
+        # As this uses each column just once, Catalyst moves the table into it instead of copying it into every row.
+        both = F.transform(F.array("terms"), with_listed)[0].alias("both")
+        looked_up = rows.withColumn("buckets", self._table.scalar()).select(*rows.drop("terms").columns, both)
+        return looked_up.select("*", "both.*")
 
+    def _joined(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("term_list", F.sha2(F.col("terms").cast("string"), 256))
         occurrences = materialize(rows.select("term_list", "terms").distinct())
         occurrences = occurrences.select("term_list", F.explode("terms").alias("term"))
@@ -108,10 +115,9 @@ def _hash(terms: str) -> Column:
     return F.hex(F.xxhash64(terms))
 
 
-def _hash_table(lexicon: DataFrame, buckets: int) -> Column:
-    """A constant array of the lexicon's terms by their remainder, in which a term is found in a few steps."""
+def _hash_table(lexicon: DataFrame, buckets: int) -> DataFrame:
+    """One row with an array of the lexicon's terms by their remainder, in which a term is found in a few steps."""
     filled = lexicon.groupBy(F.pmod("term", buckets).alias("id")).agg(F.collect_list("term").alias("terms"))
     every = lexicon.sparkSession.range(buckets).join(filled, "id", "left")
     bucket = F.struct("id", F.coalesce("terms", F.array()).alias("terms"))
-    (table,) = every.agg(F.to_json(F.sort_array(F.collect_list(bucket))["terms"])).first()
-    return F.from_json(F.lit(table), "array<array<bigint>>")
+    return materialize(every.agg(F.sort_array(F.collect_list(bucket))["terms"].alias("buckets")))
