@@ -44,7 +44,7 @@ def test_pages_come_back_byte_for_byte_with_equal_payloads_stored_once(spark, tm
         return page_id, len(payload), digest, "revisit" if refers_to else "response", refers_to
 
     assert Counter(map(tuple, capture_index(transactions).collect())) == Counter(indexed(*page[::2]) for page in pages)
-    (impostor,) = transactions.where("response.target_uri LIKE '%/4%'").collect()
+    (impostor,) = transactions.where("target_uri LIKE '%/4%'").collect()
     assert impostor.response.payload == IMPOSTOR.encode()
     assert [request.http_head for request in impostor.requests] == [REQUEST.encode()]
     assert [record.payload for record in impostor.metadata] == [b"page-id: 4\r\n"]

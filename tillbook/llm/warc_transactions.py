@@ -13,11 +13,15 @@ from tillbook.sources.scratch import materialize
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = {"requests": "request", "metadata": "metadata"}
+_SUMMARY = ("record_type", "refers_to", "payload_bytes", "payload_digest")
 
 
 def assemble_transactions(records: DataFrame, companions_per_row: int = 256) -> DataFrame:
     """One row per capture: its ``capture_id``, its ``response``, and arrays of its ``requests`` and ``metadata``.
 
+    Beside them stand the response's ``record_type``, ``target_uri``, ``refers_to``, ``payload_bytes`` and
+    ``payload_digest``, so that a query that needs no more than these shuffles no payload.
+
     A revisit or resource record takes the place of the response. Other types of record are left out. A request or
     metadata record that leads to no capture gets a row of its own with a null response, and one that leads to several
     appears with each. A capture with more than ``companions_per_row`` continues in further rows of about that many,
@@ -42,14 +46,10 @@ def assemble_transactions(records: DataFrame, companions_per_row: int = 256) ->
     crowded = materialize(counted.where("parts > 1"))
     gathered = lookup(owned, crowded, ["capture_id"]).groupBy("capture_id", part.alias("part")).agg(*lists)
 
-    first_parts = captures.withColumns({"capture_id": F.col("record_id"), "part": F.lit(0)})
-    response = F.struct(*records.drop("concurrent_to").columns)
-    return first_parts.join(gathered, ["capture_id", "part"], "full").select(
-        "capture_id",
-        "part",
-        F.when(F.col("record_id").isNotNull(), response).alias("response"),
-        *(F.coalesce(name, F.array()).alias(name) for name in COMPANION_TYPES),
-    )
+    capture_id, first_part = F.col("record_id").alias("capture_id"), F.lit(0).alias("part")
+    responses = captures.select(capture_id, first_part, "target_uri", *_SUMMARY, nested.alias("response"))
+    transactions = responses.join(gathered, ["capture_id", "part"], "full")
+    return transactions.withColumns({name: F.coalesce(name, F.array()) for name in COMPANION_TYPES})
 
 
 def capture_index(transactions: DataFrame) -> DataFrame:
@@ -60,14 +60,12 @@ def capture_index(transactions: DataFrame) -> DataFrame:
     """
     page_ids = F.transform("metadata", lambda record: field(record.payload.cast("string"), PAGE_ID_FIELD))
     page_id = F.get(F.array_compact(page_ids), 0).try_cast("bigint").alias("page_id")
-    kept = ("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
-    captures = transactions.select(page_id, *(F.col("response")[name].alias(name) for name in kept))
-    captures = materialize(captures.where(F.col("record_id").isNotNull()))
+    captures = materialize(transactions.where("record_type IS NOT NULL").select("capture_id", page_id, *_SUMMARY))
 
     payload = F.struct("page_id", "payload_bytes", "payload_digest")
     is_revisit = F.col("record_type") == "revisit"
     stored = captures.where(~is_revisit)
-    originals = stored.groupBy(F.col("record_id").alias("refers_to")).agg(F.max(payload).alias("original"))
+    originals = stored.groupBy(F.col("capture_id").alias("refers_to")).agg(F.max(payload).alias("original"))
     revisits = lookup(captures.where(is_revisit), originals, ["refers_to"]).select(
         "page_id",
         "original.payload_bytes",
@@ -75,7 +73,7 @@ def capture_index(transactions: DataFrame) -> DataFrame:
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )
-    return revisits.unionByName(stored.drop("record_id", "refers_to"), allowMissingColumns=True)
+    return revisits.unionByName(stored.drop("capture_id", "refers_to"), allowMissingColumns=True)
 
 
 def _parsed(records: DataFrame) -> DataFrame:
