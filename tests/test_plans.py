@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.analytics.customers import best_customers
 from tillbook.layers.books import Books
+from tillbook.layers.facts import transaction_fact
+from tillbook.operators.sequences import Sequences
+from tillbook.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -31,3 +34,18 @@ def test_shift_figures_scan_the_history_once_and_skip_customer_columns(spark, sm
 
 def test_the_best_customers_are_cut_before_the_shuffle(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(best_customers(Books.of_history(spark, small_data).ledger)))
+
+
+def test_a_few_rows_filtered_from_a_large_table_are_not_scanned_by_one_task(spark, plan_of):
+    new_members = materialize(spark.range(100_000, numPartitions=8)).where("id % 20000 = 0")
+    plan = plan_of(Sequences.of(new_members, [], ["id"], 5).with_row_number("place").rows)
+    assert "Coalesce" not in plan and re.search("Exchange SinglePartition.*Filter.*Scan", plan, re.DOTALL)
+
+
+def test_all_lookups_of_the_fact_share_one_sample(spark, small_data, sliced, monkeypatch):
+    books = Books.of_history(spark, small_data)
+    ledger, dimensions = materialize(books.ledger), books.dimensions
+    samples, sample = [], type(ledger).sample
+    monkeypatch.setattr(type(ledger), "sample", lambda *given, seed: samples.append(seed) or sample(*given, seed=seed))
+    transaction_fact(ledger, dimensions)
+    assert len(samples) == 1

@@ -175,9 +175,12 @@ def shared_customers(standardized: DataFrame, branches_per_block: int = BRANCHES
     branches, count = materialize_counted(visits.groupBy("branch_name").agg(F.count("*").alias("customers")))
     block = F.pmod(F.xxhash64("branch_name"), count // branches_per_block + 1)
     sets = visits.groupBy(PHONE, block.alias("block")).agg(F.sort_array(F.collect_list("branch_name")).alias("set"))
+    # A customer has at most one set per block. Each goes to a task of its own, to be paired there with all of them.
+    per_customer = sets.groupBy(PHONE).agg(F.collect_list("set").alias("sets"))
     tiles = (
-        sets.select(PHONE, F.col("set").alias("set_a"))
-        .join(sets.select(PHONE, F.col("set").alias("set_b")), PHONE)
+        per_customer.withColumn("set_a", F.explode("sets"))
+        .repartition(PHONE, "set_a")
+        .select("set_a", F.explode("sets").alias("set_b"))
         .where(F.array_min("set_a") < F.array_max("set_b"))
         .groupBy("set_a", "set_b")
         .count()

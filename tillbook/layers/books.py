@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillbook import table_names as tables
 from tillbook.functions.dates import in_business_period
 from tillbook.layers.dimensions import Dimensions, all_members, branch_members, date_members, valid_members
-from tillbook.layers.facts import daily_fact, transaction_fact, weighted_fact
+from tillbook.layers.facts import daily_fact, sample_matches, transaction_fact, weighted_fact
 from tillbook.layers.shifts import shift_figures
-from tillbook.layers.silver import repair_ledger, check_ledger, standardize
+from tillbook.layers.silver import check_ledger, repair_ledger, standardize
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.session import concurrently
 from tillbook.sources.tables import read_backlog, read_history
@@ -77,13 +77,13 @@ class Books:
 
     @cached_property
     def transaction_fact(self) -> DataFrame:
-        return transaction_fact(self.ledger, self.dimensions, self.policy)
+        return transaction_fact(self.ledger, self.dimensions, self.policy, sample=sample_matches(self.standardized))
 
     @cached_property
     def weighted_fact(self) -> DataFrame:
         """The transaction fact with weights in place of multiplied rows."""
         ledger, dimensions = concurrently(self.raw.sparkSession, lambda: self.ledger, lambda: self.dimensions)
-        return weighted_fact(ledger, dimensions, self.policy)
+        return weighted_fact(ledger, dimensions, self.policy, sample_matches(self.standardized))
 
     @cached_property
     def daily_fact(self) -> DataFrame:

@@ -114,10 +114,13 @@ def customer_members(customers: DataFrame, branches: DataFrame, policy: Policy =
 
 def all_members(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dimensions:
     """The numbered members of all five dimensions, before any is dropped."""
-    builders = (branch_members, type_members, date_members, numbered_wallets, numbered_customers)
-    branches, types, dates, wallets, customers = concurrently(
-        rows.sparkSession, *(partial(build, rows) for build in builders)
-    )
+
+    def wallets_and_branches() -> tuple[DataFrame, DataFrame]:
+        pairs = numbered_wallets(rows)
+        return pairs, branch_members(pairs)
+
+    others = (partial(build, rows) for build in (type_members, date_members, numbered_customers))
+    (wallets, branches), types, dates, customers = concurrently(rows.sparkSession, wallets_and_branches, *others)
     return Dimensions(
         branches, types, dates, wallet_members(wallets, branches), customer_members(customers, branches, policy)
     )

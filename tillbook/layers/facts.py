@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.layers.dimensions import Dimensions, with_branch_key
 from tillbook.layers.rules import transaction_fact_rules
 from tillbook.layers.shifts import BALANCE_FIGURES
+from tillbook.operators.cuts import KeySample
 from tillbook.operators.expectations import passes
 from tillbook.operators.joins import lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -16,55 +17,67 @@ TRANSACTION_KEYS = ["customer_key", "wallet_key", "date_key", "transaction_type_
 TRANSACTION_FACT_COLUMNS = ["transaction_id", *TRANSACTION_KEYS, "amount", BALANCE, "commission"]
 
 
-def with_customer_key(rows: DataFrame, customers: DataFrame, *also_on: str) -> DataFrame:
+def sample_matches(rows: DataFrame) -> KeySample:
+    """One sample for all lookups of a fact. The standardized rows give it more cheaply than an unstored ledger."""
+    return KeySample(rows.select(*CUSTOMER_MATCH, WALLET, "date", "transaction_type"))
+
+
+def with_customer_key(
+    rows: DataFrame, customers: DataFrame, *also_on: str, sample: KeySample | None = None
+) -> DataFrame:
     """Add ``customer_key`` by phone and name, repeating a row for each member that matches."""
     on = [*CUSTOMER_MATCH, *also_on]
-    return lookup(rows, customers.select("customer_key", *on), on)
+    return lookup(rows, customers.select("customer_key", *on), on, sample=sample)
 
 
-def with_wallet_key(
-    rows: DataFrame, wallets: DataFrame, *also_on: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def with_wallet_key(rows: DataFrame, wallets: DataFrame, *also_on: str, sample: KeySample | None = None) -> DataFrame:
     """Add ``wallet_key`` by wallet number, repeating a row for each member that matches."""
     members = wallets.select("wallet_key", F.col("wallet_number").alias(WALLET), *also_on)
-    return lookup(rows, members, [WALLET, *also_on], keys_from=keys_from)
+    return lookup(rows, members, [WALLET, *also_on], sample=sample)
 
 
-def with_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
+def with_date_key(rows: DataFrame, dates: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Add ``date_key``."""
-    return lookup(rows, dates.select("date_key", F.col("full_date").alias("date")), ["date"])
+    return lookup(rows, dates.select("date_key", F.col("full_date").alias("date")), ["date"], sample=sample)
 
 
-def with_type_key(rows: DataFrame, types: DataFrame) -> DataFrame:
+def with_type_key(rows: DataFrame, types: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Add ``transaction_type_key``."""
-    return lookup(rows, types.select("transaction_type_key", "transaction_type"), ["transaction_type"])
+    return lookup(rows, types.select("transaction_type_key", "transaction_type"), ["transaction_type"], sample=sample)
 
 
-def with_dimension_keys(ledger: DataFrame, dimensions: Dimensions, own_branch: bool = False) -> DataFrame:
+def with_dimension_keys(
+    ledger: DataFrame, dimensions: Dimensions, own_branch: bool = False, sample: KeySample | None = None
+) -> DataFrame:
     """Add the four keys of the transaction fact, null where nothing matches.
 
     Customers and wallets are members per branch. By default a row matches them at every branch and is repeated for
     each; with ``own_branch`` it matches only those of its own branch, stays one row and also gets ``branch_key``.
     """
+    sample = sample or sample_matches(ledger)
     branch = ["branch_key"] if own_branch else []
     rows = with_branch_key(ledger, dimensions.branch) if own_branch else ledger
-    rows = with_type_key(with_date_key(rows, dimensions.date), dimensions.transaction_type)
+    rows = with_type_key(with_date_key(rows, dimensions.date, sample), dimensions.transaction_type, sample)
     # The customer goes first so that a second shuffle, if there is one, no longer carries names.
-    with_customer = with_customer_key(rows, dimensions.customer, *branch)
-    return with_wallet_key(with_customer, dimensions.wallet, *branch, keys_from=rows)
+    with_customer = with_customer_key(rows, dimensions.customer, *branch, sample=sample)
+    return with_wallet_key(with_customer, dimensions.wallet, *branch, sample=sample)
 
 
 def transaction_fact(
-    ledger: DataFrame, dimensions: Dimensions, policy: Policy = DEFAULT_POLICY, own_branch: bool = False
+    ledger: DataFrame,
+    dimensions: Dimensions,
+    policy: Policy = DEFAULT_POLICY,
+    own_branch: bool = False,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """The repaired transactions that match all four dimensions and have plausible money."""
     columns = [*TRANSACTION_FACT_COLUMNS, "branch_key"] if own_branch else TRANSACTION_FACT_COLUMNS
-    keyed = with_dimension_keys(ledger, dimensions, own_branch).select(*columns)
+    keyed = with_dimension_keys(ledger, dimensions, own_branch, sample).select(*columns)
     # As one predicate the rules stay above the joins. Pushed down one by one, each would repeat the repair.
     return keyed.where(passes(transaction_fact_rules(policy)))
 
 
-def with_match_counts(ledger: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_match_counts(ledger: DataFrame, dimensions: Dimensions, sample: KeySample | None = None) -> DataFrame:
     """Like :func:`with_dimension_keys`, but a row is weighted where that would repeat it.
 
     ``customers`` and ``wallets`` count its matches, a missing one as 1, and ``weight`` is their product. The keys are
@@ -76,14 +89,17 @@ def with_match_counts(ledger: DataFrame, dimensions: Dimensions) -> DataFrame:
     wallets = dimensions.wallet.groupBy(F.col("wallet_number").alias(WALLET)).agg(
         F.min("wallet_key").alias("wallet_key"), F.count("*").alias("wallets")
     )
-    rows = with_type_key(with_date_key(ledger, dimensions.date), dimensions.transaction_type)
-    matched = lookup(lookup(rows, customers, CUSTOMER_MATCH), wallets, [WALLET], keys_from=ledger)
+    sample = sample or sample_matches(ledger)
+    rows = with_type_key(with_date_key(ledger, dimensions.date, sample), dimensions.transaction_type, sample)
+    matched = lookup(lookup(rows, customers, CUSTOMER_MATCH, sample=sample), wallets, [WALLET], sample=sample)
     return matched.fillna(1, ["customers", "wallets"]).withColumn("weight", F.col("customers") * F.col("wallets"))
 
 
-def weighted_fact(ledger: DataFrame, dimensions: Dimensions, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def weighted_fact(
+    ledger: DataFrame, dimensions: Dimensions, policy: Policy = DEFAULT_POLICY, sample: KeySample | None = None
+) -> DataFrame:
     """The rows of :func:`with_match_counts` that enter the transaction fact, each standing for ``weight`` rows."""
-    return with_match_counts(ledger, dimensions).where(passes(transaction_fact_rules(policy)))
+    return with_match_counts(ledger, dimensions, sample).where(passes(transaction_fact_rules(policy)))
 
 
 def daily_fact(shifts: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Each group's mean is blended with the estimate so far, so a thin group adds litt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.cuts import KeySample
 from tillbook.operators.joins import lookup
 from tillbook.schema import PHONE
 from tillbook.sources.scratch import materialize, materialize_observed
@@ -33,10 +34,11 @@ def estimate_amounts(training: DataFrame, entries: DataFrame) -> DataFrame:
         mean=F.sum("logs") / F.sum("rows"),
     )
     estimated = entries.withColumn("estimate", F.lit(overall["mean"] or 0.0))
+    sample = KeySample(entries.select(FEATURES))
     for group in GROUPS:
         known = materialize(cells.groupBy(*group).agg(F.sum("rows").alias("rows"), F.sum("logs").alias("logs")))
         blended = (F.col("logs") + PRIOR_ROWS * F.col("estimate")) / (F.col("rows") + PRIOR_ROWS)
-        with_group = lookup(estimated, known, group, keys_from=entries)
+        with_group = lookup(estimated, known, group, sample=sample)
         estimated = with_group.withColumn("estimate", F.coalesce(blended, "estimate")).drop("rows", "logs")
     return estimated.select(*entries.columns, F.round(F.exp("estimate"), 2).alias("estimated_amount"))
 

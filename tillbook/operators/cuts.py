@@ -21,6 +21,11 @@ SLICES_PER_TASK = 8
 MAX_LITERAL_CUTS = 1024
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """The most rows that one task should sort."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The ascending values of some columns, as JSON, at which a new slice starts. Always fewer than ``MAX_SLICES``."""
@@ -32,21 +37,7 @@ class Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, columns: Sequence[str], count: int) -> "Cuts":
         """Cuts along ``columns`` for about ``count`` rows. Rows that fit in one slice get none and are not read."""
-        spark, keyed = rows.sparkSession, rows.select(*columns)
-        rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        if count <= rows_per_slice:
-            return cls(spark, keyed.schema, [])
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(max(math.ceil(count / rows_per_slice), tasks * SLICES_PER_TASK), MAX_SLICES)
-        # One task sorts the sample, which has about MAX_SLICES * SAMPLES_PER_SLICE rows at most.
-        starts = (
-            keyed.select(F.struct("*").alias("position"))
-            .sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-            .withColumn("slice", F.ntile(slices).over(Window.orderBy("position")))
-            .groupBy("slice")
-            .agg(F.to_json(F.min("position")))
-        )
-        return cls(spark, keyed.schema, [start for _, start in sorted(starts.collect())[1:]])
+        return KeySample(rows.select(*columns), count, is_shared=False).cuts(columns)
 
     @property
     def has_ties(self) -> bool:
@@ -80,3 +71,37 @@ class Cuts:
 
     def _literal(self, positions: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.schema.toNullable()))
+
+
+class KeySample:
+    """One sample of a table's key columns, for cuts along any of them. Nothing is read until cuts are asked for."""
+
+    def __init__(self, keys: DataFrame, count: int | None = None, is_shared: bool = True):
+        self._keys, self._count, self._is_shared = keys, count, is_shared
+
+    def cuts(self, columns: Sequence[str]) -> Cuts:
+        """Cuts along those of ``columns`` that the sample has."""
+        columns = [column for column in columns if column in self._keys.columns]
+        spark, schema = self._keys.sparkSession, self._keys.select(*columns).schema
+        sample, slices = self._drawn
+        if slices == 1:
+            return Cuts(spark, schema, [])
+        # One task sorts the sample, which has about MAX_SLICES * SAMPLES_PER_SLICE rows at most.
+        starts = (
+            sample.select(F.struct(*columns).alias("position"))
+            .withColumn("slice", F.ntile(slices).over(Window.orderBy("position")))
+            .groupBy("slice")
+            .agg(F.to_json(F.min("position")))
+        )
+        return Cuts(spark, schema, [start for _, start in sorted(starts.collect())[1:]])
+
+    @cached_property
+    def _drawn(self) -> tuple[DataFrame, int]:
+        spark = self._keys.sparkSession
+        count = self._keys.count() if self._count is None else self._count
+        if count <= rows_per_slice(spark):
+            return self._keys, 1
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(max(math.ceil(count / rows_per_slice(spark)), tasks * SLICES_PER_TASK), MAX_SLICES)
+        sample = self._keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+        return materialize(sample) if self._is_shared else sample, slices

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.cuts import KeySample
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_counted, materialize_observed
 
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(itself, neighbour))["node"]
         merge = materialize(both_ways.groupBy(F.col("a").alias("node")).agg(lowest.alias("component")))
         merges.append(merge)
-        contracted = relabel(relabel(edges, "a", merge), "b", merge, keys_from=edges)
+        ends = KeySample(edges, remaining)
+        contracted = relabel(relabel(edges, "a", merge, ends), "b", merge, ends)
         edges, remaining = materialize_counted(_simple(contracted))
 
     if not merges:
@@ -42,9 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``labels``; those without one stay as they are."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], keys_from=keys_from)
+    labelled = lookup(rows, labels.toDF(column, "_label"), [column], sample=sample)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -69,6 +71,24 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
         )
 
 
+def rank_paths(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``head`` that following ``previous`` ends at, and its ``place`` after that, from 0.
+
+    No two nodes may have the same previous one. Pointers double at every step, and nodes on a cycle are left out.
+    """
+    is_first = F.col("previous").isNull()
+    state = nodes.select("node", F.coalesce("previous", "node"), (~is_first).cast("bigint"), is_first)
+    state, waiting = state.toDF("node", "head", "place", "has_arrived"), None
+    while True:
+        state, found = materialize_observed(state, waiting=F.count_if(~F.col("has_arrived")))
+        if found["waiting"] in (0, waiting):
+            return state.where("has_arrived").drop("has_arrived")
+        onward = state.toDF("head", "next_head", "further", "has_arrived")
+        doubled = {"head": F.col("next_head"), "place": F.col("place") + F.col("further")}
+        state = lookup(state.drop("has_arrived"), onward, ["head"]).withColumns(doubled).select(state.columns)
+        waiting = found["waiting"]
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cuts import Cuts
+from tillbook.operators.cuts import KeySample
 from tillbook.sources.files import files_fit
 
 BROADCAST_BYTES_SETTING = "spark.tillbook.broadcastBytes"
@@ -24,7 +24,7 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    keys_from: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a ``table`` that is stored or reduced from stored ones.
 
@@ -32,7 +32,8 @@ def lookup(
     than suit one task is salted: its rows are spread over as many tasks as they need, and each of those gets a copy of
     its table rows. Adaptive execution cannot be relied on for this, as it splits a join only in some shapes of plan.
 
-    The keys are then sampled from ``rows``, or from ``keys_from`` if that has the same ones and is cheaper to scan.
+    The keys are then sampled from ``rows``. Pass a ``sample`` to take them from a table that is cheaper to scan, or to
+    let several lookups share one scan.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -40,18 +41,18 @@ def lookup(
     if files and files_fit(spark, files, limit):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
-    sampled = rows if keys_from is None else keys_from
-    cuts = Cuts.sample(sampled, keys, sampled.count())
+    cuts = (sample or KeySample(rows.select(*keys), is_shared=False)).cuts(keys)
     if not cuts.has_ties:
         return _join(rows, table, keys, how, null_safe)
 
     # A key gets one task for each cut that falls on it, so this has no more rows than there are cuts.
-    hot_keys = F.broadcast(cuts.as_rows().groupBy(*keys).agg(F.count("*").alias("_tasks")).where("_tasks > 1"))
+    sampled = cuts.schema.names
+    hot_keys = F.broadcast(cuts.as_rows().groupBy(*sampled).agg(F.count("*").alias("_tasks")).where("_tasks > 1"))
     tasks = F.coalesce("_tasks", F.lit(1))
     # The partition a row comes from tells even copies apart, and unlike a random number it survives a retry.
-    salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % tasks)
+    salted = join_null_safe(rows, hot_keys, sampled, "left").withColumn("_salt", F.spark_partition_id() % tasks)
     each_task = F.explode(F.sequence(F.lit(0), tasks - 1))
-    copied = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", each_task)
+    copied = join_null_safe(table, hot_keys, sampled, "left").withColumn("_salt", each_task)
     return _join(salted.drop("_tasks"), copied.drop("_tasks"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.cuts import Cuts
+from tillbook.operators.cuts import Cuts, rows_per_slice
 from tillbook.operators.joins import join_null_safe
 from tillbook.sources.scratch import materialize, materialize_counted
 
@@ -45,8 +45,12 @@ class Sequences:
             rows, order = materialize(rows.withColumn(_COPY, F.rand())), [*order, _COPY]
             cuts = Cuts.sample(rows, [*keys, *order], count)
         if not cuts.positions and not keys:
-            # A single sequence that fits in one slice needs no shuffle at all.
-            rows = rows.coalesce(1)
+            # One task can sort these rows, but they may be the few that a filter leaves of a large table.
+            rows = rows.repartition(1)
+        return cls._cut(rows, keys, order, cuts)
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> "Sequences":
         place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
         return cls(cuts.with_slice(rows, _SLICE).withColumn(_PLACE, place), tuple(keys), tuple(order), cuts)
 
@@ -54,7 +58,10 @@ class Sequences:
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Slice rows that are costly to compute, by storing them first."""
         stored, count = materialize_counted(rows)
-        return cls.of(stored, keys, order, count)
+        if keys or count > rows_per_slice(rows.sparkSession):
+            return cls.of(stored, keys, order, count)
+        # A stored sequence that fits in one slice needs no shuffle at all.
+        return cls._cut(stored.coalesce(1), keys, order, Cuts.sample(stored, order, count))
 
     @property
     def rows(self) -> DataFrame:
