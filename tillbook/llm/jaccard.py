@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import carry, restore
 from tillbook.llm.shingles import BLOCK_BYTES, ranked_sets
 from tillbook.llm.signatures import signatures
+from tillbook.operators.cuts import KeySample
 from tillbook.operators.graphs import connected_components, relabel
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_observed
@@ -168,11 +169,12 @@ class JaccardJoin:
             F.col("other.component").alias("b"),
         )
         compared = candidates = materialize(candidates.distinct())
+        ends = KeySample(candidates.select("left", "right"))
         for end in ("right", "left"):
             sets = self._sets.select("row", "doc_id", "n_shingles", "tokens")
             sets = sets.toDF(end, f"{end}_id", f"{end}_size", f"{end}_tokens")
             wanted = lookup(sets, candidates.select(end).distinct(), [end], "left_semi")
-            compared = lookup(compared, wanted, [end], "inner", keys_from=candidates)
+            compared = lookup(compared, wanted, [end], "inner", sample=ends)
         counted = compared.withColumn("shared", F.size(F.array_intersect("left_tokens", "right_tokens")).cast("bigint"))
         shared, left, right = F.col("shared"), F.col("left_size"), F.col("right_size")
         linked = counted.where(self._is_enough(shared, left, right))
