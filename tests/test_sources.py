@@ -11,8 +11,8 @@ from tillbook.layers.queries import ingest_timestamp
 from tillbook.schema import EXPORT_LINES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.archive import RestoredExports, restore_exports
-from tillbook.sources.catalog import register_tables
 from tillbook.sources.exports import read_exports, with_lineage
+from tillbook.sources.files import Folder
 from tillbook.sources.maintenance import compact_table, unused_folders
 from tillbook.sources.partitions import MAX_PARTITIONS, Layout, PartitionedTable
 from tillbook.sources.scratch import materialize, scratch_location, scratch_scope
@@ -47,21 +47,22 @@ def test_a_load_has_one_time_which_is_now_unless_given(spark, small_data):
 def test_a_restored_file_has_its_archived_text(spark, tmp_path):
     lines = ["header", "", '1,"é, ""x"""', " 2 "]
     restore_exports(archive(spark, {"2024/03/a.csv": lines}).repartition(3), str(tmp_path))
-    assert (tmp_path / "landing/0/2024/03/a.csv").read_text("utf-8").splitlines() == lines
+    (file,) = tmp_path.glob("landing/*/*/*2024/*03/*a.csv/part-*")
+    assert file.read_text("utf-8").splitlines() == lines
 
 
 def test_a_long_file_is_restored_in_volumes_and_loads_as_one(spark, tmp_path):
     lines = ["", "", "", "", "", "header", *map(str, range(20))]
     restored = RestoredExports(archive(spark, {"2024/03/a.csv": lines}), str(tmp_path), lines_per_volume=4)
-    restored.land(restored.files)
-    assert len(restored.files) == 7
+    restored.land(0)
+    assert len(list(tmp_path.glob("landing/**/part-*"))) == 7
     loaded = read_exports(spark, restored.landing).select("transaction_id", "source_file")
     assert_same_rows(loaded.collect(), [(number, "2024/03/a.csv") for number in range(20)])
 
 
 def test_an_archived_path_cannot_leave_the_landing_folder(spark, tmp_path):
     restore_exports(archive(spark, {"../../../outside.csv": ["header"]}), str(tmp_path / "restore"))
-    (file,) = tmp_path.rglob("outside.csv")
+    (file,) = tmp_path.rglob("part-*")
     assert file.is_relative_to(tmp_path / "restore/landing")
 
 
@@ -125,11 +126,39 @@ def test_published_tables_can_be_queried_by_name_in_sql(spark, warehouse):
     warehouse.store("shop.plain", spark.range(3))
     warehouse.store("shop.split", spark.range(4), "id % 2")
     warehouse.store("shop.empty", spark.range(0), "id % 2")
-    register_tables(warehouse)
     sums = [spark.sql(f"SELECT sum(id) FROM shop.{name}").first()[0] for name in ("plain", "split", "empty")]
     assert sums == [3, 6, None]
 
 
+def test_names_follow_every_publication_of_the_warehouse_that_serves_them(spark, warehouse, tmp_path):
+    warehouse.store("shop.plain", spark.range(3))
+    warehouse.store("shop.plain", spark.range(2).toDF("renamed"))
+    warehouse.stage("shop.plain", spark.range(9))
+    Warehouse.temporary(spark).store("shop.plain", spark.range(9))
+    assert spark.sql("SELECT sum(renamed) FROM shop.plain").first()[0] == 1
+    Warehouse(spark, str(tmp_path / "other")).store("shop.other", spark.range(1))
+    assert not spark.catalog.tableExists("shop.plain")
+
+
+def test_many_appends_leave_few_folders(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    warehouse = Warehouse.temporary(spark)
+    for batch in range(10):
+        staged = warehouse.stage("live.rows", spark.range(2 * batch, 2 * batch + 2), "id % 2")
+        warehouse.publish(warehouse.appended(staged))
+    assert len(warehouse.table("live.rows").folders) == 4
+    assert sorted(row.id for row in warehouse.open(warehouse.table("live.rows"), [1]).collect()) == [*range(1, 20, 2)]
+
+
+def test_restoring_takes_one_rename_however_many_files_there_are(spark, monkeypatch):
+    moves, move = [], Folder.move
+    monkeypatch.setattr(Folder, "move", lambda *arguments: moves.append(move(*arguments)))
+    files = {f"top=2024/sub=03/file={number}.csv": ["header", str(number)] for number in range(5)}
+    strays = {path: ["header", "9"] for path in ("a/b/c.csv/d.csv", "a//c.csv", "/b/c.csv", "c.csv")}
+    loaded = read_exports(spark, restore_exports(archive(spark, files | strays)))
+    assert sorted(row.source_file for row in loaded.collect()) == list(files) and len(moves) == 1
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_frames
-from tests.rows import arrow_table, awkward_history, backlog, history, slip
+from tests.rows import arrow_table, awkward_history, backlog, export_lines, history, slip
 from tillbook.layers.books import Books
-from tillbook.schema import HISTORY_SCHEMA
+from tillbook.schema import EXPORT_LINES_SCHEMA, HISTORY_SCHEMA
+from tillbook.sources.archive import RestoredExports
 from tillbook.sources.exports import stream_exports
 from tillbook.sources.partitions import Layout
 from tillbook.sql_checks import statement
@@ -64,6 +65,18 @@ def test_an_export_that_is_years_old_is_still_ingested(spark, warehouse, tmp_pat
     assert sorted(job.result().select("transaction_id", "year").collect()) == [(0, 2026), (1, 2016)]
 
 
+def test_a_long_export_lands_whole_and_has_one_load_time_even_across_batches(spark, warehouse, tmp_path):
+    lines = arrow_table(export_lines({"2024/03/long.csv": ["header", *map(str, range(10))]}), EXPORT_LINES_SCHEMA)
+    exports = RestoredExports(spark.createDataFrame(lines), str(tmp_path / "exports"), waves=3, lines_per_volume=4)
+    job, rows_after_wave = BronzeIngest(warehouse), set()
+    for wave in range(3):
+        exports.land(wave)
+        job.catch_up(stream_exports(spark, exports.landing, FILE_SOURCE_OPTIONS | {"maxBytesPerTrigger": "1"}))
+        rows_after_wave.add(job.result().count() if BRONZE in warehouse else 0)
+    assert rows_after_wave - {0} == {10} and warehouse.release().progress[job.name] == 2
+    assert job.result().select("source_file", "ingestion_timestamp").distinct().count() == 1
+
+
 @pytest.mark.parametrize("job_type", [LedgerRepair, ShiftAlerts, WalletBalances, HourlyTakings, CustomerVisits])
 def test_empty_batches_change_nothing(warehouse, job_type):
     assert feed(job_type(warehouse, LAYOUT), [], [slip(1)], []).count() == 1
@@ -99,8 +112,8 @@ def test_copies_are_removed_within_and_across_batches(spark, warehouse):
 
 def test_rows_in_order_rewrite_nothing_and_a_late_row_only_what_follows_it(spark, warehouse):
     job = LedgerRepair(warehouse, LAYOUT)
-    in_order, late = slip(25, amount=None, balance=500), slip(21, amount=7, balance=None)
-    batches = [[slip(1), slip(12, balance=None)], [in_order], [late]]
+    in_order, late = slip(85, amount=None, balance=500), slip(81, amount=7, balance=None)
+    batches = [[slip(1), slip(42, balance=None)], [in_order], [late]]
     folders = []
     for batch_no, rows in enumerate(batches):
         job.apply(history(spark, rows), batch_no)

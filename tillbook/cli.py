@@ -13,7 +13,6 @@ from tillbook.plans.refresh import Refresh, refresh_from_landing, refresh_report
 from tillbook.plans.restatement import open_books, restate
 from tillbook.schema import BACKLOG_SCHEMA, HISTORY_SCHEMA
 from tillbook.session import build_session
-from tillbook.sources.catalog import register_tables
 from tillbook.sources.exports import stream_exports
 from tillbook.sources.maintenance import compact_table, unused_folders
 from tillbook.sources.partitions import Layout
@@ -115,7 +114,7 @@ def unused(warehouse: str) -> None:
 def sql(statement: str, warehouse: str, output: str | None) -> None:
     """Query the published tables."""
     target = _open(warehouse)
-    register_tables(target)
+    target.serve()
     _deliver(target.spark.sql(statement), output)
 
 

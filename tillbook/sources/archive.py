@@ -1,22 +1,15 @@
 """Restoring archived export lines to CSV files, so that they can be loaded like any other delivery."""
 
-import re
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.exports import PATH_LEVELS
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_location
 
 LINES_PER_VOLUME = 500_000
-PARALLEL_MOVES = 8
-
-# What Hadoop would hide or misread in a name. Escaping a leading dot also keeps ".." from leaving the landing folder.
-UNSAFE_IN_PATH = re.compile(r"(?:^|(?<=/))[._]|[%:]")
 
 
 def is_blank(line: Column) -> Column:
@@ -33,44 +26,45 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 class RestoredExports:
-    """Files rebuilt from ``file_path``, ``line_no`` and ``line_text``, held back until they are told to land.
+    """Files rebuilt from ``file_path``, ``line_no`` and ``line_text``, held back in waves until told to land.
 
-    One task writes one file, so a file of more than ``lines_per_volume`` lines is restored as several volumes. Each
-    repeats the header and keeps the file's path, in a landing folder of its own; ``landing`` is a glob of them all.
+    The tasks write each file where the reader will look for it, as a folder at the file's path. One of more than
+    ``lines_per_volume`` lines is written by several tasks as volumes, which each repeat the header and lie in a landing
+    folder of their own; ``landing`` is a glob of them all. All volumes of a file are in one wave.
     """
 
-    def __init__(self, lines: DataFrame, location: str, lines_per_volume: int = LINES_PER_VOLUME):
+    def __init__(self, lines: DataFrame, location: str, waves: int = 1, lines_per_volume: int = LINES_PER_VOLUME):
         self._folder = Folder(lines.sparkSession, location)
         self._waiting = f"waiting-{uuid4().hex}"
+        path = F.split("file_path", "/", len(PATH_LEVELS))
+        place = {
+            "wave": F.pmod(F.xxhash64("file_path"), waves),
+            "volume": F.col("volume"),
+            **{level: F.get(path, depth) for depth, level in enumerate(PATH_LEVELS)},
+        }
         (
             _in_volumes(lines, lines_per_volume)
-            .select(F.concat_ws("/", "volume", "file_path").alias("file"), "line_no", "line_text")
-            .repartition("file")
-            .sortWithinPartitions("file", "line_no")
-            .drop("line_no")
-            .write.partitionBy("file")
+            .repartition("file_path", "volume")
+            .withColumns(place)
+            .sortWithinPartitions(*place, "line_no")
+            .select(*place, "line_text")
+            .write.partitionBy(*place)
             .option("maxRecordsPerFile", 0)
             .text(self._folder.path(self._waiting), compression="none")
         )
-        self._folder.create("landing/0")
-        self.landing = self._folder.path("landing/*")
-        self.files = [name for name in self._folder.names(self._waiting) if name.startswith("file=")]
-
-    def land(self, files: Iterable[str]) -> None:
-        """Move some of ``files`` into the landing folder, each appearing whole."""
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(self._land, files))
+        self._folder.create("landing/empty/empty")
+        self.landing = self._folder.path("landing/*/*")
 
-    def _land(self, file: str) -> None:
-        (part,) = self._folder.names(f"{self._waiting}/{file}")
-        path = UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", unquote(file.removeprefix("file=")))
-        self._folder.move(f"{self._waiting}/{file}/{part}", f"landing/{path}")
+    def land(self, wave: int) -> None:
+        """Make all files of a wave appear, whole and at once, with one rename."""
+        if self._folder.exists(f"{self._waiting}/wave={wave}"):
+            self._folder.move(f"{self._waiting}/wave={wave}", f"landing/{wave}")
 
 
 def restore_exports(lines: DataFrame, location: str | None = None) -> str:
     """Restore all archived files below ``location``, by default in scratch space, and return the landing folder."""
     restored = RestoredExports(lines, location or scratch_location(lines.sparkSession, "exports"))
-    restored.land(restored.files)
+    restored.land(0)
     return restored.landing
 
 

@@ -1,24 +1,47 @@
-"""Making a warehouse's tables available to Spark SQL."""
+"""Views ``layer.table`` in the session's catalog that show the published files of one warehouse."""
 
-from tillbook.sources.warehouse import TableVersion, Warehouse
+import threading
+from collections.abc import Callable, Collection, Mapping
+from typing import Protocol
 
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Create or replace a view ``layer.table`` in the session's catalog for every table of the latest release.
+from tillbook.sources.files import Folder
 
-    The views name the files of that release, so call this again after publishing.
-    """
-    spark = warehouse.spark
-    for name, table in warehouse.release().tables.items():
-        layer = name.partition(".")[0]
-        # The database gets an empty folder of its own, so that dropping it cannot take table data along.
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {warehouse.folder.path(f'_catalog/{layer}')!r}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(warehouse, table)}")
+_serving = threading.Lock()
+# For each application, the warehouse whose tables have views, and the names of those.
+_served: dict[str, tuple[str, set[str]]] = {}
 
 
-def _select(warehouse: Warehouse, table: TableVersion) -> str:
-    columns = warehouse.open(table, partitions=()).dtypes
+class StoredTable(Protocol):
+    schema: dict
+    folders: list[str]
+
+
+def serve(
+    spark: SparkSession, root: Folder, published: Callable[[], Mapping[str, StoredTable]], names: Collection[str] | None
+) -> None:
+    """Renew the views with these names, or all. Views made earlier for another warehouse are replaced or dropped."""
+    with _serving:
+        tables, application = published(), spark.sparkContext.applicationId
+        location, served = _served.get(application, (None, set()))
+        for name in served - tables.keys():
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+        for name in tables if names is None or location != root.location else names:
+            layer = name.partition(".")[0]
+            # The database gets an empty folder of its own, so that dropping it cannot take table data along.
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {root.path(f'_catalog/{layer}')!r}")
+            # Altering a view, unlike replacing it, leaves no moment in which a reader finds none.
+            verb = "ALTER VIEW" if name in served and spark.catalog.tableExists(name) else "CREATE OR REPLACE VIEW"
+            spark.sql(f"{verb} {name} AS {_select(root, tables[name])}")
+        _served[application] = root.location, set(tables)
+
+
+def _select(root: Folder, table: StoredTable) -> str:
+    columns = StructType.fromJson(table.schema)
     if not table.folders:
-        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns)} WHERE false"
-    files = warehouse.folder.path(f"{{{','.join(table.folders)}}}")
-    return f"SELECT {', '.join(f'`{name}`' for name, _ in columns)} FROM parquet.`{files}`"
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    files = root.path(f"{{{','.join(table.folders)}}}")
+    return f"SELECT {', '.join(f'`{name}`' for name in columns.names)} FROM parquet.`{files}`"

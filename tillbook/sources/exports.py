@@ -2,6 +2,9 @@
 
 Exports lie two folders deep in a landing folder. Cells fill the columns by position whatever the header says, and a
 cell that cannot be read becomes null, so no line is ever dropped.
+
+Spark cannot name the files that it writes. So an export ``a/b/c.csv`` may also come as the part files, each with the
+header, in a folder ``top=a/sub=b/file=c.csv``.
 """
 
 from collections.abc import Mapping
@@ -16,7 +19,10 @@ from tillbook.sources.files import Folder
 from tillbook.sources.tables import literal_table
 
 EXPORT_GLOB = "*/*/*.csv"
+PATH_LEVELS = ("top", "sub", "file")
 CSV_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# A recursive lookup keeps Spark from taking the names of folders for partition columns.
+_READING = {"header": True, "recursiveFileLookup": True, **CSV_DIALECT}
 
 
 def is_export(relative_path: Column) -> Column:
@@ -32,13 +38,13 @@ def read_exports(spark: SparkSession, landing: str) -> DataFrame:
     folder = Folder(spark, landing)
     if folder.matches() and not folder.matches(EXPORT_GLOB):
         return literal_table(spark, [], HISTORY_SCHEMA)
-    files = spark.read.options(header=True, **CSV_DIALECT).csv(f"{landing}/{EXPORT_GLOB}", RAW_SCHEMA)
+    files = spark.read.options(**_READING).csv(f"{landing}/{EXPORT_GLOB}", RAW_SCHEMA)
     return _with_source_file(files, landing)
 
 
 def stream_exports(spark: SparkSession, landing: str, options: Mapping[str, str]) -> DataFrame:
     """:func:`read_exports` as a stream of the files that land, with further file source ``options``."""
-    reader = spark.readStream.options(header=True, **CSV_DIALECT, **options)
+    reader = spark.readStream.options(**_READING, **options)
     return _with_source_file(reader.csv(f"{landing}/{EXPORT_GLOB}", RAW_SCHEMA), landing)
 
 
@@ -50,14 +56,20 @@ def with_lineage(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame
 
 
 def _with_source_file(files: DataFrame, landing: str) -> DataFrame:
-    """These expressions run for every row, so each slow one stands behind a cheap test that nearly always fails."""
+    """The filter runs once per file, but the path is worked out for every row, so it avoids regular expressions."""
     uri = F.col("_metadata.file_path")
     depth = sum(1 for part in Folder(files.sparkSession, landing).location.split("/") if part)
     below_landing = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
-    # The glob also matches the contents of a folder whose name ends like an export's.
-    exports = files.where(~uri.contains(".csv/") | is_export(below_landing))
+    # The glob also matches the contents of any folder whose name ends like an export's.
+    parts_of_export = r"\A" + "".join(f"{level}=(?!__HIVE_DEFAULT_PARTITION__/)[^/]+/" for level in PATH_LEVELS)
+    is_part = below_landing.rlike(parts_of_export) & ~below_landing.contains("%252F")
+    exports = files.where(~uri.contains(".csv/") | is_export(below_landing) | is_part)
+
+    folders = F.substring_index(F.substring_index(uri, "/", -4), "/", 3)
+    for level in PATH_LEVELS:
+        folders = F.replace(folders, F.lit(f"{level}="))
+    path = F.when(uri.endswith(".csv"), F.substring_index(uri, "/", -3)).otherwise(folders)
     # The URI escapes the name on disk, which may itself escape characters that Hadoop cannot list.
-    path = F.substring_index(uri, "/", -3)
     return exports.withColumn("source_file", F.when(uri.contains("%"), _unescape(_unescape(path))).otherwise(path))
 
 

@@ -13,6 +13,8 @@ from tillbook.sources.warehouse import TableVersion, Warehouse
 
 MAX_PARTITIONS = 4096
 ROWS_PER_PARTITION = 10_000_000
+# Partitions whose numbers differ only below this belong to one bucket of wallets.
+BUCKET_STRIDE = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,12 @@ class Layout:
     def by_id(self) -> str | None:
         return _wrapped(f"coalesce(transaction_id, 0) div {self.ids_per_partition}", self.partitions)
 
+    def by_wallet_and_id(self) -> str | None:
+        """Buckets of wallets, each cut into ranges of ids, so that a wallet's rows lie among those of few others."""
+        buckets = math.isqrt(self.partitions)
+        within_bucket = Layout(self.partitions // buckets, self.ids_per_partition * buckets).by_id()
+        return f"{self.by_wallet()} * {BUCKET_STRIDE} + {within_bucket}" if buckets > 1 else within_bucket
+
     def by_date(self, column: str) -> str | None:
         return _wrapped(f"unix_date(date({column})) div {self.days_per_partition}", self.partitions)
 
@@ -63,6 +71,11 @@ class PartitionedTable:
             return {0}
         return {partition for (partition,) in rows.selectExpr(self._partitioning).distinct().collect()}
 
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """All published partitions that may hold rows of the same wallets as ``rows``."""
+        buckets = {partition // BUCKET_STRIDE for partition in self.partitions_of(rows)}
+        return {partition for partition in self.published.partitions if partition // BUCKET_STRIDE in buckets}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self._warehouse.open(self.published, partitions)
 

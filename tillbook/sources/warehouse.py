@@ -7,6 +7,7 @@ changes nothing. Nothing is overwritten or removed.
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.sources import catalog
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_location
 
 PARTITION = "table_partition"
 RELEASES = "_releases"
+# This many folders of one partition and generation are merged into one of the next generation.
+FOLDERS_PER_MERGE = 8
 
 _publishing = threading.Lock()
 
@@ -36,9 +40,13 @@ class TableVersion:
     partitioning: str | None = None
     notes: dict = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> set[int]:
+        return set(map(_partition, self.folders))
+
     def folders_of(self, partitions: Collection[int]) -> list[str]:
         """The folders of some partitions. A table that is not partitioned is all in partition 0."""
-        return [folder for folder in self.folders if int(folder.partition(f"/{PARTITION}=")[2] or 0) in partitions]
+        return [folder for folder in self.folders if _partition(folder) in partitions]
 
     def added_to(self, earlier: "TableVersion | None") -> "TableVersion":
         """A version that holds the rows of ``earlier`` as well."""
@@ -60,17 +68,21 @@ class Release:
 
 
 class Warehouse:
-    """The tables below one location, named ``layer.table``. Only one job at a time may change a given table."""
+    """The tables below one location, named ``layer.table``. Only one job at a time may change a given table.
+
+    If it ``serves_names``, whatever it publishes can be read at once by that name in the session, also in SQL.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, serves_names: bool = True):
         self.spark = spark
+        self.serves_names = serves_names
         self.folder = Folder(spark, location)
         self._latest_release = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space, for results that need not outlive the application."""
-        return cls(spark, scratch_location(spark, "warehouse"))
+        return cls(spark, scratch_location(spark, "warehouse"), serves_names=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.release().tables
@@ -104,13 +116,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
 
-    def stage(self, name: str, rows: DataFrame, partitioning: str | None = None) -> TableVersion:
+    def stage(self, name: str, rows: DataFrame, partitioning: str | None = None, generation: int = 0) -> TableVersion:
         """Write a new version of a table without showing it to readers."""
         if partitioning is None:
-            return self._write(name, rows)
+            return self._write(name, rows, generation)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
         placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
-        return replace(self._write(name, placed), partitioning=partitioning)
+        return replace(self._write(name, placed, generation), partitioning=partitioning)
 
     def stage_split(self, rows: DataFrame, condition: Column, name: str, other_name: str) -> list[TableVersion]:
         """In one pass, stage the rows that meet ``condition`` as ``name`` and all others as ``other_name``."""
@@ -120,7 +132,19 @@ class Warehouse:
 
     def appended(self, staged: TableVersion) -> TableVersion:
         """A version that holds the staged rows as well as those already published."""
-        return staged.added_to(self.release().tables.get(staged.name))
+        return self.consolidated(staged.added_to(self.release().tables.get(staged.name)))
+
+    def consolidated(self, table: TableVersion) -> TableVersion:
+        """The same rows in few folders: after n appends a partition has O(log n), and a row was rewritten as often."""
+        levels = {folder: (_generation(folder), _partition(folder)) for folder in table.folders}
+        crowded = {level for level, folders in Counter(levels.values()).items() if folders >= FOLDERS_PER_MERGE}
+        if not crowded:
+            return table
+        generation, _ = min(crowded)
+        old = {folder for folder, level in levels.items() if level in crowded and level[0] == generation}
+        rows = self.open(replace(table, folders=sorted(old)))
+        merged = self.stage(table.name, rows, table.partitioning, generation + 1)
+        return self.consolidated(replace(table, folders=sorted(levels.keys() - old) + merged.folders))
 
     def publish(self, *tables: TableVersion, progress: Mapping[str, int] | None = None) -> None:
         """Show readers all of ``tables`` at once, in place of their earlier versions."""
@@ -132,6 +156,12 @@ class Warehouse:
             release.progress.update(progress or {})
 
         self._amend(show)
+        if self.serves_names:
+            self.serve([table.name for table in tables])
+
+    def serve(self, names: Collection[str] | None = None) -> None:
+        """Point the session's names, by default all, at the published tables, such as those of another application."""
+        catalog.serve(self.spark, self.folder, lambda: self.release().tables, names)
 
     def keep_draft(self, table: TableVersion) -> None:
         """Record a finished version so that a restarted job finds it, still hidden from readers."""
@@ -143,8 +173,8 @@ class Warehouse:
         self.publish(table)
         return self.open(table)
 
-    def _write(self, name: str, rows: DataFrame) -> TableVersion:
-        version = uuid4().hex
+    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> TableVersion:
+        version = uuid4().hex + (f"-{generation}" if generation else "")
         folder = f"{name.replace('.', '/')}/{version}"
         if PARTITION in rows.columns:
             rows.write.partitionBy(PARTITION).parquet(self.folder.path(folder))
@@ -177,5 +207,13 @@ class Warehouse:
                 return
 
 
+def _partition(folder: str) -> int:
+    return int(folder.partition(f"/{PARTITION}=")[2] or 0)
+
+
+def _generation(folder: str) -> int:
+    return int(folder.split("/")[2].partition("-")[2] or 0)
+
+
 def _release_file(number: int) -> str:
     return f"{RELEASES}/{number:012d}.json"

@@ -6,21 +6,35 @@ from pyspark.sql import functions as F
 from tillbook.layers.rules import standardized_rules
 from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.operators.expectations import broken_rules
+from tillbook.operators.joins import lookup
 from tillbook.plans.gates import stage_with_quarantine
 from tillbook.sources.exports import with_lineage
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import TableVersion, Warehouse
 from tillbook.streaming.runner import StreamJob
-from tillbook.table_names import ACCEPTED_SLIPS, BRONZE, LIVE_TRANSACTIONS, QUARANTINED_SLIPS
+from tillbook.table_names import ACCEPTED_SLIPS, BRONZE, FILE_LOADS, LIVE_TRANSACTIONS, QUARANTINED_SLIPS
 
 
 class BronzeIngest(StreamJob):
-    """Appends each export file to bronze once, as it lands. Feed it :func:`stream_exports`."""
+    """Appends each export file to bronze once, as it lands. Feed it :func:`stream_exports`.
+
+    A limit on the size of batches may part the volumes of a long export. The later ones then get the load time that
+    was noted for the first.
+    """
 
     name = "bronze_ingest"
 
     def stage(self, batch: DataFrame) -> list[TableVersion]:
-        return [self.warehouse.appended(self.warehouse.stage(BRONZE, with_lineage(batch)))]
+        rows = with_lineage(batch)
+        if FILE_LOADS in self.warehouse:
+            noted = lookup(rows, self.warehouse.read(FILE_LOADS), ["source_file"])
+            load_time = F.coalesce("loaded_at", "ingestion_timestamp")
+            rows = noted.withColumn("ingestion_timestamp", load_time).select(rows.columns)
+        bronze = self.warehouse.stage(BRONZE, rows)
+        loads = self.warehouse.open(bronze).groupBy("source_file").agg(F.min("ingestion_timestamp").alias("loaded_at"))
+        if FILE_LOADS in self.warehouse:
+            loads = loads.join(self.warehouse.read(FILE_LOADS), "source_file", "left_anti")
+        return [self.warehouse.appended(table) for table in (bronze, self.warehouse.stage(FILE_LOADS, loads))]
 
     def result(self) -> DataFrame:
         return self.warehouse.read(BRONZE)

@@ -17,10 +17,10 @@ from tillbook.table_names import BRONZE
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived exports as they land in waves, each file exactly once."""
-    exports = RestoredExports(read_export_lines(spark, data_dir), scratch_location(spark, "exports"))
+    exports = RestoredExports(read_export_lines(spark, data_dir), scratch_location(spark, "exports"), WAVES)
     job = BronzeIngest(Warehouse.temporary(spark))
     for wave in range(WAVES):
-        exports.land(exports.files[wave::WAVES])
+        exports.land(wave)
         job.catch_up(stream_exports(spark, exports.landing, FILE_SOURCE_OPTIONS))
     return job.result() if BRONZE in job.warehouse else with_lineage(read_exports(spark, exports.landing))
 

@@ -1,6 +1,7 @@
 """The names of the warehouse's tables, as ``layer.table``."""
 
 BRONZE = "bronze.bronze_transactions"
+FILE_LOADS = "bronze.file_loads"
 STANDARDIZED = "silver.silver_standardized"
 LEDGER = "silver.silver_ledger"
 
@@ -27,6 +28,17 @@ LIVE_CUSTOMERS = "live.customers"
 LIVE_WALLET_BALANCES = "live.wallet_balances"
 LIVE_HOURLY_TAKINGS = "live.hourly_takings"
 LIVE_VISITS = "live.customer_visits"
+LIVE_DIMENSIONS = tuple(name.replace("gold.", "live.") for name in DIMENSIONS)
+LIVE_TRANSACTION_FACT = "live.fact_transactions"
+
+# The star with one fact row per transaction. Its dimensions count copies once, so they are not those of gold.
+OWN_BRANCH_DIMENSIONS = tuple(f"{name}_own_branch" for name in DIMENSIONS)
+OWN_BRANCH_FACT = "gold.fact_transactions_own_branch"
+
+# History, exports and backlog as one ledger.
+COMPANY_LEDGER = "company.ledger"
+COMPANY_SHIFTS = "company.daily_profit"
+WITHHELD_SHIFTS = "company.withheld_shifts"
 
 # The hand-keyed backlog, which is sorted into accepted and quarantined rows instead of being gated.
 ACCEPTED_SLIPS = "backlog.accepted_slips"
