@@ -1,18 +1,21 @@
 import random
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
 
 from tests.comparison import assert_same_frames, assert_same_rows
-from tests.rows import awkward_corrections, awkward_history, corrections, history, slip
+from tests.rows import awkward_corrections, awkward_history, corrections, history, money, slip
 from tillbook.layers.books import Books
 from tillbook.layers.silver import standardize
 from tillbook.plans.corrections import HISTORY_COLUMNS, apply_corrections, stage_history
 from tillbook.plans.customer_keys import merge_customer_load
 from tillbook.plans.live_ledger import read_live_ledger
 from tillbook.plans.restatement import open_books, restate
+from tillbook.schema import BALANCE
 from tillbook.sources.partitions import Layout
-from tillbook.table_names import LIVE_CUSTOMERS, LIVE_HISTORY, LIVE_SHIFTS
+from tillbook.sources.warehouse import Warehouse
+from tillbook.table_names import LIVE_CUSTOMERS, LIVE_HISTORY, LIVE_LEDGER, LIVE_SHIFTS, LIVE_TRANSACTION_FACT
 
 LAYOUT = Layout(partitions=4, ids_per_partition=30, days_per_partition=200)
 LONG_AGO = datetime.min.replace(tzinfo=timezone.utc)
@@ -68,6 +71,53 @@ def test_a_wallet_goes_on_correctly_after_its_last_rows_were_voided(spark, wareh
     assert_books_equal_a_rebuild(warehouse)
 
 
+def rewritten_by(warehouse, changes: list[dict]):
+    """The restatement, and the wallet and id of all rows in the folders of the ledger that it replaced."""
+    before = warehouse.table(LIVE_LEDGER)
+    restatement = restate(warehouse, corrections(warehouse.spark, changes))
+    replaced = replace(before, folders=sorted(set(before.folders) - set(warehouse.table(LIVE_LEDGER).folders)))
+    return restatement, warehouse.open(replaced).select("myphone", "transaction_id").collect()
+
+
+def test_a_correction_rewrites_only_the_partitions_that_it_can_affect(spark):
+    warehouse, wallets = Warehouse.temporary(spark), [f"0100000000{number}" for number in range(8)]
+    rows = {
+        number: slip(number, amount=None, balance=number, myphone=wallets[number // 2 % 8])
+        | {"timestamp_text": f"2024-03-{number // 16 + 1:02} 09:00:00"}
+        for number in range(0, 320, 2)
+    }
+    layout = Layout(partitions=16, ids_per_partition=20)
+    open_books(warehouse, history(spark, rows.values()), layout)
+    buckets = dict(history(spark, rows.values()).selectExpr("myphone", layout.by_wallet()).collect())
+    bucket = {wallet for wallet in wallets if buckets[wallet] == buckets[wallets[0]]}
+
+    restatement, rewritten = rewritten_by(warehouse, [correction(1, rows[64] | {BALANCE: money(70)})])
+    assert sorted(row.transaction_id for row in restatement.ledger.revised.collect()) == [64, 80, 96]
+    assert sorted(shift.date.day for shift in restatement.shifts.after.collect()) == [5, 6]
+    assert {wallet for wallet, _ in rewritten} == bucket < set(wallets)
+    assert {number // 80 for _, number in rewritten} == {0, 1}
+
+    restatement, rewritten = rewritten_by(warehouse, [correction(2, rows[160] | {"transaction_id": 161})])
+    assert {wallet for wallet, _ in rewritten} == bucket and {number // 80 for _, number in rewritten} == {2, 3}
+    assert [shift.date.day for shift in restatement.shifts.after.collect()] == [11]
+
+    restate(warehouse, corrections(spark, [correction(3, rows[304] | {BALANCE: money(999)})]))
+    assert rewritten_by(warehouse, [correction(4, rows[304] | {"transaction_id": 400})])[1] == []
+    assert_books_equal_a_rebuild(warehouse)
+
+
+def test_the_star_keeps_its_keys_and_never_gives_one_out_again(spark):
+    warehouse = Warehouse.temporary(spark)
+    open_books(warehouse, history(spark, [slip(1), slip(2, customer_name="Zaki")]), LAYOUT, with_star=True)
+    restate(warehouse, corrections(spark, [correction(1, slip(2), is_deletion=True)]))
+    elsewhere = corrections(spark, [correction(2, slip(3, branch_name="Abbey", myphone="01200000002"))])
+    restate(warehouse, elsewhere)
+    fact = warehouse.read(LIVE_TRANSACTION_FACT).select("transaction_id", "customer_key", "wallet_key")
+    assert sorted(fact.collect()) == [(1, 1, 1), (1, 3, 1), (3, 1, 2), (3, 3, 2)]
+    release = warehouse.release()
+    assert restate(warehouse, elsewhere).shift_changes().isEmpty() and warehouse.release() == release
+
+
 def test_books_are_opened_only_once(spark, warehouse):
     open_books(warehouse, history(spark, [slip(1)]), LAYOUT)
     with pytest.raises(ValueError, match="already holds live books"):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -11,18 +12,20 @@ from tillbook.sql_checks import statement, statement_names
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
-JOBS_AND_REPORTS = [name for name in STATED if QUERIES[name].__module__ != "tillbook.layers.queries"]
-CASES = [*(("sample", name) for name in STATED), *(("awkward", name) for name in JOBS_AND_REPORTS)]
+CASES = [(rows, name) for rows in ("sample", "awkward") for name in STATED]
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sliced_spark, small_data, awkward_data) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts the selected comparisons side by side, as each is too small to keep more than one core busy."""
     setups = {"sample": (spark, small_data), "awkward": (sliced_spark, awkward_data)}
+    locks = {name: Lock() for name in STATED}
 
     def compare(rows: str, name: str) -> None:
         session, data_dir = setups[rows]
-        assert_matches_sql(QUERIES[name](session, data_dir), statement(name), data_dir)
+        # Two runs of one query could meet under the same names in the catalog.
+        with locks[name]:
+            assert_matches_sql(QUERIES[name](session, data_dir), statement(name), data_dir)
 
     selected = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
     pool = ThreadPoolExecutor(5)

@@ -11,6 +11,8 @@ from tillbook.layers.silver import transaction_order
 from tillbook.schema import BALANCE, EXTERNAL, MONEY_TOTAL, RECEIVE, SEND, SHIFT, WALLET
 
 BALANCE_FIGURES = ["wallet_sum_start", "cash_start", "wallet_sum_end", "cash_end", "external_sum"]
+# All that the figures of a shift depend on, besides the order of its rows.
+SHIFT_INPUTS = [*SHIFT, WALLET, "transaction_type", "amount", "total_before", BALANCE, "cash_balance", "is_cashout_row"]
 
 
 def in_a_shift() -> Column:

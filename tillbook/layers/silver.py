@@ -11,7 +11,7 @@ from tillbook.layers.rules import ledger_rules, standardized_rules
 from tillbook.operators.expectations import broken_rules
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.schema import BALANCE, MONEY, PHONE, RECEIVE, WALLET
+from tillbook.schema import BALANCE, MONEY, PHONE, RECEIVE, SHIFT, WALLET
 
 ROWS_BEFORE = ["previous", "second_previous"]
 RECORDED_COPIES = {"amount": "recorded_amount", BALANCE: "recorded_balance"}
@@ -52,14 +52,18 @@ def as_recorded(policy: Policy = DEFAULT_POLICY) -> Column:
     )
 
 
-def sequence_wallets(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sequence_wallets(
+    standardized: DataFrame, policy: Policy = DEFAULT_POLICY, ids_may_clash: bool = False
+) -> DataFrame:
     """Put each wallet's rows in order, with one shuffle.
 
     Adds ``ranked``, the row's place from 1, and the two rows before it :func:`as_recorded`: ``previous`` and
-    ``second_previous``, null where there is none.
+    ``second_previous``, null where there is none. If ``ids_may_clash``, all columns settle ties between different
+    rows with one id, so that every run gives the same ledger. Otherwise only the money does, and fewer are read.
     """
-    # The money columns settle ties between different rows with one id, so a retried task gives the same ledger.
     order = [*transaction_order(standardized), "transaction_type", "amount", BALANCE]
+    if ids_may_clash:
+        order += [*SHIFT, "cash_balance", "is_cashout_row", PHONE, "customer_name", "source_file"]
     sequences = Sequences.of(standardized, [WALLET], order)
     return sequences.with_previous(as_recorded(policy), *ROWS_BEFORE).with_row_number("ranked").rows
 
@@ -79,14 +83,14 @@ def repair_sequenced(sequenced: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     return reduce(DataFrame.withColumns, _repair_steps(policy), sequenced)
 
 
-def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def repair_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY, ids_may_clash: bool = False) -> DataFrame:
     """Rebuild missing balances and amounts, recompute every fee, and add ``ranked`` and ``total_before``.
 
     A missing balance is filled from the *recorded* balance before it, so only the first of several in a row is
     rebuilt. That makes a row depend on just the two rows before it, and the whole repair is one sorted pass.
     Pass whole wallet histories: whichever row comes first is given the wallet's first opening balance.
     """
-    return repair_sequenced(sequence_wallets(standardized, policy), policy).drop(*ROWS_BEFORE)
+    return repair_sequenced(sequence_wallets(standardized, policy, ids_may_clash), policy).drop(*ROWS_BEFORE)
 
 
 def check_ledger(standardized: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

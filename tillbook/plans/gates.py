@@ -7,10 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.expectations import Audit, GateError, Rules, Verdict, expect_or_drop
+from tillbook.schema import PHONE
 from tillbook.sources.warehouse import TableVersion, Warehouse
+from tillbook.table_names import (
+    DAILY_FACT,
+    DIM_BRANCH,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_TRANSACTION_TYPE,
+    DIM_WALLET,
+    TRANSACTION_FACT,
+)
 
 log = logging.getLogger(__name__)
 
+# Each dimension's key, and the columns that say which member it stands for.
+MEMBER_COLUMNS = {
+    DIM_BRANCH: ["branch_key", "branch_name"],
+    DIM_TRANSACTION_TYPE: ["transaction_type_key", "transaction_type"],
+    DIM_DATE: ["date_key", "full_date"],
+    DIM_WALLET: ["wallet_key", "wallet_number", "branch_key"],
+    DIM_CUSTOMER: ["customer_key", "customer_name", PHONE, "branch_key"],
+}
+
 
 def stage_checked(
     warehouse: Warehouse, name: str, rows: DataFrame, rules: Rules, *, drop: bool = False, **notes: str
@@ -35,10 +54,30 @@ def publish_behind_gate(warehouse: Warehouse, name: str, rows: DataFrame, rules:
     if failures := verdict_of(table).failures:
         log.warning("not published: %s", GateError(name, failures))
     else:
-        warehouse.publish(table)
+        publish_consistent(warehouse, table)
     return warehouse.open(table)
 
 
+def publish_consistent(warehouse: Warehouse, *staged: TableVersion) -> None:
+    """Publish part of gold, or raise ValueError if a fact's keys would then point to other members than they mean."""
+    published, new = warehouse.release().tables, {table.name: table for table in staged}
+    shown = published | new
+
+    def require(part: TableVersion, dimension: str) -> None:
+        columns = MEMBER_COLUMNS[dimension]
+        meant = warehouse.open(part).withColumnRenamed("date", "full_date").select(columns).dropna(subset=columns[0])
+        if not meant.subtract(warehouse.open(shown[dimension]).select(columns)).isEmpty():
+            raise ValueError(f"{dimension} would be numbered differently from a published fact; rebuild gold instead")
+
+    if TRANSACTION_FACT in published.keys() - new.keys():
+        for dimension in sorted(MEMBER_COLUMNS.keys() & published.keys() & new.keys()):
+            require(published[dimension], dimension)
+    for dimension in (DIM_BRANCH, DIM_DATE):
+        if {DAILY_FACT, dimension} <= shown.keys() and {DAILY_FACT, dimension} & new.keys():
+            require(shown[DAILY_FACT], dimension)
+    warehouse.publish(*staged)
+
+
 def stage_with_quarantine(warehouse: Warehouse, rows: DataFrame, name: str, quarantine: str) -> list[TableVersion]:
     """Stage the rows with no ``broken_rules`` as ``name`` and the rest as ``quarantine``, with the array as text."""
     listed = rows.withColumn("broken_rules", F.array_join("broken_rules", ","))

@@ -1,9 +1,11 @@
 """A stored ledger that takes late, replaced and withdrawn rows and always equals a full rebuild.
 
-A change can only affect the rows of its wallet from its own position on. So each touched wallet is repaired again
-from its first change, starting from a *resume point*: the rank at that position and the two rows on record before it.
-Every stored row carries its own resume point, and a small table holds the one after each wallet's last row. Rows that
-arrive in order therefore need nothing from the stored ledger, and late ones only the ids from theirs on.
+A row's repair depends on its *resume point*: its rank and the two rows on record before it. Every stored row carries
+its own, and a small table holds the one after each wallet's last row. So the work follows the kind of change:
+
+* rows that arrive in order need nothing from the stored ledger;
+* a row that replaces another keeps its rank, and only it and the next two rows are repaired again;
+* a late or withdrawn row renumbers the rest of its wallet, which lies in the partitions of one bucket of wallets.
 """
 
 from dataclasses import dataclass
@@ -24,10 +26,12 @@ from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import WALLET
 from tillbook.sources.partitions import Layout, PartitionedTable
-from tillbook.sources.scratch import materialize, materialize_observed
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import TableVersion, Warehouse
 from tillbook.table_names import LIVE_LEDGER, LIVE_WALLET_ENDS
 
+_ROW, _PLACE = [WALLET, "transaction_id"], [WALLET, "ranked"]
+
 
 @dataclass(frozen=True)
 class LedgerRevision:
@@ -42,6 +46,11 @@ class LedgerRevision:
     def tables(self) -> list[TableVersion]:
         return [self.ledger, self.wallet_ends]
 
+    def net_changes(self, *columns: str) -> DataFrame:
+        """The combinations of ``columns`` whose number of rows has changed, and as ``rows`` by how much."""
+        went, came = self.outdated.select(*columns, F.lit(-1).alias("rows")), self.revised.select(*columns, F.lit(1))
+        return went.union(came).groupBy(*columns).agg(F.sum("rows").alias("rows")).where("rows != 0")
+
 
 def read_live_ledger(warehouse: Warehouse) -> DataFrame:
     """The stored ledger without the columns that only serve its revision."""
@@ -54,34 +63,50 @@ class LiveLedger:
     def __init__(self, warehouse: Warehouse, layout: Layout, policy: Policy = DEFAULT_POLICY):
         self._warehouse = warehouse
         self._policy = policy
-        self._ledger = PartitionedTable(warehouse, LIVE_LEDGER, layout.by_id())
+        self._ledger = PartitionedTable(warehouse, LIVE_LEDGER, layout.by_wallet_and_id())
         self._wallet_ends = PartitionedTable(warehouse, LIVE_WALLET_ENDS, layout.by_wallet())
 
-    def revise(self, arrivals: DataFrame, withdrawn_ids: DataFrame | None = None) -> LedgerRevision:
-        """Stage the ledger without the stored rows that have ``withdrawn_ids`` and with the standardized arrivals."""
+    def revise(self, arrivals: DataFrame, withdrawals: DataFrame | None = None) -> LedgerRevision:
+        """Stage the ledger with the standardized arrivals and without the rows that ``withdrawals`` name.
+
+        Those are stored pairs of wallet and ``transaction_id``, each of which must belong to exactly one stored row.
+        """
         if not self._ledger.published:
             return self._create(arrivals)
 
-        changes = arrivals.select(WALLET, _position(arrivals))
-        if withdrawn_ids is not None:
-            stored = self._ledger.read(self._ledger.partitions_of(withdrawn_ids))
-            withdrawn = lookup(stored, withdrawn_ids, ["transaction_id"], "left_semi")
-            changes = changes.union(withdrawn.select(WALLET, _position(withdrawn)))
-        buckets = self._wallet_ends.partitions_of(changes)
-        wallet_ends = self._wallet_ends.read(buckets)
-        touched, outdated, remaining = self._cut_at_first_change(changes, wallet_ends)
-
-        resume_points = materialize(_earliest_resume_points(touched, outdated))
-        staying = outdated if withdrawn_ids is None else lookup(outdated, withdrawn_ids, ["transaction_id"], "anti")
-        sequenced = self._sequenced(arrivals.union(_unrepaired(staying).select(arrivals.columns)))
-        written = self._ledger.stage_whole(repair_sequenced(_resumed(sequenced, resume_points), self._policy))
+        insertions, shifting, replacements = arrivals, arrivals.select(WALLET, *transaction_order(arrivals)), None
+        if withdrawals is not None:
+            insertions = join_null_safe(arrivals, withdrawals, _ROW, "left_anti")
+            deletions = materialize(join_null_safe(withdrawals, arrivals.select(_ROW), _ROW, "left_anti"))
+            shifting = insertions.select(_ROW).unionByName(deletions)
+            replacements = self._in_stored_places(join_null_safe(arrivals, withdrawals, _ROW, "left_semi"))
+
+        touched = shifting if withdrawals is None else shifting.unionByName(withdrawals)
+        buckets = self._wallet_ends.partitions_of(touched)
+        wallet_ends = _with_replaced_ends(self._wallet_ends.read(buckets), replacements, self._policy)
+        first_shifts = shifting.groupBy(WALLET).agg(F.min(_position(shifting)).alias("first_shift"))
+        shifted = materialize(join_null_safe(first_shifts, wallet_ends, [WALLET], "left"))
+        outdated, remaining = self._take_out(shifted.where("first_shift <= position"), replacements)
+
+        current = _with_replaced_rows(_unrepaired(outdated), replacements, self._policy)
+        current = lookup(current, shifted.select(WALLET, "first_shift"), [WALLET], null_safe=True)
+        in_place, tails = (current.where(_is_shifted(current) == side).drop("first_shift") for side in (False, True))
+        resume_points = materialize(_earliest_resume_points(shifted, tails))
+        staying = tails if withdrawals is None else lookup(tails, deletions, _ROW, "left_anti", null_safe=True)
+        sequenced = _resumed(self._sequenced(insertions.union(staying.select(arrivals.columns))), resume_points)
+        sequenced = sequenced if withdrawals is None else sequenced.unionByName(in_place)
+        written = self._ledger.stage_whole(repair_sequenced(sequenced, self._policy))
         revised = self._warehouse.open(written)
 
         # A wallet that only lost its last rows now ends at the point that it was resumed from.
-        moved_ends = _latest(_resume_points_after(revised, self._policy).union(resume_points))
-        other_ends = join_null_safe(wallet_ends, touched.select(WALLET), [WALLET], "left_anti")
-        ends = self._wallet_ends.stage_partitions(buckets, other_ends.union(moved_ends))
-        return LedgerRevision(outdated, revised, written.added_to(remaining), ends)
+        unshifted = join_null_safe(wallet_ends, shifted.select(WALLET), [WALLET], "left_anti")
+        ends = _latest(_resume_points_after(revised, self._policy).union(resume_points).union(unshifted))
+        ledger = self._warehouse.consolidated(written.added_to(remaining))
+        return LedgerRevision(outdated, revised, ledger, self._wallet_ends.stage_partitions(buckets, ends))
+
+    def unchanged(self) -> LedgerRevision:
+        nothing = self._ledger.read(())
+        return LedgerRevision(nothing, nothing, self._ledger.published, self._wallet_ends.published)
 
     def _create(self, standardized: DataFrame) -> LedgerRevision:
         ledger = self._ledger.stage_whole(repair_sequenced(self._sequenced(standardized), self._policy))
@@ -92,32 +117,62 @@ class LiveLedger:
     def _sequenced(self, standardized: DataFrame) -> DataFrame:
         return sequence_wallets(with_recorded_money(standardized), self._policy)
 
-    def _cut_at_first_change(
-        self, changes: DataFrame, wallet_ends: DataFrame
-    ) -> tuple[DataFrame, DataFrame, TableVersion]:
-        """The touched wallets with their ``first_change``, their stored rows from there on, and the ledger without."""
-        first_changes = changes.groupBy(WALLET).agg(F.min("position").alias("first_change"))
-        is_late = F.col("first_change") <= F.col("position")
-        touched, late = materialize_observed(
-            join_null_safe(first_changes, wallet_ends, [WALLET], "left"),
-            wallets=F.count_if(is_late),
-            lowest_id=F.min(F.when(is_late, F.col("first_change.transaction_id"))),
-            null_ids=F.count_if(is_late & F.col("first_change.transaction_id").isNull()),
-        )
-        if not late["wallets"]:
-            return touched, self._ledger.read(()), self._ledger.published
+    def _in_stored_places(self, replacements: DataFrame) -> DataFrame:
+        """Each arrival with the resume point of the stored row that it replaces."""
+        places = self._ledger.read(self._ledger.partitions_of(replacements)).select(*_ROW, "ranked", *ROWS_BEFORE)
+        return materialize(with_recorded_money(lookup(places, replacements, _ROW, "inner", null_safe=True)))
 
-        def stored_rows(stored: DataFrame, outdated: bool) -> DataFrame:
-            marked = lookup(stored, touched.where(is_late).select(WALLET, "first_change"), [WALLET], null_safe=True)
-            is_outdated = (_position(stored) >= F.col("first_change")).eqNullSafe(True)
-            return marked.where(is_outdated == outdated).drop("first_change")
+    def _take_out(self, late: DataFrame, replacements: DataFrame | None) -> tuple[DataFrame, TableVersion]:
+        """The stored rows that are renumbered, replaced or within reach of a replacement, and the ledger without."""
+        starts = late.select(WALLET, "first_shift.transaction_id")
+        if replacements is not None:
+            starts = starts.union(replacements.select(_ROW))
+        count, with_id, lowest_id = starts.agg(F.count("*"), F.count("transaction_id"), F.min("transaction_id")).first()
+        if not count:
+            return self._ledger.read(()), self._ledger.published
 
-        within_reach = F.lit(True) if late["null_ids"] else F.col("transaction_id") >= late["lowest_id"]
-        outdated = materialize(stored_rows(self._ledger.read().where(within_reach), outdated=True))
+        def stored_rows(stored: DataFrame, outdated: bool) -> DataFrame:
+            marked = lookup(stored, late.select(WALLET, "first_shift"), [WALLET], null_safe=True)
+            is_outdated = _is_shifted(stored)
+            if replacements is not None:
+                ranks = F.explode(F.sequence("ranked", F.col("ranked") + len(ROWS_BEFORE))).alias("ranked")
+                reached = replacements.select(WALLET, ranks, F.lit(True).alias("is_reached")).distinct()
+                marked = lookup(marked, reached, _PLACE, null_safe=True)
+                is_outdated |= F.col("is_reached").isNotNull()
+            return marked.where(is_outdated == outdated).select(stored.columns)
+
+        within_reach = F.col("transaction_id") >= lowest_id if with_id == count else F.lit(True)
+        candidates = self._ledger.read(self._ledger.buckets_of(starts)).where(within_reach)
+        outdated = materialize(stored_rows(candidates, outdated=True))
         partitions = self._ledger.partitions_of(outdated)
         still_valid = stored_rows(self._ledger.read(partitions), outdated=False)
-        remaining = self._ledger.stage_partitions(partitions, still_valid)
-        return touched, outdated, remaining
+        return outdated, self._ledger.stage_partitions(partitions, still_valid)
+
+
+def _with_replaced_rows(rows: DataFrame, replacements: DataFrame | None, policy: Policy) -> DataFrame:
+    if replacements is None:
+        return rows
+    others = lookup(rows, replacements.select(_PLACE), _PLACE, "left_anti", null_safe=True)
+    return _looking_back_on(others.unionByName(replacements), replacements, policy)
+
+
+def _with_replaced_ends(wallet_ends: DataFrame, replacements: DataFrame | None, policy: Policy) -> DataFrame:
+    if replacements is None:
+        return wallet_ends
+    ends = _looking_back_on(wallet_ends.select(WALLET, "position", "resume.*"), replacements, policy)
+    return ends.select(WALLET, "position", F.struct("ranked", *ROWS_BEFORE).alias("resume"))
+
+
+def _looking_back_on(points: DataFrame, replacements: DataFrame, policy: Policy) -> DataFrame:
+    """Resume points with each of the two rows before them as it has been replaced."""
+    for back, name in enumerate(ROWS_BEFORE, 1):
+        seen = replacements.select(WALLET, (F.col("ranked") + back).alias("ranked"), as_recorded(policy).alias("new"))
+        points = lookup(points, seen, _PLACE, null_safe=True).withColumn(name, F.coalesce("new", name)).drop("new")
+    return points
+
+
+def _is_shifted(rows: DataFrame) -> Column:
+    return (_position(rows) >= F.col("first_shift")).eqNullSafe(True)
 
 
 def _position(rows: DataFrame) -> Column:
@@ -125,7 +180,7 @@ def _position(rows: DataFrame) -> Column:
 
 
 def _unrepaired(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumns({column: F.col(copy) for column, copy in RECORDED_COPIES.items()})
+    return ledger.withColumns({column: F.col(copy) for column, copy in RECORDED_COPIES.items()}).drop("total_before")
 
 
 def _resume_points_after(ledger: DataFrame, policy: Policy) -> DataFrame:
@@ -137,11 +192,11 @@ def _resume_points_after(ledger: DataFrame, policy: Policy) -> DataFrame:
     return _unrepaired(ledger).select(WALLET, _position(ledger), resume.alias("resume"))
 
 
-def _earliest_resume_points(touched: DataFrame, outdated: DataFrame) -> DataFrame:
-    """Per wallet, that of its first outdated row or else the one at its end; null for a new wallet."""
+def _earliest_resume_points(shifted: DataFrame, tails: DataFrame) -> DataFrame:
+    """Per wallet, that of its first renumbered row or else the one at its end; null for a new wallet."""
     return (
-        touched.select(WALLET, F.col("first_change").alias("position"), "resume")
-        .union(outdated.select(WALLET, _position(outdated), F.struct("ranked", *ROWS_BEFORE)))
+        shifted.select(WALLET, F.col("first_shift").alias("position"), "resume")
+        .union(tails.select(WALLET, _position(tails), F.struct("ranked", *ROWS_BEFORE)))
         .groupBy(WALLET)
         .agg(F.min("position").alias("position"), F.min("resume").alias("resume"))
     )

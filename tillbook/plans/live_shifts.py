@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.layers.shifts import in_a_shift, shift_figures
+from tillbook.layers.shifts import SHIFT_INPUTS, in_a_shift, shift_figures
+from tillbook.layers.silver import transaction_order
 from tillbook.operators.joins import lookup
 from tillbook.plans.live_ledger import LedgerRevision
 from tillbook.schema import SHIFT
@@ -31,15 +32,16 @@ class ShiftRevision:
 
 
 def revise_shifts(warehouse: Warehouse, revision: LedgerRevision, layout: Layout) -> ShiftRevision:
-    """Work out again every shift that lost or gained a ledger row, and stage the shift table with the results."""
+    """Work out again every shift whose rows changed in more than their rank, and stage the shift table."""
     shifts = PartitionedTable(warehouse, LIVE_SHIFTS, layout.by_date("date"))
     ledger = warehouse.open(revision.ledger)
     if not shifts.published:
         table = shifts.stage_whole(shift_figures(ledger))
         return ShiftRevision(warehouse.open(table, ()), warehouse.open(table), table)
 
+    changes = revision.net_changes(*transaction_order(ledger), *SHIFT_INPUTS)
     affected, dates = materialize_observed(
-        revision.outdated.select(SHIFT).union(revision.revised.select(SHIFT)).where(in_a_shift()).distinct(),
+        changes.select(SHIFT).where(in_a_shift()).distinct(),
         first=F.min("date"),
         last=F.max("date"),
     )
@@ -49,3 +51,9 @@ def revise_shifts(warehouse: Warehouse, revision: LedgerRevision, layout: Layout
     table = shifts.stage_partitions(partitions, stored.join(affected, SHIFT, "left_anti").union(shift_figures(rows)))
     before, after = (side.join(affected, SHIFT, "left_semi") for side in (stored, warehouse.open(table, partitions)))
     return ShiftRevision(before, after, table)
+
+
+def unchanged_shifts(warehouse: Warehouse) -> ShiftRevision | None:
+    """The revision that affects no shift, if the warehouse keeps any."""
+    table = warehouse.release().tables.get(LIVE_SHIFTS)
+    return table and ShiftRevision(warehouse.open(table, ()), warehouse.open(table, ()), table)

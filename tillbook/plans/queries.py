@@ -6,33 +6,33 @@ Each job returns what it stored. Where it takes a ``warehouse`` it publishes the
 from contextlib import suppress
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import table_names as tables
 from tillbook.functions.dates import file_date
 from tillbook.layers import dimensions, rules
 from tillbook.layers.books import Books
-from tillbook.layers.facts import transaction_fact
+from tillbook.layers.facts import sample_matches, transaction_fact
 from tillbook.layers.silver import distinct_transactions
 from tillbook.operators.expectations import expect_or_drop, passes
 from tillbook.operators.joins import lookup
-from tillbook.plans.corrections import apply_corrections, stage_history
+from tillbook.plans.consolidation import consolidate
+from tillbook.plans.corrections import apply_corrections, corrected_history, stage_history
 from tillbook.plans.customer_keys import merge_customer_load
-from tillbook.plans.gates import publish_behind_gate, stage_with_quarantine
-from tillbook.plans.refresh import Refresh, attempt, gold_report, refresh_from_landing, refresh_report
+from tillbook.plans.gates import publish_behind_gate, publish_consistent, stage_with_quarantine
+from tillbook.plans.live_star import fact_changes
+from tillbook.plans.refresh import Refresh, attempt, catalog_report, gold_report, refresh_from_landing, refresh_report
 from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.schema import WALLET
 from tillbook.session import concurrently
 from tillbook.sources.archive import restore_exports
 from tillbook.sources.exports import read_exports, with_lineage
 from tillbook.sources.partitions import Layout
-from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_corrections, read_export_lines, read_history
+from tillbook.sources.scratch import materialize, scratch_location
+from tillbook.sources.tables import read_backlog, read_corrections, read_export_lines, read_history
 from tillbook.sources.warehouse import Warehouse
 
-OWN_BRANCH_FACT = "gold.fact_transactions_own_branch"
-
 
 def bronze_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Restore the archived exports to files and load every data line of them, with its lineage."""
@@ -89,13 +89,13 @@ def dim_customer(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def fact_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the transaction fact together with the dimensions that its keys point to."""
     books = Books.of_history(spark, data_dir)
-    return _publish_star(_target(spark, warehouse), tables.TRANSACTION_FACT, books, own_branch=False)
+    return _publish_star(_target(spark, warehouse), books, own_branch=False)
 
 
 def fact_transactions_own_branch(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish a fact with at most one row per transaction: copies count once and members must be of its branch."""
     books = Books(materialize(distinct_transactions(read_history(spark, data_dir))))
-    return _publish_star(_target(spark, warehouse), OWN_BRANCH_FACT, books, own_branch=True)
+    return _publish_star(_target(spark, warehouse), books, own_branch=True)
 
 
 def fact_branch_daily_profit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -117,7 +117,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Run the whole load on the archived exports and report the stored rows and control total of each table."""
     warehouse = _target(spark, warehouse)
     landing = restore_exports(read_export_lines(spark, data_dir))
-    failure = attempt(refresh_from_landing, spark, landing, warehouse.folder.location)
+    refresh = partial(refresh_from_landing, serves_names=warehouse.serves_names)
+    failure = attempt(refresh, spark, landing, warehouse.folder.location)
     return refresh_report(warehouse, failure).select("table_name", "status", "row_count", "control_total")
 
 
@@ -164,7 +165,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         attempt(Refresh(warehouse, on_built=interrupt_inside_gold).load, read_history(spark, data_dir))
     at_stop = warehouse.release().tables
 
-    reopened = Warehouse(spark, warehouse.folder.location)
+    reopened = Warehouse(spark, warehouse.folder.location, serves_names=False)
     failure = attempt(Refresh(reopened).resume)
     visible = [tables.short_name(name) for name in at_stop]
     untouched = [tables.short_name(name) for name, table in at_stop.items() if reopened.table(name) == table]
@@ -179,6 +180,32 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the exports and then from the history, and report what the tables' names show after each run."""
+    refresh = Refresh(Warehouse(spark, scratch_location(spark, "warehouse")))
+    exports = read_exports(spark, restore_exports(read_export_lines(spark, data_dir)))
+    reports = []
+    for run_no, raw in enumerate((exports, read_history(spark, data_dir)), 1):
+        attempt(refresh.load, raw)
+        reports.append(materialize(catalog_report(spark)).withColumn("run_no", F.lit(run_no)))
+    first_seen = F.min("run_no").over(Window.partitionBy("qualified_name", "file"))
+    shown_run = F.when(F.col("file").isNotNull(), first_seen).alias("shown_run")
+    return reduce(DataFrame.union, reports).select("run_no", "qualified_name", shown_run, "row_count", "control_total")
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Pool the corrected history, the exports and the backlog in one ledger, and publish the shifts that hold up."""
+    sources = {
+        "history": corrected_history(read_history(spark, data_dir), read_corrections(spark, data_dir)),
+        "export": read_exports(spark, restore_exports(read_export_lines(spark, data_dir))),
+        "paper": read_backlog(spark, data_dir),
+    }
+    warehouse = _target(spark, warehouse)
+    consolidate(warehouse, sources)
+    groups = warehouse.read(tables.COMPANY_SHIFTS).union(warehouse.read(tables.WITHHELD_SHIFTS))
+    return groups.withColumn("is_published", F.col("broken_rules") == "").drop("broken_rules")
+
+
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history and merge all corrections into it: deletions, then the rest, then the deletions again."""
     warehouse = Warehouse.temporary(spark)
@@ -200,6 +227,16 @@ def daily_profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restate_history(spark, data_dir, with_shifts=True).shift_changes()
 
 
+def upsert_transaction_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the transaction fact and its dimensions, carry the corrections through twice, and return the fact."""
+    warehouse, history = Warehouse.temporary(spark), read_history(spark, data_dir)
+    open_books(warehouse, history, Layout.for_rows(history.count()), with_shifts=False, with_star=True)
+    old_fact = warehouse.read(tables.LIVE_TRANSACTION_FACT)
+    for _ in range(2):
+        restate(warehouse, read_corrections(spark, data_dir))
+    return fact_changes(warehouse, old_fact)
+
+
 def dim_customer_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customers from the files before the last business year, then merge the others in, twice over."""
     books = Books.of_history(spark, data_dir)
@@ -215,15 +252,19 @@ def _target(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 
 def _publish_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> DataFrame:
-    return warehouse.store(name, dimensions.valid_members(name, members))
+    staged = warehouse.stage(name, dimensions.valid_members(name, members))
+    publish_consistent(warehouse, staged)
+    return warehouse.open(staged)
 
 
-def _publish_star(warehouse: Warehouse, name: str, books: Books, own_branch: bool) -> DataFrame:
-    writes = (partial(warehouse.stage, *dimension) for dimension in books.dimensions.by_name().items())
+def _publish_star(warehouse: Warehouse, books: Books, own_branch: bool) -> DataFrame:
+    names = tables.OWN_BRANCH_DIMENSIONS if own_branch else tables.DIMENSIONS
+    writes = (partial(warehouse.stage, *dimension) for dimension in zip(names, books.dimensions, strict=True))
     ledger, *staged = concurrently(warehouse.spark, lambda: books.ledger, *writes)
     stored = dimensions.Dimensions(*map(warehouse.open, staged))
-    fact = warehouse.stage(name, transaction_fact(ledger, stored, books.policy, own_branch))
-    warehouse.publish(*staged, fact)
+    rows = transaction_fact(ledger, stored, books.policy, own_branch, sample_matches(books.standardized))
+    fact = warehouse.stage(tables.OWN_BRANCH_FACT if own_branch else tables.TRANSACTION_FACT, rows)
+    publish_consistent(warehouse, *staged, fact)
     return warehouse.open(fact)
 
 

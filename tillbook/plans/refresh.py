@@ -71,7 +71,8 @@ class Refresh:
         if STANDARDIZED not in current:
             self._publish_silver(STANDARDIZED, standardize, rules.standardized_rules(self._policy))
         if LEDGER not in current:
-            self._publish_silver(LEDGER, partial(repair_ledger, policy=self._policy), rules.ledger_rules(self._policy))
+            repair = partial(repair_ledger, policy=self._policy, ids_may_clash=True)
+            self._publish_silver(LEDGER, repair, rules.ledger_rules(self._policy))
         if not current.issuperset(GOLD):
             self.rebuild_gold()
 
@@ -132,9 +133,11 @@ class Refresh:
         return {"built_from": source.version, "policy": repr(self._policy)}
 
 
-def refresh_from_landing(spark: SparkSession, landing: str, location: str, policy: Policy = DEFAULT_POLICY) -> None:
-    """Run the whole load from the exports in ``landing`` into the warehouse at ``location``."""
-    Refresh(Warehouse(spark, location), policy).load(read_exports(spark, landing))
+def refresh_from_landing(
+    spark: SparkSession, landing: str, location: str, policy: Policy = DEFAULT_POLICY, serves_names: bool = True
+) -> None:
+    """Run the whole load from the exports in ``landing`` into the :class:`Warehouse` at ``location``."""
+    Refresh(Warehouse(spark, location, serves_names), policy).load(read_exports(spark, landing))
 
 
 def attempt(job: Callable[..., None], *arguments: object) -> GateError | None:
@@ -185,6 +188,25 @@ def refresh_report(warehouse: Warehouse, failure: GateError | None = None) -> Da
     return report.withColumn("row_count", F.when(F.col("status") == "published", F.col("stored_rows")))
 
 
+def catalog_report(spark: SparkSession) -> DataFrame:
+    """What a reader who knows only the ten ``qualified_name`` values finds: rows, control total and one file."""
+
+    def describe(name: str) -> DataFrame:
+        found, row_count, control_total, file = spark.range(1, numPartitions=1), F.lit(None), F.lit(None), None
+        if spark.catalog.tableExists(name):
+            found, row_count = spark.table(name), F.count("*")
+            control_total = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else control_total
+            file = min(found.inputFiles(), default="")
+        return found.select(
+            F.lit(name).alias("qualified_name"),
+            F.lit(file).cast("string").alias("file"),
+            row_count.cast("bigint").alias("row_count"),
+            control_total.cast(MONEY_TOTAL).alias("control_total"),
+        )
+
+    return reduce(DataFrame.union, map(describe, (BRONZE, *SOURCE_OF)))
+
+
 def gold_report(warehouse: Warehouse) -> DataFrame:
     """For each table of the latest gold build, how many rows were built, kept and dropped by its rules."""
     release = warehouse.release()

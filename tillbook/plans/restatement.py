@@ -1,4 +1,4 @@
-"""Carrying corrections through the live ledger and its shifts, and reporting what they changed."""
+"""Carrying corrections through the live ledger, its shifts and its star, and reporting what they changed."""
 
 from dataclasses import dataclass
 
@@ -9,13 +9,14 @@ from tillbook.layers.shifts import BALANCE_FIGURES
 from tillbook.layers.silver import standardize
 from tillbook.plans.corrections import CorrectionBatch, replacement_rows, stage_history
 from tillbook.plans.live_ledger import LedgerRevision, LiveLedger
-from tillbook.plans.live_shifts import ShiftRevision, revise_shifts
+from tillbook.plans.live_shifts import ShiftRevision, revise_shifts, unchanged_shifts
+from tillbook.plans.live_star import revise_star, stage_star
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY_TOTAL
 from tillbook.session import concurrently
 from tillbook.sources.partitions import Layout
 from tillbook.sources.warehouse import Warehouse
-from tillbook.table_names import LIVE_HISTORY, LIVE_LEDGER, LIVE_SHIFTS
+from tillbook.table_names import LIVE_HISTORY, LIVE_LEDGER, LIVE_SHIFTS, LIVE_TRANSACTION_FACT
 
 MONEY_FIELDS = {"amount": "amount", "before": "total_before", "after": BALANCE, "commission": "commission"}
 
@@ -66,28 +67,39 @@ class Restatement:
 
 
 def open_books(
-    warehouse: Warehouse, history: DataFrame, layout: Layout, policy: Policy = DEFAULT_POLICY, with_shifts: bool = True
+    warehouse: Warehouse,
+    history: DataFrame,
+    layout: Layout,
+    policy: Policy = DEFAULT_POLICY,
+    with_shifts: bool = True,
+    with_star: bool = False,
 ) -> None:
-    """Store the history, its ledger and optionally its shift figures, as the tables that corrections will change."""
+    """Store the history, its ledger and optionally its shifts and its star, as tables that corrections will change."""
     if LIVE_HISTORY in warehouse or LIVE_LEDGER in warehouse:
         raise ValueError(f"{warehouse.folder.location} already holds live books")
     stored_history = stage_history(warehouse, history, layout)
     standardized = standardize(warehouse.open(stored_history).drop("correction_id"))
     ledger = LiveLedger(warehouse, layout, policy).revise(standardized)
     shifts = [revise_shifts(warehouse, ledger, layout).table] if with_shifts else []
-    warehouse.publish(stored_history, *ledger.tables, *shifts)
+    star = stage_star(warehouse, ledger.revised, layout, policy) if with_star else []
+    warehouse.publish(stored_history, *ledger.tables, *shifts, *star)
 
 
 def restate(warehouse: Warehouse, corrections: DataFrame, policy: Policy = DEFAULT_POLICY) -> Restatement:
     """Apply a batch of corrections to the books of :func:`open_books`, publishing all changed tables at once."""
     batch = CorrectionBatch(warehouse, corrections)
     corrected_ids = batch.winners.select("transaction_id")
+    live_ledger = LiveLedger(warehouse, Layout(), policy)
+    if not batch.size:
+        return Restatement(corrected_ids, live_ledger.unchanged(), unchanged_shifts(warehouse))
+
     arrivals = standardize(replacement_rows(batch.winners).drop("correction_id"))
     history, ledger = concurrently(
-        warehouse.spark, batch.stage, lambda: LiveLedger(warehouse, Layout(), policy).revise(arrivals, corrected_ids)
+        warehouse.spark, batch.stage, lambda: live_ledger.revise(arrivals, batch.superseded())
     )
     shifts = revise_shifts(warehouse, ledger, Layout()) if LIVE_SHIFTS in warehouse else None
-    warehouse.publish(*history, *ledger.tables, *([shifts.table] if shifts else []))
+    star = revise_star(warehouse, ledger, policy) if LIVE_TRANSACTION_FACT in warehouse else []
+    warehouse.publish(*history, *ledger.tables, *([shifts.table] if shifts else []), *star)
     return Restatement(corrected_ids, ledger, shifts)
 
 
