@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_frames, assert_same_rows, connect
 from tillbook.analytics import queries as reports
+from tests.rows import history, slip, write_tables
 from tillbook.analytics.sketches import QUANTILES, frequent_customers
+from tillbook.functions.cleaning import business_date
 from tillbook.layers.books import Books
 from tillbook.models import churn, lost_amounts, profit_forecast, segments
 from tillbook.models import queries as models
 from tillbook.schema import PHONE
+from tillbook.sources.tables import read_history
 from tillbook.sql_checks import statement
 
 
@@ -76,13 +79,39 @@ def test_the_forecast_beats_repeating_last_year(spark, large_data, warehouse):
     assert warehouse.table("models.profit_forecasts").notes == pytest.approx(errors)
 
 
-def test_churn_scores_rank_and_calibrate_better_than_a_constant(spark, medium_data):
-    scored = models.customer_churn_scores(spark, medium_data)
+def history_where(spark, data_dir: str, folder, condition: str) -> str:
+    """A data folder with those rows of the history that meet a condition on their columns and business ``date``."""
+    rows = read_history(spark, data_dir).withColumn("date", business_date(F.col("timestamp_text"))).where(condition)
+    write_tables(folder, wallet_transactions=rows.toArrow().to_pylist())
+    return str(folder)
+
+
+def test_a_branch_that_closed_during_the_last_known_year_is_still_forecast(spark, small_data, tmp_path):
+    shifts = f"({statement('dated_shifts')})"
+    ((closed,),) = exact(small_data, f"SELECT min(branch_name) FROM {shifts} WHERE date::VARCHAR LIKE '2025-0%'")
+    data_dir = history_where(spark, small_data, tmp_path, f"branch_name != {closed!r} OR date < '2025-10-01'")
+    forecasts = models.forecast_branch_profit(spark, data_dir)
+    sql = f"SELECT DISTINCT branch_name, 12 FROM {shifts} WHERE year(date) = 2025"
+    assert_same_rows(forecasts.groupBy("branch_name").count().collect(), exact(data_dir, sql))
+    assert all(row.actual_profit == 0 <= row.forecast_profit for row in forecasts.collect() if row[0] == closed)
+
+
+def test_without_examples_the_churn_model_says_so_and_is_no_constant(spark):
+    snapshots = churn.customer_snapshots(Books(history(spark, [slip(1)])).standardized)
+    model = churn.fit_churn_model(snapshots, 2023)
+    scores = [row.churn_probability for row in churn.score_churn(snapshots, model).orderBy("cutoff").collect()]
+    assert model.first().trained_on == 0 and scores == sorted(set(scores))
+
+
+@pytest.mark.parametrize("first_year", [2015, 2025])
+def test_churn_scores_rank_and_calibrate_better_than_a_constant(spark, medium_data, tmp_path, first_year):
+    data_dir = history_where(spark, medium_data, tmp_path, f"year(date) >= {first_year}")
+    scored = models.customer_churn_scores(spark, data_dir)
     sql = f"""
         SELECT {PHONE}, max(date) FILTER (year(date) = 2025), count(*) FILTER (year(date) = 2025) AS visits,
             NOT bool_or(year(date) = 2026)
         FROM ({statement("standardized")}) WHERE {PHONE} IS NOT NULL GROUP BY ALL HAVING visits > 0"""
-    assert_same_rows(scored.drop("churn_probability").collect(), exact(medium_data, sql))
+    assert_same_rows(scored.drop("churn_probability").collect(), exact(data_dir, sql))
     outcome, probability = np.array(scored.select("churned", "churn_probability").collect()).T
     left, stayed = probability[outcome == 1], probability[outcome == 0]
     assert (left[:, None] > stayed).mean() > 0.75
@@ -97,8 +126,9 @@ def test_the_held_out_year_changes_no_forecast_and_no_churn_score(spark, medium_
         return profit_forecast.forecast_year(shifts, 2026).drop("actual_profit")
 
     def scores(rows):
-        years = churn.customer_years(rows)
-        scored = churn.score_churn(years.where("year = 2025"), churn.fit_churn_model(years, 2025))
+        snapshots = churn.customer_snapshots(rows)
+        latest = snapshots.where(F.col("cutoff") == churn.year_end(2025))
+        scored = churn.score_churn(latest, churn.fit_churn_model(snapshots, 2025))
         return dict(scored.select(PHONE, "churn_probability").collect())
 
     assert_same_frames(forecast(books.dated_shifts), forecast(books.dated_shifts.where(before)))

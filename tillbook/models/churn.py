@@ -1,6 +1,9 @@
-"""Predicting which of a year's customers will stay away the year after, by logistic regression."""
+"""Predicting which recent customers will stay away for a year, by logistic regression.
 
-import math
+The model learns from every earlier month end, so even a history of a few months has examples. Where less than a year
+has passed since a month end, the outcome is whether the customer has stayed away so far. Such an example weighs less,
+and a feature tells the model how short its wait was.
+"""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -8,64 +11,102 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.schema import PHONE
-from tillbook.sources.scratch import materialize_observed
+from tillbook.sources.scratch import materialize_counted
 from tillbook.sources.tables import literal_table
 
-TRAINING_YEARS = 3
 INTERCEPT = "intercept"
+MONTHS = 12
+_FIGURES = (
+    "days_silent",
+    "days_known",
+    "transactions",
+    "last_quarter_transactions",
+    "active_months",
+    "lifetime_transactions",
+    "lifetime_months",
+    "months_watched",
+    "stayed_away",
+)
+# Imagined customers that join the real examples, so that however few those are, the model prefers a regular to
+# someone who came once long ago. Each has the figures above.
+_PRIOR_EXAMPLES = (
+    (330, 330, 1, 0, 1, 1, 1, 12, 1),
+    (150, 200, 2, 0, 2, 2, 2, 6, 1),
+    (20, 200, 8, 4, 5, 8, 5, 6, 0),
+    (5, 700, 24, 6, 12, 48, 24, 12, 0),
+)
 
 
-def customer_years(standardized: DataFrame) -> DataFrame:
-    """One row per customer and active year. Only ``churned`` looks past that year's end."""
-    years = (
+def customer_snapshots(standardized: DataFrame) -> DataFrame:
+    """One row per customer and month end, numbered as ``cutoff``, at which they had come within twelve months.
+
+    Only ``next_month`` and ``churned`` look past the cutoff.
+    """
+    month, cutoff, so_far = F.col("month"), F.col("cutoff"), Window.partitionBy(PHONE).orderBy("month")
+    months = (
         standardized.dropna(subset=[PHONE, "date"])
-        .groupBy(PHONE, F.year("date").alias("year"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(F.quarter("date") == 4).alias("last_quarter_transactions"),
-            F.expr("bit_count(bit_or(shiftleft(1, month(date))))").alias("active_months"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+        .groupBy(PHONE, (F.year("date") * MONTHS + F.month("date")).alias("month"))
+        .agg(F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .withColumns(
+            {
+                "first_date": F.min("first_date").over(so_far),
+                "lifetime_transactions": F.sum("rows").over(so_far),
+                "lifetime_months": F.count("*").over(so_far),
+                "next_month": F.lead(month).over(so_far),
+            }
         )
     )
-    so_far = Window.partitionBy(PHONE).orderBy("year")
-    return years.withColumns(
-        {
-            "first_date": F.min("first_date").over(so_far),
-            "lifetime_transactions": F.sum("transactions").over(so_far),
-            "lifetime_months": F.sum("active_months").over(so_far),
-            "churned": ~F.lead("year").over(so_far).eqNullSafe(F.col("year") + 1),
-        }
+    month_end = F.last_day(F.add_months(F.make_date(F.lit(1), F.lit(1), F.lit(1)), cutoff - MONTHS - 1))
+    return (
+        months.withColumn("cutoff", F.explode(F.sequence(month, month + MONTHS - 1)))
+        .groupBy(PHONE, "cutoff")
+        .agg(
+            F.sum("rows").alias("transactions"),
+            F.sum(F.when(month > cutoff - 3, F.col("rows")).otherwise(0)).alias("last_quarter_transactions"),
+            F.count("*").alias("active_months"),
+            F.datediff(month_end, F.max("last_date")).alias("days_silent"),
+            F.datediff(month_end, F.min("first_date")).alias("days_known"),
+            *(F.max(name).alias(name) for name in ("last_date", "lifetime_transactions", "lifetime_months")),
+            F.max_by("next_month", month).alias("next_month"),
+        )
+        .withColumn("churned", _stays_away(F.lit(MONTHS)))
     )
 
 
-def fit_churn_model(years: DataFrame, year: int) -> DataFrame:
-    """The ``weight`` of each ``feature``, learned from the :func:`customer_years` decided by the end of ``year``."""
-    features = _features()
-    examples, seen = materialize_observed(
-        years.where(F.col("year").between(year - TRAINING_YEARS, year - 1)).select(
-            F.col("churned").cast("double").alias("label"), *(value.alias(name) for name, value in features.items())
-        ),
-        left=F.count_if(F.col("label") == 1),
-        stayed=F.count_if(F.col("label") == 0),
+def year_end(year: int) -> int:
+    """The ``cutoff`` at the end of a year."""
+    return (year + 1) * MONTHS
+
+
+def fit_churn_model(snapshots: DataFrame, year: int) -> DataFrame:
+    """The ``weight`` of each ``feature``, learned from all that the snapshots had shown by the end of ``year``.
+
+    ``trained_on`` is the number of real examples behind the weights.
+    """
+    features, watched = _features(), F.least(year_end(year) - F.col("cutoff"), F.lit(MONTHS))
+    real = snapshots.where(watched > 0).withColumns({"months_watched": watched, "stayed_away": _stays_away(watched)})
+    imagined = (dict(zip(_FIGURES, example, strict=True)) for example in _PRIOR_EXAMPLES)
+    imagined = literal_table(snapshots.sparkSession, imagined, ", ".join(f"{name} double" for name in _FIGURES))
+    figures = (F.col(name).cast("double") for name in _FIGURES)
+    examples, count = materialize_counted(real.select(*figures).union(imagined))
+
+    examples = examples.withColumns({**features, "importance": F.col("months_watched") / MONTHS})
+    # Reweighted least squares needs only a handful of passes over the examples.
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="stayed_away", weightCol="importance", regParam=1e-3, tol=1e-4
     )
-    if min(seen.values()) > len(features):
-        # Reweighted least squares needs only a handful of passes over the examples.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        model = regression.fit(VectorAssembler(inputCols=[*features], outputCol="features").transform(examples))
-        weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
-    else:
-        # Too few of one outcome to learn anything but how common it is.
-        weights = {INTERCEPT: math.log((seen["left"] + 1) / (seen["stayed"] + 1))}
-    rows = ({"feature": name, "weight": float(weight)} for name, weight in weights.items())
-    return literal_table(years.sparkSession, rows, "feature string, weight double")
-
-
-def score_churn(years: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``churn_probability`` to :func:`customer_years`."""
-    terms = {INTERCEPT: F.lit(1.0), **_features()}
+    model = regression.fit(VectorAssembler(inputCols=[*features], outputCol="features").transform(examples))
+    weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
+    trained_on = count - len(_PRIOR_EXAMPLES)
+    rows = ({"feature": name, "weight": float(weight), "trained_on": trained_on} for name, weight in weights.items())
+    return literal_table(snapshots.sparkSession, rows, "feature string, weight double, trained_on bigint")
+
+
+def score_churn(snapshots: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``churn_probability`` to :func:`customer_snapshots`."""
+    terms = {INTERCEPT: F.lit(1.0), **_features(), "short_wait": F.lit(0.0)}
     log_odds = sum(terms[row["feature"]] * row["weight"] for row in sorted(model.collect()))
-    return years.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
+    return snapshots.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def churn_errors() -> dict[str, Column]:
@@ -74,9 +115,12 @@ def churn_errors() -> dict[str, Column]:
     return {"model_error": F.avg(F.pow(F.col("churn_probability") - outcome, 2)), "baseline_error": F.var_pop(outcome)}
 
 
+def _stays_away(months: Column) -> Column:
+    return ~(F.col("next_month") <= F.col("cutoff") + months).eqNullSafe(True)
+
+
 def _features() -> dict[str, Column]:
-    year_end = F.make_date("year", F.lit(12), F.lit(31))
-    days_silent, days_known = (F.datediff(year_end, column) for column in ("last_date", "first_date"))
+    days_silent, days_known = F.col("days_silent"), F.col("days_known")
     return {
         "days_silent": F.sqrt(days_silent),
         "days_known": F.log1p(days_known),
@@ -86,4 +130,5 @@ def _features() -> dict[str, Column]:
         "last_quarter_transactions": F.log1p("last_quarter_transactions"),
         "active_months": F.log("active_months"),
         "lifetime_months": F.log("lifetime_months"),
+        "short_wait": 1 / F.col("months_watched") - 1 / MONTHS,
     }

@@ -34,10 +34,10 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Score how likely each customer of the year before the last business year is not to return in it."""
     books = Books.of_history(spark, data_dir)
     year = books.policy.last_date.year - 1
-    years = materialize(churn.customer_years(books.standardized))
+    snapshots = materialize(churn.customer_snapshots(books.standardized))
     warehouse = warehouse or Warehouse.temporary(spark)
-    model = warehouse.store("models.churn", churn.fit_churn_model(years, year))
-    scores = churn.score_churn(years.where(F.col("year") == year), model).select(
+    model = warehouse.store("models.churn", churn.fit_churn_model(snapshots, year))
+    scores = churn.score_churn(snapshots.where(F.col("cutoff") == churn.year_end(year)), model).select(
         PHONE, "last_date", F.col("transactions").alias(f"transactions_{year}"), "churned", "churn_probability"
     )
     return store_with_errors(warehouse, "models.churn_scores", scores, churn.churn_errors())
