@@ -23,9 +23,10 @@ def rebuild_broken_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_stray_slips(read_backlog(spark, data_dir))
 
 
-def explain_unbalanced_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_unbalanced_shifts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Propose the fewest changes to dates, flags, amounts or cash counts that balance each unbalanced shift."""
-    return propose_fixes(Books.of_backlog(spark, data_dir).ledger)
+    fixes = propose_fixes(Books.of_backlog(spark, data_dir).ledger)
+    return (warehouse or Warehouse.temporary(spark)).store("backlog.proposed_fixes", fixes)
 
 
 def match_misspelled_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -3,218 +3,119 @@
 Rewriting the closing cash would balance almost any shift with one change and explain nothing. So changes that the
 surrounding records support come first:
 
-* the **date** of a slip that is unreadable or at odds with the day's file;
-* the **cash-out flag** on a wallet's last row, where it disagrees with the balance;
-* the **amount** of an external transfer that differs from the fall in its wallet;
-* a **cash count** that differs from the adjoining count of the shift before or after.
+* the **amount** of an external transfer, to the fall in its wallet;
+* a **cash-out flag**, to whether the balance reaches the threshold;
+* the **date** of a slip, to one that both its neighbours in the wallet have, which moves it out of or into the shift;
+* the first or last **cash count**, to the adjoining count of the shift before or after.
 
-Only when no choice of these balances a shift is its difference put down to the closing count. None of the changes
-alters a wallet's chain of balances, so they can all be applied at once without upsetting any other shift.
+Any other change to a cash count is merely *arithmetic*. Spark reduces each shift to the totals of all that is beyond
+doubt and the few slips that are not, and ``shift_search`` picks among those.
 """
 
-from functools import reduce
-
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tillbook.functions.dates import file_date, in_business_period
-from tillbook.functions.money import reaches_cashout, wallet_move
+from tillbook.functions.money import held_balance, reaches_cashout, total
 from tillbook.layers.shifts import shift_figures
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.schema import BALANCE, EXTERNAL, MONEY_TOTAL, PHONE, SHIFT, WALLET
+from tillbook.recovery import shift_search
+from tillbook.schema import BALANCE, EXTERNAL, MONEY, PHONE, SHIFT, WALLET
 from tillbook.sources.scratch import materialize
 
+# The search travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(shift_search)
 
-def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per unbalanced shift of a hand-keyed ledger and change proposed for it.
+_CHANGES_TYPE = (
+    "array<struct<entry_id bigint, is_supported boolean, "
+    f"new_amount {MONEY}, new_flag boolean, new_date date, new_cash {MONEY}>>"
+)
 
-    Each row has the shift's ``difference`` and number of ``changes``, the ``entry_id`` and ``field`` to change, the
-    recorded and proposed values as text, and the ``evidence``. Where that is ``arithmetic_only``, look first at
-    ``other_damage``: faults in the shift's rows that none of these changes can mend. A shift that cannot be balanced,
-    because it has no wallet balances or a single row, gets a row without a field.
-    """
-    rows = materialize(ledger.drop(PHONE, "customer_name"))
-    as_recorded = materialize(_shifts_with_ends(rows))
-    moves = materialize(_date_changes(rows, as_recorded, policy))
-
-    redated = _redate(rows, moves)
-    shifts = materialize(_with_adjoining_counts(_shifts_with_ends(redated)).where(~F.col("is_true_shift")))
-    suspects = materialize(_suspects(redated, shifts.where(~_has_free_count()), policy))
-    supported = materialize(_smallest_balancing_choice(suspects))
-    unsupported = _settle_by_count(shifts.join(supported.select(SHIFT).distinct(), SHIFT, "left_anti"))
-
-    redating = _change("date", F.col("entry_id"), F.col("recorded_date"), F.col("filed_on"), "file_date")
-    both_shifts = F.explode(F.array("recorded_date", "filed_on")).alias("date")
-    moved = moves.select("branch_name", both_shifts, *redating)
-    changes = materialize(reduce(DataFrame.unionByName, (moved, supported, unsupported, _lone_counts(shifts))))
-    counts = changes.groupBy(*SHIFT).agg(F.count("field").alias("changes"))
-    unbalanced = as_recorded.where(~F.col("is_true_shift")).select(*SHIFT, "difference")
-    unbalanced = unbalanced.join(_other_damage(rows), SHIFT).join(counts, SHIFT)
-    return lookup(changes, unbalanced, SHIFT, "inner").select(*unbalanced.columns, *changes.drop(*SHIFT).columns)
-
-
-def _change(
-    field: str | None, entry: Column, recorded: Column, proposed: Column, evidence: str | Column
-) -> list[Column]:
-    return [
-        entry.cast("bigint").alias("entry_id"),
-        F.lit(field).cast("string").alias("field"),
-        recorded.cast("string").alias("recorded_value"),
-        proposed.cast("string").alias("proposed_value"),
-        F.lit(evidence).alias("evidence"),
-    ]
-
-
-def _ends(rows: DataFrame, *group: str) -> DataFrame:
-    position = F.struct("transaction_id", "entry_id")
-    return rows.groupBy(*group).agg(F.min(position).alias("first"), F.max(position).alias("last"))
-
-
-def _shifts_with_ends(rows: DataFrame) -> DataFrame:
-    return shift_figures(rows).join(_ends(rows, *SHIFT), SHIFT)
-
-
-def _other_damage(rows: DataFrame) -> DataFrame:
-    change = F.col(BALANCE) - F.col("total_before")
-    faults = {
-        "broken_chain": change != wallet_move(F.col("transaction_type"), F.col("amount")),
-        "missing_balance": change.isNull(),
-        "stray_slip": F.col("transaction_id").isNull() | F.col(WALLET).isNull(),
-    }
-    found = (F.when(F.bool_or(fault), name) for name, fault in faults.items())
-    return rows.groupBy(*SHIFT).agg(F.concat_ws(",", *found).alias("other_damage"))
-
-
-def _redate(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves.select("entry_id", "filed_on"), "entry_id", "left")
-    return moved.withColumn("date", F.coalesce("filed_on", "date")).drop("filed_on")
-
-
-def _date_changes(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFrame:
-    """The slips to move to the shift of their file: those that are out of place and whose move does some good."""
-    recorded, position = F.col("recorded_date"), F.struct("transaction_id", "entry_id")
-    within_ends = position.between(F.col("first"), F.col("last")).eqNullSafe(True)
-    # A date before the file's may just be a late delivery, unless the id belongs among that day's.
-    is_misdated = recorded.isNull() | (recorded > F.col("date")) | ~in_business_period(recorded, policy) | within_ends
-    filed = rows.withColumn("filed_on", file_date(F.col("source_file")))
-    filed_elsewhere = filed.where(~F.col("date").eqNullSafe(F.col("filed_on")))
-    movable = lookup(filed_elsewhere, shifts.where("is_true_shift"), SHIFT, "left_anti").withColumns(
-        {"recorded_date": F.col("date"), "date": F.col("filed_on")}
-    )
-    targets = shifts.select(*SHIFT, "first", "last", F.col("difference").alias("difference_before"))
-    misdated = lookup(movable, targets, SHIFT, "inner").where(is_misdated).drop("first", "last")
-    alters_figures = (F.col("transaction_type") == EXTERNAL) | ~within_ends
-    target_was_balanced = F.col("difference_before").eqNullSafe(0)
-    candidates = materialize(
-        lookup(misdated, _ends(rows, *SHIFT, WALLET), [*SHIFT, WALLET], null_safe=True)
-        .where(recorded.isNotNull() | (alters_figures & ~target_was_balanced))
-        .select(*SHIFT, "entry_id", "recorded_date", "filed_on", "difference_before")
-    )
-    trial = shift_figures(lookup(_redate(rows, candidates), candidates.select(SHIFT).distinct(), SHIFT, "left_semi"))
-    completes_target = F.col("difference_before").isNull() & F.col("difference").isNotNull()
-    relieves_source = recorded.isNotNull() & ~target_was_balanced
-    helpful = lookup(candidates, trial, SHIFT).where(F.col("is_true_shift") | completes_target | relieves_source)
-    return helpful.select("branch_name", "entry_id", "recorded_date", "filed_on")
 
+def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The changes, numbered by ``change_no``, that together balance or empty each unbalanced shift of a backlog.
 
-def _with_adjoining_counts(shifts: DataFrame) -> DataFrame:
-    """Add the counts of the shifts on either side, ``wallet_gain``, and the ``gap`` that changes have to close."""
+    They have as few ``arithmetic_changes`` as possible, and then are as few as possible. Each names an ``entry_id``
+    and one new value, and no money is ever set to null or below 0. Every shift is judged alone, on the ledger as it
+    is. One that nothing can balance gets a single row with ``change_no`` 0.
+    """
+    rows = materialize(ledger.drop(PHONE, "customer_name", "source_file"))
     calendar = Window.partitionBy("branch_name").orderBy("date")
-    wallet_gain = (F.col("wallet_sum_end") + F.col("external_sum") - F.col("wallet_sum_start")).cast(MONEY_TOTAL)
-    return shifts.withColumns(
-        {
-            "previous_close": F.lag("cash_end").over(calendar),
-            "next_open": F.lead("cash_start").over(calendar),
-            "wallet_gain": wallet_gain,
-            # A single row's count is both the opening and the closing cash, so it cancels out.
-            "gap": F.when(F.col("entries") == 1, wallet_gain).otherwise(F.col("difference")),
-        }
+    counts = {"previous_close": F.lag("cash_end").over(calendar), "next_open": F.lead("cash_start").over(calendar)}
+    shifts = materialize(shift_figures(rows).withColumns(counts).where("NOT is_true_shift").select(*SHIFT, *counts))
+    doubts = _doubts(lookup(_slips(rows, policy), shifts, SHIFT, "left_semi")).join(shifts, SHIFT)
+
+    changes_type, fewest_changes = DataType.fromDDL(_CHANGES_TYPE), shift_search.fewest_changes
+
+    @F.arrow_udf(changes_type)
+    def search(batch: pa.Array) -> pa.Array:
+        return pa.array([fewest_changes(shift.as_py()) for shift in batch], to_arrow_type(changes_type))
+
+    solved = doubts.select(*SHIFT, search(F.struct(*doubts.drop(*SHIFT).columns)).alias("changes"))
+    arithmetic = F.size(F.filter("changes", lambda change: ~change.is_supported))
+    return solved.select("*", F.posexplode_outer("changes").alias("place", "change")).select(
+        *SHIFT,
+        F.zeroifnull(F.col("place") + 1).alias("change_no"),
+        F.when(F.col("place").isNotNull(), arithmetic).alias("arithmetic_changes"),
+        "change.*",
     )
 
 
-def _has_free_count() -> Column:
-    """Whether a count is missing that has to be supplied anyway and can then absorb any difference."""
-    return (F.col("entries") > 1) & (F.col("cash_start").isNull() | F.col("cash_end").isNull())
-
-
-def _suspects(rows: DataFrame, shifts: DataFrame, policy: Policy) -> DataFrame:
-    """The changes that other records support, each with its ``effect`` on its shift's ``gap``."""
-    rows = lookup(rows, shifts.select(*SHIFT, "gap"), SHIFT, "inner")
-    entry, balance, flag = F.col("entry_id"), F.col(BALANCE), F.col("is_cashout_row")
-
-    def listed(source: DataFrame, effect: Column, change: list[Column]) -> DataFrame:
-        return source.select(*SHIFT, *change, "gap", effect.cast(MONEY_TOTAL).alias("effect")).where("effect != 0")
-
-    closing_row = F.max(F.struct("ranked", entry, "transaction_type", balance, flag)).alias("row")
-    closing_rows = rows.groupBy(*SHIFT, "gap", WALLET).agg(closing_row).select(*SHIFT, "gap", "row.*")
-    is_due = reaches_cashout(F.col("transaction_type"), balance, policy)
-    flag_effect = balance * (flag.eqNullSafe(True).cast("int") - is_due.cast("int"))
-
-    fall = F.col("total_before") - balance
-    transfers = rows.where((F.col("transaction_type") == EXTERNAL) & (fall >= 0))
-
-    tills = shifts.where(F.col("entries") > 1)
-    opening, closing, before, after = map(F.col, ("cash_start", "cash_end", "previous_close", "next_open"))
-    first_entry, last_entry = F.col("first.entry_id"), F.col("last.entry_id")
-    kinds = (
-        listed(closing_rows, flag_effect, _change("is_cashout_row", entry, flag, is_due, "cashout_threshold")),
-        listed(transfers, fall - F.col("amount"), _change("amount", entry, F.col("amount"), fall, "wallet_balances")),
-        listed(tills, opening - before, _change("cash_balance", first_entry, opening, before, "shift_before")),
-        listed(tills, after - closing, _change("cash_balance", last_entry, closing, after, "shift_after")),
-    )
-    return reduce(DataFrame.union, kinds)
-
-
-def _smallest_balancing_choice(suspects: DataFrame) -> DataFrame:
-    """Per shift, the fewest suspects that close its gap: one of them, all but one, or all.
-
-    Suspects are nearly always real errors, so other combinations would only balance by coincidence.
-    """
-    suspect, gap, effect = F.struct("entry_id", "field"), F.col("gap"), F.col("effect")
-    totals = suspects.groupBy(*SHIFT).agg(F.count("*").alias("suspects"), F.sum("effect").alias("all_effects"))
-
-    def choice(size: Column, only: Column | None = None, without: Column | None = None) -> Column:
-        return F.struct(size.alias("size"), F.lit(only).alias("only"), F.lit(without).alias("without"))
-
-    balancing = (
-        F.when(gap + effect == 0, choice(F.lit(1), only=suspect))
-        .when(gap + F.col("all_effects") - effect == 0, choice(F.col("suspects") - 1, without=suspect))
-        .when(gap + F.col("all_effects") == 0, choice(F.col("suspects")))
+def _slips(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Each row as a ``slip`` with its supported new values, in its own shift and in any that it could move to."""
+    beside = F.explode(F.array(F.col("ranked") - 1, F.col("ranked") + 1)).alias("ranked")
+    votes = rows.select(WALLET, beside, F.col("date").alias("shared_date"))
+    shared_dates = votes.groupBy(*votes.columns).count().where("count = 2")
+
+    def if_new(value: Column, recorded: Column) -> Column:
+        return F.when(~value.eqNullSafe(recorded), value)
+
+    kind, balance = F.col("transaction_type"), F.col(BALANCE)
+    fall, is_due = F.col("total_before") - balance, reaches_cashout(kind, balance, policy)
+    transferred = F.zeroifnull(F.when(kind == EXTERNAL, F.col("amount")))
+    new_date = if_new(F.col("shared_date"), F.col("date"))
+    slip = F.struct(
+        "transaction_id",
+        "entry_id",
+        (F.col("in_shift_of") == F.col("date")).eqNullSafe(True).alias("is_member"),
+        F.col("cash_balance").alias("cash"),
+        F.col("total_before").alias("opening"),
+        held_balance().alias("closing"),
+        F.when(is_due, 0).otherwise(balance).alias("closing_by_threshold"),
+        transferred.alias("transferred"),
+        if_new(F.when((kind == EXTERNAL) & (fall >= 0), fall), transferred).alias("new_amount"),
+        if_new(is_due, F.col("is_cashout_row").eqNullSafe(True)).alias("new_flag"),
+        new_date.alias("new_date"),
     )
-    best = lookup(suspects.where(gap != 0), totals, SHIFT).groupBy(*SHIFT).agg(F.min(balancing).alias("best")).dropna()
-    is_chosen = F.coalesce(suspect == F.col("best.only"), suspect != F.col("best.without"), F.lit(True))
-    return lookup(suspects, best, SHIFT, "inner").where(is_chosen).drop("gap", "effect", "best")
-
-
-def _settle_by_count(shifts: DataFrame) -> DataFrame:
-    """Balance shifts through their cash alone: supply the missing counts, or else rewrite the closing one."""
-    opening, closing, gain = F.col("cash_start"), F.col("cash_end"), F.col("wallet_gain")
-    can_settle = (F.col("entries") > 1) & gain.isNotNull()
-    new_opening = F.coalesce(opening, closing + gain, "previous_close", F.col("next_open") + gain, F.abs(gain))
-    new_closing = new_opening - gain
-    closing_changes = ~closing.eqNullSafe(new_closing)
-
-    def recount(end: str, recorded: Column, proposed: Column, adjoining: str, evidence: str) -> list[Column]:
-        support = F.when(proposed == F.col(adjoining), evidence).otherwise("arithmetic_only")
-        return _change("cash_balance", F.col(end)["entry_id"], recorded, proposed, support)
-
-    nothing = F.lit(None)
-    kinds = (
-        (can_settle & opening.isNull(), recount("first", opening, new_opening, "previous_close", "shift_before")),
-        (can_settle & closing_changes, recount("last", closing, new_closing, "next_open", "shift_after")),
-        (~can_settle & ~F.col("gap").eqNullSafe(0), _change(None, nothing, nothing, nothing, "cannot_balance")),
+    return (
+        join_null_safe(rows, shared_dates, [WALLET, "ranked"], "left")
+        .withColumn("in_shift_of", F.explode(F.array_compact(F.array("date", new_date))))
+        .select("branch_name", F.col("in_shift_of").alias("date"), WALLET, slip.alias("slip"))
     )
-    return reduce(DataFrame.union, (shifts.where(applies).select(*SHIFT, *change) for applies, change in kinds))
 
 
-def _lone_counts(shifts: DataFrame) -> DataFrame:
-    """A one-row shift that lacks its count needs one to be complete, and any value will do."""
-    adjoining = F.coalesce("previous_close", "next_open")
-    evidence = (
-        F.when(F.col("previous_close").isNotNull(), "shift_before")
-        .when(F.col("next_open").isNotNull(), "shift_after")
-        .otherwise("arithmetic_only")
+def _doubts(slips: DataFrame) -> DataFrame:
+    """One row per shift in the form that ``shift_search`` takes. Only slips that a change can concern are listed."""
+    slip, stays = F.col("slip"), F.col("slip.new_date").isNull()
+    wallets = slips.groupBy(*SHIFT, WALLET).agg(
+        F.min(F.when(stays, slip)).alias("first"),
+        F.max(F.when(stays, slip)).alias("last"),
+        total(slip["transferred"], stays).alias("transferred"),
+        F.collect_list(F.when(stays & slip["new_amount"].isNotNull(), slip)).alias("transfers"),
+        F.collect_list(F.when(~stays, slip)).alias("movable"),
+    )
+    is_settled = (F.size("movable") == 0) & F.col("last.new_flag").isNull()
+    deciding_slips = F.sort_array(F.array_union("movable", F.array_compact(F.array("first", "last"))))
+    return wallets.groupBy(*SHIFT).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum(F.when(is_settled, F.col("first.opening"))).alias("opening"),
+        F.sum(F.when(is_settled, F.col("last.closing"))).alias("closing"),
+        total("transferred").alias("transferred"),
+        F.sort_array(F.flatten(F.collect_list(F.when(F.size("transfers") > 0, F.col("transfers"))))).alias("transfers"),
+        F.sort_array(F.collect_list(F.when(~is_settled, deciding_slips))).alias("wallets"),
     )
-    count = _change("cash_balance", F.col("first.entry_id"), F.col("cash_start"), F.zeroifnull(adjoining), evidence)
-    return shifts.where((F.col("entries") == 1) & F.col("cash_start").isNull()).select(*SHIFT, *count)
