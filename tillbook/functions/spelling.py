@@ -27,6 +27,11 @@ def plain_name(name: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
 
 
+def consonants(name: Column) -> Column:
+    """A plain name without doubled letters and without vowels but for initials, where transliterations differ most."""
+    return F.regexp_replace(F.regexp_replace(name, r"(?<=\S)[aeiouy]", ""), r"(.)\1+", "$1")
+
+
 def plain_label(label: Column) -> Column:
     """A type or branch name regardless of case and surrounding spaces."""
     return F.lower(F.trim(label))

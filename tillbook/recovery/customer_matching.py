@@ -1,7 +1,8 @@
 """Learning, without labels, which hand-keyed customer records are the same person.
 
-A *clue* is a key that survives one kind of slip: a phone with any one digit left out, a first name alone, an initial
-with a surname. Records that share a key are linked through one hub, so no pairs are ever listed or compared.
+A *clue* is a key that survives one kind of slip: a phone or a first name with any one character left out, an initial
+with a surname, the consonants of a name. Records that share a key are linked through one hub, so no pairs are ever
+listed or compared.
 
 How far a clue can be trusted is measured on the records themselves. Customers keep to one branch, so records that
 share a key by accident come from different branches as often as any two records do, and true matches hardly ever. The
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.spelling import national_number, plain_label, plain_name
+from tillbook.functions.spelling import consonants, national_number, plain_label, plain_name
 from tillbook.operators.graphs import connected_components, relabel, star_edges
 from tillbook.operators.joins import lookup
 from tillbook.schema import PHONE
@@ -27,6 +28,8 @@ PRIOR_LINKS = 3
 PHONE_DIGITS = 11
 # A number that is cut short must keep this many digits to count.
 PHONE_STEM_DIGITS = 7
+# Shorter first names are too easily one letter apart, and longer words are no names.
+MIN_NAME_LETTERS, MAX_NAME_LETTERS = 5, 40
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,8 @@ def match_customers(standardized: DataFrame, required_precision: float = REQUIRE
 
     learned = []
     # Weaker clues are weighed after the stronger ones have been used, on the links that they alone would add.
-    for clues, prior in ((_same_phone_clues(), 1.0), (_similar_phone_clues(), 1.0), (_name_clues(), 0.0)):
-        keys = materialize(_keys(records, clues))
+    for keys_of, prior in ((_same_phone_keys, 1.0), (_similar_phone_keys, 1.0), (_stem_keys, 0.5), (_name_keys, 0.0)):
+        keys = materialize(keys_of(records))
         reliabilities = _reliabilities(keys, prior, same_branch_by_chance)
         records = materialize(_linked(records, keys, reliabilities, required_precision))
         learned += reliabilities
@@ -103,10 +106,14 @@ def _name_forms() -> dict[str, Column]:
     """Arrays of the forms that a name keeps when it is reordered, cut to one word, abbreviated or misspelled."""
     first, initial = F.get("words", 0), F.substring(F.get("words", 0), 1, 1)
     surnames = F.array(F.get("words", 1), F.when(F.size("words") > 2, F.element_at("words", -1)))
+    is_name = F.length(first).between(MIN_NAME_LETTERS, MAX_NAME_LETTERS)
+    one_letter_out = F.transform(F.sequence(F.lit(1), F.length(first)), lambda at: F.overlay(first, F.lit(""), at, 1))
     return {
         "whole_name": F.array(F.array_join(F.sort_array("words"), " ")),
         "first_name": F.array(first),
         "initial_and_surname": F.transform(surnames, lambda surname: F.concat(initial, F.lit(" "), surname)),
+        "similar_first_name": F.array_append(F.when(is_name, one_letter_out).otherwise(F.array()), first),
+        "consonants": F.when(F.size("words") > 1, F.array(consonants(F.array_join("words", " ")))),
     }
 
 
@@ -117,24 +124,35 @@ def _with_name_forms(phone_form: str, phones: Column) -> dict[str, Column]:
     return {f"{phone_form}+{name_form}": F.flatten(with_each(names)) for name_form, names in _name_forms().items()}
 
 
-def _same_phone_clues() -> dict[str, Column]:
+def _same_phone_keys(records: DataFrame) -> DataFrame:
     phone = F.array("phone")
-    return _with_name_forms("same_phone", phone) | {"same_phone+no_name": F.when(F.col("words").isNull(), phone)}
+    nameless = {"same_phone+no_name": F.when(F.col("words").isNull(), phone)}
+    return _keys(records, _with_name_forms("same_phone", phone) | nameless)
 
 
-def _similar_phone_clues() -> dict[str, Column]:
+def _similar_phone_keys(records: DataFrame) -> DataFrame:
     phone, length = F.col("phone"), F.length("phone")
     # Leaving one digit out of each makes two numbers equal that differ by a wrong, missing, extra or swapped digit.
     one_digit_out = (F.overlay(phone, F.lit(""), place, 1) for place in range(1, PHONE_DIGITS + 2))
     similar = F.when(F.abs(length - PHONE_DIGITS) <= 1, F.array(*one_digit_out))
-    stem = F.when(length >= PHONE_STEM_DIGITS, F.array(F.substring(phone, 1, PHONE_STEM_DIGITS)))
-    return _with_name_forms("similar_phone", similar) | _with_name_forms("phone_stem", stem)
+    return _keys(records, _with_name_forms("similar_phone", similar))
 
 
-def _name_clues() -> dict[str, Column]:
-    forms = _name_forms()
+def _stem_keys(records: DataFrame) -> DataFrame:
+    """Keys that tie a number that was cut short to the one person whose whole number begins with it."""
+    phone, length = F.col("phone"), F.length("phone")
+    stems = F.array(*(F.substring(phone, 1, digits) for digits in range(PHONE_STEM_DIGITS, PHONE_DIGITS)))
+    cut = records.where(length.between(PHONE_STEM_DIGITS, PHONE_DIGITS - 1))
+    cut = _keys(cut, _with_name_forms("phone_stem", F.array(phone)))
+    whole = _keys(records.where(length >= PHONE_DIGITS), _with_name_forms("phone_stem", stems)).groupBy("clue", "key")
+    owners = whole.agg(F.min("person").alias("person"), F.max("person").alias("other"), F.min("home").alias("home"))
+    return cut.unionByName(owners.where("person = other").drop("other"))
+
+
+def _name_keys(records: DataFrame) -> DataFrame:
+    forms = {form: keys for form, keys in _name_forms().items() if form != "similar_first_name"}
     is_spelled_out = (F.size("words") > 1) & (F.length(F.get("words", 0)) > 1)
-    return forms | {"whole_name": F.when(is_spelled_out, forms["whole_name"])}
+    return _keys(records, forms | {"whole_name": F.when(is_spelled_out, forms["whole_name"])})
 
 
 def _keys(records: DataFrame, clues: Mapping[str, Column]) -> DataFrame:
