@@ -1,7 +1,9 @@
 """The recovery jobs, on rows that are made up or deliberately damaged for the tests."""
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.rows import awkward_backlog, backlog, money, numbered, slip
+from tests.shift_trials import CHANGED_COLUMNS, ShiftTrials
 from tillbook.functions.money import wallet_move
 from tillbook.layers.books import Books
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
@@ -44,22 +47,6 @@ def sound_books(days: int, rows_per_day: int, seed: int = 0) -> list[dict]:
     return numbered(rows, "entry_id")
 
 
-def with_fixes(entries: list[dict], fixes: list) -> list[dict]:
-    fixed = {row["entry_id"]: dict(row) for row in entries}
-    for fix in fixes:
-        if fix.field == "date":
-            fixed[fix.entry_id]["timestamp_text"] = f"{fix.proposed_value} 12:00:00"
-        elif fix.field == "is_cashout_row":
-            fixed[fix.entry_id][fix.field] = fix.proposed_value == "true"
-        elif fix.field:
-            fixed[fix.entry_id][fix.field] = money(fix.proposed_value)
-    return list(fixed.values())
-
-
-def unbalanced(spark, entries: list[dict]) -> set[tuple]:
-    return set(Books(backlog(spark, entries)).shifts.where("NOT is_true_shift").select("branch_name", "date").collect())
-
-
 @pytest.mark.parametrize("rows_per_slice", [40, 100_000])
 def test_runs_with_many_cashouts_are_filled_as_by_walking_along_them(spark, configure, rows_per_slice):
     configure(ROWS_PER_SLICE_SETTING, rows_per_slice)
@@ -120,37 +107,136 @@ def test_putting_strays_back_mends_links_of_the_sample_backlog_and_breaks_none(s
     assert broken_links(mended) < broken_links(raw)
 
 
+def test_runs_of_lost_slips_and_timeless_slips_go_back_in_order(spark):
+    truth = sound_books(days=15, rows_per_day=40, seed=3)
+    entries = {row["entry_id"]: dict(row) for row in truth}
+    chain = [row["entry_id"] for row in truth if row["myphone"] == "01000000001"]
+    losses = [{"transaction_id": None}, {"transaction_id": None, "timestamp_text": None}, {"myphone": None}]
+    expected, start = [], 2
+    for run_no, length in enumerate([1, 1, *range(2, 11), 6]):
+        for place in range(start, start + length):
+            entries[chain[place]].update(losses[(place if run_no == 11 else run_no) % 3])
+            expected.append((chain[place], "01000000001", chain[place - 1], chain[place + 1]))
+        start += length + 1 + run_no % 2
+    # Later gaps of another wallet that share one balance or the amount with the first timeless slip.
+    timeless = truth[chain[4] - 1]
+    after, move = timeless[BALANCE], brute_force.DIRECTION[timeless["transaction_type"]] * timeless["amount"]
+    for number, balance in enumerate([after - move, 777_777, after, 90_000, 90_000 + move], 1000):
+        details = {"myphone": "01200000009", "timestamp_text": "2024-04-01 09:00:00", "entry_id": number}
+        entries[number] = slip(number, "send", 0, balance, **details)
+
+    raw = backlog(spark, entries.values())
+    placed = materialize(place_stray_slips(raw).where("entry_id < 1000"))
+    found = placed.select("entry_id", "placed_wallet", "after_entry_id", "before_entry_id")
+    assert_same_rows(found.collect(), expected)
+    mended = put_back(raw, placed).where("myphone = '01000000001'").orderBy("transaction_id", F.desc("entry_id"))
+    assert [row.entry_id for row in mended.collect()] == chain
+
+
 def test_planted_mistakes_are_named_as_the_fixes(spark):
     entries = sound_books(days=14, rows_per_day=12)
     days = [entries[start : start + 12] for start in range(0, len(entries), 12)]
     expected = []
 
-    def spoil(row: dict, field: str, wrong: object, evidence: str) -> None:
-        column = "timestamp_text" if field == "date" else field
-        right = row[column][:10] if field == "date" else str(row[column]).lower()
-        expected.append((row["entry_id"], field, right, evidence))
+    def spoil(row: dict, column: str, wrong: object, is_supported: bool = True) -> None:
+        expected.append((row["entry_id"], is_supported, row[column]))
         row[column] = wrong
 
     transfer = next(row for row in days[5] if row["transaction_type"] == "external")
-    spoil(days[1][0], "cash_balance", money(5), "shift_before")
-    spoil(days[3][-1], "cash_balance", None, "shift_after")
-    spoil(transfer, "amount", transfer["amount"] * 10, "wallet_balances")
-    spoil(days[7][-1], "date", "smudged", "file_date")
-    spoil(days[9][-1], "is_cashout_row", True, "cashout_threshold")
-    spoil(days[9][0], "cash_balance", money(5), "shift_before")
-    spoil(days[13][-1], "cash_balance", money(5), "arithmetic_only")
-
-    fixes = propose_fixes(Books(backlog(spark, entries)).ledger)
-    assert_same_rows(fixes.select("entry_id", "field", "proposed_value", "evidence").collect(), expected)
-
+    spoil(days[1][0], "cash_balance", money(5))
+    spoil(days[3][-1], "cash_balance", None)
+    spoil(transfer, "amount", transfer["amount"] * 10)
+    spoil(days[9][-1], "is_cashout_row", True)
+    spoil(days[9][0], "cash_balance", money(5))
+    spoil(days[13][-1], "cash_balance", money(5), is_supported=False)
 
-@pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_applying_all_fixes_balances_every_shift_that_can_be_balanced(spark, medium_data, source):
-    entries = sample_entries(medium_data) if source == "sample" else awkward_backlog(seed=4, size=400)
     fixes = propose_fixes(Books(backlog(spark, entries)).ledger).collect()
-    assert {(fix.branch_name, fix.date) for fix in fixes} == unbalanced(spark, entries)
-    hopeless = {(fix.branch_name, fix.date) for fix in fixes if fix.evidence == "cannot_balance"}
-    assert unbalanced(spark, with_fixes(entries, fixes)) == hopeless
+    found = [(fix.entry_id, fix.is_supported, *(new for new in fix[-4:] if new is not None)) for fix in fixes]
+    assert sorted(found) == sorted(expected)
+
+
+def heavily_spoiled_books() -> list[dict]:
+    """Shifts with up to a dozen suspects each, among them overnight top-ups of the till, which are no mistakes."""
+    chance, entries = random.Random(2), sound_books(days=28, rows_per_day=24, seed=2)
+    for place, row in enumerate(entries):
+        if row["cash_balance"] is not None:
+            row["cash_balance"] = None if chance.random() < 0.1 else row["cash_balance"] + place // 48 * 5000
+        if row["transaction_type"] == "external" and chance.random() < 0.7:
+            row["amount"] += chance.choice([-100, 100, 200, 300, 777])
+        row["is_cashout_row"] = chance.random() < 0.2
+        if chance.random() < 0.06:
+            row["timestamp_text"] = chance.choice([None, "2024-03-05 09:00:00", "2023-01-01 09:00:00"])
+    return entries
+
+
+@pytest.mark.parametrize("source", ["sample", "awkward", "spoiled"])
+def test_the_fixes_balance_their_shift_and_no_fewer_would(spark, medium_data, source):
+    sources = {
+        "sample": lambda: sample_entries(medium_data),
+        "awkward": lambda: awkward_backlog(seed=4, size=1500),
+        "spoiled": heavily_spoiled_books,
+    }
+    ledger = Books(backlog(spark, sources[source]())).ledger
+    trials, fixes = ShiftTrials([row.asDict() for row in ledger.collect()]), defaultdict(list)
+    for fix in propose_fixes(ledger).orderBy("change_no").collect():
+        fixes[fix.branch_name, fix.date].append(fix)
+
+    assert fixes.keys() == trials.unbalanced()
+    for shift, own in fixes.items():
+        if (fewest := trials.fewest(shift)) is None:
+            assert [fix[2:] for fix in own] == [(0, *[None] * 7)]
+            continue
+        cells = ((fix.entry_id, *cell) for fix in own for cell in zip(CHANGED_COLUMNS, fix[-4:]))
+        changes = [cell for cell in cells if cell[2] is not None]
+        assert [fix.change_no for fix in own] == list(range(1, len(changes) + 1))
+        assert [fix.is_supported for fix in own] == [change in trials.supported(shift) for change in changes]
+        assert trials.is_settled(shift, changes) and all(fix.new_cash is None or fix.new_cash >= 0 for fix in own)
+        assert {(fix.arithmetic_changes, len(own)) for fix in own} == {fewest}
+
+
+def people_of(spark, entries: list[dict]) -> dict[tuple, int]:
+    records = match_customers(Books(backlog(spark, entries)).standardized).records.collect()
+    return {(row[PHONE], row.customer_name): row.person_id for row in records}
+
+
+def test_spellings_of_one_name_join_but_whole_phones_with_one_stem_do_not(spark):
+    records = {
+        ("01011112222", "Mohamed Hassan"): 1,
+        ("01011112222", "Mohammed Hasan"): 1,
+        ("01011112222", "Muhammad Hassan"): 1,
+        ("01233334444", "Ahmed Saleh"): 2,
+        ("01233339876", "Ahmed Farouk"): 3,
+        ("0123333", "Ahmed"): 4,
+    }
+    found = people_of(spark, [slip(1, customer_phone_number=phone, customer_name=name) for phone, name in records])
+    assert brute_force.groups(found.items()) == brute_force.groups(records.items())
+
+
+def test_precision_and_recall_hold_with_both_names_misspelled_and_one_dominant_branch(spark):
+    chance = random.Random(11)
+
+    def word() -> str:
+        return "".join(chance.choice("bdklmnrst") + chance.choice("aeiou") for _ in range(3))
+
+    def mistyped(text: str, alphabet: str) -> str:
+        at = chance.randrange(3 if text.isdigit() else 0, len(text))
+        return text[:at] + chance.choice(["", chance.choice(alphabet), 2 * text[at]]) + text[at + 1 :]
+
+    first_names, surnames, entries, truth = [word() for _ in range(20)], [word() for _ in range(60)], [], {}
+    for person in range(400):
+        names, phone = [chance.choice(first_names), chance.choice(surnames)], f"010{chance.randrange(10**8):08d}"
+        records = [(phone, " ".join(names))]
+        for number in (phone, mistyped(phone, "0123456789").zfill(len(phone))):
+            records.append((number, " ".join(mistyped(name, "bdklmnrstaeiou") for name in names)))
+        truth |= dict.fromkeys(records, person)
+        branch = "Head office" if person % 10 < 7 else str(person % 10)
+        entries += [slip(1, customer_phone_number=own, customer_name=name, branch_name=branch) for own, name in records]
+
+    def pairs(people: dict) -> set:
+        return {frozenset(pair) for group in brute_force.groups(people.items()) for pair in combinations(group, 2)}
+
+    found, true = pairs(people_of(spark, entries)), pairs(truth)
+    assert len(found & true) >= 0.98 * len(found) and len(found & true) >= 0.97 * len(true)
 
 
 def test_misspelled_records_join_their_person_and_lookalikes_stay_apart(spark):

@@ -2,9 +2,12 @@
 
 A slip's balance and amount say what its wallet held before and after it, so neighbours in a wallet link up like a
 chain. A *stray* is a slip that has no place in a chain or contradicts the place it has, and a *gap* is a pair of
-neighbours that are not known to link up. Each stray is compared with the gap that opened last before its time among
-those that start at its opening balance, end at its closing balance, span its amount, or lie in its own wallet. That is
-one sorted pass, however many gaps share a balance.
+neighbours that are not known to link up. Lost slips that link up with each other form a *run*, which seeks a gap as if
+it were one slip.
+
+A stray can fit the gaps that have both its balances, one of them or its amount, or that lie in its own wallet. Among
+gaps that agree in these, only time and id can tell one from another, so it is compared with the last of each kind to
+open before its time or its id. That is one sorted pass, however many gaps share a balance.
 """
 
 from functools import cache
@@ -13,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cleaning import local_time
+from tillbook.functions.dates import file_date
 from tillbook.functions.money import carried_balance, wallet_move
 from tillbook.functions.spelling import national_number, plain_label
+from tillbook.operators.graphs import rank_paths
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -24,6 +29,8 @@ from tillbook.sources.scratch import materialize, materialize_counted
 BALANCE_CLUES = ("opening", "closing", "amount")
 # A slip with no place needs two clues in favour of one. It takes three to overrule what the clerk keyed.
 CLUES_TO_PLACE, CLUES_TO_MOVE = 2, 3
+# The position of a stray whose time or id is unknown: after every gap.
+END = 2**63 - 1
 
 
 def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -39,16 +46,21 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
     is_alone = F.col("left").isNull() & F.col("right").isNull()
     misfits = chained.where((_balance_clues(True) == 0) & ((_balance_clues(False) > 0) | is_alone))
-    found = _convincing(_with_nearest_gaps(lost.union(misfits.select("slip")), _gaps(chained)))
+    gaps = _gaps(chained)
+    runs = _runs(lost, gaps)
+    strays = lost.union(misfits.select("slip")).union(runs.where("place = 0").select("run"))
+    found = _convincing(_with_nearest_gaps(strays, gaps))
     # A wallet number that only lacks its zero or has a country code is already in the right chain.
     rewritten = chained.where(slip["wallet"] != slip[WALLET]).withColumn("evidence", _evidence())
 
-    places = found.unionByName(rewritten).unionByName(lost, allowMissingColumns=True)
-    best = F.max(F.struct(F.array_size("evidence"), "left", "right", "evidence"))
+    alone = found.where(slip["slips"] == 1).unionByName(rewritten).unionByName(lost, allowMissingColumns=True)
+    alone = alone.withColumns({"slips": F.lit(1), "placed_wallet": _gap_wallet(), "placed_id": _id_in_gap()})
+    places = alone.unionByName(_places_in_runs(found, runs))
+    best = F.max(F.struct(F.array_size("evidence"), "slips", "left", "right", "evidence", "placed_wallet", "placed_id"))
     problem = (
         F.when(slip["transaction_id"].isNull(), "id_lost")
         .when(slip["wallet"].isNull(), "wallet_lost")
-        .when(_gap_wallet().eqNullSafe(slip[WALLET]), "id_mistyped")
+        .when(F.col("placed_wallet").eqNullSafe(slip[WALLET]), "id_mistyped")
         .otherwise("wallet_mistyped")
     )
     return (
@@ -60,8 +72,8 @@ def place_stray_slips(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
             "slip.transaction_id",
             f"slip.{WALLET}",
             problem.alias("problem"),
-            _gap_wallet().alias("placed_wallet"),
-            _id_in_gap().alias("placed_id"),
+            "placed_wallet",
+            "placed_id",
             F.col("left.entry_id").alias("after_entry_id"),
             F.col("left.transaction_id").alias("after_id"),
             F.col("right.entry_id").alias("before_entry_id"),
@@ -89,7 +101,9 @@ def _distinct_slips(raw: DataFrame, policy: Policy) -> DataFrame:
         national_number(F.col(WALLET)).alias("wallet"),
         plain_label(F.col("branch_name")).alias("branch"),
         local_time(F.col("timestamp_text")).alias("time"),
+        file_date(F.col("source_file")).alias("filed_on"),
         *(value.cast(MONEY_TOTAL).alias(name) for name, value in money.items()),
+        F.lit(1).cast("bigint").alias("slips"),
     )
     # Without an id or a time there is no telling that two entries are one slip.
     on_its_own = F.when(F.col("transaction_id").isNull() & F.col("time").isNull(), F.col("entry_id"))
@@ -114,29 +128,106 @@ def _gaps(chained: DataFrame) -> DataFrame:
     return after_each.union(before_first).where(~(F.col("left.closing") == F.col("right.opening")).eqNullSafe(True))
 
 
+def _runs(lost: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each lost ``slip`` that links up with others: its ``place`` in their ``run``, and who comes before and after."""
+    links = _links(lost, gaps)
+    earlier, later, nobody = F.col("earlier"), F.col("later"), F.lit(None)
+    both_ends = links.select(later.alias("slip"), earlier, nobody.alias("later"))
+    both_ends = both_ends.union(links.select(earlier, nobody, later))
+    members = both_ends.groupBy("slip").agg(F.max(earlier).alias("earlier"), F.max(later).alias("later"))
+    members = members.withColumn("node", F.col("slip.entry_id"))
+    members = materialize(members.join(rank_paths(members.withColumn("previous", earlier["entry_id"])), "node"))
+
+    id_of_head = F.col("slip.transaction_id") - F.col("place")
+    run = F.struct(
+        F.col("head").alias("entry_id"),
+        F.min(id_of_head).alias("transaction_id"),
+        *(F.min(f"slip.{name}").alias(name) for name in (WALLET, "wallet", "branch", "time", "filed_on")),
+        F.sum("slip.move").cast(MONEY_TOTAL).alias("move"),
+        F.min_by("slip.opening", "place").alias("opening"),
+        F.max_by("slip.closing", "place").alias("closing"),
+        F.count("*").alias("slips"),
+    )
+    so_far = Sequences.of(members, ["head"], ["place"]).with_running_max("id_of_head", id_of_head)
+    so_far = so_far.with_running_max("latest_time", F.col("slip.time")).rows
+    return materialize(lookup(so_far, members.groupBy("head").agg(run.alias("run")), ["head"]))
+
+
+def _links(lost: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Lost slips of which the ``later`` is the next at its branch to open with what the ``earlier`` closed with.
+
+    The slips at the ends of gaps take part too, so that a run ends where the wallet's own chain takes over. A slip
+    without a time first seeks its partners on the day of its file, and then among all that are still without one.
+    """
+    slip, opens = F.col("later"), F.col("opens")
+    closings = lost.union(gaps.select("left")).select("slip", F.lit(False), "slip.closing")
+    openings = lost.union(gaps.select("right")).select("slip", F.lit(True), "slip.opening")
+    marks = closings.union(openings).toDF("later", "opens", "balance").dropna().select("*", "later.branch")
+    marks = marks.withColumn("entry_id", slip["entry_id"])
+
+    def adjacent(rows: DataFrame, assumed_time: Column) -> DataFrame:
+        timed = rows.withColumn("time", F.coalesce(_seconds(slip["time"]), assumed_time, F.when(opens, END)))
+        in_order = Sequences.of_computed(timed, ["branch", "balance"], ["time", "opens", "entry_id"])
+        pairs = in_order.with_previous(F.when(~opens, slip), "earlier").rows
+        same_wallet = ~(F.col("earlier.wallet") != slip["wallet"]).eqNullSafe(True)
+        return materialize(pairs.where(opens & same_wallet).select("earlier", "later").dropna())
+
+    nearby = adjacent(marks, _seconds(F.date_add(slip["filed_on"], opens.cast("int")).cast("timestamp_ntz")))
+    taken = nearby.select("earlier.entry_id", F.lit(False)).union(nearby.select("later.entry_id", F.lit(True)))
+    others = adjacent(marks.join(taken.toDF("entry_id", "opens"), ["entry_id", "opens"], "left_anti"), F.lit(None))
+    return nearby.union(others).where(_is_lost("earlier") & _is_lost("later")).where("earlier != later")
+
+
+def _places_in_runs(found: DataFrame, runs: DataFrame) -> DataFrame:
+    """The place of each member of a run that has found a gap. Ids are counted on from any that a member still has."""
+    members = lookup(runs, found.withColumnRenamed("slip", "run"), ["run"], "inner")
+    id_of_head = F.coalesce("id_of_head", "run.transaction_id", _free_id(F.col("latest_time"), F.col("run.slips")))
+    return members.select(
+        "slip",
+        F.coalesce("earlier", "left").alias("left"),
+        F.coalesce("later", "right").alias("right"),
+        "evidence",
+        "run.slips",
+        _gap_wallet().alias("placed_wallet"),
+        (id_of_head + F.col("place")).alias("placed_id"),
+    )
+
+
 def _with_nearest_gaps(strays: DataFrame, gaps: DataFrame) -> DataFrame:
     left, right, slip = F.col("left"), F.col("right"), F.col("slip")
-    gap_marks = gaps.select(
-        _search_keys(_gap_wallet(), F.coalesce("right.branch", "left.branch"), left["closing"], right["opening"]),
-        left["time"].alias("time"),
-        F.struct(left["time"], left, right).alias("gap"),
-    )
-    stray_marks = strays.select(
-        _search_keys(slip["wallet"], slip["branch"], slip["opening"], slip["closing"], slip["move"]),
-        F.coalesce(slip["time"], F.expr("TIMESTAMP_NTZ '9999-12-31'")).alias("time"),
-        slip,
+    span = F.struct(
+        _gap_wallet().alias("wallet"),
+        F.coalesce("right.branch", "left.branch").alias("branch"),
+        left["closing"].alias("opening"),
+        right["opening"].alias("closing"),
+        (right["opening"] - left["closing"]).alias("move"),
+        *(left[name].alias(name) for name in ("time", "transaction_id")),
     )
+    gap_marks = gaps.select(left, right, _search_marks(span))
+    gap_marks = gap_marks.select("key", "position", F.struct("position", left, right).alias("gap"))
+    stray_marks = strays.select(_search_marks(slip), slip).withColumn("position", F.coalesce("position", F.lit(END)))
     marks = gap_marks.unionByName(stray_marks, allowMissingColumns=True).withColumn("is_stray", slip.isNotNull())
-    nearest = Sequences.of_computed(marks, ["key"], ["time", "is_stray"]).with_running_max("nearest", F.col("gap"))
+    nearest = Sequences.of_computed(marks, ["key"], ["position", "is_stray"]).with_running_max("nearest", F.col("gap"))
     return nearest.rows.where("is_stray").select("slip", "nearest.left", "nearest.right")
 
 
-def _search_keys(
-    wallet: Column, branch: Column, opening: Column, closing: Column, move: Column | None = None
-) -> Column:
-    figures = zip(BALANCE_CLUES, (opening, closing, closing - opening if move is None else move), strict=True)
-    keys = (F.concat(F.lit(f"{clue} "), figure.cast("string"), F.lit(" at "), branch) for clue, figure in figures)
-    return F.explode(F.array_compact(F.array(wallet, *keys))).alias("key")
+def _search_marks(span: Column) -> Column:
+    """Each ``key`` under which a stray and a gap can meet, with their ``position`` in time or among the ids."""
+
+    def mark(position: Column, axis: str, *fields: str) -> Column:
+        parts = (part for field in fields for part in (F.lit(f" {field} "), span[field].cast("string")))
+        key = F.concat(F.lit(axis), *parts)
+        return F.when(key.isNotNull(), F.struct(key.alias("key"), position.alias("position")))
+
+    both_balances = [("opening", "closing", "wallet"), ("opening", "closing", "branch")]
+    one_clue = [("wallet",), *((figure, "branch") for figure in ("opening", "closing", "move"))]
+    by_time = (mark(_seconds(span["time"]), "time", *fields) for fields in both_balances + one_clue)
+    by_id = (mark(span["transaction_id"], "id", *fields) for fields in both_balances)
+    return F.inline(F.array_compact(F.array(*by_time, *by_id)))
+
+
+def _seconds(time: Column) -> Column:
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def _convincing(candidates: DataFrame) -> DataFrame:
@@ -153,19 +244,26 @@ def _convincing(candidates: DataFrame) -> DataFrame:
     movers = places.groupBy(slip["entry_id"].alias("neighbour")).agg(F.max(clues).alias("its_clues"))
     neighbours = places.withColumn("neighbour", F.explode(F.array("left.entry_id", "right.entry_id")))
     outdone = lookup(neighbours, movers, ["neighbour"], "inner").where(~_is_lost() & (F.col("its_clues") > clues))
-    return places.join(outdone, "slip", "left_anti")
+    # A slip between two lost ones only seems to fit neither of its neighbours.
+    confirmed = neighbours.where(_is_lost() & (_balance_clues(True) > 1)).select("neighbour")
+    is_confirmed = ~_is_lost() & (slip["entry_id"] == F.col("neighbour"))
+    return places.join(outdone, "slip", "left_anti").join(confirmed, is_confirmed, "left_anti")
 
 
-def _is_lost() -> Column:
-    return F.col("slip.transaction_id").isNull() | F.col("slip.wallet").isNull()
+def _is_lost(slip: str = "slip") -> Column:
+    return F.col(slip).isNotNull() & (F.col(slip)["transaction_id"].isNull() | F.col(slip)["wallet"].isNull())
 
 
 def _id_in_gap() -> Column:
+    return F.when(_clues()["id"], F.col("slip.transaction_id")).otherwise(_free_id(F.col("slip.time"), F.lit(1)))
+
+
+def _free_id(time: Column, slips: Column) -> Column:
+    """The first of so many consecutive ids at one end of the gap."""
     after, before = F.col("left.transaction_id"), F.col("right.transaction_id")
     # Ids also order a shift, so stay away from a neighbour of an earlier day.
-    joins_right = F.to_date("left.time") < F.to_date("slip.time")
-    beside = F.coalesce(F.when(joins_right, before - 1), after + 1, before - 1)
-    return F.when(_clues()["id"], F.col("slip.transaction_id")).otherwise(beside)
+    joins_right = F.to_date("left.time") < F.to_date(time)
+    return F.coalesce(F.when(joins_right, before - slips), after + 1, before - slips)
 
 
 def _gap_wallet() -> Column:
