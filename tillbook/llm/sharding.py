@@ -68,10 +68,11 @@ def assign_shards(
 
     first_slots = [start.rows_below - starts[i - i % ranges_per_shard].rows_below for i, start in enumerate(starts)]
     first_slot = F.get(F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>"), "range")
-    place = F.row_number().over(Window.partitionBy("range").orderBy(*keys)) - 1
+    in_order = Window.partitionBy("range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exchanged = histogram.cuts(starts).with_slice(keyed, "range").repartitionById(ranges, F.col("range"))
-    shard = F.floor(F.col("range") / ranges_per_shard).cast("int")
-    return restore(exchanged, rows, "size", shard=shard, slot=first_slot + place)
+    # Taken from the window, the shard keeps a caller's filter on it out of the binary search.
+    shard = F.floor(F.first("range").over(in_order) / ranges_per_shard).cast("int")
+    return restore(exchanged, rows, "size", shard=shard, slot=first_slot + F.row_number().over(in_order) - 1)
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -115,11 +116,14 @@ class _Histogram:
         """New keys from each of the bins, ascending. A bin that holds no other key than its probe's is left out."""
         cuts, key = self.cuts(probes), F.struct(*columns)
         lot = F.xxhash64(F.to_json(key), F.lit(probes[min(bins)].rows_below))
+        is_candidate = F.col("bin").isin(*bins) & ~F.to_json(key).isin(LOWEST_KEY, *cuts.positions)
+        # A filter on the bin would be pushed into the binary search, and double in size at each of its levels.
         drawn = (
             cuts.with_slice(self._sizes, "bin")
-            .where(F.col("bin").isin(*bins) & ~F.to_json(key).isin(LOWEST_KEY, *cuts.positions))
-            .groupBy("bin", F.pmod(lot, wanted // len(bins)))
-            .agg(F.min_by(key, lot).alias("key"))
+            .withColumn("lot", F.when(is_candidate, lot))
+            .groupBy("bin", F.pmod("lot", wanted // len(bins)))
+            .agg(F.min_by(key, "lot").alias("key"))
+            .where(F.col("key").isNotNull())
             .groupBy("bin")
             .agg(F.transform(F.sort_array(F.collect_list("key")), lambda value: F.to_json(value)))
         )
