@@ -155,6 +155,17 @@ def test_planted_mistakes_are_named_as_the_fixes(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_three_changes_are_found_among_hundreds_of_suspects(spark):
+    chance, entries = random.Random(1), sound_books(days=1, rows_per_day=900)
+    transfers = [row for row in entries if row["transaction_type"] == "external"]
+    errors = [money(chance.randrange(10**12) / 100) for _ in transfers]
+    for row, error in zip(transfers, errors):
+        row["amount"] += error
+    entries[0]["cash_balance"] += sum(errors[3:])
+    fixes = propose_fixes(Books(backlog(spark, entries)).ledger).collect()
+    assert len(transfers) > 200 and [fix.entry_id for fix in fixes] == [row["entry_id"] for row in transfers[:3]]
+
+
 def heavily_spoiled_books() -> list[dict]:
     """Shifts with up to a dozen suspects each, among them overnight top-ups of the till, which are no mistakes."""
     chance, entries = random.Random(2), sound_books(days=28, rows_per_day=24, seed=2)

@@ -5,14 +5,17 @@ choice, and the shift balances if what the chosen options add to its difference
 is searched by rising number of changes, from two halves that meet in the middle.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from decimal import Decimal
-from itertools import combinations_with_replacement
+from itertools import accumulate, product
 from typing import NamedTuple
 
 # A difference exists only if some wallet's opening and some wallet's closing are known.
 OPENING_KNOWN, CLOSING_KNOWN, BOTH_KNOWN = 1, 2, 3
+# About a gigabyte. A search that needs more fails, because a plan from a partial one might not be the shortest.
+MAX_PARTIAL_SUMS = 3_000_000
 
 
 class Change(NamedTuple):
@@ -50,17 +53,36 @@ def fewest_changes(shift: dict) -> list[Change]:
     certain = [{_effect(shift["opening"], shift["closing"], shift["transferred"]): ()}]
     for slip in shift["transfers"]:
         certain.append({(amount - slip["transferred"], 0): changes for amount, changes in _amounts(slip)})
-    for first, last in combinations_with_replacement(slips, 2):
-        if all(_position(first) <= _position(end) <= _position(last) for end in (shift["first"], shift["last"]) if end):
-            choices = certain + [_wallet_options(wallet, first, last) for wallet in shift["wallets"]]
-            if first is last:
-                plans += _one_row_plans(choices, first, counts(first, 0))
-            else:
-                plans += _plans(choices, first, counts(first, -1), last, counts(last, 1))
+    wallets = []
+    for wallet in shift["wallets"]:
+        # A slip between two that cannot move changes nothing but the sum of the transfers.
+        before, inner, after = _split_at_fixed(wallet)
+        wallets.append(before + [slip for slip in after if slip not in before])
+        certain += map(_inner_options, inner)
+
+    firsts, _, lasts = _split_at_fixed(slips)
+    for first, last in product(firsts, lasts):
+        choices = certain + [_wallet_options(wallet, first, last) for wallet in wallets]
+        if first is last:
+            plans += _one_row_plans(choices, first, counts(first, 0))
+        elif _position(first) < _position(last):
+            plans += _plans(choices, first, counts(first, -1), last, counts(last, 1))
     best = min(plans, key=lambda plan: (sum(not change.is_supported for change in plan), len(plan)), default=())
     return sorted(best, key=lambda change: change.entry_id)
 
 
+def _split_at_fixed(slips: list[dict]) -> tuple[list[dict], ...]:
+    """The slips that can come first, those that can come neither first nor last, and those that can come last."""
+    fixed = [place for place, slip in enumerate(slips) if not slip["new_date"]]
+    first, last = (fixed[0], fixed[-1]) if fixed else (len(slips), 0)
+    return slips[: first + 1], slips[first + 1 : last], slips[last:]
+
+
+def _inner_options(slip: dict) -> Options:
+    to_join, to_leave = _moves(slip)
+    return _fewest([((0, 0), to_leave), *(((amount, 0), to_join + changes) for amount, changes in _amounts(slip))])
+
+
 def _one_row_plans(choices: list[Options], slip: dict, counts: Options) -> Iterator[Changes]:
     """A single count opens and closes the shift, so it only has to exist."""
     count = min(counts.values(), key=len, default=(_recount(slip, 0),))
@@ -82,8 +104,7 @@ def _wallet_options(slips: Sequence[dict], first: dict, last: dict) -> Options:
     """All that a wallet can add to the difference of a shift that runs from ``first`` to ``last``."""
     states = {((), 0): ()}
     for slip in slips:
-        move = (_moved(slip),)
-        to_join, to_leave = ((), move) if slip["is_member"] else (move, ())
+        to_join, to_leave = _moves(slip)
         closings = [(slip["closing"], ())]
         if slip["new_flag"] is not None:
             closings.append((slip["closing_by_threshold"], (Change(slip["entry_id"], new_flag=slip["new_flag"]),)))
@@ -108,7 +129,14 @@ def _summing_to_zero(choices: list[Options]) -> list[Changes]:
     """The fewest changes whose options sum to zero, as a list of one, or an empty list."""
     if not all(choices):
         return []
+    cents = [[int(100 * difference) for difference, _ in options] for options in choices]
+    step = math.gcd(*(value - values[0] for values in cents for value in values))
+    if step and sum(values[0] for values in cents) % step:
+        return []
+
+    choices = sorted(choices, key=len)
     halves, plans = (choices[::2], choices[1::2]), []
+    forced = sum(min(map(len, options.values())) for options in choices)
     for budget in range(max(sum(max(map(len, options.values())) for options in half) for half in halves) + 1):
         ours, theirs = _sums(*halves, budget), _sums(*reversed(halves), budget)
         plans = [
@@ -118,20 +146,25 @@ def _summing_to_zero(choices: list[Options]) -> list[Changes]:
             if known | other == BOTH_KNOWN and (-difference, other) in theirs
         ]
         # Any plan that is still unseen has more than the budget in one half alone.
-        if any(len(plan) <= budget + 1 for plan in plans):
+        if any(len(plan) <= forced + budget + 1 for plan in plans):
             break
     return sorted(plans, key=len)[:1]
 
 
 def _sums(choices: list[Options], others: list[Options], budget: int) -> Options:
-    """The sums of ``choices`` within a budget of changes, but for those that ``others`` could not bring to zero."""
+    """The sums of ``choices`` within a budget of unforced changes, if ``others`` might still bring them to zero."""
     least, most = (sum(extreme(options)[0] for options in choices + others) for extreme in (min, max))
-    sums = {(0, 0): ()}
-    for options in choices:
-        least, most = least - min(options)[0], most - max(options)[0]
-        affordable = (option for option in _combined(sums.items(), options) if len(option[1]) <= budget)
-        sums = _fewest((key, changes) for key, changes in affordable if least <= -key[0] <= most)
-    return sums
+    cheapest = [min(options.items(), key=lambda option: len(option[1])) for options in choices]
+    rests = accumulate(reversed(cheapest), lambda rest, option: dict(_combined([option], rest)), initial={(0, 0): ()})
+    growing, spent = {(0, 0): ()}, []
+    for options, (_, forced), rest in zip(choices, cheapest, [*rests][-2::-1]):
+        least, most, budget = least - min(options)[0], most - max(options)[0], budget + len(forced)
+        sums = _fewest(option for option in _combined(growing.items(), options) if least <= -option[0][0] <= most)
+        growing = {key: changes for key, changes in sums.items() if len(changes) < budget}
+        spent += _combined((option for option in sums.items() if len(option[1]) == budget), rest)
+        if len(growing) + len(spent) > MAX_PARTIAL_SUMS:
+            raise MemoryError(f"a shift has too many doubts to search, such as {max(sums.values(), key=len)}")
+    return _fewest([*growing.items(), *spent])
 
 
 def _extremes(choices: list[Options], sign: int) -> list[tuple[Decimal, Changes]]:
@@ -167,6 +200,11 @@ def _amounts(slip: dict) -> list[tuple[Decimal, Changes]]:
     return [(slip["transferred"], ()), *([] if new is None else [(new, (Change(slip["entry_id"], new_amount=new),))])]
 
 
+def _moves(slip: dict) -> tuple[Changes, Changes]:
+    """What it takes to have the slip in the shift, and to have it outside."""
+    return ((), (_moved(slip),)) if slip["is_member"] else ((_moved(slip),), ())
+
+
 def _moved(slip: dict) -> Change:
     return Change(slip["entry_id"], new_date=slip["new_date"])
 
