@@ -50,14 +50,14 @@ def test_profiles_and_distances_equal_a_count_by_hand(spark):
     assert_own_columns_kept(result, {"score", "lang_pred"})
 
 
-def test_texts_in_no_known_language_are_rejected(spark):
+def test_texts_in_no_known_language_or_torn_between_two_are_rejected(spark):
     docs = documents(spark, [*SENTENCES, (7, None), (8, "1984")])
-    assert keep_known_languages(docs, learn_profiles(docs)).collect() == docs.collect()[:5]
+    assert keep_known_languages(docs, learn_profiles(docs)).collect() == docs.where("doc_id IN (1, 2, 5)").collect()
 
 
 def test_without_examples_nothing_is_identified(spark):
     assert learn_profiles(documents(spark, [])) == {}
-    assert {row[-2:] for row in identify_language(documents(spark, SENTENCES), {}).collect()} == {("und", 0)}
+    assert {row[-3:] for row in identify_language(documents(spark, SENTENCES), {}).collect()} == {("und", 0, 0)}
     assert identify_language(documents(spark, []), {"en": [b"e"]}).collect() == []
 
 

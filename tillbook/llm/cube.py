@@ -21,7 +21,7 @@ ATTEMPTS = 32
 
 
 def balanced_sample(units: DataFrame, totals: Sequence[str], block_units: int = 2048) -> DataFrame:
-    """Round each unit's ``chance`` to 0 or 1, keeping the sum of chance times each of ``totals`` in every ``stratum``.
+    """Bring each unit's ``chance`` to 0 or 1, keeping the sum of chance times each of ``totals`` in every ``stratum``.
 
     The first total is given up last. Units also carry a ``lot``, a hash of their identity from which all randomness
     derives, and two figures of their stratum: its number of ``units``, and the ``slack`` by which its first total may

@@ -46,6 +46,8 @@ class IMatch:
     def __init__(
         self, lexicon: DataFrame, chains: int = 3, halvings: int = 7, max_inline_terms: int = MAX_INLINE_TERMS
     ):
+        if chains * halvings > 64:
+            raise ValueError("each halving of each chain uses up one of the 64 bits of a term's hash")
         self._lexicon, self._chains, self._halvings = lexicon, chains, halvings
         size = lexicon.count()
         self._buckets = size // TERMS_PER_BUCKET + 1

@@ -50,20 +50,23 @@ def learn_profiles(labelled: DataFrame, length: int = 400) -> Profiles:
 
 
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Add ``lang_pred``, the language nearest to the whole ``text``, and its ``score``.
+    """Add ``lang_pred``, the language nearest to the whole ``text``, its ``score``, and its ``lead`` over the next.
 
     The score is 1 less the distance as a share of the largest possible: 1 if both profiles are equal, and 0 if they
     share no n-gram. Of equally near languages the first by name wins. A text that is null or has no letter is ``und``
     with score 0, as is every text if there are no profiles. Each row is judged by itself, so an empty table stays
     empty and repeated rows stay. Other columns are kept, unless named like an added one.
     """
-    return with_analysis(docs, _Ranks(profiles).nearest, "lang_pred string, score double", chunk_bytes=CHUNK_BYTES)
+    schema = "lang_pred string, score double, lead double"
+    return with_analysis(docs, _Ranks(profiles).nearest, schema, chunk_bytes=CHUNK_BYTES)
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, that ``identify_language`` gives a language with at least ``min_score``."""
-    identified = identify_language(carry(docs, "text"), profiles)
-    return restore(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)), docs)
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float = 0.1, min_lead: float = 0.02
+) -> DataFrame:
+    """The rows, unchanged, that ``identify_language`` finds near enough to a language and not torn between two."""
+    identified = identify_language(carry(docs, "text"), profiles).where(F.col("lang_pred") != UNDETERMINED)
+    return restore(identified.where((F.col("score") >= min_score) & (F.col("lead") >= min_lead)), docs)
 
 
 class _Ranks:
@@ -77,16 +80,16 @@ class _Ranks:
     def nearest(self, texts: list[bytes]) -> dict:
         grams, lengths = _most_frequent(texts, self._length)
         text, rank, known = owners(bounds_of(lengths)), ranges(0, lengths), positions_in(self._known, grams)
-        farthest = lengths * self._length
-        best, least = np.full(len(texts), UNDETERMINED, object), np.where(lengths > 0, farthest + 1, 0)
-        for lang, members in self._profiles.items():
+        languages, best, second = np.full(len(texts), UNDETERMINED, object), *np.zeros((2, len(texts)))
+        for lang, members in reversed(self._profiles.items()):
             # The extra last entry serves n-grams that no language has.
             ranks = np.full(len(self._known) + 1, 2 * self._length)
             ranks[members] = np.arange(len(members))
-            distance = np.bincount(text, np.minimum(np.abs(ranks[known] - rank), self._length), len(texts))
-            best[distance < least] = lang
-            least = np.minimum(least, distance)
-        return {"lang_pred": best, "score": (farthest - least) / np.maximum(farthest, 1)}
+            out_of_place = np.minimum(np.abs(ranks[known] - rank), self._length)
+            score = np.bincount(text, self._length - out_of_place, len(texts)) / np.maximum(lengths * self._length, 1)
+            languages[(score >= best) & (lengths > 0)] = lang
+            best, second = np.maximum(best, score), np.maximum(second, np.minimum(best, score))
+        return {"lang_pred": languages, "score": best, "lead": best - second}
 
 
 def _as_integers(grams: Sequence[bytes]) -> np.ndarray:
