@@ -2,8 +2,12 @@
 
 Every stage takes all that the one before it kept. All but the last return their input's columns, whatever those are,
 with the rows unchanged. An empty table passes through every stage, and no text is cut, however long.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER SHARDS_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.decontamination import drop_contaminated
@@ -11,13 +15,14 @@ from tillbook.llm.jaccard import JaccardJoin
 from tillbook.llm.language import keep_known_languages, learn_profiles
 from tillbook.llm.mixing import cycling_weights, mix
 from tillbook.llm.queries import SHARDS, SOURCE_WEIGHTS
-from tillbook.llm.sharding import shard_documents
+from tillbook.llm.sharding import shard_documents, write_shards
 from tillbook.llm.tables import read_benchmark, read_documents
+from tillbook.session import build_session
 from tillbook.sources.scratch import materialize
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages declared in the corpus, or have no letter or text.
+    """Drop the documents that resemble none of the corpus's languages or two equally, or have no letter or text.
 
     A document's own declared language does not count for or against it, and may be null. If all are, nothing can be
     learned and nothing stays. Repeated rows stay or go together.
@@ -68,7 +73,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, storing each result as Parquet in the shared checkpoint folder."""
+    return materialize(_through_last_stage(spark, sf_dir))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder, which gets one subfolder for each shard")
+    folders = parser.parse_args(arguments)
+    write_shards(_through_last_stage(build_session(), folders.data), folders.shards)
+
+
+def _through_last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for position, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if position else docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    main()
