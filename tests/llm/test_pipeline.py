@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -6,11 +7,12 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_DOCUMENTS, assert_own_columns_kept, documents, with_clashing_columns
 from tillbook.llm.queries import benchmark_leaks, near_copy_groups
 from tillbook.llm.tables import read_documents
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data):
-    corpus = read_documents(spark, small_data)
+def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, tmp_path):
+    corpus, shards = read_documents(spark, small_data), str(tmp_path / "shards")
     docs, ids = corpus.union(documents(spark, [(-1, "4711 0815"), (-2, "ξένο κείμενο")])), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == corpus.dtypes
@@ -23,7 +25,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data):
     assert ids["decontamination"] == ids["jaccard_join"] - leaks != ids["jaccard_join"] != ids["language_id"]
     assert ids["mixing"].keys() < ids["decontamination"].keys() and 1 < max(ids["mixing"].values()) <= 3
     assert ids["sharding"] == ids["mixing"]
-    assert Counter(corpus_pipeline.run(spark, small_data).collect()) == Counter(docs.collect())
+
+    whole_run, _ = concurrently(
+        spark, partial(corpus_pipeline.run, spark, small_data), partial(corpus_pipeline.main, [small_data, shards])
+    )
+    written = spark.read.parquet(shards).select(docs.columns)
+    assert Counter(whole_run.collect()) == Counter(written.collect()) == Counter(docs.collect())
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -64,7 +64,8 @@ def assign_shards(
     histogram = _Histogram(keyed.select(*keys, "size"))
     ranges_per_shard = max(1, min(math.ceil(histogram.bytes / shards / task_bytes), MAX_RANGES // shards))
     ranges = shards * ranges_per_shard
-    starts = histogram.range_starts(ranges, slack=tolerance * histogram.bytes / shards / 2)
+    # Either end of a shard may use up half of its tolerance, but never much of what one task is to sort.
+    starts = histogram.range_starts(ranges, slack=histogram.bytes * min(tolerance / shards, 0.5 / ranges) / 2)
 
     first_slots = [start.rows_below - starts[i - i % ranges_per_shard].rows_below for i, start in enumerate(starts)]
     first_slot = F.get(F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>"), "range")
