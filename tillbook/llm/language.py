@@ -21,6 +21,7 @@ Profiles = Mapping[str, Sequence[bytes]]
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+HEATS = 16
 # An n-gram is held in the low bits of an integer, padded with zero bytes, below the number of its text or language.
 GRAM_BYTES = 4
 GRAM_BITS = 8 * GRAM_BYTES
@@ -36,12 +37,11 @@ def learn_profiles(labelled: DataFrame, length: int = 400) -> Profiles:
     """
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_bytes().alias("text"))
     counted = texts.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
-    ranked = (
-        counted.groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram")))
-        .where(F.col("rank") <= length)
-    )
+    ranked = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    # The best of each heat meet in the final, which is thus small however many tasks have counted.
+    for heat in (["lang", F.pmod(F.xxhash64("gram"), HEATS)], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*heat).orderBy(F.desc("count"), "gram"))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= length)
     listed = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
     profiles = listed.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(profiles) > MAX_LANGUAGES:
