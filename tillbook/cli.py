@@ -77,10 +77,10 @@ def status(warehouse: str) -> None:
 
 
 def start_books(data: str, warehouse: str) -> None:
-    """Store the history with its ledger and shifts, ready to take corrections."""
+    """Store the history with its ledger, shifts and star, ready to take corrections."""
     target = _open(warehouse)
     history = read_history(target.spark, data)
-    open_books(target, history, Layout.for_rows(history.count()))
+    open_books(target, history, Layout.for_rows(history.count()), with_star=True)
 
 
 def correct(data: str, warehouse: str, output: str | None) -> None:
