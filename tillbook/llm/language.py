@@ -28,6 +28,7 @@ GRAM_BITS = 8 * GRAM_BYTES
 GRAM_MASK = 2**GRAM_BITS - 1
 # The n-grams of a chunk take 32 times its size, and are sorted fastest while they fit in the processor's cache.
 CHUNK_BYTES = 2**17
+STRETCH_BYTES = 2**19
 
 
 def learn_profiles(labelled: DataFrame, length: int = 400) -> Profiles:
@@ -126,9 +127,19 @@ def _count_grams(texts: list[bytes], groups: np.ndarray) -> Counts:
     folded = pc.replace_substring_regex(pc.utf8_lower(padded), r"[^\pL\pM ]+", " ")
     folded = pc.if_else(pc.match_substring_regex(folded, r"\pL"), folded, "").cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(folded) + b" " * GRAM_BYTES, np.uint8)
-    in_word, size = data != BLANK, len(data) - GRAM_BYTES
-
-    keys, found = np.repeat(groups << GRAM_BITS, [len(text) for text in folded]), []
+    bounds, counted = bounds_of([len(text) for text in folded]), None
+    # A very long text is counted a stretch at a time.
+    for start in range(0, bounds[-1] + 1, STRETCH_BYTES):
+        end = min(start + STRETCH_BYTES, bounds[-1])
+        keys = np.repeat(groups << GRAM_BITS, np.diff(bounds.clip(start, end)))
+        stretch = _count_stretch(data[start : end + GRAM_BYTES], keys)
+        counted = add_counts([counted, stretch]) if counted else stretch
+    return counted
+
+
+def _count_stretch(data: np.ndarray, keys: np.ndarray) -> Counts:
+    """Count the n-grams that start at each byte that has a key, which holds its group."""
+    in_word, size, found = data != BLANK, len(keys), []
     for last in range(GRAM_BYTES):
         keys |= data[last : last + size].astype(np.int64) << 8 * (GRAM_BYTES - 1 - last)
         # An n-gram has a letter, and a blank only at either end.

@@ -34,7 +34,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic. A third of them is held out of training, to judge the scores by."""
+    """How likely each document is to be toxic. A third of them is held out of training, to test the scores on."""
     docs, held_out = read_documents(spark, data_dir), _fold(3) == 1
     labels = read_labels(spark, data_dir).where(~held_out)
     (prior,) = labels.agg(F.avg("toxic")).first()
@@ -78,7 +78,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document. A fifth of them is held out of training, to judge the predictions by."""
+    """The language of each document. A fifth of them is held out of training, to test the predictions on."""
     docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
     identified = identify_language(docs, learn_profiles(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
