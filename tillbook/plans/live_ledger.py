@@ -124,10 +124,11 @@ class LiveLedger:
 
     def _take_out(self, late: DataFrame, replacements: DataFrame | None) -> tuple[DataFrame, TableVersion]:
         """The stored rows that are renumbered, replaced or within reach of a replacement, and the ledger without."""
-        starts = late.select(WALLET, "first_shift.transaction_id")
+        starts = late.select(WALLET, "first_shift.transaction_id", F.col("resume.ranked").alias("last_rank"))
         if replacements is not None:
-            starts = starts.union(replacements.select(_ROW))
-        count, with_id, lowest_id = starts.agg(F.count("*"), F.count("transaction_id"), F.min("transaction_id")).first()
+            starts = starts.union(replacements.select(*_ROW, F.col("ranked") + len(ROWS_BEFORE)))
+        bounds = (F.count("*"), F.count("transaction_id"), F.min("transaction_id"), F.max("last_rank"))
+        count, with_id, lowest_id, last_rank = starts.agg(*bounds).first()
         if not count:
             return self._ledger.read(()), self._ledger.published
 
@@ -142,6 +143,7 @@ class LiveLedger:
             return marked.where(is_outdated == outdated).select(stored.columns)
 
         within_reach = F.col("transaction_id") >= lowest_id if with_id == count else F.lit(True)
+        within_reach &= F.col("ranked") <= last_rank
         candidates = self._ledger.read(self._ledger.buckets_of(starts)).where(within_reach)
         outdated = materialize(stored_rows(candidates, outdated=True))
         partitions = self._ledger.partitions_of(outdated)
