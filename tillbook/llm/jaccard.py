@@ -53,15 +53,8 @@ class JaccardJoin:
         self._sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
         linkable = self._sets.where(F.col("digest").isNotNull())
         self._nodes = materialize(linkable.groupBy("digest").agg(F.min_by("row", F.struct(*_ROW)).alias("node")))
-        self._postings = (
-            lookup(linkable, self._nodes.select(F.col("node").alias("row")), ["row"], "left_semi")
-            .select("row", "n_shingles", "tokens", "frequencies")
-            .mapInArrow(
-                partial(_sign, threshold=self._threshold, class_limits=class_limits),
-                "signature bigint, node bigint, size bigint, reach bigint",
-            )
-            .withColumn("component", F.col("node"))
-        )
+        representatives = lookup(linkable, self._nodes.select(F.col("node").alias("row")), ["row"], "left_semi")
+        self._postings = _index(representatives, self._threshold, class_limits)
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it."""
@@ -90,7 +83,7 @@ class JaccardJoin:
 
         A group of n different near copies has up to n² / 2 links. ``components`` does not need to list them.
         """
-        postings = materialize(self._postings).withColumn("is_major", F.lit(False))
+        postings = self._postings.withColumn("is_major", F.lit(False))
         ids = F.sort_array(F.array("left_id", "right_id"))
         return self._verify(self._remaining_pairs(postings)).select(ids[0].alias("a"), ids[1].alias("b"), "similarity")
 
@@ -115,20 +108,20 @@ class JaccardJoin:
         is compared with one pivot only, which connects most of a large group in linear work and settles the pivot.
         What then remains between different components is compared in full.
         """
-        postings, earlier_pairs = materialize(self._postings), math.inf
+        postings, earlier_pairs = self._postings, math.inf
         while True:
             contested, work = materialize_observed(
                 self._contested(postings), pairs=F.sum("pairs"), postings=F.sum("postings")
             )
             if not work["pairs"]:
                 return
-            postings = (
+            postings = materialize(
                 lookup(postings, contested.drop("pairs", "postings"), ["signature"], "inner")
                 .where(self._is_enough(F.col("reach"), F.col("size"), F.col("smallest")))
                 .withColumn("is_major", F.col("component") == F.col("major"))
             )
             is_last = not PAIRS_PER_POSTING * work["postings"] < work["pairs"] < earlier_pairs / 2
-            pairs = self._remaining_pairs(materialize(postings.drop("other"))) if is_last else postings
+            pairs = self._remaining_pairs(postings.drop("other")) if is_last else postings
             labels = connected_components(self._verify(pairs).select("a", "b"))
             yield labels
             if is_last:
@@ -184,6 +177,15 @@ class JaccardJoin:
         return shared * self._threshold.denominator >= (size + other_size - shared) * self._threshold.numerator
 
 
+def _index(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -> DataFrame:
+    """The postings of the signatures that several sets have. Each node starts as a component of its own."""
+    sign = partial(_sign, threshold=threshold, class_limits=class_limits)
+    sets = sets.select("row", "n_shingles", "tokens", "frequencies")
+    postings = materialize(sets.mapInArrow(sign, "signature bigint, node bigint, size bigint, reach bigint"))
+    shared = materialize(postings.groupBy("signature").count().where("count > 1").drop("count"))
+    return materialize(lookup(postings, shared, ["signature"], "left_semi")).withColumn("component", F.col("node"))
+
+
 def _sign(
     batches: Iterator[pa.RecordBatch], threshold: Fraction, class_limits: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
