@@ -29,7 +29,7 @@ from tillbook.llm.arrays import (
 )
 from tillbook.llm.texts import ROW_BYTES, SPLIT_AT_WHITESPACE, Words, chunks, hash_each, text_bytes
 
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS_SCHEMA = "block int, counter int, cells binary, counts binary"

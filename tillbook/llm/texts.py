@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 from tillbook.llm.arrays import bounds_of, run_heads
 from tillbook.llm.columns import carry, restore
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**19
 # Every text counts this much more towards a chunk, which bounds the number of texts in it too.
 ROW_BYTES = 64
 BLANK = ord(" ")
