@@ -4,7 +4,7 @@ import pytest
 import regex
 
 from tests.llm.corpus import ODD_DOCUMENTS, assert_own_columns_kept, documents, with_clashing_columns
-from tillbook.llm.language import identify_language, keep_known_languages, learn_profiles
+from tillbook.llm.language import STRETCH_BYTES, identify_language, keep_known_languages, learn_profiles
 from tillbook.llm.queries import predicted_languages
 from tillbook.llm.tables import read_documents
 
@@ -50,6 +50,14 @@ def test_profiles_and_distances_equal_a_count_by_hand(spark):
     assert_own_columns_kept(result, {"score", "lang_pred"})
 
 
+def test_a_text_of_several_stretches_is_counted_whole(spark):
+    text = " ".join(f"{sentence} " * (STRETCH_BYTES // len(sentence)) for _, sentence, _ in SENTENCES[:3])
+    docs = documents(spark, [(1, text, "mul"), SENTENCES[1]])
+    profiles = learn_profiles(docs, 120)
+    assert profiles["mul"] == profile_of([text], 120)
+    assert identify_language(docs, profiles).select("lang_pred", "score").collect() == [("mul", 1), ("de", 1)]
+
+
 def test_texts_in_no_known_language_or_torn_between_two_are_rejected(spark):
     docs = documents(spark, [*SENTENCES, (7, None), (8, "1984")])
     assert keep_known_languages(docs, learn_profiles(docs)).collect() == docs.where("doc_id IN (1, 2, 5)").collect()

@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Counts, bounds_of, count_values, owners, positions_in, ranges, sort_segments, tally
+from tillbook.llm.arrays import (
+    Counts,
+    add_counts,
+    bounds_of,
+    count_values,
+    owners,
+    positions_in,
+    ranges,
+    sort_segments,
+    tally,
+)
 from tillbook.llm.columns import carry, restore
 from tillbook.llm.texts import BLANK, chunks, text_bytes, with_analysis
 
