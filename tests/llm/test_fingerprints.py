@@ -32,7 +32,22 @@ def test_likeness_ignores_order_and_terms_outside_the_band_and_falls_with_other_
     same, few, some, half, unrelated = (mean for _, mean in sorted(near.collect()))
     assert 1 == same > few > some > half > 1.5 * unrelated and unrelated < 0.02
     # Two words replaced change four terms, and a hash survives if its subset leaves out all four.
-    assert few == pytest.approx(sum(3 * (1 - 0.5**halvings) ** 4 for halvings in range(1, 8)) / 22, abs=0.05)
+    left_out = [1 - 0.5**halvings for halvings in range(11) for _ in range(min(2**halvings, 16))]
+    surviving = sum(share**4 * (1 - share**143) for share in left_out)
+    assert few == pytest.approx(surviving / sum(1 - share**147 for share in left_out), abs=0.05)
+
+
+@pytest.mark.parametrize("words", [20, 200, 1000])
+def test_nearly_every_half_rewritten_text_is_nearer_than_an_unrelated_one(spark, words):
+    generator = random.Random(words)
+    halves = [[prose(generator, words // 2, 20_000) for _ in range(4)] for _ in range(100)]
+    rows = [(f"{a} {b}", f"{a} {c}", f"{c} {d}") for a, b, c, d in halves]
+    texts = table(spark, rows, "text string, rewritten string, unrelated string")
+    imatch = IMatch(spark.range(20_000).select(F.xxhash64(F.format_string("w%d", "id")).alias("term")))
+    for name in texts.columns:
+        texts = imatch.with_fingerprint(texts, name, name)
+    is_nearer = likeness(F.col("text"), F.col("rewritten")) > likeness(F.col("text"), F.col("unrelated"))
+    assert sum(nearer for (nearer,) in texts.select(is_nearer).collect()) >= 90
 
 
 def test_a_joined_lexicon_gives_the_same_fingerprints_also_of_odd_rows(spark):

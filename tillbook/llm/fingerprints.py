@@ -3,12 +3,14 @@
 Words that are in very many documents say nothing about a text, and very rare ones are mostly typos and serial numbers.
 The lexicon holds the terms in between, and the hash of a text's sorted lexicon terms survives changes to all others.
 Further hashes cover random subsets of the lexicon, and each also survives changes to the terms that it leaves out. The
-subsets come in several sizes, so the share of equal hashes falls gradually as two texts grow apart.
+subsets come in several sizes, so the share of equal hashes falls gradually as two texts grow apart. Those of one size
+do not overlap, so a changed term spoils at most one of them.
 
 Everything here is a built-in Spark function, and a term is represented by its 64-bit hash throughout.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ IDF_BAND = (math.log(5), math.log(10_000))
 MIN_TERMS = 5
 MAX_INLINE_TERMS = 500_000
 TERMS_PER_BUCKET = 8
+SUBSET_HASH_BITS = 32
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -37,18 +40,21 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 
 
 class IMatch:
-    """Fingerprints texts by a lexicon and by ``chains`` of random subsets, each halved ``halvings`` times in turn.
+    """Fingerprints texts by a lexicon and by the subsets that halving it at random ``halvings`` times in turn gives.
+
+    The first ``splits`` halvings keep both halves and the later ones only one, so there are up to ``2**splits`` subsets
+    of each size. More splits tell degrees of likeness apart more surely, and more halvings do so for longer texts.
 
     A lexicon of up to ``max_inline_terms`` goes to the tasks as one value, and texts are then not shuffled at all. A
     larger one is joined, with the same results.
     """
 
     def __init__(
-        self, lexicon: DataFrame, chains: int = 3, halvings: int = 7, max_inline_terms: int = MAX_INLINE_TERMS
+        self, lexicon: DataFrame, splits: int = 4, halvings: int = 10, max_inline_terms: int = MAX_INLINE_TERMS
     ):
-        if chains * halvings > 64:
-            raise ValueError("each halving of each chain uses up one of the 64 bits of a term's hash")
-        self._lexicon, self._chains, self._halvings = lexicon, chains, halvings
+        if not 0 <= splits <= halvings <= 64:
+            raise ValueError("each split is a halving, and each halving uses up one of the 64 bits of a term's hash")
+        self._lexicon, self._splits, self._halvings = lexicon, splits, halvings
         size = lexicon.count()
         self._buckets = size // TERMS_PER_BUCKET + 1
         self._table = _hash_table(lexicon, self._buckets) if size <= max_inline_terms else None
@@ -65,13 +71,11 @@ class IMatch:
         chosen = F.when(F.size("in_lexicon") >= MIN_TERMS, F.col("in_lexicon")).otherwise(F.col("terms"))
         rows = rows.withColumn("chosen", F.sort_array(chosen))
 
-        hashes, subsets = [_hash("chosen")], ["chosen"] * self._chains
-        for halving in range(self._halvings):
-            # Each bit of a term's hash is a coin of its own.
-            coins = range(halving * self._chains, (halving + 1) * self._chains)
-            halves = {f"subset_{coin}": _half(subset, coin) for coin, subset in zip(coins, subsets)}
-            rows, subsets = rows.withColumns(halves), list(halves)
-            hashes += [F.when(F.size(subset) > 0, _hash(subset)).otherwise("") for subset in subsets]
+        hashes, subsets = [F.hex(F.xxhash64("chosen"))], F.array("chosen")
+        for coin in range(self._halvings):
+            rows = rows.withColumn(f"subsets_{coin}", _halves(subsets, coin, (0, 1) if coin < self._splits else (1,)))
+            subsets = F.col(f"subsets_{coin}")
+            hashes.append(F.transform(subsets, _subset_hash))
         return restore(rows, docs, **{name: F.concat_ws("-", *hashes)})
 
     def _filtered(self, rows: DataFrame) -> DataFrame:
@@ -109,12 +113,18 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _half(terms: str, coin: int) -> Column:
-    return F.filter(terms, lambda term: F.bit_get(term, F.lit(coin)) == 1)
+def _halves(subsets: Column, coin: int, sides: Sequence[int]) -> Column:
+    """Of each subset, the terms whose coin shows each of the ``sides``. Every bit of a term's hash is a coin."""
+
+    def half(terms: Column, side: int) -> Column:
+        return F.filter(terms, lambda term: F.bit_get(term, F.lit(coin)) == side)
+
+    return F.flatten(F.transform(subsets, lambda terms: F.array(*(half(terms, side) for side in sides))))
 
 
-def _hash(terms: str) -> Column:
-    return F.hex(F.xxhash64(terms))
+def _subset_hash(terms: Column) -> Column:
+    shortened = F.shiftrightunsigned(F.xxhash64(terms), 64 - SUBSET_HASH_BITS)
+    return F.when(F.size(terms) > 0, F.hex(shortened)).otherwise("")
 
 
 def _hash_table(lexicon: DataFrame, buckets: int) -> DataFrame:
