@@ -4,7 +4,7 @@ from functools import cache
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, table, with_clashing_columns
-from tillbook.llm.json_values import canonical, check_schema, parse, violations
+from tillbook.llm.json_values import MAX_DEPTH, canonical, check_schema, parse, violations
 from tillbook.llm.tool_calls import link_tool_calls
 
 # All tools, calls and results here are made up for the test.
@@ -19,6 +19,20 @@ WEATHER = {
     "required": ["city"],
     "additionalProperties": False,
 }
+ROUTE = {
+    "$defs": {
+        "point": {"type": "array", "prefixItems": [{"maximum": 90}, {"maximum": 180}], "items": False},
+        "fare": {"allOf": [{"multipleOf": 0.01}, {"not": {"const": 0}}]},
+    },
+    "properties": {
+        "stops": {"items": {"$ref": "#/$defs/point"}, "uniqueItems": True},
+        "fare": {"$ref": "#/$defs/fare"},
+        "seat": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 10}]},
+        "onward": {"anyOf": [{"type": "null"}, {"$ref": "#"}]},
+    },
+    "minProperties": 1,
+    "maxProperties": 3,
+}
 TOOLS = {"weather": WEATHER, "echo": True}
 
 
@@ -44,13 +58,44 @@ def test_arguments_are_checked_against_their_schema(arguments, expected):
     assert list(violations(parse(arguments), WEATHER)) == expected
 
 
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        ('{"stops": [[60, 170], [1, 2]], "fare": 19.99, "onward": {"seat": 3, "onward": null}}', []),
+        ('{"stops": [[91, 91, 0]]}', ["$.stops[0][0]: maximum", "$.stops[0][2]: not allowed"]),
+        ('{"stops": [[1, 2], [1.0, 2]], "fare": 0.005}', ["$.stops: uniqueItems", "$.fare: multipleOf"]),
+        ('{"fare": 0, "seat": 12, "onward": {}}', ["$.fare: not", "$.seat: oneOf", "$.onward: anyOf"]),
+        ('{"a": 1, "b": 2, "c": 3, "seat": 2.5}', ["$: maxProperties", "$.seat: oneOf"]),
+        pytest.param('{"onward":' * MAX_DEPTH + "null" + "}" * MAX_DEPTH, [], id="deepest"),
+    ],
+)
+def test_schemas_may_combine_others_and_refer_to_themselves(arguments, expected):
+    check_schema(ROUTE)
+    assert list(violations(parse(arguments), ROUTE)) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"properties": {"a": {"contains": {}}}}, "keywords: contains"),
+        ({"$defs": {"a": {"oneOf": [{"not": {"if": True}}]}}}, "keywords: if"),
+        ({"items": {"$ref": "#/$defs/missing"}}, "unsupported schema reference"),
+        ({"$ref": "other.json"}, "unsupported schema reference"),
+        ({"$defs": {"a": {"anyOf": [{"$ref": "#/$defs/a"}]}}}, "circular"),
+    ],
+)
+def test_a_schema_that_cannot_be_enforced_is_refused(schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        check_schema(schema)
+
+
 def test_json_has_one_spelling_and_ambiguous_texts_have_none():
     assert canonical(parse('{ "b": [1.0, 1e2, -0.0, 0.5], "a": "\\u00e9\\n" }')) == '{"a":"é\\n","b":[1,100,0,0.5]}'
     for text in ("", '{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 100_000):
         with pytest.raises(ValueError):
             parse(text)
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="too deeply"):
+        parse("[" * (MAX_DEPTH + 1) + "]" * (MAX_DEPTH + 1))
 
 
 def test_every_fault_of_a_log_is_named(spark):

@@ -4,10 +4,12 @@ import json
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
 
+MAX_DEPTH = 64
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -23,27 +25,34 @@ _LIMITS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda value, limit: len(value) >= limit),
     "maxLength": ("string", lambda value, limit: len(value) <= limit),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, limit: len(value) >= limit),
+    "maxProperties": ("object", lambda value, limit: len(value) <= limit),
 }
-_STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
+_STRUCTURE = {"type", "enum", "const", "prefixItems", "items", "properties", "required", "additionalProperties"}
+_COMPOSITION = {"allOf", "anyOf", "oneOf", "not", "$ref", "$defs", "definitions"}
+_ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
 
 def parse(text: str) -> Any:
     """The value of a JSON text, with whole numbers as integers.
 
     Raises ValueError also for what parsers disagree on: repeated keys, NaN, infinite numbers, lone surrogates and
-    nesting too deep to follow.
+    more than ``MAX_DEPTH`` arrays and objects within each other.
     """
     try:
         value = json.loads(text, object_pairs_hook=_without_repeats, parse_float=_number)
-        canonical(value).encode()
     except RecursionError as error:
         raise ValueError("the value is nested too deeply") from error
+    if text.count("[") + text.count("{") > MAX_DEPTH and _depth(value) > MAX_DEPTH:
+        raise ValueError("the value is nested too deeply")
+    canonical(value).encode()
     return value
 
 
@@ -52,44 +61,93 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def check_schema(schema: Schema) -> None:
-    """Raise ValueError for a keyword that ``violations`` would overlook."""
+def check_schema(schema: Schema, root: Schema | None = None) -> None:
+    """Raise ValueError for a keyword that ``violations`` would overlook, or a reference that it could not follow.
+
+    References may name the ``root``, which by default is the schema itself, or one of the root's definitions.
+    """
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - _LIMITS.keys() - _STRUCTURE - _ANNOTATIONS:
+    root = root or schema
+    if unknown := schema.keys() - _LIMITS.keys() - _STRUCTURE - _COMPOSITION - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", ())]
-    for part in [*inner, *schema.get("properties", {}).values()]:
-        check_schema(part)
+    _refuse_loops(schema, root)
+    named = [part for keyword in ("properties", "$defs", "definitions") for part in schema.get(keyword, {}).values()]
+    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("prefixItems", ())]
+    for part in [*named, *inner, *_combined(schema)]:
+        check_schema(part, root)
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
+def violations(value: Any, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
     """Each place at which a parsed value breaks a schema, with the keyword that it breaks."""
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return
-    yield from (f"{path}: {keyword}" for keyword, rule in schema.items() if not _holds(value, keyword, rule))
+    root = root or schema
+    yield from (f"{path}: {keyword}" for keyword, rule in schema.items() if not _holds(value, keyword, rule, root))
+    if "$ref" in schema:
+        yield from violations(value, _target(schema["$ref"], root), path, root)
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
     if isinstance(value, list):
+        leading = dict(enumerate(schema.get("prefixItems", ())))
         for position, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{position}]")
+            yield from violations(item, leading.get(position, schema.get("items", True)), f"{path}[{position}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
         for name, item in value.items():
             part = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(item, part, f"{path}.{name}")
+            yield from violations(item, part, f"{path}.{name}", root)
 
 
-def _holds(value: Any, keyword: str, rule: Any) -> bool:
+def _holds(value: Any, keyword: str, rule: Any, root: Schema) -> bool:
     if keyword == "type":
         return any(type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule))
     if keyword in ("enum", "const"):
         return canonical(value) in map(canonical, parse(json.dumps(rule if keyword == "enum" else [rule])))
-    if keyword == "anyOf":
-        return not all(any(violations(value, option)) for option in rule)
+    if keyword in ("anyOf", "oneOf"):
+        fits = (not any(violations(value, option, root=root)) for option in rule)
+        return any(fits) if keyword == "anyOf" else sum(fits) == 1
+    if keyword == "not":
+        return any(violations(value, rule, root=root))
     kind, test = _LIMITS.get(keyword, (None, None))
     return kind is None or type(value) not in _TYPES[kind] or bool(test(value, rule))
 
 
+def _combined(schema: Schema) -> list[Schema]:
+    """The schemas within one that apply to the same value."""
+    return [*schema.get("allOf", ()), *schema.get("anyOf", ()), *schema.get("oneOf", ()), schema.get("not", False)]
+
+
+def _target(reference: str, root: Schema) -> Schema:
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", "$defs" | "definitions" as keyword, name] if name in root.get(keyword, {}):
+            return root[keyword][name]
+    raise ValueError(f"unsupported schema reference: {reference}")
+
+
+def _refuse_loops(schema: Schema, root: Schema, followed: tuple[str, ...] = ()) -> None:
+    """References that lead back to themselves without going deeper into the value would be followed for ever."""
+    if isinstance(schema, bool):
+        return
+    if (reference := schema.get("$ref")) in followed:
+        raise ValueError(f"circular schema reference: {reference}")
+    if reference is not None:
+        _refuse_loops(_target(reference, root), root, (*followed, reference))
+    for part in _combined(schema):
+        _refuse_loops(part, root, followed)
+
+
+def _depth(value: Any) -> int:
+    depth, level = 0, [value]
+    while holders := [item for item in level if isinstance(item, list | dict)]:
+        depth += 1
+        level = [item for holder in holders for item in (holder.values() if isinstance(holder, dict) else holder)]
+    return depth
+
+
 def _without_repeats(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
     if len(members := dict(pairs)) < len(pairs):
         raise ValueError("an object repeats a key")
