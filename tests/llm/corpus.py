@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,14 @@ def prose(generator: random.Random, words: int, vocabulary: int = 5000) -> str:
     return " ".join(f"w{generator.randrange(vocabulary)}" for _ in range(words))
 
 
+@cache
+def huge_text() -> str:
+    """Over 5 MB of letters and blanks, which is more than any operator takes as one chunk, block or shard."""
+    generator = random.Random(0)
+    words = ["".join(generator.choices("aeiouäklmnrst", k=generator.randint(3, 12))) for _ in range(20_000)]
+    return " ".join(generator.choices(words, k=600_000))
+
+
 def words_of(text: str | None, word: bytes = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") -> list[bytes]:
     return re.findall(word, (text or "").encode().lower())
 
