@@ -1,8 +1,8 @@
 """Each document's set of word shingles, ordered from the rarest in the corpus to the most frequent.
 
 Shingles are 64-bit hashes. Counting them is the one step that moves data for every word of the corpus, so it is kept
-narrow: a block of documents adds up its own counts, and sends each counting task one packed array with four bytes per
-shingle. Only the totals above 1 come back. A shingle that is in every document thus costs one entry per block.
+narrow: a block of documents adds up its own counts, and exchanges them as packed arrays (see ``cell_counts``). A
+shingle that is in every document thus costs one entry per block.
 """
 
 import math
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
-    add_counts,
     as_lists,
     bounds_of,
     count_values,
@@ -27,12 +26,13 @@ from tillbook.llm.arrays import (
     run_heads,
     sort_segments,
 )
+from tillbook.llm.cell_counts import MAX_FAN_OUT, MESSAGE_SCHEMA, answer, read_answers, route, send
 from tillbook.llm.texts import ROW_BYTES, SPLIT_AT_WHITESPACE, Words, chunks, hash_each, text_bytes
+from tillbook.sources.scratch import materialize
 
 BLOCK_BYTES = 2**22
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS_SCHEMA = "block int, counter int, cells binary, counts binary"
 _SETS_SCHEMA = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, tokens array<bigint>, frequencies array<bigint>"
 )
@@ -56,7 +56,9 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.nda
     return shingles[is_new], bounds_of(is_new)[bounds]
 
 
-def ranked_sets(docs: DataFrame, width: int, min_shared: float, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def ranked_sets(
+    docs: DataFrame, width: int, min_shared: float, block_bytes: int = BLOCK_BYTES, fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_shingles`` and a ``digest`` of its set.
 
     ``tokens`` are its shingles that occur elsewhere too, by ascending ``frequencies`` and then by value. If they are
@@ -66,50 +68,45 @@ def ranked_sets(docs: DataFrame, width: int, min_shared: float, block_bytes: int
     Shingles are counted in cells, 2**32 for each block of the corpus. The few that fall into one cell get the sum of
     their counts, which is the same for every document and never too low, so the order serves a join as well.
     """
+    texts, blocks = deal_into_blocks(docs, block_bytes)
+    blocked, spans = texts.groupBy("block"), route(blocks, fan_out)
+    messages = blocked.applyInArrow(lambda rows: _count_block(rows, width, blocks, spans[0]), MESSAGE_SCHEMA)
+    answers = answer(messages, spans).groupBy("sender")
+    rank = partial(_rank_block, width=width, blocks=blocks, span=spans[0], min_shared=min_shared)
+    return blocked.cogroup(answers).applyInArrow(lambda rows, shared: rank(rows, shared), _SETS_SCHEMA)
+
+
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``doc_id``, ``text_hash``, ``text`` and ``block`` of about ``block_bytes``, and the number of blocks.
+
+    A row gets the same block on every scan, and even rows that are equal in all columns are spread out.
+    """
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes().alias("text")
     )
-    (size,) = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()
+    lot, length = F.xxhash64("doc_id", "text_hash"), F.length("text") + ROW_BYTES
+    equal_rows = texts.groupBy(lot).agg(F.sum(length).alias("all"), F.max(length).alias("one"))
+    size, repeated = equal_rows.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if size and repeated > block_bytes:
+        # Nothing in these rows tells them apart, and a number that does must be stored to survive a retry.
+        texts, lot = materialize(texts.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))), F.col("lot")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(math.ceil((size or 0) / block_bytes), tasks)
-    block = F.pmod(F.xxhash64("doc_id", "text_hash"), blocks).cast("int")
-    blocked = texts.withColumn("block", block).groupBy("block")
-    totals = (
-        blocked.applyInArrow(lambda rows: _count_block(rows, width, blocks), _COUNTS_SCHEMA)
-        .groupBy("counter")
-        .applyInArrow(_total_counts, _COUNTS_SCHEMA)
-    )
-    rank = partial(_rank_block, width=width, blocks=blocks, min_shared=min_shared)
-    return blocked.cogroup(totals.groupBy("block")).applyInArrow(lambda rows, shared: rank(rows, shared), _SETS_SCHEMA)
+    return texts.withColumn("block", F.pmod(lot, blocks).cast("int")).drop("lot"), blocks
 
 
 def _cells(shingles: np.ndarray, blocks: int) -> np.ndarray:
-    """The number of the counting task in the high 32 bits, and the cell within it in the low ones."""
+    """The number of the counter in the high 32 bits, and the cell within it in the low ones."""
     return (shingles // np.uint64(math.ceil(2**32 / blocks))).view(np.int64)
 
 
-def _count_block(rows: pa.Table, width: int, blocks: int) -> pa.Table:
+def _count_block(rows: pa.Table, width: int, blocks: int, span: int) -> pa.Table:
     shingles = [shingle_sets(texts, width)[0] for _, texts in chunks(rows["text"])]
-    cells, counts = count_values(_cells(np.concatenate(shingles), blocks))
-    firsts = np.flatnonzero(run_heads(cells >> 32))
-    block = np.full(len(firsts), rows["block"][0].as_py())
-    return _packed(block, cells[firsts] >> 32, cells, counts, np.append(firsts, len(cells)))
-
+    return send(rows["block"][0].as_py(), count_values(_cells(np.concatenate(shingles), blocks)), span)
 
-def _total_counts(messages: pa.Table) -> pa.Table:
-    """Answer each block with the totals of those of its cells that hold more than one occurrence."""
-    cells, counts, bounds = _unpacked(messages)
-    distinct, totals = add_counts([(cells, counts)])
-    places = positions_in(distinct[totals > 1], cells)
-    is_shared = places >= 0
-    senders = (messages[name].to_numpy() for name in ("block", "counter"))
-    return _packed(*senders, cells[is_shared], totals[totals > 1][places[is_shared]], bounds_of(is_shared)[bounds])
 
-
-def _rank_block(rows: pa.Table, answers: pa.Table, width: int, blocks: int, min_shared: float) -> pa.Table:
-    answers = answers.sort_by("counter")
-    cells, totals, bounds = _unpacked(answers)
-    shared_cells = answers["counter"].to_numpy().astype(np.int64)[owners(bounds)] << 32 | cells
+def _rank_block(rows: pa.Table, answers: pa.Table, width: int, blocks: int, span: int, min_shared: float) -> pa.Table:
+    shared_cells, totals = read_answers(answers, span)
 
     def rank(chunk: slice, texts: list[bytes]) -> pa.Table:
         shingles, bounds = shingle_sets(texts, width)
@@ -128,21 +125,3 @@ def _rank_block(rows: pa.Table, answers: pa.Table, width: int, blocks: int, min_
         return pa.table({"doc_id": rows["doc_id"][chunk], "text_hash": rows["text_hash"][chunk], **columns})
 
     return pa.concat_tables(rank(*chunk) for chunk in chunks(rows["text"]))
-
-
-def _packed(
-    block: np.ndarray, counter: np.ndarray, cells: np.ndarray, counts: np.ndarray, bounds: np.ndarray
-) -> pa.Table:
-    """One message for each segment that is not empty."""
-    columns = {"block": block.astype(np.int32), "counter": counter.astype(np.int32)}
-    offsets = pa.py_buffer((4 * bounds).astype(np.int32))
-    for name, values in (("cells", cells), ("counts", np.minimum(counts, 2**32 - 1))):
-        buffers = [None, offsets, pa.py_buffer(values.astype("<u4"))]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(block), buffers)
-    return pa.table(columns).filter(np.diff(bounds) > 0)
-
-
-def _unpacked(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells, counts = (messages[name].to_pylist() for name in ("cells", "counts"))
-    bounds = bounds_of([len(packed) // 4 for packed in cells])
-    return np.frombuffer(b"".join(cells), "<u4"), np.frombuffer(b"".join(counts), "<u4"), bounds
