@@ -83,10 +83,23 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
     assert sum(len(row.metadata) for row in hot) == 60 and max(len(row.metadata) for row in hot) < 20
 
 
+def test_a_plain_archive_is_read_in_splits_that_may_end_anywhere(spark, tmp_path, configure):
+    generator = random.Random(7)
+    parts = [b"\r", b"\n", b"\r\n", b"\xff\x00", IMPOSTOR.encode()]
+    payloads = [b"".join(generator.choices(parts, k=generator.randrange(400))) for _ in range(20)]
+    for name in ("one.warc", "two.warc"):
+        (tmp_path / name).write_bytes(b"".join(raw_record("resource", "a", payload) for payload in payloads))
+    configure("spark.sql.files.maxPartitionBytes", 2003)
+    configure("spark.sql.sources.binaryFile.maxLength", 2003)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    assert Counter(row.payload for row in read_archives(spark, str(tmp_path)).collect()) == Counter(payloads * 2)
+
+
+@pytest.mark.parametrize(("name", "encode"), [("damaged.warc.gz", gzip.compress), ("damaged.warc", bytes)])
 @pytest.mark.parametrize("content", [raw_record("response", "a", b"0123456789")[:-9], b"HTTP/1.1 200 OK\r\n\r\n"])
-def test_a_damaged_archive_is_an_error(spark, tmp_path, content):
-    (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(content))
-    with pytest.raises(PythonException, match="damaged.warc.gz"):
+def test_a_damaged_archive_is_an_error(spark, tmp_path, content, name, encode):
+    (tmp_path / name).write_bytes(encode(content))
+    with pytest.raises(PythonException, match=name):
         read_archives(spark, str(tmp_path)).collect()
 
 

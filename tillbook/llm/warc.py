@@ -95,14 +95,21 @@ def write_archives(records: DataFrame, location: str, level: str = "BEST_SPEED")
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The records, with their ``file``, of all ``*.gz`` and ``*.warc`` archives at a location.
 
-    A gzipped archive, whether compressed by record or as a whole, streams through its task, which holds little more
-    than one record at a time. A plain one is read in one piece. A truncated or malformed archive is an error.
+    An archive streams through its task, which holds little more than one record at a time. A gzipped one may be
+    compressed by record or as a whole. Spark splits a plain one wherever it likes, so its pieces are first shuffled
+    back into order. A truncated or malformed archive is an error.
     """
-    file = F.col("_metadata.file_path")
-    lines = spark.read.text(location, lineSep=BREAK.decode(), pathGlobFilter="*.gz")
-    gzipped = lines.select(file, F.concat(F.col("value").cast("binary"), F.lit(BREAK)).alias("content"))
-    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(location).select(file, "content")
-    return gzipped.union(plain).mapInArrow(_read_batches, RECORD_SCHEMA)
+
+    def lines(pattern: str, end: bytes) -> DataFrame:
+        text = spark.read.text(location, lineSep=end.decode(), pathGlobFilter=pattern)
+        content = F.concat(F.col("value").cast("binary"), F.lit(end))
+        placed = text.select("_metadata.file_path", "_metadata.file_block_start", content)
+        return placed.toDF("file", "start", "content")
+
+    # Only a line end of one byte is sure to be found alike from both sides of a split.
+    pieces = lines("*.warc", b"\n").mapInArrow(_join_lines, "file string, start bigint, number bigint, content binary")
+    plain = pieces.repartition("file").sortWithinPartitions("file", "start", "number").drop("number")
+    return lines("*.gz", BREAK).union(plain).drop("start").mapInArrow(_read_batches, RECORD_SCHEMA)
 
 
 def field_values(lines: Column, name: str) -> Column:
@@ -136,6 +143,14 @@ def _instant(time: str) -> Column:
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(time)), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that a batch holds of each split of a file, as one numbered piece."""
+    for number, batch in enumerate(batches):
+        for (file, start), own in groupby(zip(*batch.to_pydict().values()), itemgetter(0, 1)):
+            content = b"".join(map(itemgetter(2), own))
+            yield pa.record_batch({"file": [file], "start": [start], "number": [number], "content": [content]})
+
+
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (piece for batch in batches for piece in zip(*(column.to_pylist() for column in batch.columns)))
     rows, size = [], 0
