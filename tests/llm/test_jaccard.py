@@ -88,6 +88,8 @@ def test_links_and_components_equal_a_brute_force_join(spark):
     assert sorted(join.components().collect()) == [(i, len(own), component[i]) for i, own in enumerate(sets)]
     assert sorted(join.links().collect()) == [(*pair, similarity) for pair, similarity in links.items()]
     assert sorted(join.membership().collect()) == list(enumerate(representative))
+    alike = [sum(a == b or (min(a, b), max(a, b)) in links for b in representative) for a in representative]
+    assert sorted(join.link_counts().collect()) == [(i, rows - 1) for i, rows in enumerate(alike)]
 
 
 def test_one_of_each_group_of_odd_rows_survives(spark, sliced):
@@ -96,8 +98,15 @@ def test_one_of_each_group_of_odd_rows_survives(spark, sliced):
     assert_own_columns_kept(rows)
 
 
+def test_repeated_rows_link_with_each_other_and_wordless_ones_with_nothing(spark):
+    rows = JaccardJoin(with_clashing_columns(documents(spark, ODD_DOCUMENTS))).link_counts().collect()
+    assert len(rows) == len(ODD_DOCUMENTS)
+    assert Counter(tuple(row) for row in rows if row.n_links != 0) == {(906, 2): 2, (None, 2): 1}
+
+
 def test_no_rows_and_no_words_give_no_links(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    empty = JaccardJoin(documents(spark, []))
+    assert empty.components().collect() == empty.link_counts().collect() == []
     assert sorted(JaccardJoin(documents(spark, [(1, ""), (2, "")])).components().collect()) == [(1, 0, 1), (2, 0, 2)]
 
 

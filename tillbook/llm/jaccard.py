@@ -7,7 +7,7 @@ is verified by counting the shingles that the two sets share. Nothing is sampled
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,9 +83,25 @@ class JaccardJoin:
 
         A group of n different near copies has up to n² / 2 links. ``components`` does not need to list them.
         """
-        postings = self._postings.withColumn("is_major", F.lit(False))
         ids = F.sort_array(F.array("left_id", "right_id"))
-        return self._verify(self._remaining_pairs(postings)).select(ids[0].alias("a"), ids[1].alias("b"), "similarity")
+        return self._links.select(ids[0].alias("a"), ids[1].alias("b"), "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``, the number of other rows that it links with, its copies included.
+
+        This takes the work of ``links``. Rows with equal sets are counted together, and never paired.
+        """
+        members = materialize(self._members())
+        copies = materialize(members.groupBy("component").count())
+        both_ways = self._links.select("a", "b").union(self._links.select("b", "a")).toDF("component", "partner")
+        partners = lookup(both_ways, copies.toDF("partner", "count"), ["partner"], "inner").drop("partner")
+        totals = partners.unionByName(copies).groupBy("component").agg((F.sum("count") - 1).alias("n_links"))
+        return lookup(members, materialize(totals), ["component"]).select("doc_id", "n_links")
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        pairs = self._remaining_pairs(self._postings.withColumn("is_major", F.lit(False)))
+        return materialize(self._verify(pairs).select("a", "b", "left_id", "right_id", "similarity"))
 
     def _members(self) -> DataFrame:
         members = lookup(self._sets, self._nodes, ["digest"])
