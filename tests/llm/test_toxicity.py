@@ -47,6 +47,29 @@ def test_insults_are_learned_without_one_confirmed_clean_text(spark):
     assert_own_columns_kept(rows, {"score"})
 
 
+def test_near_copies_of_long_toxic_texts_lower_recall_in_no_language(spark):
+    # The languages and their insults are made up for the test.
+    generator, toxic_posts = random.Random(3), {"big": 200, "mid": 60, "rare": 40}
+
+    def post(lang, number=None):
+        words = " ".join(f"{lang}{generator.randrange(200)}" for _ in range(30))
+        return words if number is None else f"{words} {lang[0]}{number % 4}grob"
+
+    toxic = [post(lang, number) for lang, count in toxic_posts.items() for number in range(count)]
+    clean = [post(lang) for lang, count in toxic_posts.items() for _ in range(9 * count)]
+    held_out = [(i, post(lang, i if i < 20 else None), lang) for lang in toxic_posts for i in range(40)]
+    long_texts = [f"{prose(generator, 3000, 10**6)} {post('big', number)}" for number in range(2)]
+    near_copies = [f"{text} reply{number}" for text in long_texts for number in range(30)]
+
+    def flagged(toxic):
+        confirmed, unlabelled = documents(spark, enumerate(toxic)), documents(spark, enumerate(toxic + clean))
+        model = train_toxicity(confirmed, unlabelled, len(toxic) / len(toxic + clean))
+        rows = score_toxicity(documents(spark, held_out), model).where("score >= 0.7").collect()
+        return {lang: sorted(row.doc_id for row in rows if row.lang == lang) for lang in toxic_posts}
+
+    assert flagged(toxic + near_copies) == flagged(toxic) == dict.fromkeys(toxic_posts, list(range(20)))
+
+
 def test_without_evidence_every_text_gets_the_prior(spark):
     nothing, wordless = documents(spark, []), documents(spark, [(1, None), (2, "?")])
     for toxic, unlabelled in ((nothing, wordless), (wordless, nothing), (wordless, wordless)):

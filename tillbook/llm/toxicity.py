@@ -5,7 +5,8 @@ the loss on unlabelled text less the prior times the loss on toxic text. A model
 drives that estimate below zero, so training backs away whenever it does (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 Spark draws the two bounded samples and picks the cues, the words and word stems that are markedly more common in toxic
-text. Several tasks each fit a linear classifier to a bootstrap of the samples, and their weights are averaged.
+text. Several tasks each fit a linear classifier to a bootstrap of the samples, and their weights are averaged. Near
+copies share the mass of one text, or else all the ordinary words of a much-copied toxic text would pass for cues.
 """
 
 from collections.abc import Iterator
@@ -19,24 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Counts, as_lists, bounds_of, count_values, owners, positions_in, tally
+from tillbook.llm.jaccard import JaccardJoin
 from tillbook.llm.texts import SPLIT_AT_PUNCTUATION, Words, chunks, hash_each, text_bytes, with_analysis
+from tillbook.operators.joins import lookup
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize_counted
+from tillbook.sources.scratch import materialize, materialize_counted
 
 STEM_BYTES = (4, 6)
 # Chi-squared with one degree of freedom exceeds this once in a hundred times.
 MIN_LIKELIHOOD_RATIO = 6.63
 # A cue must be at least this many times as common in toxic text as in the clean part of the unlabelled text.
 MIN_LIFT = 8
+# The mass of one text. Masses are whole numbers, so that their sums do not depend on the order of the rows.
+TEXT_MASS = 2**30
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. The first three fields bound the memory that it takes, whatever the corpus."""
+    """How a model is trained. The first two fields bound the samples, and every cue found in them gets a weight."""
 
     max_toxic: int = 10_000
     max_unlabelled: int = 40_000
-    max_cues: int = 4096
     classifiers: int = 4
     steps: int = 300
     learning_rate: float = 0.1
@@ -56,8 +60,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of both tables, given the share ``prior`` of the unlabelled ones that are toxic.
 
-    Equal texts count once, and null is the empty text. The same texts always give the same model. If either table is
-    empty or no word tells them apart, the model has no cues and gives every text the prior.
+    Equal texts count once, as does a group of near copies, and null is the empty text. The same texts always give the
+    same model. If either table is empty or no word tells them apart, it has no cues and gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share between 0 and 1")
@@ -69,21 +73,28 @@ def train_toxicity(
     )
     examples, cues = toxic.union(unlabelled), np.empty(0, np.int64)
     if n_toxic and n_unlabelled:
-        cues = _pick_cues(examples, n_toxic, n_unlabelled, prior, training.max_cues)
+        examples = _with_mass(examples)
+        masses = dict(examples.groupBy("is_toxic").agg(F.sum("mass") / TEXT_MASS).collect())
+        prior_by_mass = min(prior * (masses[True] / n_toxic) / (masses[False] / n_unlabelled), 1 - 1e-9)
+        cues = _pick_cues(examples, masses[True], masses[False], prior_by_mass)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), _log_odds(prior))
 
-    def fit(key: tuple, rows: pa.Table) -> pa.Table:
+    def fit(rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by([("is_toxic", "ascending"), ("lot", "ascending")])
-        return pa.table({"weights": [_fit(ordered, len(cues), prior, training, seed=key[0].as_py())]})
+        return pa.table({"weights": [_fit(ordered, len(cues), prior_by_mass, training)]})
 
     def cue_lists(texts: list[bytes]) -> dict:
         text, cue = _find_cues(cues, texts)
         return {"cues": as_lists(cue, np.searchsorted(text, np.arange(len(texts) + 1)))}
 
+    # A text's draw depends on that text alone, so it is the same in both samples and whatever other texts they hold.
+    draw = -F.log((F.pmod(F.xxhash64("lot", "seed"), 2**32) + 0.5) / 2**32)
     fitted = (
         with_analysis(examples, cue_lists, "cues array<int>")
-        .select("lot", "is_toxic", "cues", F.explode(F.sequence(F.lit(1), F.lit(training.classifiers))).alias("seed"))
+        .select("lot", "is_toxic", "mass", "cues")
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(training.classifiers))))
+        .withColumn("mass", F.col("mass") * draw)
         .repartitionById(training.classifiers, F.col("seed"))
         .groupBy("seed")
         .applyInArrow(fit, "weights array<double>")
@@ -125,18 +136,28 @@ def _sample(rows: DataFrame, limit: int, is_toxic: bool) -> tuple[DataFrame, int
     return materialize_counted(drawn.withColumn("is_toxic", F.lit(is_toxic)))
 
 
-def _pick_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> np.ndarray:
+def _with_mass(examples: DataFrame) -> DataFrame:
+    """Add each text's ``mass``: an equal share of that of its group of near copies, and the same in both samples."""
+    docs = examples.select(F.col("lot").alias("doc_id"), F.col("text").cast("string"))
+    members = JaccardJoin(docs).components().select(F.col("doc_id").alias("lot"), "component_id")
+    members = materialize(members.distinct())
+    groups = members.groupBy("component_id").agg(F.ceil(TEXT_MASS / F.count("*")).alias("mass"))
+    return lookup(examples, materialize(lookup(members, groups, ["component_id"]).drop("component_id")), ["lot"])
+
+
+def _pick_cues(examples: DataFrame, n_toxic: float, n_unlabelled: float, prior: float) -> np.ndarray:
+    """All features that pass the test, in ascending order. The weakest may be the only insults of a rare language."""
     counted = examples.mapInArrow(_count_features, "feature bigint, toxic bigint, unlabelled bigint")
-    toxic, unlabelled = F.sum("toxic"), F.sum("unlabelled")
+    toxic, unlabelled = F.sum("toxic") / TEXT_MASS, F.sum("unlabelled") / TEXT_MASS
     pooled = (toxic + unlabelled) / (n_toxic + n_unlabelled)
     ratio = _deviance(toxic, n_toxic, pooled) + _deviance(unlabelled, n_unlabelled, pooled)
     share_of_clean = (unlabelled / n_unlabelled - prior * toxic / n_toxic) / (1 - prior)
     is_cue = (ratio >= MIN_LIKELIHOOD_RATIO) & (toxic / n_toxic >= MIN_LIFT * share_of_clean)
-    cues = counted.groupBy("feature").agg(ratio.alias("ratio"), is_cue.alias("is_cue")).where("is_cue")
-    return np.array(sorted(row.feature for row in cues.orderBy(F.desc("ratio"), "feature").take(limit)), np.int64)
+    cues = counted.groupBy("feature").agg(is_cue.alias("is_cue")).where("is_cue")
+    return np.sort(cues.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _deviance(hits: Column, texts: int, expected_share: Column) -> Column:
+def _deviance(hits: Column, texts: float, expected_share: Column) -> Column:
     cells = ((hits, texts * expected_share), (texts - hits, texts * (1 - expected_share)))
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
 
@@ -160,26 +181,28 @@ def _find_cues(cues: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nda
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and unlabelled texts each feature occurs. The lowest bit of a key tells which."""
+    """The mass of the toxic and of the unlabelled texts with each feature. The lowest bit of a key tells which."""
 
     def counted() -> Iterator[Counts]:
         for batch in batches:
-            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
+            is_toxic, mass = batch["is_toxic"].to_numpy(zero_copy_only=False), batch["mass"].to_numpy()
             for rows, texts in chunks(batch["text"]):
                 words = Words.of(texts, SPLIT_AT_PUNCTUATION)
                 features, numbers = np.unique(_features(words), return_inverse=True)
                 text, number = _occurrences(words, numbers)
-                yield count_values(features[number] | is_toxic[rows][text])
+                masses = np.bincount(number << 1 | is_toxic[rows][text], mass[rows][text]).astype(np.int64)
+                found = np.flatnonzero(masses)
+                yield features[found >> 1] | found & 1, masses[found]
 
     for keys, counts in tally(counted()):
         yield pa.record_batch({"feature": keys & ~1, "toxic": counts * (keys & 1), "unlabelled": counts * (~keys & 1)})
 
 
-def _fit(examples: pa.Table, n_cues: int, prior: float, training: Training, seed: int) -> np.ndarray:
-    """Non-negative weights of the cues and then the bias, by Adam on one Bayesian bootstrap of the examples."""
+def _fit(examples: pa.Table, n_cues: int, prior: float, training: Training) -> np.ndarray:
+    """Non-negative weights of the cues and then the bias, by Adam on the masses of one Bayesian bootstrap."""
     is_toxic, lists = examples["is_toxic"].to_numpy(), examples["cues"].combine_chunks()
     text, cue = owners(bounds_of(lists.value_lengths().to_numpy())), lists.flatten().to_numpy()
-    mass = np.random.default_rng(seed).exponential(size=len(examples))
+    mass = examples["mass"].to_numpy()
     toxic_mass, unlabelled_mass = prior * mass * is_toxic / (mass @ is_toxic), mass * ~is_toxic / (mass @ ~is_toxic)
 
     weights = np.append(np.zeros(n_cues), _log_odds(prior))
