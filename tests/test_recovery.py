@@ -16,7 +16,7 @@ from tests.shift_trials import CHANGED_COLUMNS, ShiftTrials
 from tillbook.functions.money import wallet_move
 from tillbook.layers.books import Books
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING
-from tillbook.recovery import queries
+from tillbook.recovery import queries, shift_search
 from tillbook.recovery.balance_runs import fill_balance_runs
 from tillbook.recovery.customer_matching import match_customers
 from tillbook.recovery.shift_fixes import propose_fixes
@@ -155,7 +155,14 @@ def test_planted_mistakes_are_named_as_the_fixes(spark):
     assert sorted(found) == sorted(expected)
 
 
-def test_three_changes_are_found_among_hundreds_of_suspects(spark):
+@pytest.fixture(params=["in_tasks", "by_joins"])
+def either_search(request, monkeypatch) -> None:
+    """Runs a test a second time with tasks that may hold no partial sums, as if every shift were too large for one."""
+    if request.param == "by_joins":
+        monkeypatch.setattr(shift_search, "MAX_PARTIAL_SUMS", 0)
+
+
+def test_three_changes_are_found_among_hundreds_of_suspects(spark, either_search):
     chance, entries = random.Random(1), sound_books(days=1, rows_per_day=900)
     transfers = [row for row in entries if row["transaction_type"] == "external"]
     errors = [money(chance.randrange(10**12) / 100) for _ in transfers]
@@ -181,7 +188,7 @@ def heavily_spoiled_books() -> list[dict]:
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward", "spoiled"])
-def test_the_fixes_balance_their_shift_and_no_fewer_would(spark, medium_data, source):
+def test_the_fixes_balance_their_shift_and_no_fewer_would(spark, medium_data, source, either_search):
     sources = {
         "sample": lambda: sample_entries(medium_data),
         "awkward": lambda: awkward_backlog(seed=4, size=1500),

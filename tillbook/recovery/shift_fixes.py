@@ -9,7 +9,8 @@ surrounding records support come first:
 * the first or last **cash count**, to the adjoining count of the shift before or after.
 
 Any other change to a cash count is merely *arithmetic*. Spark reduces each shift to the totals of all that is beyond
-doubt and the few slips that are not, and ``shift_search`` picks among those.
+doubt and the few slips that are not, and ``shift_search`` picks among those. Searches too large for one task are
+made by the joins of ``partial_sums``.
 """
 
 import pyarrow as pa
@@ -24,8 +25,9 @@ from tillbook.layers.shifts import shift_figures
 from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.recovery import shift_search
+from tillbook.recovery.partial_sums import summing_to_zero
 from tillbook.schema import BALANCE, EXTERNAL, MONEY, PHONE, SHIFT, WALLET
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_observed
 
 # The search travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(shift_search)
@@ -34,6 +36,8 @@ _CHANGES_TYPE = (
     "array<struct<entry_id bigint, is_supported boolean, "
     f"new_amount {MONEY}, new_flag boolean, new_date date, new_cash {MONEY}>>"
 )
+_OPTIONS_TYPE = f"array<struct<difference decimal(38,2), known int, changes {_CHANGES_TYPE}>>"
+_FOUND_SCHEMA = f"changes {_CHANGES_TYPE}, deferred array<array<{_OPTIONS_TYPE}>>"
 
 
 def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -49,14 +53,22 @@ def propose_fixes(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     shifts = materialize(shift_figures(rows).withColumns(counts).where("NOT is_true_shift").select(*SHIFT, *counts))
     doubts = _doubts(lookup(_slips(rows, policy), shifts, SHIFT, "left_semi")).join(shifts, SHIFT)
 
-    changes_type, fewest_changes = DataType.fromDDL(_CHANGES_TYPE), shift_search.fewest_changes
+    found_type, fewest_changes = DataType.fromDDL(_FOUND_SCHEMA), shift_search.fewest_changes
 
-    @F.arrow_udf(changes_type)
+    @F.arrow_udf(found_type)
     def search(batch: pa.Array) -> pa.Array:
-        return pa.array([fewest_changes(shift.as_py()) for shift in batch], to_arrow_type(changes_type))
+        return pa.array([fewest_changes(shift.as_py()) for shift in batch], to_arrow_type(found_type))
 
-    solved = doubts.select(*SHIFT, search(F.struct(*doubts.drop(*SHIFT).columns)).alias("changes"))
+    found = doubts.select(*SHIFT, search(F.struct(*doubts.drop(*SHIFT).columns)).alias("found"))
+    found, observed = materialize_observed(found, deferred=F.count_if(F.size("found.deferred") > 0))
+    solved = found.select(*SHIFT, "found.changes")
     arithmetic = F.size(F.filter("changes", lambda change: ~change.is_supported))
+    if observed["deferred"]:
+        problems = found.select(*SHIFT, F.explode("found.deferred").alias("choices"))
+        joined = summing_to_zero(materialize(problems.withColumn("problem", F.monotonically_increasing_id())))
+        rank = F.struct(F.size("changes") == 0, arithmetic, F.size("changes"), "changes")
+        plans = solved.union(joined.select(*solved.columns))
+        solved = plans.groupBy(*SHIFT).agg(F.min(rank)["changes"].alias("changes"))
     return solved.select("*", F.posexplode_outer("changes").alias("place", "change")).select(
         *SHIFT,
         F.zeroifnull(F.col("place") + 1).alias("change_no"),

@@ -2,7 +2,8 @@
 
 Once it is fixed which slips come first and last, every doubtful wallet, transfer and cash count is an independent
 choice, and the shift balances if what the chosen options add to its difference sums to zero. That is a subset sum. It
-is searched by rising number of changes, from two halves that meet in the middle.
+is searched by rising number of changes, from two halves that meet in the middle. One that outgrows a task's memory is
+handed back, for ``partial_sums`` to search on Spark.
 """
 
 import math
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 # A difference exists only if some wallet's opening and some wallet's closing are known.
 OPENING_KNOWN, CLOSING_KNOWN, BOTH_KNOWN = 1, 2, 3
-# About a gigabyte. A search that needs more fails, because a plan from a partial one might not be the shortest.
+# About a gigabyte. A search that needs more is deferred to Spark.
 MAX_PARTIAL_SUMS = 3_000_000
 
 
@@ -32,8 +33,10 @@ Changes = tuple[Change, ...]
 Options = dict[tuple[Decimal, int], Changes]
 
 
-def fewest_changes(shift: dict) -> list[Change]:
-    """The changes for a shift, in the order of their entries; none if it cannot be balanced.
+def fewest_changes(shift: dict) -> tuple[list[Change], list[list]]:
+    """The best changes found for a shift, in the order of their entries, and the choices of each deferred search.
+
+    A deferred search may hold a better plan. With no changes and no such search, the shift cannot be balanced.
 
     ``opening``, ``closing`` and ``transferred`` are the totals that are beyond doubt, and ``first`` and ``last`` the
     outermost slips that cannot move. ``transfers`` lists slips with a doubtful amount, and ``wallets`` the deciding
@@ -61,14 +64,20 @@ def fewest_changes(shift: dict) -> list[Change]:
         certain += map(_inner_options, inner)
 
     firsts, _, lasts = _split_at_fixed(slips)
+    deferred = []
     for first, last in product(firsts, lasts):
         choices = certain + [_wallet_options(wallet, first, last) for wallet in wallets]
         if first is last:
-            plans += _one_row_plans(choices, first, counts(first, 0))
+            plans += _one_row_plans(choices, first, counts(first, 0), deferred)
         elif _position(first) < _position(last):
-            plans += _plans(choices, first, counts(first, -1), last, counts(last, 1))
+            plans += _plans(choices, first, counts(first, -1), last, counts(last, 1), deferred)
     best = min(plans, key=lambda plan: (sum(not change.is_supported for change in plan), len(plan)), default=())
-    return sorted(best, key=lambda change: change.entry_id)
+    return sorted(best, key=lambda change: change.entry_id), [[*map(_cheapest_first, choices)] for choices in deferred]
+
+
+def _cheapest_first(options: Options) -> list[tuple[Decimal, int, Changes]]:
+    listed = [(Decimal(difference), known, changes) for (difference, known), changes in options.items()]
+    return sorted(listed, key=lambda option: len(option[2]))
 
 
 def _split_at_fixed(slips: list[dict]) -> tuple[list[dict], ...]:
@@ -83,15 +92,17 @@ def _inner_options(slip: dict) -> Options:
     return _fewest([((0, 0), to_leave), *(((amount, 0), to_join + changes) for amount, changes in _amounts(slip))])
 
 
-def _one_row_plans(choices: list[Options], slip: dict, counts: Options) -> Iterator[Changes]:
+def _one_row_plans(choices: list[Options], slip: dict, counts: Options, deferred: list) -> Iterator[Changes]:
     """A single count opens and closes the shift, so it only has to exist."""
     count = min(counts.values(), key=len, default=(_recount(slip, 0),))
-    return (changes + count for changes in _summing_to_zero(choices))
+    yield from _summing_to_zero(choices, deferred, count)
 
 
-def _plans(choices: list[Options], first: dict, opening: Options, last: dict, closing: Options) -> Iterator[Changes]:
+def _plans(
+    choices: list[Options], first: dict, opening: Options, last: dict, closing: Options, deferred: list
+) -> Iterator[Changes]:
     """The best plans that leave no count, one count and both counts to arithmetic."""
-    yield from _summing_to_zero([*choices, opening, closing])
+    yield from _summing_to_zero([*choices, opening, closing], deferred)
     for difference, changes in _extremes([*choices, opening], -1):
         yield from [(*changes, _recount(last, -difference))] if difference <= 0 else []
     for difference, changes in _extremes([*choices, closing], 1):
@@ -125,8 +136,11 @@ def _wallet_options(slips: Sequence[dict], first: dict, last: dict) -> Options:
     return _fewest((_effect(*ends or (None, None), sent), changes) for (ends, sent), changes in states.items())
 
 
-def _summing_to_zero(choices: list[Options]) -> list[Changes]:
-    """The fewest changes whose options sum to zero, as a list of one, or an empty list."""
+def _summing_to_zero(choices: list[Options], deferred: list, further: Changes = ()) -> list[Changes]:
+    """The fewest changes whose options sum to zero and then the ``further`` ones, as a list of one, or an empty list.
+
+    A search that is too large for one task gives no plan, and is added to ``deferred``.
+    """
     if not all(choices):
         return []
     cents = [[int(100 * difference) for difference, _ in options] for options in choices]
@@ -138,9 +152,11 @@ def _summing_to_zero(choices: list[Options]) -> list[Changes]:
     halves, plans = (choices[::2], choices[1::2]), []
     forced = sum(min(map(len, options.values())) for options in choices)
     for budget in range(max(sum(max(map(len, options.values())) for options in half) for half in halves) + 1):
-        ours, theirs = _sums(*halves, budget), _sums(*reversed(halves), budget)
+        if (ours := _sums(*halves, budget)) is None or (theirs := _sums(*reversed(halves), budget)) is None:
+            deferred.append([*choices, {(0, 0): further}])
+            return []
         plans = [
-            changes + theirs[-difference, other]
+            changes + theirs[-difference, other] + further
             for (difference, known), changes in ours.items()
             for other in range(BOTH_KNOWN + 1)
             if known | other == BOTH_KNOWN and (-difference, other) in theirs
@@ -151,8 +167,11 @@ def _summing_to_zero(choices: list[Options]) -> list[Changes]:
     return sorted(plans, key=len)[:1]
 
 
-def _sums(choices: list[Options], others: list[Options], budget: int) -> Options:
-    """The sums of ``choices`` within a budget of unforced changes, if ``others`` might still bring them to zero."""
+def _sums(choices: list[Options], others: list[Options], budget: int) -> Options | None:
+    """The sums of ``choices`` within a budget of unforced changes, if ``others`` might still bring them to zero.
+
+    None if there are more than one task may hold.
+    """
     least, most = (sum(extreme(options)[0] for options in choices + others) for extreme in (min, max))
     cheapest = [min(options.items(), key=lambda option: len(option[1])) for options in choices]
     rests = accumulate(reversed(cheapest), lambda rest, option: dict(_combined([option], rest)), initial={(0, 0): ()})
@@ -163,7 +182,7 @@ def _sums(choices: list[Options], others: list[Options], budget: int) -> Options
         growing = {key: changes for key, changes in sums.items() if len(changes) < budget}
         spent += _combined((option for option in sums.items() if len(option[1]) == budget), rest)
         if len(growing) + len(spent) > MAX_PARTIAL_SUMS:
-            raise MemoryError(f"a shift has too many doubts to search, such as {max(sums.values(), key=len)}")
+            return None
     return _fewest([*growing.items(), *spent])
 
 
