@@ -19,6 +19,13 @@ def test_the_lexicon_is_the_band_of_document_frequencies(spark):
     assert sorted(lexicon.collect()) == sorted(expected.select(F.xxhash64("word")).collect())
 
 
+def test_copies_leave_the_lexicon_as_it_is(spark, sliced_spark):
+    expected = sorted(build_lexicon(documents(spark, enumerate([*TEXTS, ""]))).collect())
+    with_copies = [*TEXTS, *TEXTS[:1] * 100, *TEXTS[:30], *TEXTS[20:40], *["", None] * 50]
+    for session in (spark, sliced_spark):
+        assert sorted(build_lexicon(documents(session, enumerate(with_copies))).collect()) == expected
+
+
 def test_likeness_ignores_order_and_terms_outside_the_band_and_falls_with_other_changes(spark):
     imatch = IMatch(build_lexicon(documents(spark, enumerate(TEXTS))))
     pairs = [(0, text, ", ".join(text.upper().split()[-2:0:-1]) + " typo") for text in TEXTS[:50]]

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import carry, restore
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counted
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-# From terms in one document of 5 to terms in one of 10,000.
+# From terms in one distinct text of 5 to terms in one of 10,000.
 IDF_BAND = (math.log(5), math.log(10_000))
 # A text with fewer lexicon terms would match unrelated ones, so it is fingerprinted by all its terms.
 MIN_TERMS = 5
@@ -30,12 +30,19 @@ SUBSET_HASH_BITS = 32
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Each ``term`` that is in several documents and whose ln(all documents / those with it) lies within the band.
+    """Each ``term`` that is in several distinct texts and whose ln(all of them / those with it) lies within the band.
 
-    Every row counts as a document, also a repeated one or one with a null text. No rows give an empty lexicon.
+    Equal texts count once, so copies cannot push their own terms out of the band, and null is the empty text. No rows
+    give an empty lexicon.
     """
-    counted = docs.select(F.explode_outer(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    groups, distinct_texts = materialize_counted(texts.groupBy("digest").agg(F.count("*").alias("copies")))
+    texts = lookup(texts, materialize(groups.where("copies > 1")), ["digest"]).fillna({"copies": 1})
+    # Dividing by the number of copies counts each text once, without bringing its copies together.
+    occurrences = texts.select(F.explode_outer(_terms(F.col("text"))).alias("term"), "copies")
+    by_copies = occurrences.groupBy("term", "copies").agg(F.expr("count(*) DIV copies").alias("texts"))
+    counted = by_copies.groupBy("term").agg(F.sum("texts").alias("count"))
+    idf = F.log(F.lit(distinct_texts) / F.col("count"))
     return materialize(counted.where("term IS NOT NULL AND count > 1").where(idf.between(*idf_band)).select("term"))
 
 
