@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,6 +13,8 @@ from tillbook.sources.scratch import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.tillbook.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 500_000
+ROWS_PER_TASK_SETTING = "spark.tillbook.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 MAX_SLICES = 2**16
 SAMPLES_PER_SLICE = 32
 # Slices are hashed to tasks, which only evens out if each task gets several.
@@ -26,6 +28,28 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def tasks_needed(spark: SparkSession, count: int) -> int | None:
+    """How many tasks should share a shuffle of ``count`` rows; None if the session's partitions are enough."""
+    tasks = math.ceil(count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``, to so many tasks that the share of each does not grow with them."""
+    tasks = tasks_needed(rows.sparkSession, count)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def small_groups(rows: DataFrame, keys: Sequence[str], count: int) -> GroupedData:
+    """Group ``count`` stored rows by keys that few of them share.
+
+    Combining such rows before the shuffle saves nothing and fills a task's memory, so it takes a hot key to do so.
+    """
+    if tasks_needed(rows.sparkSession, count) and not Cuts.sample(rows, keys, count).has_ties:
+        rows = spread(rows, keys, count)
+    return rows.groupBy(*keys)
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The ascending values of some columns, as JSON, at which a new slice starts. Always fewer than ``MAX_SLICES``."""
@@ -95,10 +119,14 @@ class KeySample:
         )
         return Cuts(spark, schema, [start for _, start in sorted(starts.collect())[1:]])
 
+    @cached_property
+    def count(self) -> int:
+        """The number of rows that the sample is drawn from."""
+        return self._keys.count() if self._count is None else self._count
+
     @cached_property
     def _drawn(self) -> tuple[DataFrame, int]:
-        spark = self._keys.sparkSession
-        count = self._keys.count() if self._count is None else self._count
+        spark, count = self._keys.sparkSession, self.count
         if count <= rows_per_slice(spark):
             return self._keys, 1
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cuts import KeySample
+from tillbook.operators.cuts import KeySample, tasks_needed
 from tillbook.sources.files import files_fit
 
 BROADCAST_BYTES_SETTING = "spark.tillbook.broadcastBytes"
@@ -17,6 +17,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, null_safe=True)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is read from files that are small enough to send to every executor."""
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return bool(files) and files_fit(spark, files, limit)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,15 +42,13 @@ def lookup(
     The keys are then sampled from ``rows``. Pass a ``sample`` to take them from a table that is cheaper to scan, or to
     let several lookups share one scan.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    files = table.inputFiles()
-    if files and files_fit(spark, files, limit):
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
-    cuts = (sample or KeySample(rows.select(*keys), is_shared=False)).cuts(keys)
+    sample = sample or KeySample(rows.select(*keys), is_shared=False)
+    cuts = sample.cuts(keys)
     if not cuts.has_ties:
-        return _join(rows, table, keys, how, null_safe)
+        return _shuffled_join(rows, table, keys, how, null_safe, sample.count)
 
     # A key gets one task for each cut that falls on it, so this has no more rows than there are cuts.
     sampled = cuts.schema.names
@@ -53,7 +58,17 @@ def lookup(
     salted = join_null_safe(rows, hot_keys, sampled, "left").withColumn("_salt", F.spark_partition_id() % tasks)
     each_task = F.explode(F.sequence(F.lit(0), tasks - 1))
     copied = join_null_safe(table, hot_keys, sampled, "left").withColumn("_salt", each_task)
-    return _join(salted.drop("_tasks"), copied.drop("_tasks"), [*keys, "_salt"], how, null_safe).drop("_salt")
+    sides = salted.drop("_tasks"), copied.drop("_tasks")
+    return _shuffled_join(*sides, [*keys, "_salt"], how, null_safe, sample.count).drop("_salt")
+
+
+def _shuffled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, count: int
+) -> DataFrame:
+    # A null-safe join shuffles by keys of its own, so it would move rows that are already spread a second time.
+    if not null_safe and (tasks := tasks_needed(left.sparkSession, count)):
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return _join(left, right, keys, how, null_safe)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

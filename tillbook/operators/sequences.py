@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.cuts import Cuts, rows_per_slice
+from tillbook.operators.cuts import Cuts, rows_per_slice, spread
 from tillbook.operators.joins import join_null_safe
 from tillbook.sources.scratch import materialize, materialize_counted
 
@@ -34,6 +34,8 @@ class Sequences:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _cuts: Cuts
+    # Where there are cuts, the same rows dealt to enough tasks. Summaries read ``_sliced`` and so skip that shuffle.
+    _spread: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> "Sequences":
@@ -47,12 +49,14 @@ class Sequences:
         if not cuts.positions and not keys:
             # One task can sort these rows, but they may be the few that a filter leaves of a large table.
             rows = rows.repartition(1)
-        return cls._cut(rows, keys, order, cuts)
+        return cls._cut(rows, keys, order, cuts, count)
 
     @classmethod
-    def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> "Sequences":
+    def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts, count: int) -> "Sequences":
         place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-        return cls(cuts.with_slice(rows, _SLICE).withColumn(_PLACE, place), tuple(keys), tuple(order), cuts)
+        sliced = cuts.with_slice(rows, _SLICE)
+        dealt = spread(sliced, [*keys, _SLICE], count).withColumn(_PLACE, place) if cuts.positions else None
+        return cls(sliced.withColumn(_PLACE, place), tuple(keys), tuple(order), cuts, dealt)
 
     @classmethod
     def of_computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -61,12 +65,12 @@ class Sequences:
         if keys or count > rows_per_slice(rows.sparkSession):
             return cls.of(stored, keys, order, count)
         # A stored sequence that fits in one slice needs no shuffle at all.
-        return cls._cut(stored.coalesce(1), keys, order, Cuts.sample(stored, order, count))
+        return cls._cut(stored.coalesce(1), keys, order, Cuts.sample(stored, order, count), count)
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._sliced.drop(_SLICE, _PLACE, _COPY)
+        return (self._sliced if self._spread is None else self._spread).drop(_SLICE, _PLACE, _COPY)
 
     def with_row_number(self, name: str) -> "Sequences":
         """Number each sequence from 1, as bigint."""
@@ -86,9 +90,9 @@ class Sequences:
         window = self._window
         lags = {name: F.lag(value, back).over(window) for name, back in steps_back.items()}
         # Asking for the place again here lets one window operator produce both.
-        lagged = self._sliced.withColumns({**lags, _PLACE: F.row_number().over(window)})
+        lagged = self._then(lambda rows: rows.withColumns({**lags, _PLACE: F.row_number().over(window)}))
         if not self._cuts.positions:
-            return replace(self, _sliced=lagged)
+            return lagged
 
         depth = len(names)
         from_end = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, self._order))
@@ -106,7 +110,7 @@ class Sequences:
             name: F.when(place > back, F.col(name)).otherwise(F.try_element_at(_CARRY, place - back - 1))
             for name, back in steps_back.items()
         }
-        return self._with_carry(lagged, tails.withColumn(_CARRY, carry), completed)
+        return lagged._with_carry(tails.withColumn(_CARRY, carry), completed)
 
     @property
     def _window(self) -> WindowSpec:
@@ -128,13 +132,13 @@ class Sequences:
         merge_summaries: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "Sequences":
-        uncarried = self._sliced.withColumn(name, within_slice)
+        uncarried = self._then(lambda rows: rows.withColumn(name, within_slice))
         if not self._cuts.positions:
-            return replace(self, _sliced=uncarried)
+            return uncarried
         summaries = self._rows_of_cut_keys().groupBy(*self._keys, _SLICE).agg(summary.alias(_SUMMARY))
         carry = merge_summaries(_SUMMARY).over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1))
-        combined = combine(F.col(name), F.col(_CARRY)).cast(uncarried.schema.toNullable()[name].dataType)
-        return self._with_carry(uncarried, summaries.withColumn(_CARRY, carry), {name: combined})
+        combined = combine(F.col(name), F.col(_CARRY)).cast(uncarried._sliced.schema.toNullable()[name].dataType)
+        return uncarried._with_carry(summaries.withColumn(_CARRY, carry), {name: combined})
 
     def _rows_of_cut_keys(self) -> DataFrame:
         if not self._keys:
@@ -142,10 +146,13 @@ class Sequences:
         cut_keys = F.broadcast(self._cuts.as_rows().select(*self._keys))
         return join_null_safe(self._sliced, cut_keys, self._keys, "left_semi")
 
-    def _with_carry(self, uncarried: DataFrame, summaries: DataFrame, columns: dict[str, Column]) -> "Sequences":
+    def _with_carry(self, summaries: DataFrame, columns: dict[str, Column]) -> "Sequences":
         carries = F.broadcast(materialize(summaries.drop(_SUMMARY)))
-        carried = join_null_safe(uncarried, carries, [*self._keys, _SLICE], "left")
-        return replace(self, _sliced=carried.withColumns(columns).drop(_CARRY))
+        on = [*self._keys, _SLICE]
+        return self._then(lambda rows: join_null_safe(rows, carries, on, "left").withColumns(columns).drop(_CARRY))
+
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> "Sequences":
+        return replace(self, _sliced=step(self._sliced), _spread=None if self._spread is None else step(self._spread))
 
 
 def _add(left: Column, right: Column) -> Column:

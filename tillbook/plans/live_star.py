@@ -7,7 +7,7 @@ never used again, even after its member has gone.
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,12 +25,14 @@ from tillbook.layers.dimensions import (
     with_surrogate_key,
 )
 from tillbook.layers.facts import CUSTOMER_MATCH, TRANSACTION_FACT_COLUMNS, transaction_fact
+from tillbook.operators.cuts import KeySample
 from tillbook.operators.joins import lookup
+from tillbook.operators.key_sets import KeySet
 from tillbook.plans.live_ledger import LedgerRevision
 from tillbook.policy import Policy
 from tillbook.schema import BALANCE, WALLET
 from tillbook.session import concurrently
-from tillbook.sources.partitions import Layout, PartitionedTable
+from tillbook.sources.partitions import Layout, PartitionedTable, stage_partitioned
 from tillbook.sources.scratch import materialize, materialize_observed
 from tillbook.sources.warehouse import TableVersion, Warehouse
 
@@ -67,11 +69,14 @@ def stage_star(warehouse: Warehouse, ledger: DataFrame, layout: Layout, policy:
 
     staged = _stage_dimensions(warehouse, numbered, policy)
     fact = transaction_fact(ledger, Dimensions(*map(warehouse.open, staged)), policy)
-    return [*staged, warehouse.stage(tables.LIVE_TRANSACTION_FACT, fact, layout.by_id())]
+    return [*staged, stage_partitioned(warehouse, tables.LIVE_TRANSACTION_FACT, fact, layout.by_id())]
 
 
-def revise_star(warehouse: Warehouse, revision: LedgerRevision, policy: Policy) -> list[TableVersion]:
-    """Stage the six tables as they are after a revision of the ledger. Only touched partitions of the fact change."""
+def revise_star(warehouse: Warehouse, revision: LedgerRevision, policy: Policy) -> tuple[list[TableVersion], DataFrame]:
+    """Stage the six tables as they are after a revision of the ledger. Only touched partitions of the fact change.
+
+    Also returns the ids of the transactions whose fact rows were built again.
+    """
     changes = materialize(revision.net_changes(*_FACT_INPUTS))
     staged = _stage_dimensions(warehouse, partial(_merged_members, warehouse, changes, policy), policy)
     dimensions, ledger = Dimensions(*map(warehouse.open, staged)), warehouse.open(revision.ledger)
@@ -85,21 +90,30 @@ def revise_star(warehouse: Warehouse, revision: LedgerRevision, policy: Policy)
         ids = ids.union(lookup(matchable, came_or_went, match, "left_semi").select("transaction_id"))
     ids = materialize(ids.distinct())
 
-    rows = materialize(transaction_fact(lookup(ledger, ids, ["transaction_id"], "left_semi"), dimensions, policy))
+    rows = materialize(transaction_fact(KeySet(ids, null_safe=False).inside(ledger), dimensions, policy))
     fact = PartitionedTable(warehouse, tables.LIVE_TRANSACTION_FACT, None)
-    return [*staged, fact.stage_merge(["transaction_id"], rows, ids)]
+    return [*staged, fact.stage_merge(["transaction_id"], rows, ids)], ids
+
 
+def fact_changes(warehouse: Warehouse, old_fact: DataFrame, rekeyed_ids: Sequence[DataFrame]) -> DataFrame:
+    """The stored fact with each row's ``customer_segment`` and its ``change_type`` since ``old_fact``.
 
-def fact_changes(warehouse: Warehouse, old_fact: DataFrame) -> DataFrame:
-    """The stored fact with each row's ``customer_segment`` and its ``change_type`` since ``old_fact``."""
+    ``rekeyed_ids`` are those of every revision since then. The rows of other transactions were only carried over.
+    """
     published = warehouse.release().tables
     fact, customers = (warehouse.open(published[name]) for name in (tables.LIVE_TRANSACTION_FACT, _CUSTOMER.name))
     figures, old = F.struct(*fact.drop(*FACT_KEY).columns), F.col("old")
     change_type = F.when(old.isNull(), "added").when(old == figures, "unchanged").otherwise("changed")
-    compared = lookup(fact, customers.select("customer_key", "customer_segment"), ["customer_key"]).join(
-        old_fact.select(*FACT_KEY, figures.alias("old")), FACT_KEY, "left"
-    )
-    return compared.select(*TRANSACTION_FACT_COLUMNS, "customer_segment", change_type.alias("change_type"))
+    rekeyed = KeySet(reduce(DataFrame.union, rekeyed_ids, fact.select("transaction_id").limit(0)), null_safe=False)
+    old_rows = rekeyed.inside(old_fact).select(*FACT_KEY, figures.alias("old"))
+    compared = rekeyed.inside(fact).join(old_rows, FACT_KEY, "left").withColumn("change_type", change_type).drop("old")
+    rows = rekeyed.outside(fact).withColumn("change_type", F.lit("unchanged")).unionByName(compared)
+
+    # Every key of the fact resolves, so it is enough to look up the members outside the ordinary segment.
+    special = materialize(customers.where("customer_segment != 'Normal'").select("customer_key", "customer_segment"))
+    segmented = lookup(rows, special, ["customer_key"], sample=KeySample(fact.select("customer_key"), is_shared=False))
+    customer_segment = F.coalesce("customer_segment", F.lit("Normal")).alias("customer_segment")
+    return segmented.select(*TRANSACTION_FACT_COLUMNS, customer_segment, "change_type")
 
 
 def _stage_dimensions(

@@ -232,9 +232,8 @@ def upsert_transaction_star(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, history = Warehouse.temporary(spark), read_history(spark, data_dir)
     open_books(warehouse, history, Layout.for_rows(history.count()), with_shifts=False, with_star=True)
     old_fact = warehouse.read(tables.LIVE_TRANSACTION_FACT)
-    for _ in range(2):
-        restate(warehouse, read_corrections(spark, data_dir))
-    return fact_changes(warehouse, old_fact)
+    rekeyed = [restate(warehouse, read_corrections(spark, data_dir)).rekeyed_ids for _ in range(2)]
+    return fact_changes(warehouse, old_fact, [ids for ids in rekeyed if ids is not None])
 
 
 def dim_customer_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,15 @@ MONEY_FIELDS = {"amount": "amount", "before": "total_before", "after": BALANCE,
 
 @dataclass(frozen=True)
 class Restatement:
-    """What one batch of corrections did. ``shifts`` is missing if the warehouse keeps no shift figures."""
+    """What one batch of corrections did. ``shifts`` is missing if the warehouse keeps no shift figures.
+
+    ``rekeyed_ids`` are the transactions whose fact rows were built again; it is missing if the fact was left alone.
+    """
 
     corrected_ids: DataFrame
     ledger: LedgerRevision
     shifts: ShiftRevision | None
+    rekeyed_ids: DataFrame | None = None
 
     def transaction_changes(self) -> DataFrame:
         """Each transaction whose money changed. ``is_knock_on`` marks those that no correction named."""
@@ -98,9 +102,9 @@ def restate(warehouse: Warehouse, corrections: DataFrame, policy: Policy = DEFAU
         warehouse.spark, batch.stage, lambda: live_ledger.revise(arrivals, batch.superseded())
     )
     shifts = revise_shifts(warehouse, ledger, Layout()) if LIVE_SHIFTS in warehouse else None
-    star = revise_star(warehouse, ledger, policy) if LIVE_TRANSACTION_FACT in warehouse else []
+    star, rekeyed_ids = revise_star(warehouse, ledger, policy) if LIVE_TRANSACTION_FACT in warehouse else ([], None)
     warehouse.publish(*history, *ledger.tables, *([shifts.table] if shifts else []), *star)
-    return Restatement(corrected_ids, ledger, shifts)
+    return Restatement(corrected_ids, ledger, shifts, rekeyed_ids)
 
 
 def _change_type() -> Column:

@@ -1,8 +1,10 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
 import os
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -33,6 +35,10 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 
+_overriding = threading.Lock()
+# For each session and setting, the value that each block still open found there.
+_overridden: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults. Without ``master``, spark-submit decides."""
@@ -47,6 +53,22 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the time of a block. Of blocks that overlap, the last to end restores the first value."""
+    with _overriding:
+        found = _overridden.setdefault((spark, name), [])
+        found.append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            spark.conf.set(name, found.pop())
+            if not found:
+                del _overridden[spark, name]
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run jobs at the same time so that small ones do not leave the cluster idle, and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

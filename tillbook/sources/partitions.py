@@ -1,15 +1,16 @@
 """Changing a large warehouse table by rewriting only the partitions that a batch touches."""
 
 import math
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.key_sets import KeySet
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import WALLET
-from tillbook.sources.warehouse import TableVersion, Warehouse
+from tillbook.sources.warehouse import OPEN_PARTITIONS, TableVersion, Warehouse
 
 MAX_PARTITIONS = 4096
 ROWS_PER_PARTITION = 10_000_000
@@ -81,7 +82,7 @@ class PartitionedTable:
 
     def stage_whole(self, rows: DataFrame) -> TableVersion:
         """A version that holds only ``rows``."""
-        return self._warehouse.stage(self._name, rows, self._partitioning)
+        return stage_partitioned(self._warehouse, self._name, rows, self._partitioning)
 
     def stage_partitions(self, partitions: Collection[int], rows: DataFrame) -> TableVersion:
         """A version in which ``rows`` take the place of everything in ``partitions``."""
@@ -101,9 +102,22 @@ class PartitionedTable:
             return self.stage_whole(upserts)
         changes = upserts.select(deletes.columns).union(deletes)
         partitions = self.partitions_of(changes)
-        unchanged = join_null_safe(self.read(partitions), changes.select(*key), key, "left_anti")
+        unchanged = KeySet(changes.select(*key).distinct()).outside(self.read(partitions))
         return self.stage_partitions(partitions, unchanged.unionByName(upserts))
 
 
+def stage_partitioned(warehouse: Warehouse, name: str, rows: DataFrame, partitioning: str | None) -> TableVersion:
+    """Stage a table of a :class:`Layout`, shuffling it only if each task would otherwise write many small files."""
+    if partitioning is None or _most_partitions(partitioning) <= OPEN_PARTITIONS:
+        return warehouse.stage_in_place(name, rows, partitioning)
+    return warehouse.stage(name, rows, partitioning)
+
+
+def _most_partitions(partitioning: str) -> float:
+    """How many values an expression made of :func:`_wrapped` numbers can take; any other has no known bound."""
+    counts = re.findall(r"pmod\(.*?, ([1-9]\d*)\)", partitioning)
+    return math.prod(map(int, counts)) if counts else math.inf
+
+
 def _wrapped(number: str, partitions: int) -> str | None:
     return f"pmod({number}, {partitions})" if partitions > 1 else None

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import setting
 from tillbook.sources import catalog
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_location
@@ -25,6 +26,8 @@ PARTITION = "table_partition"
 RELEASES = "_releases"
 # This many folders of one partition and generation are merged into one of the next generation.
 FOLDERS_PER_MERGE = 8
+# A task writes to this many partitions side by side, and sorts its rows only if they belong to more.
+OPEN_PARTITIONS = 32
 
 _publishing = threading.Lock()
 
@@ -124,6 +127,15 @@ class Warehouse:
         placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
         return replace(self._write(name, placed, generation), partitioning=partitioning)
 
+    def stage_in_place(self, name: str, rows: DataFrame, partitioning: str | None) -> TableVersion:
+        """Like :meth:`stage` for few partitions: each task writes the rows that it has, with no shuffle and no sort.
+
+        This is for tables that change often. All their versions stay on disk, so they are compressed more tightly.
+        """
+        placed = rows if partitioning is None else rows.withColumn(PARTITION, F.expr(partitioning))
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS + 1)):
+            return replace(self._write(name, placed, compression="zstd"), partitioning=partitioning)
+
     def stage_split(self, rows: DataFrame, condition: Column, name: str, other_name: str) -> list[TableVersion]:
         """In one pass, stage the rows that meet ``condition`` as ``name`` and all others as ``other_name``."""
         both = self._write(name, rows.withColumn(PARTITION, F.when(condition, 0).otherwise(1)))
@@ -173,14 +185,14 @@ class Warehouse:
         self.publish(table)
         return self.open(table)
 
-    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> TableVersion:
+    def _write(self, name: str, rows: DataFrame, generation: int = 0, compression: str | None = None) -> TableVersion:
         version = uuid4().hex + (f"-{generation}" if generation else "")
         folder = f"{name.replace('.', '/')}/{version}"
         if PARTITION in rows.columns:
-            rows.write.partitionBy(PARTITION).parquet(self.folder.path(folder))
+            rows.write.partitionBy(PARTITION).parquet(self.folder.path(folder), compression=compression)
             folders = [f"{folder}/{part}" for part in self.folder.names(folder) if part.startswith(f"{PARTITION}=")]
         else:
-            rows.write.parquet(self.folder.path(folder))
+            rows.write.parquet(self.folder.path(folder), compression=compression)
             folders = [folder]
         return TableVersion(name, version, rows.drop(PARTITION).schema.toNullable().jsonValue(), folders)
 
