@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import history, slip
+from tests.rows import corrections, history, slip
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
+from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.sources.partitions import Layout, PartitionedTable
+from tillbook.sources.warehouse import Warehouse
 
 
 class Write(NamedTuple):
@@ -78,3 +80,19 @@ def test_a_table_is_shuffled_for_storage_only_if_it_has_many_partitions(warehous
     assert bool(shuffled_columns(writes[0].plan)) == is_shuffled
     assert_same_rows(warehouse.open(table).collect(), rows.collect())
     assert spark.conf.get(open_files) == before
+
+
+@pytest.fixture(scope="module")
+def voided_and_added(spark) -> Restatement:
+    """One wallet with the even ids up to 30, of which 4 is voided while 17 is added."""
+    warehouse = Warehouse.temporary(spark)
+    rows = [slip(number, amount=None, balance=number) for number in range(2, 31, 2)]
+    open_books(warehouse, history(spark, rows), Layout(1), with_shifts=False)
+    changes = [slip(4, correction_id=1, is_deletion=True), slip(17, amount=None, balance=17, correction_id=2)]
+    return restate(warehouse, corrections(spark, changes))
+
+
+def test_rows_that_are_only_renumbered_are_not_compared(voided_and_added):
+    old, new = ([row.transaction_id for row in side.collect()] for side in voided_and_added.ledger.altered)
+    assert sorted(old) == [4, 6, 8, 18, 20] and sorted(new) == [6, 8, 17, 18, 20]
+    assert voided_and_added.ledger.revised.count() == 14

@@ -8,7 +8,9 @@ its own, and a small table holds the one after each wallet's last row. So the wo
 * a late or withdrawn row renumbers the rest of its wallet, which lies in the partitions of one bucket of wallets.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,11 @@ from tillbook.layers.silver import (
     transaction_order,
     with_recorded_money,
 )
-from tillbook.operators.joins import join_null_safe, lookup
+from tillbook.operators.joins import fits_broadcast, join_null_safe, lookup
+from tillbook.operators.key_sets import KeySet
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import WALLET
+from tillbook.session import concurrently
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import TableVersion, Warehouse
@@ -35,20 +39,43 @@ _ROW, _PLACE = [WALLET, "transaction_id"], [WALLET, "ranked"]
 
 @dataclass(frozen=True)
 class LedgerRevision:
-    """A staged change: the stored rows that went, the rows that replace them, and the versions to publish."""
+    """A staged change: the stored rows that went, the rows that replace them, and the versions to publish.
+
+    ``corrected`` has the wallet and id of the rows that arrived or were withdrawn, if the change was a correction.
+    """
 
     outdated: DataFrame
     revised: DataFrame
     ledger: TableVersion
     wallet_ends: TableVersion
+    corrected: DataFrame | None = None
 
     @property
     def tables(self) -> list[TableVersion]:
         return [self.ledger, self.wallet_ends]
 
+    @cached_property
+    def altered(self) -> tuple[DataFrame, DataFrame]:
+        """``outdated`` and ``revised`` without the rows that are known to differ in nothing but their rank.
+
+        Those are the rows that have no corrected row among the two before them, either before or after the change.
+        """
+        if self.corrected is None:
+            return self.outdated, self.revised
+        corrected = KeySet(self.corrected.distinct())
+
+        def reached(rows: DataFrame) -> DataFrame:
+            return _reach_of(corrected.inside(rows)).inside(rows).select(_ROW)
+
+        sides = (partial(reached, side) for side in (self.outdated, self.revised))
+        old, new = concurrently(self.revised.sparkSession, *sides)
+        either = KeySet(old.union(new).distinct())
+        return either.inside(self.outdated), either.inside(self.revised)
+
     def net_changes(self, *columns: str) -> DataFrame:
         """The combinations of ``columns`` whose number of rows has changed, and as ``rows`` by how much."""
-        went, came = self.outdated.select(*columns, F.lit(-1).alias("rows")), self.revised.select(*columns, F.lit(1))
+        outdated, revised = self.altered
+        went, came = outdated.select(*columns, F.lit(-1).alias("rows")), revised.select(*columns, F.lit(1))
         return went.union(came).groupBy(*columns).agg(F.sum("rows").alias("rows")).where("rows != 0")
 
 
@@ -86,23 +113,31 @@ class LiveLedger:
         wallet_ends = _with_replaced_ends(self._wallet_ends.read(buckets), replacements, self._policy)
         first_shifts = shifting.groupBy(WALLET).agg(F.min(_position(shifting)).alias("first_shift"))
         shifted = materialize(join_null_safe(first_shifts, wallet_ends, [WALLET], "left"))
-        outdated, remaining = self._take_out(shifted.where("first_shift <= position"), replacements)
-
-        current = _with_replaced_rows(_unrepaired(outdated), replacements, self._policy)
-        current = lookup(current, shifted.select(WALLET, "first_shift"), [WALLET], null_safe=True)
-        in_place, tails = (current.where(_is_shifted(current) == side).drop("first_shift") for side in (False, True))
-        resume_points = materialize(_earliest_resume_points(shifted, tails))
-        staying = tails if withdrawals is None else lookup(tails, deletions, _ROW, "left_anti", null_safe=True)
-        sequenced = _resumed(self._sequenced(insertions.union(staying.select(arrivals.columns))), resume_points)
-        sequenced = sequenced if withdrawals is None else sequenced.unionByName(in_place)
+        late = shifted.where("first_shift <= position")
+        tail_starts = materialize(late.select(WALLET, "first_shift", F.col("resume.ranked").alias("last_rank")))
+        tails, reached, remaining = self._take_out(tail_starts, replacements)
+
+        staying, tail_points = _unrepaired(tails).select(arrivals.columns), _first_resume_points(tails)
+        if withdrawals is not None:
+            renumbered = _from_first_shift(replacements, tail_starts).select(arrivals.columns)
+            staying = KeySet(withdrawals.select(_ROW)).outside(staying)
+            insertions = materialize(insertions.union(renumbered))
+            tail_points = _with_replaced_ends(materialize(tail_points), replacements, self._policy)
+        resume_points = materialize(_earliest_resume_points(shifted, tail_points))
+        sequenced = _resumed(self._sequenced(insertions.union(staying)), resume_points)
+        if withdrawals is not None:
+            in_place = _before_first_shift(replacements, tail_starts)
+            sequenced = sequenced.unionByName(_with_replaced_rows(_unrepaired(reached), in_place, self._policy))
         written = self._ledger.stage_whole(repair_sequenced(sequenced, self._policy))
         revised = self._warehouse.open(written)
 
         # A wallet that only lost its last rows now ends at the point that it was resumed from.
         unshifted = join_null_safe(wallet_ends, shifted.select(WALLET), [WALLET], "left_anti")
-        ends = _latest(_resume_points_after(revised, self._policy).union(resume_points).union(unshifted))
+        ends = _latest(_last_resume_points(revised, self._policy).union(resume_points).union(unshifted))
         ledger = self._warehouse.consolidated(written.added_to(remaining))
-        return LedgerRevision(outdated, revised, ledger, self._wallet_ends.stage_partitions(buckets, ends))
+        staged_ends = self._wallet_ends.stage_partitions(buckets, ends)
+        corrected = None if withdrawals is None else withdrawals.select(_ROW).union(arrivals.select(_ROW))
+        return LedgerRevision(tails.union(reached), revised, ledger, staged_ends, corrected)
 
     def unchanged(self) -> LedgerRevision:
         nothing = self._ledger.read(())
@@ -111,7 +146,7 @@ class LiveLedger:
     def _create(self, standardized: DataFrame) -> LedgerRevision:
         ledger = self._ledger.stage_whole(repair_sequenced(self._sequenced(standardized), self._policy))
         rows = self._warehouse.open(ledger)
-        wallet_ends = self._wallet_ends.stage_whole(_latest(_resume_points_after(rows, self._policy)))
+        wallet_ends = self._wallet_ends.stage_whole(_last_resume_points(rows, self._policy))
         return LedgerRevision(rows.limit(0), rows, ledger, wallet_ends)
 
     def _sequenced(self, standardized: DataFrame) -> DataFrame:
@@ -122,38 +157,49 @@ class LiveLedger:
         places = self._ledger.read(self._ledger.partitions_of(replacements)).select(*_ROW, "ranked", *ROWS_BEFORE)
         return materialize(with_recorded_money(lookup(places, replacements, _ROW, "inner", null_safe=True)))
 
-    def _take_out(self, late: DataFrame, replacements: DataFrame | None) -> tuple[DataFrame, TableVersion]:
-        """The stored rows that are renumbered, replaced or within reach of a replacement, and the ledger without."""
-        starts = late.select(WALLET, "first_shift.transaction_id", F.col("resume.ranked").alias("last_rank"))
+    def _take_out(
+        self, tail_starts: DataFrame, replacements: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame, TableVersion]:
+        """The stored rows that are renumbered, the others within reach of a replacement, and the ledger without."""
+        starts, nothing = tail_starts.select(WALLET, "first_shift.transaction_id", "last_rank"), self._ledger.read(())
         if replacements is not None:
             starts = starts.union(replacements.select(*_ROW, F.col("ranked") + len(ROWS_BEFORE)))
         bounds = (F.count("*"), F.count("transaction_id"), F.min("transaction_id"), F.max("last_rank"))
         count, with_id, lowest_id, last_rank = starts.agg(*bounds).first()
         if not count:
-            return self._ledger.read(()), self._ledger.published
-
-        def stored_rows(stored: DataFrame, outdated: bool) -> DataFrame:
-            marked = lookup(stored, late.select(WALLET, "first_shift"), [WALLET], null_safe=True)
-            is_outdated = _is_shifted(stored)
-            if replacements is not None:
-                ranks = F.explode(F.sequence("ranked", F.col("ranked") + len(ROWS_BEFORE))).alias("ranked")
-                reached = replacements.select(WALLET, ranks, F.lit(True).alias("is_reached")).distinct()
-                marked = lookup(marked, reached, _PLACE, null_safe=True)
-                is_outdated |= F.col("is_reached").isNotNull()
-            return marked.where(is_outdated == outdated).select(stored.columns)
+            return nothing, nothing, self._ledger.published
 
         within_reach = F.col("transaction_id") >= lowest_id if with_id == count else F.lit(True)
         within_reach &= F.col("ranked") <= last_rank
         candidates = self._ledger.read(self._ledger.buckets_of(starts)).where(within_reach)
-        outdated = materialize(stored_rows(candidates, outdated=True))
-        partitions = self._ledger.partitions_of(outdated)
-        still_valid = stored_rows(self._ledger.read(partitions), outdated=False)
-        return outdated, self._ledger.stage_partitions(partitions, still_valid)
+        tails, reached = _from_first_shift(candidates, tail_starts), nothing
+        # Stored versions never change, so the tails need a copy only if finding them takes a shuffle.
+        tails = tails if fits_broadcast(tail_starts) else materialize(tails)
+        if replacements is not None:
+            reach = _reach_of(replacements)
+            reached = materialize(reach.inside(_before_first_shift(candidates, tail_starts)))
+        partitions = self._ledger.partitions_of(tails.union(reached))
+        still_valid = _before_first_shift(self._ledger.read(partitions), tail_starts)
+        still_valid = still_valid if replacements is None else reach.outside(still_valid)
+        return tails, reached, self._ledger.stage_partitions(partitions, still_valid)
 
 
-def _with_replaced_rows(rows: DataFrame, replacements: DataFrame | None, policy: Policy) -> DataFrame:
-    if replacements is None:
-        return rows
+def _reach_of(rows: DataFrame) -> KeySet:
+    """The places of ``rows`` and of the rows whose repair looks back on them."""
+    ranks = F.explode(F.sequence("ranked", F.col("ranked") + len(ROWS_BEFORE))).alias("ranked")
+    return KeySet(rows.select(WALLET, ranks))
+
+
+def _from_first_shift(rows: DataFrame, tail_starts: DataFrame) -> DataFrame:
+    return lookup(rows, tail_starts, [WALLET], null_safe=True).where(_is_shifted(rows)).select(rows.columns)
+
+
+def _before_first_shift(rows: DataFrame, tail_starts: DataFrame) -> DataFrame:
+    return lookup(rows, tail_starts, [WALLET], null_safe=True).where(~_is_shifted(rows)).select(rows.columns)
+
+
+def _with_replaced_rows(rows: DataFrame, replacements: DataFrame, policy: Policy) -> DataFrame:
+    replacements = materialize(replacements)
     others = lookup(rows, replacements.select(_PLACE), _PLACE, "left_anti", null_safe=True)
     return _looking_back_on(others.unionByName(replacements), replacements, policy)
 
@@ -185,20 +231,32 @@ def _unrepaired(ledger: DataFrame) -> DataFrame:
     return ledger.withColumns({column: F.col(copy) for column, copy in RECORDED_COPIES.items()}).drop("total_before")
 
 
-def _resume_points_after(ledger: DataFrame, policy: Policy) -> DataFrame:
+def _first_resume_points(ledger: DataFrame) -> DataFrame:
+    """Per wallet, the resume point of its first row."""
+    resume = F.struct("ranked", *ROWS_BEFORE)
+    return _one_per_wallet(ledger.select(WALLET, _position(ledger), resume.alias("resume")), F.min_by)
+
+
+def _last_resume_points(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Per wallet, the resume point after its last row."""
     resume = F.struct(
         (F.col("ranked") + 1).alias("ranked"),
         as_recorded(policy).alias("previous"),
         F.col("previous").alias("second_previous"),
     )
-    return _unrepaired(ledger).select(WALLET, _position(ledger), resume.alias("resume"))
+    return _one_per_wallet(_unrepaired(ledger).select(WALLET, _position(ledger), resume.alias("resume")), F.max_by)
+
+
+def _one_per_wallet(points: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
+    columns = (pick(F.col(name), F.col("resume.ranked")).alias(name) for name in ("position", "resume"))
+    return points.groupBy(WALLET).agg(*columns)
 
 
-def _earliest_resume_points(shifted: DataFrame, tails: DataFrame) -> DataFrame:
+def _earliest_resume_points(shifted: DataFrame, tail_points: DataFrame) -> DataFrame:
     """Per wallet, that of its first renumbered row or else the one at its end; null for a new wallet."""
     return (
         shifted.select(WALLET, F.col("first_shift").alias("position"), "resume")
-        .union(tails.select(WALLET, _position(tails), F.struct("ranked", *ROWS_BEFORE)))
+        .union(tail_points)
         .groupBy(WALLET)
         .agg(F.min("position").alias("position"), F.min("resume").alias("resume"))
     )
