@@ -96,3 +96,10 @@ def test_rows_that_are_only_renumbered_are_not_compared(voided_and_added):
     old, new = ([row.transaction_id for row in side.collect()] for side in voided_and_added.ledger.altered)
     assert sorted(old) == [4, 6, 8, 18, 20] and sorted(new) == [6, 8, 17, 18, 20]
     assert voided_and_added.ledger.revised.count() == 14
+
+
+def test_changed_money_is_sought_among_the_altered_rows_alone(voided_and_added, plan_of):
+    changes = voided_and_added.transaction_changes().select("transaction_id", "change_type", "is_knock_on")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(changes)
+    expected = [(4, "removed", False), (6, "changed", True), (17, "added", False), (18, "changed", True)]
+    assert sorted(changes.collect()) == expected

@@ -36,8 +36,9 @@ class Restatement:
     def transaction_changes(self) -> DataFrame:
         """Each transaction whose money changed. ``is_knock_on`` marks those that no correction named."""
         money = F.struct(*(F.col(column).alias(field) for field, column in MONEY_FIELDS.items()))
-        old = self.ledger.outdated.select("transaction_id", money.alias("old"))
-        new = self.ledger.revised.select("transaction_id", money.alias("new"))
+        outdated, revised = self.ledger.altered
+        old = outdated.select("transaction_id", money.alias("old"))
+        new = revised.select("transaction_id", money.alias("new"))
         return (
             old.join(new, "transaction_id", "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
