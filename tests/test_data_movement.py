@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import corrections, history, slip
+from tillbook.layers.silver import distinct_transactions
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
+from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
+from tillbook.table_names import LIVE_HISTORY
 
 
 class Write(NamedTuple):
@@ -103,3 +106,18 @@ def test_changed_money_is_sought_among_the_altered_rows_alone(voided_and_added,
     assert "BroadcastHashJoin LeftSemi" in plan_of(changes)
     expected = [(4, "removed", False), (6, "changed", True), (17, "added", False), (18, "changed", True)]
     assert sorted(changes.collect()) == expected
+
+
+def test_a_history_is_stored_and_corrected_without_shuffling_its_rows(spark, warehouse, writes):
+    warehouse.publish(stage_history(warehouse, history(spark, map(slip, range(4))), Layout(2, 2)))
+    apply_corrections(warehouse, corrections(spark, [slip(1, amount=7, correction_id=1)]))
+    stored = [write for write in writes if LIVE_HISTORY.replace(".", "/") in write.path]
+    assert [shuffled_columns(write.plan) for write in stored] == [set(), set()]
+    assert sorted(row.amount for row in warehouse.read(LIVE_HISTORY).collect()) == [7, 100, 100, 100]
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_copies_count_once_also_if_their_id_is_null_or_hot(spark, sliced, configure, copies):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    rows = history(spark, map(slip, [*range(1000), None, *[7, None] * copies]))
+    assert_same_rows(distinct_transactions(rows).collect(), set(rows.collect()))

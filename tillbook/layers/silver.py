@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.cleaning import business_date, standard_phone
 from tillbook.functions.money import amount_between, carried_balance, first_opening, tariff_fee, wallet_move
 from tillbook.layers.rules import ledger_rules, standardized_rules
+from tillbook.operators.cuts import small_groups
 from tillbook.operators.expectations import broken_rules
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY, PHONE, RECEIVE, SHIFT, WALLET
@@ -30,9 +32,21 @@ def transaction_order(rows: DataFrame) -> list[str]:
     return [column for column in ("transaction_id", "entry_id") if column in rows.columns]
 
 
+def repeated_ids(rows: DataFrame) -> KeySet:
+    """The values of ``transaction_id``, null included, that more than one row has."""
+    ids = rows.select("transaction_id")
+    return KeySet(small_groups(ids, ids.columns, ids.count()).count().where("count > 1").drop("count"))
+
+
 def distinct_transactions(rows: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``, for input in which rows that share an id are copies."""
-    return rows.dropDuplicates(["transaction_id"])
+    """One row per ``transaction_id``, for stored input in which rows that share an id are copies.
+
+    Of a row without a copy only the id is shuffled.
+    """
+    repeated = repeated_ids(rows)
+    if not repeated.size:
+        return rows
+    return repeated.outside(rows).union(repeated.inside(rows).dropDuplicates(["transaction_id"]))
 
 
 def with_recorded_money(standardized: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.layers.silver import distinct_transactions
-from tillbook.operators.joins import lookup
+from tillbook.operators.key_sets import KeySet
 from tillbook.schema import RAW_COLUMNS, WALLET
 from tillbook.session import concurrently
-from tillbook.sources.partitions import Layout, PartitionedTable
+from tillbook.sources.partitions import Layout, PartitionedTable, stage_partitioned
 from tillbook.sources.scratch import materialize, materialize_counted
 from tillbook.sources.warehouse import TableVersion, Warehouse
 from tillbook.table_names import LIVE_CORRECTIONS, LIVE_HISTORY
@@ -34,14 +34,14 @@ def replacement_rows(winners: DataFrame) -> DataFrame:
 def corrected_history(history: DataFrame, corrections: DataFrame) -> DataFrame:
     """What the history holds after all corrections, with copies counted once, worked out without storing it."""
     winners = winning_corrections(corrections)
-    untouched = distinct_transactions(history).join(winners, "transaction_id", "left_anti")
+    untouched = KeySet(winners.select("transaction_id"), null_safe=False).outside(distinct_transactions(history))
     return untouched.unionByName(replacement_rows(winners).drop("correction_id"))
 
 
 def stage_history(warehouse: Warehouse, history: DataFrame, layout: Layout) -> TableVersion:
     """Stage the uncorrected history, copies counted once, as the table that corrections are merged into."""
     rows = distinct_transactions(history).select(*HISTORY_COLUMNS, F.lit(None).cast("bigint").alias("correction_id"))
-    return warehouse.stage(LIVE_HISTORY, rows, layout.by_id())
+    return stage_partitioned(warehouse, LIVE_HISTORY, rows, layout.by_id())
 
 
 class CorrectionBatch:
@@ -67,7 +67,7 @@ class CorrectionBatch:
     def superseded(self) -> DataFrame:
         """The wallet and id of each stored row that the winners replace or delete."""
         stored = self._history.read(self._history.partitions_of(self.winners)).select(WALLET, "transaction_id")
-        return materialize(lookup(stored, self.winners.select("transaction_id"), ["transaction_id"], "left_semi"))
+        return materialize(KeySet(self.winners.select("transaction_id"), null_safe=False).inside(stored))
 
     def stage(self) -> list[TableVersion]:
         """The corrected history and the record of applied corrections, to be published together."""
