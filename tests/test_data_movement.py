@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import corrections, history, slip
-from tillbook.layers.silver import distinct_transactions
+from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
 from tillbook.plans.corrections import apply_corrections, stage_history
+from tillbook.plans.live_ledger import LiveLedger
 from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
@@ -121,3 +122,11 @@ def test_copies_count_once_also_if_their_id_is_null_or_hot(spark, sliced, config
     configure(ROWS_PER_TASK_SETTING, 100)
     rows = history(spark, map(slip, [*range(1000), None, *[7, None] * copies]))
     assert_same_rows(distinct_transactions(rows).collect(), set(rows.collect()))
+
+
+def test_the_end_of_each_wallet_is_found_without_sorting_the_ledger(spark, warehouse, writes):
+    revision = LiveLedger(warehouse, Layout(1)).revise(standardize(history(spark, [slip(5), slip(2, myphone=None)])))
+    (ends,) = (write for write in writes if "resume" in write.columns)
+    assert "Sort" not in ends.plan
+    points = warehouse.open(revision.wallet_ends).select("position.*", "resume.ranked", "resume.second_previous")
+    assert sorted(points.collect()) == [(2, 2, None), (5, 2, None)]

@@ -14,6 +14,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tillbook.layers.silver import (
     RECORDED_COPIES,
@@ -248,7 +249,16 @@ def _last_resume_points(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _one_per_wallet(points: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
-    columns = (pick(F.col(name), F.col("resume.ranked")).alias(name) for name in ("position", "resume"))
+    """Pick a resume point by its rank. Taking each field on its own spares the aggregate a sort of all rows."""
+    rank = F.col("resume.ranked")
+
+    def picked(value: Column, kind: DataType) -> Column:
+        if not isinstance(kind, StructType):
+            return pick(value, rank)
+        fields = (picked(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(pick(value.isNotNull(), rank), F.struct(*fields))
+
+    columns = (picked(F.col(name), points.schema[name].dataType).alias(name) for name in ("position", "resume"))
     return points.groupBy(WALLET).agg(*columns)
 
 
