@@ -14,6 +14,7 @@ from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTIN
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
+from tillbook.plans.consolidation import pool_sources
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.live_ledger import LiveLedger
 from tillbook.plans.restatement import Restatement, open_books, restate
@@ -130,3 +131,10 @@ def test_the_end_of_each_wallet_is_found_without_sorting_the_ledger(spark, wareh
     assert "Sort" not in ends.plan
     points = warehouse.open(revision.wallet_ends).select("position.*", "resume.ranked", "resume.second_previous")
     assert sorted(points.collect()) == [(2, 2, None), (5, 2, None)]
+
+
+def test_only_rows_that_share_an_id_are_merged_and_numbered(spark, writes):
+    sources = {"till": history(spark, map(slip, (1, 2, 3))), "paper": history(spark, [slip(2), slip(3, amount=7)])}
+    pooled = pool_sources(sources).select("transaction_id", "entry_id", "amount", "till_rows", "paper_rows")
+    assert sorted(pooled.collect()) == [(1, 1, 100, 1, 0), (2, 1, 100, 1, 1), (3, 1, 7, 0, 1), (3, 2, 100, 1, 0)]
+    assert [spark.read.parquet(write.path).count() for write in writes if "entry_id" in write.columns] == [3]

@@ -10,7 +10,7 @@ from tillbook.layers.dimensions import branch_members, date_members, valid_membe
 from tillbook.layers.facts import daily_fact
 from tillbook.layers.rules import daily_fact_rules
 from tillbook.layers.shifts import shift_figures
-from tillbook.layers.silver import check_ledger, standardize
+from tillbook.layers.silver import check_ledger, repeated_ids, standardize
 from tillbook.operators.expectations import broken_rules
 from tillbook.operators.sequences import Sequences
 from tillbook.plans.gates import stage_with_quarantine
@@ -37,16 +37,20 @@ def pool_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct raw rows, each with ``<source>_rows``, its copies there, and ``<source>_file``, the first with one.
 
     Different rows that share a ``transaction_id`` all stay. ``entry_id`` numbers them in the order of their columns.
+    A row with an id of its own needs neither step and is not shuffled.
     """
     tagged = (rows.select(*RAW_COLUMNS, "source_file", F.lit(name).alias("source")) for name, rows in sources.items())
-    lineage = []
+    pooled = materialize(reduce(DataFrame.union, tagged))
+    lineage, merged = {}, []
     for name in sources:
-        is_own = F.col("source") == name
-        first_file = F.min(F.when(is_own, F.col("source_file")))
-        lineage += [F.count_if(is_own).alias(f"{name}_rows"), first_file.alias(f"{name}_file")]
-    distinct = reduce(DataFrame.union, tagged).groupBy(*RAW_COLUMNS).agg(*lineage)
+        is_own, copies, file = F.col("source") == name, f"{name}_rows", f"{name}_file"
+        lineage |= {copies: is_own.cast("bigint"), file: F.when(is_own, F.col("source_file"))}
+        merged += [F.sum(copies).alias(copies), F.min(file).alias(file)]
+    traced, repeated = pooled.withColumns(lineage).select(*RAW_COLUMNS, *lineage), repeated_ids(pooled)
+    distinct = repeated.inside(traced).groupBy(*RAW_COLUMNS).agg(*merged)
     same_id = Sequences.of_computed(distinct, RAW_COLUMNS[:1], RAW_COLUMNS[1:])
-    return materialize(same_id.with_row_number("entry_id").rows)
+    numbered = materialize(same_id.with_row_number("entry_id").rows)
+    return repeated.outside(traced).withColumn("entry_id", F.lit(1).cast("bigint")).unionByName(numbered)
 
 
 def _judged_groups(ledger: DataFrame, source_counts: list[str], policy: Policy) -> DataFrame:
