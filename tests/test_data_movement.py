@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.rows import corrections, history, slip
 from tillbook.layers.silver import distinct_transactions, standardize
+from tillbook.models.churn import customer_snapshots
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
 from tillbook.operators.key_sets import KeySet
@@ -18,6 +19,7 @@ from tillbook.plans.consolidation import pool_sources
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.live_ledger import LiveLedger
 from tillbook.plans.restatement import Restatement, open_books, restate
+from tillbook.schema import PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.table_names import LIVE_HISTORY
@@ -138,3 +140,10 @@ def test_only_rows_that_share_an_id_are_merged_and_numbered(spark, writes):
     pooled = pool_sources(sources).select("transaction_id", "entry_id", "amount", "till_rows", "paper_rows")
     assert sorted(pooled.collect()) == [(1, 1, 100, 1, 0), (2, 1, 100, 1, 1), (3, 1, 7, 0, 1), (3, 2, 100, 1, 0)]
     assert [spark.read.parquet(write.path).count() for write in writes if "entry_id" in write.columns] == [3]
+
+
+def test_snapshots_are_built_by_more_tasks_as_the_history_grows(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 20)
+    rows = history(spark, (slip(number, **{PHONE: f"010{number:08}"}) for number in range(400)))
+    tasks = customer_snapshots(standardize(rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 20 and sum(task["count"] for task in tasks) == 400 * 12

@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.cuts import spread
 from tillbook.schema import PHONE
 from tillbook.sources.scratch import materialize_counted
 from tillbook.sources.tables import literal_table
@@ -47,6 +48,8 @@ def customer_snapshots(standardized: DataFrame) -> DataFrame:
         standardized.dropna(subset=[PHONE, "date"])
         .groupBy(PHONE, (F.year("date") * MONTHS + F.month("date")).alias("month"))
         .agg(F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        # A task holds all snapshots of its customers, far more than the size of this shuffle lets Spark expect.
+        .transform(spread, [PHONE], standardized.count())
         .withColumns(
             {
                 "first_date": F.min("first_date").over(so_far),
