@@ -22,6 +22,7 @@ from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.schema import PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.intake import Deduplication
 from tillbook.table_names import LIVE_HISTORY
 
 
@@ -147,3 +148,11 @@ def test_snapshots_are_built_by_more_tasks_as_the_history_grows(spark, configure
     rows = history(spark, (slip(number, **{PHONE: f"010{number:08}"}) for number in range(400)))
     tasks = customer_snapshots(standardize(rows)).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 20 and sum(task["count"] for task in tasks) == 400 * 12
+
+
+def test_only_the_ids_of_first_deliveries_are_shuffled(spark, warehouse, writes):
+    job = Deduplication(warehouse, Layout(2, 2))
+    for batch_no, ids in enumerate(([1, 2], [2, 3])):
+        job.apply(history(spark, map(slip, ids)), batch_no)
+    assert set().union(*(shuffled_columns(write.plan) for write in writes)) <= {"transaction_id", "count"}
+    assert sorted(row.transaction_id for row in job.result().collect()) == [1, 2, 3]

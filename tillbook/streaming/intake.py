@@ -7,6 +7,7 @@ from tillbook.layers.rules import standardized_rules
 from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.operators.expectations import broken_rules
 from tillbook.operators.joins import lookup
+from tillbook.operators.key_sets import KeySet
 from tillbook.plans.gates import stage_with_quarantine
 from tillbook.sources.exports import with_lineage
 from tillbook.sources.partitions import Layout, PartitionedTable
@@ -75,12 +76,13 @@ def first_deliveries(
     """The transactions of ``batch`` that the table ``name`` lacks, and the version of it that has them too.
 
     The table is the memory of what has been seen, so no state grows on the executors. Only the ids of the partitions
-    that the batch touches are read, and copies within the batch collapse before the shuffle.
+    that the batch touches are read, and of a row that comes for the first time only the id is shuffled.
     """
     delivered = PartitionedTable(warehouse, name, layout.by_id())
     fresh = distinct_transactions(batch)
     if delivered.published:
         seen = delivered.read(delivered.partitions_of(batch)).select("transaction_id")
-        fresh = fresh.join(seen, "transaction_id", "left_anti").select(batch.columns)
+        again = lookup(batch.select("transaction_id"), seen, ["transaction_id"], "left_semi").distinct()
+        fresh = KeySet(again, null_safe=False).outside(fresh)
     staged = delivered.stage_whole(fresh)
     return warehouse.open(staged), warehouse.appended(staged)
