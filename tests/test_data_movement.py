@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import corrections, history, slip
+from tests.rows import backlog, corrections, history, slip
 from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.models.churn import customer_snapshots
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
@@ -19,6 +19,7 @@ from tillbook.plans.consolidation import pool_sources
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.live_ledger import LiveLedger
 from tillbook.plans.restatement import Restatement, open_books, restate
+from tillbook.recovery.customer_matching import match_customers
 from tillbook.schema import PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
@@ -156,3 +157,11 @@ def test_only_the_ids_of_first_deliveries_are_shuffled(spark, warehouse, writes)
         job.apply(history(spark, map(slip, ids)), batch_no)
     assert set().union(*(shuffled_columns(write.plan) for write in writes)) <= {"transaction_id", "count"}
     assert sorted(row.transaction_id for row in job.result().collect()) == [1, 2, 3]
+
+
+def test_keys_that_only_one_person_has_are_not_stored(spark, writes):
+    strangers = [slip(1), slip(2, customer_name="Zaki Noor", **{PHONE: "01298765432"})]
+    records = match_customers(standardize(backlog(spark, strangers))).records
+    assert sorted(row.person_id for row in records.collect()) == [1, 2]
+    keys = [write.path for write in writes if write.columns == ["person", "home", "clue", "key"]]
+    assert spark.read.parquet(*keys).isEmpty()

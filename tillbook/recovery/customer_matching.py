@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.spelling import consonants, national_number, plain_label, plain_name
+from tillbook.operators.cuts import KeySample, small_groups
 from tillbook.operators.graphs import connected_components, relabel, star_edges
 from tillbook.operators.joins import lookup
+from tillbook.operators.key_sets import KeySet
 from tillbook.schema import PHONE
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counted
 
 REQUIRED_PRECISION = 0.95
 # How many observed links it takes to weigh as much as the trust that a clue starts out with.
@@ -62,7 +64,7 @@ def match_customers(standardized: DataFrame, required_precision: float = REQUIRE
     learned = []
     # Weaker clues are weighed after the stronger ones have been used, on the links that they alone would add.
     for keys_of, prior in ((_same_phone_keys, 1.0), (_similar_phone_keys, 1.0), (_stem_keys, 0.5), (_name_keys, 0.0)):
-        keys = materialize(keys_of(records))
+        keys = materialize(_shared(keys_of(records)))
         reliabilities = _reliabilities(keys, prior, same_branch_by_chance)
         records = materialize(_linked(records, keys, reliabilities, required_precision))
         learned += reliabilities
@@ -158,7 +160,19 @@ def _name_keys(records: DataFrame) -> DataFrame:
 def _keys(records: DataFrame, clues: Mapping[str, Column]) -> DataFrame:
     per_clue = records.select("person", "home", *(keys.alias(clue) for clue, keys in clues.items()))
     listed = per_clue.unpivot(["person", "home"], None, "clue", "keys")
-    return listed.select("person", "home", "clue", F.explode("keys").alias("key")).dropna(subset="key").distinct()
+    return listed.select("person", "home", "clue", F.explode("keys").alias("key")).dropna(subset="key")
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """The distinct rows of the keys that several people have. No other key links anyone or tells of its clue.
+
+    The others are ruled out by their hash, so their text is never shuffled. A collision only keeps a key in vain.
+    """
+    hashed = keys.withColumn("hash", F.xxhash64("clue", "key"))
+    hashes, count = materialize_counted(hashed.select("hash", "person"))
+    holders = small_groups(hashes, ["hash"], count).agg(F.min("person").alias("person"), F.max("person").alias("other"))
+    shared = KeySet(holders.where("person != other").select("hash"), null_safe=False)
+    return shared.inside(hashed, KeySample(hashes, count, is_shared=False)).drop("hash").distinct()
 
 
 def _reliabilities(keys: DataFrame, prior: float, same_branch_by_chance: float) -> list[ClueReliability]:
