@@ -23,6 +23,7 @@ from tillbook.recovery.customer_matching import match_customers
 from tillbook.schema import PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.activity import CustomerVisits
 from tillbook.streaming.intake import Deduplication
 from tillbook.table_names import LIVE_HISTORY
 
@@ -165,3 +166,13 @@ def test_keys_that_only_one_person_has_are_not_stored(spark, writes):
     assert sorted(row.person_id for row in records.collect()) == [1, 2]
     keys = [write.path for write in writes if write.columns == ["person", "home", "clue", "key"]]
     assert spark.read.parquet(*keys).isEmpty()
+
+
+def test_visits_are_merged_by_more_tasks_as_they_grow(spark, warehouse, configure, writes):
+    configure(ROWS_PER_TASK_SETTING, 2)
+    job = CustomerVisits(warehouse, Layout(1))
+    for batch_no in (0, 1):
+        job.apply(history(spark, map(slip, range(batch_no, 40, 2))), batch_no)
+    plans = " ".join(write.plan for write in writes if "started_at" in write.columns)
+    assert re.findall(r"branch_name#\d+, (\d+)\), REPARTITION", plans) == ["10", "11"]
+    assert job.result().select("transactions").collect() == [(40,)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.cleaning import local_time, standard_phone
 from tillbook.functions.dates import hour_start
 from tillbook.functions.money import tariff_fee, total
+from tillbook.operators.cuts import spread
 from tillbook.schema import PHONE
 from tillbook.sources.partitions import PartitionedTable
 from tillbook.sources.warehouse import TableVersion
@@ -70,7 +71,7 @@ class CustomerVisits(StreamJob):
             "amount",
         )
         fresh, counted = first_deliveries(self.warehouse, f"{LIVE_VISITS}_counted", timed, self.layout)
-        fresh = fresh.dropna(subset=[*VISITOR, "time"])
+        count, fresh = fresh.count(), fresh.dropna(subset=[*VISITOR, "time"])
         stays = _short_stays(fresh)
         visits = PartitionedTable(self.warehouse, LIVE_VISITS, self.layout.by_date("ended_at"))
         partitions, longest_days = set(), 0
@@ -81,10 +82,12 @@ class CustomerVisits(StreamJob):
             reach = F.explode(F.sequence(F.lit(-1), F.lit(longest_days + 1))).alias("offset")
             ends = days.select("day", reach).select(F.date_add("day", "offset").alias("ended_at"))
             partitions = visits.partitions_of(ends)
-            stays = stays.unionByName(visits.read(partitions))
+            stored = visits.read(partitions)
+            count, stays = count + stored.count(), stays.unionByName(stored)
 
         written = Observation()
-        merged = _merge_stays(stays).observe(written, F.max(F.datediff("ended_at", "started_at")).alias("days"))
+        merged = _merge_stays(spread(stays, VISITOR, count))
+        merged = merged.observe(written, F.max(F.datediff("ended_at", "started_at")).alias("days"))
         staged = visits.stage_partitions(partitions, merged)
         return [counted, replace(staged, notes={"longest_days": max(longest_days, written.get["days"] or 0)})]
 
