@@ -25,6 +25,7 @@ from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.activity import CustomerVisits
 from tillbook.streaming.intake import Deduplication
+from tillbook.streaming.ledger import ShiftAlerts
 from tillbook.table_names import LIVE_HISTORY
 
 
@@ -176,3 +177,12 @@ def test_visits_are_merged_by_more_tasks_as_they_grow(spark, warehouse, configur
     plans = " ".join(write.plan for write in writes if "started_at" in write.columns)
     assert re.findall(r"branch_name#\d+, (\d+)\), REPARTITION", plans) == ["10", "11"]
     assert job.result().select("transactions").collect() == [(40,)]
+
+
+def test_a_late_slip_revises_later_shifts_without_a_comparison_of_ledgers(spark, warehouse, writes):
+    job, next_day = ShiftAlerts(warehouse, Layout(1)), "2024-03-02 09:00:00"
+    job.apply(backlog(spark, [slip(2, amount=None, balance=1000, timestamp_text=next_day)]), 0)
+    job.apply(backlog(spark, [slip(1, amount=900, balance=900, entry_id=2)]), 1)
+    (affected,) = (write for write in writes if write.columns == ["branch_name", "date"])
+    assert shuffled_columns(affected.plan) == {"branch_name", "date"}
+    assert sorted((shift.date.day, shift.profit) for shift in job.result().collect()) == [(1, 10), (2, 5)]

@@ -32,14 +32,19 @@ class ShiftRevision:
 
 
 def revise_shifts(warehouse: Warehouse, revision: LedgerRevision, layout: Layout) -> ShiftRevision:
-    """Work out again every shift whose rows changed in more than their rank, and stage the shift table."""
+    """Work out again every shift whose rows changed in more than their rank, and stage the shift table.
+
+    After plain arrivals that is done for the shift of every revised row, which costs less than comparing those rows.
+    """
     shifts = PartitionedTable(warehouse, LIVE_SHIFTS, layout.by_date("date"))
     ledger = warehouse.open(revision.ledger)
     if not shifts.published:
         table = shifts.stage_whole(shift_figures(ledger))
         return ShiftRevision(warehouse.open(table, ()), warehouse.open(table), table)
 
-    changes = revision.net_changes(*transaction_order(ledger), *SHIFT_INPUTS)
+    changes = revision.revised
+    if revision.corrected is not None:
+        changes = revision.net_changes(*transaction_order(ledger), *SHIFT_INPUTS)
     affected, dates = materialize_observed(
         changes.select(SHIFT).where(in_a_shift()).distinct(),
         first=F.min("date"),
