@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import backlog, corrections, history, slip
+from tillbook.layers.facts import with_customer_key
 from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.models.churn import customer_snapshots
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
@@ -186,3 +187,11 @@ def test_a_late_slip_revises_later_shifts_without_a_comparison_of_ledgers(spark,
     (affected,) = (write for write in writes if write.columns == ["branch_name", "date"])
     assert shuffled_columns(affected.plan) == {"branch_name", "date"}
     assert sorted((shift.date.day, shift.profit) for shift in job.result().collect()) == [(1, 10), (2, 5)]
+
+
+def test_customers_of_the_own_branch_are_looked_up_by_more_tasks_as_the_ledger_grows(spark, configure, plan_of):
+    configure(ROWS_PER_TASK_SETTING, 50)
+    rows = spark.range(1000).selectExpr(f"string(id) AS {PHONE}", "string(-id) AS customer_name", "id AS branch_key")
+    keyed = with_customer_key(rows, rows.withColumn("customer_key", F.col("branch_key") + 1), "branch_key")
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(keyed)) == ["20", "20"]
+    assert keyed.where("customer_key = branch_key + 1").count() == 1000
