@@ -24,9 +24,10 @@ from tillbook.recovery.customer_matching import match_customers
 from tillbook.schema import PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.activity import CustomerVisits
+from tillbook.streaming.activity import CustomerVisits, HourlyTakings
 from tillbook.streaming.intake import Deduplication
 from tillbook.streaming.ledger import ShiftAlerts
+from tillbook.streaming.replay import in_waves, replay
 from tillbook.table_names import LIVE_HISTORY
 
 
@@ -195,3 +196,10 @@ def test_customers_of_the_own_branch_are_looked_up_by_more_tasks_as_the_ledger_g
     keyed = with_customer_key(rows, rows.withColumn("customer_key", F.col("branch_key") + 1), "branch_key")
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(keyed)) == ["20", "20"]
     assert keyed.where("customer_key = branch_key + 1").count() == 1000
+
+
+def test_each_wave_of_a_replay_is_written_on_its_own_and_unsorted(spark, writes):
+    rows = history(spark, map(slip, range(20)))
+    job = replay(HourlyTakings, in_waves(rows, "transaction_id", 2))
+    assert ["Sort" in write.plan for write in writes if write.columns == rows.columns] == [False, False]
+    assert job.result().select("transactions").collect() == [(20,)]

@@ -1,6 +1,6 @@
 """Backfilling a stream job from stored rows, through the same watched folder that a live feed would use."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import Folder
@@ -21,15 +21,15 @@ def replay(job_type: type[StreamJob], rows: DataFrame) -> StreamJob:
     """Feed ``rows`` to a job on a temporary warehouse, ``wave`` by wave, stopping and restarting it in between."""
     spark = rows.sparkSession
     folder = Folder(spark, scratch_location(spark, "feed"))
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy("wave").parquet(folder.path("waiting"))
+    waves = dict(rows.groupBy("wave").count().collect())
 
-    job = job_type(Warehouse.temporary(spark), Layout.for_rows(written.get["rows"]))
+    job = job_type(Warehouse.temporary(spark), Layout.for_rows(sum(waves.values())))
     feed = rows.drop("wave")
     stream = spark.readStream.schema(feed.schema).options(**FILE_SOURCE_OPTIONS).parquet(folder.path("watched/*"))
-    waves = sorted(int(name.removeprefix("wave=")) for name in folder.names("waiting") if name.startswith("wave="))
-    for wave in waves:
-        folder.move(f"waiting/wave={wave}", f"watched/{wave}")
+    for wave in sorted(waves):
+        # One write partitioned by wave would have every task hold and sort all the rows that it reads.
+        rows.where(F.col("wave") == wave).drop("wave").write.parquet(folder.path(f"waiting/{wave}"))
+        folder.move(f"waiting/{wave}", f"watched/{wave}")
         job.catch_up(stream)
     if not waves:
         job.apply(feed, 0)
