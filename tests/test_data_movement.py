@@ -26,7 +26,7 @@ from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.activity import CustomerVisits, HourlyTakings
 from tillbook.streaming.intake import Deduplication
-from tillbook.streaming.ledger import ShiftAlerts
+from tillbook.streaming.ledger import ShiftAlerts, WalletBalances
 from tillbook.streaming.replay import in_waves, replay
 from tillbook.table_names import LIVE_HISTORY
 
@@ -203,3 +203,16 @@ def test_each_wave_of_a_replay_is_written_on_its_own_and_unsorted(spark, writes)
     job = replay(HourlyTakings, in_waves(rows, "transaction_id", 2))
     assert ["Sort" in write.plan for write in writes if write.columns == rows.columns] == [False, False]
     assert job.result().select("transactions").collect() == [(20,)]
+
+
+def test_only_the_two_highest_ids_of_a_wallet_are_ranked(spark, warehouse, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(
+        "tillbook.streaming.ledger.standardize", lambda rows: ranked.extend(rows.collect()) or standardize(rows)
+    )
+    last, other = slip(9, balance=None), {"myphone": "01200000002"}
+    rows = [slip(1), slip(2), slip(8, balance=500), last, last, slip(None, **other), slip(4, balance=None, **other)]
+    job = WalletBalances(warehouse, Layout(1))
+    job.apply(history(spark, rows), 0)
+    assert {row.transaction_id for row in ranked} == {8, 9, None, 4}
+    assert sorted(job.result().select("last_id", "last_balance").collect()) == [(4, 200), (9, 600)]

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import carried_balance
 from tillbook.layers.shifts import imbalance_reason
 from tillbook.layers.silver import as_recorded, rebuilt_balance, standardize
+from tillbook.operators.joins import lookup
 from tillbook.plans.live_ledger import LiveLedger, read_live_ledger
 from tillbook.plans.live_shifts import ShiftRevision, revise_shifts
 from tillbook.schema import BALANCE, MONEY, SHIFT, WALLET
 from tillbook.sources.partitions import PartitionedTable
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import TableVersion
 from tillbook.streaming.runner import StreamJob
 from tillbook.table_names import LIVE_ALERT_LOG, LIVE_SHIFTS, LIVE_WALLET_BALANCES
@@ -55,7 +57,8 @@ class WalletBalances(StreamJob):
         balances = PartitionedTable(self.warehouse, LIVE_WALLET_BALANCES, self.layout.by_wallet())
         recorded = as_recorded(self.policy).alias("recorded")
         row = F.struct("transaction_id", "branch_name", "date", "transaction_type", BALANCE, recorded)
-        candidates = standardize(batch).where(F.col(WALLET).isNotNull()).select(WALLET, row.alias("row"))
+        newest = _from_second_highest_id(batch.where(F.col(WALLET).isNotNull()))
+        candidates = standardize(newest).select(WALLET, row.alias("row"))
         buckets = set()
         if balances.published:
             buckets = balances.partitions_of(candidates)
@@ -88,6 +91,17 @@ class WalletBalances(StreamJob):
         return self.warehouse.read(LIVE_WALLET_BALANCES).drop("recent")
 
 
+def _from_second_highest_id(rows: DataFrame) -> DataFrame:
+    """The rows that have fewer than two higher ids in their wallet, found with one id per wallet in memory."""
+    own_id, bound = F.col("transaction_id"), F.col("bound")
+
+    def highest(ids: DataFrame) -> DataFrame:
+        return materialize(ids.groupBy(WALLET).agg(F.max(own_id).alias("bound")))
+
+    second = highest(lookup(rows, highest(rows), [WALLET]).where(own_id < bound))
+    return lookup(rows, second, [WALLET]).where(bound.isNull() | (own_id >= bound)).drop("bound")
+
+
 def _alert_events(shifts: ShiftRevision) -> DataFrame:
     """One event per alert that ended or began; an alert that changes its reason gives both."""
     was, now = (F.when(F.col(side).isNotNull(), imbalance_reason(F.col(side)["difference"])) for side in ("old", "new"))
