@@ -3,6 +3,7 @@
 import re
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.rows import backlog, corrections, history, slip
 from tillbook.layers.facts import with_customer_key
-from tillbook.layers.silver import distinct_transactions, standardize
+from tillbook.layers.silver import distinct_transactions, repair_ledger, standardize
 from tillbook.models.churn import customer_snapshots
 from tillbook.operators.cuts import ROWS_PER_SLICE_SETTING, ROWS_PER_TASK_SETTING
 from tillbook.operators.joins import BROADCAST_BYTES_SETTING
@@ -216,3 +217,32 @@ def test_only_the_two_highest_ids_of_a_wallet_are_ranked(spark, warehouse, monke
     job.apply(history(spark, rows), 0)
     assert {row.transaction_id for row in ranked} == {8, 9, None, 4}
     assert sorted(job.result().select("last_id", "last_balance").collect()) == [(4, 200), (9, 600)]
+
+
+def test_keys_that_fit_in_a_task_are_shuffled_once_and_need_no_summaries(spark, configure, writes, plan_of):
+    configure(ROWS_PER_SLICE_SETTING, 200)
+    configure(ROWS_PER_TASK_SETTING, 100)
+    rows = spark.range(1000).selectExpr("id", "id % 25 AS key")
+    numbered = Sequences.of(rows, ["key"], ["id"]).with_previous(F.col("id"), "before").with_row_number("place").rows
+    assert writes == []
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(numbered)) == ["10"]
+    assert numbered.where("place = id div 25 + 1 AND before <=> if(id < 25, NULL, id - 25)").count() == 1000
+
+
+@pytest.mark.parametrize("busy_wallet", ["01000000001", None])
+def test_a_busy_wallet_is_summarized_without_the_columns_that_only_settle_ties(spark, configure, writes, busy_wallet):
+    wallets = [busy_wallet, busy_wallet, "01200000002"] * 10 + [busy_wallet] * 270
+    slips = (slip(number, amount=None, balance=number**2, myphone=wallet) for number, wallet in enumerate(wallets))
+    rows = Warehouse.temporary(spark).store("silver.rows", standardize(history(spark, slips)))
+    whole = repair_ledger(rows, ids_may_clash=True).collect()
+    configure(ROWS_PER_SLICE_SETTING, 100)
+    assert_same_rows(repair_ledger(rows, ids_may_clash=True).collect(), whole)
+    assert ["customer_name" in write.plan for write in writes if "_carry" in write.columns] == [False, False]
+
+
+def test_transactions_are_stored_with_dictionaries_only_for_columns_of_few_values(spark, warehouse, tmp_path):
+    warehouse.stage("bronze.rows", history(spark, map(slip, range(100))).coalesce(1))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    columns = {column["path_in_schema"]: column for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]}
+    assert columns["branch_name"]["has_dictionary_page"] and not columns["timestamp_text"]["has_dictionary_page"]
+    assert {column["compression"] for column in columns.values()} == {"ZSTD"}

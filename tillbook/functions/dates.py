@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.policy import Policy
 
 # A daily export carries its date directly before the extension. The calendar has no year 0000.
-FILE_DATE = r"(?!0000)(\d{4}-\d{2}-\d{2})\.csv"
+# Finding the extension and looking back spares trying for a date at every character.
+FILE_DATE = r"\.csv(?<=(?!0000)(\d{4}-\d{2}-\d{2})\.csv)"
 
 
 def file_date(path: Column) -> Column:

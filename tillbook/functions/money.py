@@ -45,7 +45,10 @@ def first_opening(kind: Column, policy: Policy) -> Column:
 def tariff_fee(kind: Column, amount: Column, policy: Policy) -> Column:
     """The fee per started step of a receive or a send; 0 for other types and unknown amounts."""
     step = F.when(kind == RECEIVE, policy.receive_fee_step).when(kind == SEND, policy.send_fee_step)
-    return F.coalesce((F.ceil(amount / step) * policy.fee).cast(MONEY), F.lit(0))
+    # Steps are whole units, so rounding the amount up first changes nothing and spares a slow decimal division.
+    units = F.ceil(amount).cast("bigint")
+    started = F.call_function("div", units + F.pmod(-units, step), step)
+    return F.coalesce((started.cast("decimal(19,0)") * policy.fee).cast(MONEY), F.lit(0))
 
 
 def total(money: Column | str, where: Column | None = None) -> Column:

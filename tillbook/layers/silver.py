@@ -76,10 +76,9 @@ def sequence_wallets(
     rows with one id, so that every run gives the same ledger. Otherwise only the money does, and fewer are read.
     """
     order = [*transaction_order(standardized), "transaction_type", "amount", BALANCE]
-    if ids_may_clash:
-        order += [*SHIFT, "cash_balance", "is_cashout_row", PHONE, "customer_name", "source_file"]
-    sequences = Sequences.of(standardized, [WALLET], order)
-    return sequences.with_previous(as_recorded(policy), *ROWS_BEFORE).with_row_number("ranked").rows
+    others = [*SHIFT, "cash_balance", "is_cashout_row", PHONE, "customer_name", "source_file"] if ids_may_clash else []
+    sequences = Sequences.of(standardized, [WALLET], order + others)
+    return sequences.with_previous(as_recorded(policy), *ROWS_BEFORE, settled_by=order).with_row_number("ranked").rows
 
 
 def recorded_opening(row: Column, previous: Column) -> Column:

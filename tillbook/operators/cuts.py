@@ -1,9 +1,11 @@
 """Finding, from a sample, where to cut a table into slices that each suit one task."""
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ SAMPLES_PER_SLICE = 32
 SLICES_PER_TASK = 8
 # Literals are sent with every task, so longer lists of cuts are stored and broadcast instead.
 MAX_LITERAL_CUTS = 1024
+# Comparing a row with this many keys, one by one, is cheaper than a join.
+MAX_COMPARED_KEYS = 16
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -68,12 +72,39 @@ class Cuts:
         """Whether some value has more rows than fit in a slice."""
         return len(set(self.positions)) < len(self.positions)
 
+    def of_large_keys(self, keys: Sequence[str], count: int) -> "Cuts":
+        """Only what it takes to split those values of the leading ``keys`` that are too much for one task.
+
+        A key with n cuts has fewer rows than n + 1 slices of the ``count`` rows, and one cut may fall on any key. Very
+        small slices are joined, and trailing columns that are not needed to tell the cuts apart are left out.
+        """
+        limit, slice_rows = rows_per_slice(self.spark), max(count / (len(self.positions) + 1), 1)
+        by_key = (list(cuts) for _, cuts in groupby(self.positions, lambda cut: _values(cut, keys)))
+        large = [cuts for cuts in by_key if not keys or (len(cuts) > 1 and (len(cuts) + 1) * slice_rows > limit)]
+        names, needed = self.schema.names, [cut for cuts in large for cut in cuts]
+        width = len(keys) + 1
+        while width < len(names) and len({_values(cut, names[:width]) for cut in needed}) < len(needed):
+            width += 1
+        step = max(int(limit / SLICES_PER_TASK / slice_rows), 1)
+        return Cuts(self.spark, self.schema[:width], [cut for cuts in large for cut in cuts[::step]])
+
     def as_rows(self) -> DataFrame:
         return self._numbered.select("_cut.*")
 
-    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Count the cuts at or before each row by binary search, unrolled so that it runs as generated code."""
-        sliced = rows.withColumns({"_position": F.struct(*self.schema.names), name: F.lit(0)})
+    def falls_on(self, keys: Sequence[str]) -> Column | None:
+        """Whether a cut has a row's values of the leading ``keys``; None unless only a few values are cut."""
+        cut_keys = list({_values(cut, keys): cut for cut in self.positions}.values())
+        if not keys or len(cut_keys) > MAX_COMPARED_KEYS:
+            return None
+        return F.array_contains(replace(self, schema=self.schema[: len(keys)])._literal(cut_keys), F.struct(*keys))
+
+    def with_slice(self, rows: DataFrame, name: str, where: Column | None = None) -> DataFrame:
+        """Count the cuts at or before each row by binary search, unrolled so that it runs as generated code.
+
+        Rows that do not meet ``where`` skip the search and are in slice 0.
+        """
+        position = F.struct(*self.schema.names)
+        sliced = rows.withColumns({"_position": position if where is None else F.when(where, position), name: F.lit(0)})
         for level in reversed(range(len(self.positions).bit_length())):
             first, stride = 2**level - 1, 2 ** (level + 1)
             midpoints = self.positions[first::stride]
@@ -133,3 +164,9 @@ class KeySample:
         slices = min(max(math.ceil(count / rows_per_slice(spark)), tasks * SLICES_PER_TASK), MAX_SLICES)
         sample = self._keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
         return materialize(sample) if self._is_shared else sample, slices
+
+
+def _values(cut: str, columns: Sequence[str]) -> str:
+    """Some columns of a cut as text, with every digit of a decimal."""
+    values = json.loads(cut, parse_float=str)
+    return repr([values.get(column) for column in columns])

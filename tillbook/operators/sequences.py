@@ -1,9 +1,9 @@
 """Window functions that stay parallel when one key holds most of the rows.
 
 A plain window sends all rows of a key to one task, and adaptive execution cannot split it. Here the rows are cut into
-slices of similar size along ``(keys, order)``, at points taken from a sample. A key that is larger than a slice
-necessarily contains cuts, so it is spread over many tasks. Windows run per key and slice, and a summary of the
-earlier slices (their count, sum, maximum or last rows) is carried into each later one.
+slices of similar size along ``(keys, order)``, at points taken from a sample. A key that is too large for one task
+keeps its cuts, so it is spread over many, and all other keys stay whole. Windows run per key and slice, and a summary
+of the earlier slices (their count, sum, maximum or last rows) is carried into each later one.
 
 The rows are shuffled once. Only keys that contain a cut need a summary, so there are fewer than ``2 * MAX_SLICES``
 summary rows however large the input is. The sample affects the balance of the slices, never the result.
@@ -34,7 +34,7 @@ class Sequences:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _cuts: Cuts
-    # Where there are cuts, the same rows dealt to enough tasks. Summaries read ``_sliced`` and so skip that shuffle.
+    # Of a large input, the same rows dealt to enough tasks. Summaries read ``_sliced`` and so skip that shuffle.
     _spread: DataFrame | None
 
     @classmethod
@@ -49,13 +49,15 @@ class Sequences:
         if not cuts.positions and not keys:
             # One task can sort these rows, but they may be the few that a filter leaves of a large table.
             rows = rows.repartition(1)
-        return cls._cut(rows, keys, order, cuts, count)
+        return cls._cut(rows, keys, order, cuts.of_large_keys(keys, count), count)
 
     @classmethod
     def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts, count: int) -> "Sequences":
         place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-        sliced = cuts.with_slice(rows, _SLICE)
-        dealt = spread(sliced, [*keys, _SLICE], count).withColumn(_PLACE, place) if cuts.positions else None
+        sliced = cuts.with_slice(rows, _SLICE, cuts.falls_on(keys) if cuts.positions else None)
+        dealt_by = [*keys, _SLICE] if cuts.positions else keys
+        is_large = count > rows_per_slice(rows.sparkSession)
+        dealt = spread(sliced, dealt_by, count).withColumn(_PLACE, place) if is_large and dealt_by else None
         return cls(sliced.withColumn(_PLACE, place), tuple(keys), tuple(order), cuts, dealt)
 
     @classmethod
@@ -84,8 +86,11 @@ class Sequences:
         """Take the largest ``value`` through each row, skipping nulls."""
         return self._accumulate(name, F.max(value).over(self._so_far), F.max(value), F.max, F.greatest)
 
-    def with_previous(self, value: Column, *names: str) -> "Sequences":
-        """Add ``value`` of the row before under the first name, that of two rows before under the second, and so on."""
+    def with_previous(self, value: Column, *names: str, settled_by: Sequence[str] = ()) -> "Sequences":
+        """Add ``value`` of the row before under the first name, that of two rows before under the second, and so on.
+
+        If the value is ``settled_by`` some leading columns of the order, the ends of slices are found by those alone.
+        """
         steps_back = {name: back for back, name in enumerate(names, 1)}
         window = self._window
         lags = {name: F.lag(value, back).over(window) for name, back in steps_back.items()}
@@ -95,7 +100,7 @@ class Sequences:
             return lagged
 
         depth = len(names)
-        from_end = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, self._order))
+        from_end = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, settled_by or self._order))
         tails = (
             self._rows_of_cut_keys()
             .select(*self._keys, _SLICE, F.row_number().over(from_end).alias("_back"), value.alias("_value"))
@@ -143,6 +148,8 @@ class Sequences:
     def _rows_of_cut_keys(self) -> DataFrame:
         if not self._keys:
             return self._sliced
+        if (is_cut := self._cuts.falls_on(self._keys)) is not None:
+            return self._sliced.where(is_cut)
         cut_keys = F.broadcast(self._cuts.as_rows().select(*self._keys))
         return join_null_safe(self._sliced, cut_keys, self._keys, "left_semi")
 

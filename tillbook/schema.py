@@ -10,6 +10,20 @@ WALLET = "myphone"
 # A shift is one branch on one date.
 SHIFT = ["branch_name", "date"]
 
+# Columns of a transaction that take too many values for a Parquet dictionary to be worth building.
+MANY_VALUED = [
+    "transaction_id",
+    "entry_id",
+    "timestamp_text",
+    PHONE,
+    "customer_name",
+    "customer_key",
+    BALANCE,
+    "total_before",
+    "cash_balance",
+    "ranked",
+]
+
 RECEIVE, SEND, EXTERNAL = TRANSACTION_TYPES = ("receive", "send", "external")
 
 # The cells of an export line, in file order.

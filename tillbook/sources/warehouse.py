@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.schema import MANY_VALUED
 from tillbook.session import setting
 from tillbook.sources import catalog
 from tillbook.sources.files import Folder
@@ -28,6 +29,12 @@ RELEASES = "_releases"
 FOLDERS_PER_MERGE = 8
 # A task writes to this many partitions side by side, and sorts its rows only if they belong to more.
 OPEN_PARTITIONS = 32
+# Hashing mostly distinct values into dictionaries is slow, and light zstd packs transactions more tightly without.
+TRANSACTION_ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in MANY_VALUED},
+}
 
 _publishing = threading.Lock()
 
@@ -122,7 +129,8 @@ class Warehouse:
     def stage(self, name: str, rows: DataFrame, partitioning: str | None = None, generation: int = 0) -> TableVersion:
         """Write a new version of a table without showing it to readers."""
         if partitioning is None:
-            return self._write(name, rows, generation)
+            encoding = TRANSACTION_ENCODING if "transaction_id" in rows.columns else {}
+            return self._write(name, rows, generation, **encoding)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
         placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
         return replace(self._write(name, placed, generation), partitioning=partitioning)
@@ -185,14 +193,14 @@ class Warehouse:
         self.publish(table)
         return self.open(table)
 
-    def _write(self, name: str, rows: DataFrame, generation: int = 0, compression: str | None = None) -> TableVersion:
+    def _write(self, name: str, rows: DataFrame, generation: int = 0, **options: str) -> TableVersion:
         version = uuid4().hex + (f"-{generation}" if generation else "")
         folder = f"{name.replace('.', '/')}/{version}"
         if PARTITION in rows.columns:
-            rows.write.partitionBy(PARTITION).parquet(self.folder.path(folder), compression=compression)
+            rows.write.options(**options).partitionBy(PARTITION).parquet(self.folder.path(folder))
             folders = [f"{folder}/{part}" for part in self.folder.names(folder) if part.startswith(f"{PARTITION}=")]
         else:
-            rows.write.parquet(self.folder.path(folder), compression=compression)
+            rows.write.options(**options).parquet(self.folder.path(folder))
             folders = [folder]
         return TableVersion(name, version, rows.drop(PARTITION).schema.toNullable().jsonValue(), folders)
 
