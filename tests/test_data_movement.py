@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import backlog, corrections, history, slip
+from tests.rows import arrow_table, backlog, corrections, history, numbered, slip
 from tillbook.layers.facts import with_customer_key
 from tillbook.layers.silver import distinct_transactions, repair_ledger, standardize
 from tillbook.models.churn import customer_snapshots
@@ -20,9 +20,10 @@ from tillbook.operators.sequences import Sequences
 from tillbook.plans.consolidation import pool_sources
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.live_ledger import LiveLedger
+from tillbook.plans.queries import refresh_stops_at_gate
 from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.recovery.customer_matching import match_customers
-from tillbook.schema import PHONE
+from tillbook.schema import BACKLOG_SCHEMA, EXPORT_LINES_SCHEMA, PHONE
 from tillbook.sources.partitions import Layout, PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.activity import CustomerVisits, HourlyTakings
@@ -246,3 +247,13 @@ def test_transactions_are_stored_with_dictionaries_only_for_columns_of_few_value
     columns = {column["path_in_schema"]: column for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]}
     assert columns["branch_name"]["has_dictionary_page"] and not columns["timestamp_text"]["has_dictionary_page"]
     assert {column["compression"] for column in columns.values()} == {"ZSTD"}
+
+
+def test_the_loads_of_a_gate_rehearsal_reach_bronze_without_a_shuffle(spark, tmp_path, writes):
+    entries = numbered([slip(1), slip(2, myphone="01200000002", **{PHONE: "unknown"})], "entry_id")
+    lines = [{"file_path": "2024/03/day.csv", "line_no": number, "line_text": "1,receive"} for number in (1, 2)]
+    pq.write_table(arrow_table(entries, BACKLOG_SCHEMA), tmp_path / "paper_entries.parquet")
+    pq.write_table(arrow_table(lines, EXPORT_LINES_SCHEMA), tmp_path / "export_lines.parquet")
+    bronze = refresh_stops_at_gate(spark, str(tmp_path)).where("table_name = 'bronze_transactions'")
+    assert sorted(bronze.select("run_no", "stored_rows").collect()) == [(1, 1), (2, 2), (3, 1), (4, 1)]
+    assert [shuffled_columns(write.plan) for write in writes if "/bronze/" in write.path] == [set()] * 4

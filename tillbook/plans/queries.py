@@ -14,7 +14,7 @@ from tillbook.functions.dates import file_date
 from tillbook.layers import dimensions, rules
 from tillbook.layers.books import Books
 from tillbook.layers.facts import sample_matches, transaction_fact
-from tillbook.layers.silver import distinct_transactions
+from tillbook.layers.silver import distinct_transactions, standardize
 from tillbook.operators.expectations import expect_or_drop, passes
 from tillbook.operators.joins import lookup
 from tillbook.plans.consolidation import consolidate
@@ -137,13 +137,17 @@ def refresh_stops_at_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     without a single broken row.
     """
     backlog = Books.of_backlog(spark, data_dir)
-    valid_entries = expect_or_drop(backlog.standardized, rules.standardized_rules()).select("entry_id")
-    damaged_wallets = backlog.checked_ledger.where(F.size("broken_rules") > 0).select(WALLET).distinct()
+    exports, damaged_wallets = concurrently(
+        spark,
+        lambda: read_exports(spark, restore_exports(read_export_lines(spark, data_dir))),
+        lambda: materialize(_damaged_wallets(backlog.checked_ledger)),
+    )
+    entries = standardize(backlog.raw.withColumn("as_keyed", F.struct(*backlog.raw.columns)))
     loads = (
-        read_exports(spark, restore_exports(read_export_lines(spark, data_dir))),
+        exports,
         backlog.raw,
-        backlog.raw.join(valid_entries, "entry_id", "left_semi"),
-        lookup(backlog.raw, materialize(damaged_wallets), [WALLET], "left_anti", null_safe=True),
+        expect_or_drop(entries, rules.standardized_rules()).select("as_keyed.*"),
+        lookup(backlog.raw, damaged_wallets, [WALLET], "left_anti", null_safe=True),
     )
     warehouse = Warehouse.temporary(spark)
     reports = []
@@ -250,6 +254,12 @@ def _target(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.temporary(spark)
 
 
+def _damaged_wallets(checked: DataFrame) -> DataFrame:
+    # A filter on the rows would be pushed into the repair, which every rule would then repeat.
+    wallets = checked.groupBy(WALLET).agg(F.max(F.size("broken_rules")).alias("most_broken"))
+    return wallets.where("most_broken > 0").select(WALLET)
+
+
 def _publish_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> DataFrame:
     staged = warehouse.stage(name, dimensions.valid_members(name, members))
     publish_consistent(warehouse, staged)

@@ -19,6 +19,7 @@ from tillbook.sources.files import Folder
 from tillbook.sources.tables import literal_table
 
 EXPORT_GLOB = "*/*/*.csv"
+EXPORT_PATH = r"[^/]+/[^/]+/[^/]*\.csv\z"
 PATH_LEVELS = ("top", "sub", "file")
 CSV_DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 # A recursive lookup keeps Spark from taking the names of folders for partition columns.
@@ -27,7 +28,7 @@ _READING = {"header": True, "recursiveFileLookup": True, **CSV_DIALECT}
 
 def is_export(relative_path: Column) -> Column:
     """Whether the load picks up the file at this path below the landing folder."""
-    return relative_path.rlike(r"\A[^/]+/[^/]+/[^/]*\.csv\z")
+    return relative_path.rlike(rf"\A{EXPORT_PATH}")
 
 
 def read_exports(spark: SparkSession, landing: str) -> DataFrame:
@@ -56,14 +57,13 @@ def with_lineage(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame
 
 
 def _with_source_file(files: DataFrame, landing: str) -> DataFrame:
-    """The filter runs once per file, but the path is worked out for every row, so it avoids regular expressions."""
+    """Spark repeats the filter and works out the path for every row, so they make do with one regular expression."""
     uri = F.col("_metadata.file_path")
     depth = sum(1 for part in Folder(files.sparkSession, landing).location.split("/") if part)
-    below_landing = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
     # The glob also matches the contents of any folder whose name ends like an export's.
-    parts_of_export = r"\A" + "".join(f"{level}=(?!__HIVE_DEFAULT_PARTITION__/)[^/]+/" for level in PATH_LEVELS)
-    is_part = below_landing.rlike(parts_of_export) & ~below_landing.contains("%252F")
-    exports = files.where(~uri.contains(".csv/") | is_export(below_landing) | is_part)
+    parts_of_export = "".join(f"{level}=(?!__HIVE_DEFAULT_PARTITION__/)[^/]+/" for level in PATH_LEVELS)
+    export_or_part = rf"\A(?>[^/]+/+){{{depth}}}(?:(?!.*%252F){parts_of_export}|{EXPORT_PATH})"
+    exports = files.where(~uri.contains(".csv/") | uri.rlike(export_or_part))
 
     folders = F.substring_index(F.substring_index(uri, "/", -4), "/", 3)
     for level in PATH_LEVELS:
