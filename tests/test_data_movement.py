@@ -257,3 +257,17 @@ def test_the_loads_of_a_gate_rehearsal_reach_bronze_without_a_shuffle(spark, tmp
     bronze = refresh_stops_at_gate(spark, str(tmp_path)).where("table_name = 'bronze_transactions'")
     assert sorted(bronze.select("run_no", "stored_rows").collect()) == [(1, 1), (2, 2), (3, 1), (4, 1)]
     assert [shuffled_columns(write.plan) for write in writes if "/bronze/" in write.path] == [set()] * 4
+
+
+@pytest.mark.parametrize(("share", "is_sorted"), [(1 / 4, False), (1 / 40, True)])
+def test_a_customer_lookup_sorts_only_if_a_task_cannot_hold_its_members(
+    spark, configure, plan_of, tmp_path, share, is_sorted
+):
+    rows = spark.range(1000).selectExpr("id", f"string(id) AS {PHONE}", "string(-id) AS customer_name")
+    rows.where("id < 900").withColumnRenamed("id", "customer_key").write.parquet(str(tmp_path / "members"))
+    configure(ROWS_PER_TASK_SETTING, 50)
+    configure(BROADCAST_BYTES_SETTING, int(share * sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))))
+    keyed = with_customer_key(rows, spark.read.parquet(str(tmp_path / "members")))
+    plan = plan_of(keyed)
+    assert ("Sort" in plan) == is_sorted and "Broadcast" not in plan
+    assert keyed.where("customer_key <=> if(id < 900, id, NULL)").count() == 1000

@@ -27,13 +27,13 @@ def with_customer_key(
 ) -> DataFrame:
     """Add ``customer_key`` by phone and name, repeating a row for each member that matches."""
     on = [*CUSTOMER_MATCH, *also_on]
-    return lookup(rows, customers.select("customer_key", *on), on, sample=sample)
+    return lookup(rows, customers.select("customer_key", *on), on, sample=sample, few_per_key=True)
 
 
 def with_wallet_key(rows: DataFrame, wallets: DataFrame, *also_on: str, sample: KeySample | None = None) -> DataFrame:
     """Add ``wallet_key`` by wallet number, repeating a row for each member that matches."""
     members = wallets.select("wallet_key", F.col("wallet_number").alias(WALLET), *also_on)
-    return lookup(rows, members, [WALLET, *also_on], sample=sample)
+    return lookup(rows, members, [WALLET, *also_on], sample=sample, few_per_key=True)
 
 
 def with_date_key(rows: DataFrame, dates: DataFrame, sample: KeySample | None = None) -> DataFrame:

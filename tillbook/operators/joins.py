@@ -19,9 +19,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is read from files that are small enough to send to every executor."""
-    spark, files = table.sparkSession, table.inputFiles()
-    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return bool(files) and files_fit(spark, files, limit)
+    return _fits_memory(table, 1)
 
 
 def lookup(
@@ -32,6 +30,7 @@ def lookup(
     *,
     null_safe: bool = False,
     sample: KeySample | None = None,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a ``table`` that is stored or reduced from stored ones.
 
@@ -41,14 +40,19 @@ def lookup(
 
     The keys are then sampled from ``rows``. Pass a ``sample`` to take them from a table that is cheaper to scan, or to
     let several lookups share one scan.
+
+    A table with ``few_per_key`` rows is dealt out evenly. If a task's share is no more than could be broadcast, the
+    task keeps it in memory, and neither side is sorted.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
     sample = sample or KeySample(rows.select(*keys), is_shared=False)
-    cuts = sample.cuts(keys)
+    cuts, spark = sample.cuts(keys), rows.sparkSession
+    shares = tasks_needed(spark, sample.count) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashed = few_per_key and not null_safe and _fits_memory(table, shares)
     if not cuts.has_ties:
-        return _shuffled_join(rows, table, keys, how, null_safe, sample.count)
+        return _shuffled_join(rows, table, keys, how, null_safe, sample.count, hashed)
 
     # A key gets one task for each cut that falls on it, so this has no more rows than there are cuts.
     sampled = cuts.schema.names
@@ -59,16 +63,22 @@ def lookup(
     each_task = F.explode(F.sequence(F.lit(0), tasks - 1))
     copied = join_null_safe(table, hot_keys, sampled, "left").withColumn("_salt", each_task)
     sides = salted.drop("_tasks"), copied.drop("_tasks")
-    return _shuffled_join(*sides, [*keys, "_salt"], how, null_safe, sample.count).drop("_salt")
+    return _shuffled_join(*sides, [*keys, "_salt"], how, null_safe, sample.count, hashed).drop("_salt")
+
+
+def _fits_memory(table: DataFrame, shares: int) -> bool:
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return bool(files) and files_fit(spark, files, limit * shares)
 
 
 def _shuffled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, count: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, count: int, hashed: bool
 ) -> DataFrame:
     # A null-safe join shuffles by keys of its own, so it would move rows that are already spread a second time.
     if not null_safe and (tasks := tasks_needed(left.sparkSession, count)):
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    return _join(left, right, keys, how, null_safe)
+    return _join(left, right.hint("shuffle_hash") if hashed else right, keys, how, null_safe)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
