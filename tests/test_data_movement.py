@@ -20,7 +20,7 @@ from tillbook.operators.sequences import Sequences
 from tillbook.plans.consolidation import pool_sources
 from tillbook.plans.corrections import apply_corrections, stage_history
 from tillbook.plans.live_ledger import LiveLedger
-from tillbook.plans.queries import refresh_stops_at_gate
+from tillbook.plans.queries import fact_transactions_own_branch, refresh_stops_at_gate
 from tillbook.plans.restatement import Restatement, open_books, restate
 from tillbook.recovery.customer_matching import match_customers
 from tillbook.schema import BACKLOG_SCHEMA, EXPORT_LINES_SCHEMA, PHONE
@@ -271,3 +271,16 @@ def test_a_customer_lookup_sorts_only_if_a_task_cannot_hold_its_members(
     plan = plan_of(keyed)
     assert ("Sort" in plan) == is_sorted and "Broadcast" not in plan
     assert keyed.where("customer_key <=> if(id < 900, id, NULL)").count() == 1000
+
+
+@pytest.mark.parametrize(("limit", "stored_rows"), [(1_000_000, 1), (0, 20)], ids=["few copies", "many copies"])
+def test_the_own_branch_fact_stores_the_history_again_only_if_many_ids_repeat(
+    spark, configure, tmp_path, writes, limit, stored_rows
+):
+    configure(BROADCAST_BYTES_SETTING, limit)
+    rows = history(spark, map(slip, [*range(20), 7, 7]))
+    pq.write_table(rows.toArrow(), tmp_path / "wallet_transactions.parquet")
+    fact = fact_transactions_own_branch(spark, str(tmp_path))
+    assert sorted(row.transaction_id for row in fact.collect()) == list(range(20))
+    copies = [write.path for write in writes if write.columns == rows.columns]
+    assert spark.read.parquet(*copies).count() == stored_rows

@@ -14,6 +14,7 @@ from tillbook.operators.key_sets import KeySet
 from tillbook.operators.sequences import Sequences
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.schema import BALANCE, MONEY, PHONE, RECEIVE, SHIFT, WALLET
+from tillbook.sources.scratch import materialize
 
 ROWS_BEFORE = ["previous", "second_previous"]
 RECORDED_COPIES = {"amount": "recorded_amount", BALANCE: "recorded_balance"}
@@ -38,15 +39,19 @@ def repeated_ids(rows: DataFrame) -> KeySet:
     return KeySet(small_groups(ids, ids.columns, ids.count()).count().where("count > 1").drop("count"))
 
 
-def distinct_transactions(rows: DataFrame) -> DataFrame:
+def distinct_transactions(rows: DataFrame, scanned_often: bool = False) -> DataFrame:
     """One row per ``transaction_id``, for stored input in which rows that share an id are copies.
 
-    Of a row without a copy only the id is shuffled.
+    Of a row without a copy only the id is shuffled. If the result is ``scanned_often``, what takes a shuffle is stored:
+    one row for each repeated id, and the other rows only if those ids are too many to broadcast.
     """
     repeated = repeated_ids(rows)
     if not repeated.size:
         return rows
-    return repeated.outside(rows).union(repeated.inside(rows).dropDuplicates(["transaction_id"]))
+    single, copied = repeated.outside(rows), repeated.inside(rows).dropDuplicates(["transaction_id"])
+    if not scanned_often:
+        return single.union(copied)
+    return single.union(materialize(copied)) if repeated.is_small else materialize(single.union(copied))
 
 
 def with_recorded_money(standardized: DataFrame) -> DataFrame:

@@ -22,15 +22,15 @@ class KeySet:
     def __init__(self, keys: DataFrame, null_safe: bool = True):
         self._keys, self.size = materialize_counted(keys)
         self._null_safe = null_safe
-        self._is_small = not self.size or fits_broadcast(self._keys)
+        self.is_small = not self.size or fits_broadcast(self._keys)
 
     def inside(self, rows: DataFrame, sample: KeySample | None = None) -> DataFrame:
         """The rows that have one of the keys. With a ``sample``, as for :func:`lookup`, they are scanned only once."""
-        return self._join(rows if self._is_small else self._screened(rows, may_match=True), "left_semi", sample)
+        return self._join(rows if self.is_small else self._screened(rows, may_match=True), "left_semi", sample)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        if self._is_small:
+        if self.is_small:
             return self._join(rows, "left_anti") if self.size else rows
         doubtful = self._screened(rows, may_match=True)
         return self._screened(rows, may_match=False).union(self._join(doubtful, "left_anti"))

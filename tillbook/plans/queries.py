@@ -94,7 +94,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def fact_transactions_own_branch(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish a fact with at most one row per transaction: copies count once and members must be of its branch."""
-    books = Books(materialize(distinct_transactions(read_history(spark, data_dir))))
+    books = Books(distinct_transactions(read_history(spark, data_dir), scanned_often=True))
     return _publish_star(_target(spark, warehouse), books, own_branch=True)
 
 
